@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.pairs import Axis, copairs, symmetrize_pairs
 from reachgraph.operators.ranking import top_ranked
-from reachgraph.operators.skew import broadcast_if_few, task_count
-from reachgraph.workspace import materialize, materialize_with
+from reachgraph.operators.skew import task_count
+from reachgraph.workspace import materialize
 
 # Hosts are hashed to this many features, which bounds both the model and each visitor's row.
 HOST_FEATURES = 1 << 16
@@ -41,23 +41,23 @@ def learned_lookalike(
     """
     at_host = F.col("host") == host
     feature = F.when(~at_host, F.pmod(F.hash("host"), F.lit(HOST_FEATURES)))
-    visitors, training = materialize_with(
+    visitors = materialize(
         visits.groupBy("visitor_id")
         .agg(F.bool_or(at_host).alias("is_member"), F.collect_set(feature).alias("hosts"))
         .where("size(hosts) > 0")
-        .withColumn("held_out", held_out),
-        rows=F.expr("count_if(NOT held_out)"),
-        members=F.expr("count_if(is_member AND NOT held_out)"),
+        .withColumn("held_out", held_out)
     )
+    training = visitors.where("NOT held_out")
+    n_examples, n_members = training.selectExpr("count(*)", "count_if(is_member)").first()
     columns = ["visitor_id", "is_member", "held_out"]
-    if training["members"] in (0, training["rows"]):
-        share = (training["members"] + 1) / (training["rows"] + 2)
+    if n_members in (0, n_examples):
+        share = (n_members + 1) / (n_examples + 2)
         return visitors.select(*columns, F.lit(share).alias("score"))
 
     encoder = HashingTF(numFeatures=HOST_FEATURES, binary=True, inputCol="hosts", outputCol="features")
     examples = encoder.transform(visitors).withColumn("label", F.col("is_member").cast("double"))
     regression = LogisticRegression(
-        regParam=penalty / training["rows"], standardization=False, maxIter=30, tol=1e-4
+        regParam=penalty / n_examples, standardization=False, maxIter=30, tol=1e-4
     )
     scored = regression.fit(examples.where("NOT held_out")).transform(examples)
     return scored.select(*columns, vector_to_array("probability")[1].alias("score"))
@@ -72,7 +72,7 @@ def visitor_clusters(visits: DataFrame, n_clusters: int = 8, iterations: int = 3
     visits = materialize(visits)
     popular = top_ranked(visits.groupBy("host").count(), [], [F.desc("count"), "host"], CENTER_HOSTS)
     visitors = materialize(
-        visits.join(broadcast_if_few(popular, CENTER_HOSTS), "host", "left")
+        visits.join(F.broadcast(popular), "host", "left")
         .groupBy("visitor_id")
         .agg(F.count("*").alias("n_hosts"), F.sort_array(F.collect_list("rank")).alias("hosts"))
     )
@@ -127,9 +127,9 @@ def browsing_neighbors(
     in each of ``orderings`` independent sorts. The work is linear however large a host is.
     """
     sized = with_group_size(materialize(visits), ["visitor_id"], "n_hosts")
-    kept, totals = materialize_with(sized.where(F.col("n_hosts") >= min_hosts), widest=F.max("n_hosts"))
+    kept = materialize(sized.where(F.col("n_hosts") >= min_hosts))
     pairs = _sorted_neighbors(kept.where(F.col("n_hosts") <= PACKED_HOSTS), orderings, reach)
-    if (totals["widest"] or 0) > PACKED_HOSTS:
+    if not kept.where(F.col("n_hosts") > PACKED_HOSTS).isEmpty():
         pairs = pairs.unionByName(_wide_neighbors(kept, threshold))
     similar = pairs.where(F.col("similarity") > threshold).distinct()
     edges = symmetrize_pairs(similar, "visitor_id", "neighbor_id")
@@ -165,7 +165,7 @@ def _sorted_neighbors(visits: DataFrame, orderings: int, reach: int) -> DataFram
     return (
         placed.withColumn("following", F.array(*following))
         .select("visitor_id", "hosts", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
+        .where("other.visitor_id != visitor_id")
         .selectExpr(
             "least(visitor_id, other.visitor_id) AS id_a",
             "greatest(visitor_id, other.visitor_id) AS id_b",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reachgraph.operators.factors import FactorModel
 from reachgraph.operators.ranking import top_ranked, with_rank
 from reachgraph.operators.skew import task_count
-from reachgraph.workspace import concurrently, materialize, materialize_counted, materialize_with
+from reachgraph.workspace import concurrently, materialize
 
 BLOCK_ITEMS = 8_192
 GROUP_USERS = 4_096
@@ -34,10 +34,12 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
     The distinct ``user_id, item_id`` cells in ``seen`` are left out.
     """
     askers = users.join(model.users, "user_id").withColumn("to_beat", F.lit(float("-inf")))
-    (items, n_items), (askers, totals) = concurrently(
-        users.sparkSession,
-        lambda: materialize_counted(_in_blocks(model.items)),
-        lambda: materialize_with(askers, users=F.count("*"), longest=F.max("top_count")),
+    spark = users.sparkSession
+    items, askers = concurrently(
+        spark, lambda: materialize(_in_blocks(model.items)), lambda: materialize(askers)
+    )
+    n_items, (n_users, longest) = concurrently(
+        spark, items.count, askers.selectExpr("count(*)", "nvl(max(top_count), 0)").first
     )
     excluded = (
         seen.join(askers, "user_id", "left_semi")
@@ -45,7 +47,7 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
         .groupBy("user_id", "block")
         .agg(F.collect_list("slot").alias("excluded"))
     )
-    n_groups = max(math.ceil(totals["users"] / GROUP_USERS), task_count(users))
+    n_groups = max(math.ceil(n_users / GROUP_USERS), task_count(users))
 
     def search(visits: DataFrame) -> DataFrame:
         return _search(visits.join(excluded, ["user_id", "block"], "left"), items, n_groups)
@@ -54,7 +56,7 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
     if n_items > BLOCK_ITEMS:
         found = materialize(found)
         found = found.unionByName(search(_further_visits(askers, found, items, n_items)))
-    top = top_ranked(found, ["user_id"], [F.desc("fit"), "item_id"], totals["longest"] or 0)
+    top = top_ranked(found, ["user_id"], [F.desc("fit"), "item_id"], longest)
     score = F.col("fit") + (F.col("bias") + (model.mean or 0.0))
     return top.where("rank <= top_count").select("user_id", "rank", "item_id", score.alias("score"))
 
@@ -78,15 +80,14 @@ def _further_visits(askers: DataFrame, found: DataFrame, items: DataFrame, n_ite
     steps = items.where(f"slot = 0 AND block > 0 AND (block - 1) % {stride} = 0").select("length")
     lengths = F.lit([step.length for step in steps.collect()])
     bars = found.groupBy("user_id").agg(
-        F.expr("if(count(*) < max(top_count), double('-inf'), min(fit)) AS to_beat")
+        F.expr("if(count(*) < max(top_count), NULL, min(fit)) AS bar")
     )
     # The small excess keeps a rounding error in the bound from hiding a tie.
     user_length = F.expr(f"sqrt({_SQUARED_FEATURES} + 1) * (1 + 1e-9)")
     in_reach = F.filter(lengths, lambda length: length * F.col("length") >= F.col("to_beat"))
     return (
-        askers.drop("to_beat")
-        .join(bars, "user_id")
-        .withColumn("length", user_length)
+        askers.join(bars, "user_id", "left")
+        .withColumns({"to_beat": F.coalesce("bar", "to_beat"), "length": user_length})
         .withColumn("last", F.least(F.size(in_reach) * stride, F.lit(last_block)))
         .where("last > 0")
         .select(*askers.columns, F.expr("explode(sequence(1, last)) AS block"))

@@ -24,8 +24,6 @@ SHARD_CELLS = 200_000
 # ALS exchanges data between every two blocks, so small inputs get few of them.
 BLOCK_CELLS = 10_000
 
-_OPPOSITE = {"user_id": "item_id", "item_id": "user_id"}
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -95,7 +93,8 @@ def _shards(cells: DataFrame, entity: str, bias: Column) -> DataFrame:
 
 def _assign(cells: DataFrame, shards: DataFrame, entity: str) -> DataFrame:
     """Give each cell one shard of its entity as ``<entity>_shard``, and take the bias off."""
-    shard = F.col("id") + F.pmod(F.hash(_OPPOSITE[entity]), "n_shards")
+    # Hashing both ids mixes the shards of different entities, so they share one feature space.
+    shard = F.col("id") + F.pmod(F.hash("user_id", "item_id"), "n_shards")
     return (
         lookup_join(cells, shards.where("shard = 0"), [entity])
         .withColumn("rating", F.expr("rating - bias"))
@@ -151,8 +150,7 @@ def fold_in(
     ``ratings`` must hold all cells of those entities. Each is a small ridge regression. Spark
     sums its normal equations, so an entity's ratings never have to meet in one task.
     """
-    other = _OPPOSITE[entity]
-    fixed = model.items if other == "item_id" else model.users
+    other, fixed = ("item_id", model.items) if entity == "user_id" else ("user_id", model.users)
     evidence = ratings.join(fixed, other).withColumn(
         "target", F.col("rating") - (model.mean or 0.0) - F.col("bias")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.pairs import symmetrize_pairs
-from reachgraph.operators.skew import RepeatedLookup, broadcast_if_few, lookup_join
-from reachgraph.workspace import materialize, materialize_counted, materialize_with
+from reachgraph.operators.skew import RepeatedLookup, lookup_join
+from reachgraph.workspace import checkpoint, materialize
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -42,10 +42,11 @@ def _breadth_first(
     settled_value = best(F.expr("if(fresh, NULL, value)"))
     with RepeatedLookup(edges, ["user_id"]) as outgoing:
         while True:
-            reached, totals = materialize_with(reached, fresh=F.count_if("fresh"))
-            if not totals["fresh"]:
+            reached = checkpoint(reached)
+            frontier = reached.where("fresh")
+            if frontier.isEmpty():
                 return reached.drop("fresh")
-            arrivals = outgoing.join(reached.where("fresh"), totals["fresh"]).select(
+            arrivals = outgoing.join(frontier).select(
                 "neighbor_id", F.expr("hops + 1"), passed_on, "fresh"
             )
             reached = (
@@ -89,31 +90,31 @@ def random_walk(
         .union(edges.selectExpr("neighbor_id", "0D", "false"))
         .union(seeds.selectExpr("user_id", "NULL", "true"))
     )
-    nodes, totals = materialize_with(
+    nodes = checkpoint(
         roles.groupBy("user_id")
         .agg(F.expr("sum(similarity) AS out_weight"), F.expr("bool_or(is_seed) AS is_seed"))
         .where("out_weight IS NOT NULL")
-        .withColumn("inflow", F.lit(0.0)),
-        nodes=F.count("*"),
-        seeds=F.count_if("is_seed"),
+        .withColumn("inflow", F.lit(0.0))
     )
-    if not totals["seeds"]:
+    n_seeds = nodes.where("is_seed").count()
+    if not n_seeds:
         return nodes.selectExpr("user_id", "is_seed", "inflow AS score").limit(0)
 
     def score(moved: float) -> Column:
         """Scores add up to 1, so all that did not move along an edge is back at the seeds."""
-        return F.col("inflow") + F.when(F.col("is_seed"), (1 - moved) / totals["seeds"]).otherwise(0)
+        return F.col("inflow") + F.when(F.col("is_seed"), (1 - moved) / n_seeds).otherwise(0)
 
     moved = 0.0
     with RepeatedLookup(edges, ["user_id"]) as outgoing:
         for _ in range(steps):
             rate = F.try_divide(damping * score(moved), "out_weight")
             senders = nodes.select("user_id", rate.alias("rate")).where("rate > 0")
-            arrivals = outgoing.join(senders, totals["nodes"]).selectExpr(
+            arrivals = outgoing.join(senders).selectExpr(
                 "neighbor_id", "0D", "false", "rate * similarity"
             )
-            stepped = (
-                nodes.union(arrivals)
+            nodes = checkpoint(
+                nodes.withColumn("inflow", F.lit(0.0))
+                .union(arrivals)
                 .groupBy("user_id")
                 .agg(
                     F.expr("max(out_weight) AS out_weight"),
@@ -121,8 +122,7 @@ def random_walk(
                     F.expr("sum(inflow) AS inflow"),
                 )
             )
-            nodes, flow = materialize_with(stepped, moved=F.sum("inflow"))
-            moved = flow["moved"]
+            moved = nodes.agg(F.sum("inflow")).first()[0]
     return nodes.select("user_id", "is_seed", score(moved).alias("score"))
 
 
@@ -138,17 +138,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_links(edges))
     levels = []
     while True:
-        labels, count = materialize_counted(links.groupBy("user_id").agg(lowest_hash.alias("label")))
+        labels = materialize(links.groupBy("user_id").agg(lowest_hash.alias("label")))
         levels.append(labels.withColumn("level", F.lit(len(levels))))
-        labels = broadcast_if_few(labels, count)
         contracted = (
             links.where("user_id < neighbor_id")
             .join(labels, "user_id")
             .join(labels.toDF("neighbor_id", "neighbor_label"), "neighbor_id")
             .selectExpr("label AS user_id", "neighbor_label AS neighbor_id")
         )
-        links, remaining = materialize_counted(_links(contracted))
-        if not remaining:
+        links = materialize(_links(contracted))
+        if links.isEmpty():
             break
 
     # Follow the labels down from the smallest level. A component ends as one (label, level).
@@ -177,13 +176,13 @@ def core(edges: DataFrame, min_links: int = 3) -> DataFrame:
     leaves = F.col("core_links") < min_links
     with RepeatedLookup(links, ["user_id"]) as outgoing:
         while True:
-            users, totals = materialize_with(users, leaving=F.count_if(leaves))
-            if not totals["leaving"]:
+            users = checkpoint(users)
+            leaving = users.where(leaves).select("user_id")
+            if leaving.isEmpty():
                 return users
-            losses = outgoing.join(users.where(leaves).select("user_id"), totals["leaving"])
             users = (
                 users.where(~leaves)
-                .union(losses.selectExpr("neighbor_id", "-1L", "NULL"))
+                .union(outgoing.join(leaving).selectExpr("neighbor_id", "-1L", "NULL"))
                 .groupBy("user_id")
                 .agg(F.expr("sum(core_links) AS core_links"), F.expr("max(all_links) AS all_links"))
                 .where("all_links IS NOT NULL")
@@ -199,12 +198,13 @@ def communities(edges: DataFrame, max_steps: int = 20, tolerance: float = 0.02)
     """
     links = materialize(_links(edges))
     degrees = links.groupBy("user_id").agg(F.count("*").alias("links"))
-    users, count = materialize_counted(degrees.withColumn("label", F.xxhash64("user_id")))
+    users = checkpoint(degrees.withColumn("label", F.xxhash64("user_id")))
+    few = tolerance * users.count()
     with RepeatedLookup(links, ["user_id"]) as outgoing:
         for _ in range(max_steps):
-            votes = outgoing.join(users.select("user_id", "label"), count)
+            votes = outgoing.join(users.select("user_id", "label"))
             # Only a user's own vote carries ``links``, which shows whether their label won.
-            elected = (
+            users = checkpoint(
                 users.select("user_id", "links", "label")
                 .union(votes.selectExpr("neighbor_id", "NULL", "label"))
                 .groupBy("user_id", "label")
@@ -213,8 +213,7 @@ def communities(edges: DataFrame, max_steps: int = 20, tolerance: float = 0.02)
                 .agg(F.expr("max(links) AS links"), F.expr("max((votes, label, links)) AS winner"))
                 .selectExpr("user_id", "links", "winner.label", "winner.links IS NULL AS changed")
             )
-            users, totals = materialize_with(elected, changed=F.count_if("changed"))
-            if totals["changed"] <= tolerance * count:
+            if users.where("changed").count() <= few:
                 break
     names = users.groupBy("label").agg(F.min("user_id").alias("community_id"))
     return lookup_join(users, names, ["label"]).select("user_id", "links", "community_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reachgraph.functions.parsing import is_finite
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.ranking import top_ranked
-from reachgraph.operators.skew import broadcast_if_few, lookup_join
+from reachgraph.operators.skew import lookup_join
 from reachgraph.sources.logs import click_rating
 from reachgraph.workspace import materialize
 
@@ -112,7 +112,7 @@ def with_item_audience(interactions: DataFrame) -> DataFrame:
 def head_rows(interactions: DataFrame, limit: int = 15) -> DataFrame:
     """A repeatable preview of ``with_item_audience``. Only the items shown are counted."""
     order = ["user_id", "item_id", "rating"]
-    head = broadcast_if_few(top_ranked(interactions, [], order, limit, "position"), limit)
+    head = materialize(top_ranked(interactions, [], order, limit, "position"))
     audience = interactions.join(head, "item_id", "left_semi").groupBy("item_id").count()
     preview = audience.withColumnRenamed("count", "item_audience").join(head, "item_id")
     return preview.select("position", *order, "item_audience")

@@ -47,7 +47,8 @@ def _best_first() -> Order:
 
 def rank_lookalikes(scores: DataFrame, *group: str) -> DataFrame:
     """Add ``rank``, best first, to all candidates of each ``group``."""
-    return with_rank(scores, group, _best_first()).withColumn("rank", F.col("rank").cast("int"))
+    ranked = with_rank(materialize(scores), group, _best_first())
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def lookalike(
@@ -64,7 +65,7 @@ def lookalike(
 
 def _asked_edges(asks: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
     """For rows with ``name`` and ``min_similarity``, the seed edges above that similarity."""
-    seeds = materialize(fanout_join(as_seeds(segments.members), asks, ["name"]))
+    seeds = fanout_join(as_seeds(segments.members), asks, ["name"])
     return seed_edges(seeds, edges).where("similarity > min_similarity")
 
 

@@ -66,9 +66,9 @@ def copairs(cells: DataFrame, axis: Axis, others: DataFrame | None = None) -> Da
     """
     left = side(cells, axis, "a")
     if others is None:
-        return fanout_join(left, side(cells, axis, "b"), [axis.shared]).where("id_a < id_b")
+        return fanout_join(left, side(cells, axis, "b"), [axis.shared], ["id_a"]).where("id_a < id_b")
     both = cells.withColumn("other", F.lit(False)).unionByName(others.withColumn("other", F.lit(True)))
-    joined = fanout_join(left, side(both, axis, "b"), [axis.shared])
+    joined = fanout_join(left, side(both, axis, "b"), [axis.shared], ["id_a"])
     return oriented(joined.where("if(other_b, id_a != id_b, id_a < id_b)").drop("other_b"))
 
 
@@ -89,7 +89,8 @@ def sums_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
     Walks the cells of ``id_a`` and looks each up for ``id_b``, so put the less active entity
     first. Nothing here is keyed by the shared column alone, however popular its values are.
     """
-    walked = fanout_join(pairs.select("id_a", "id_b"), side(cells, axis, "a"), ["id_a"])
+    pair = ["id_a", "id_b"]
+    walked = fanout_join(pairs.select(*pair), side(cells, axis, "a"), ["id_a"], spread_by=pair)
     return oriented(summed(walked.join(side(cells, axis, "b"), ["id_b", axis.shared])))
 
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.workspace import concurrently, materialize, materialize_with
+from reachgraph.workspace import concurrently, materialize
 
 # Every user and item starts out as if it had this many impressions at the overall click rate.
 PRIOR_IMPRESSIONS = 6.0
@@ -23,14 +23,13 @@ def click_propensity(interactions: DataFrame, holdout_days: int = 7) -> DataFram
     """
     latest = interactions.agg(F.max("log_date")).first()[0]
     recent = F.datediff(F.lit(latest).cast("date"), "log_date") < holdout_days
-    cells, seen = materialize_with(
+    cells = materialize(
         interactions.groupBy("user_id", "item_id", recent.alias("recent")).agg(
             F.count("*").alias("n_interactions"), F.sum("rating").alias("n_clicks")
-        ),
-        rows=F.expr("nvl(sum(if(recent, 0, n_interactions)), 0)"),
-        clicks=F.expr("nvl(sum(if(recent, 0, n_clicks)), 0)"),
+        )
     )
-    rate = (seen["clicks"] + 1) / (seen["rows"] + 2)
+    rows, clicks = cells.where("NOT recent").groupBy().sum("n_interactions", "n_clicks").first()
+    rate = ((clicks or 0) + 1) / ((rows or 0) + 2)
     overall = math.log(rate / (1 - rate))
 
     def effects(entity: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import comparable
+from reachgraph.operators.skew import is_small
 from reachgraph.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -19,26 +20,31 @@ def best_first(score: str, *tie_breakers: Column | str) -> Order:
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1, as a bigint, without a group meeting in one task.
+    """Number all rows of each group from 1, as a bigint, with no large group in one task.
 
     The rows are sorted across tasks by range, so a large group spans many slices. A row's rank
     is its place in its slice plus the rows of its group in earlier slices. The sorted rows are
     materialized because range bounds come from a sample and would differ on a second run.
     """
+    if is_small(rows):
+        window = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     ordered = materialize(
         rows.orderBy(*group, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
+    # As one struct, the key also joins where a group's value is null.
+    ordered = ordered.withColumn("_run", F.struct(*group, "_slice"))
     # This window sees one row per slice, however large the group is.
-    so_far = Window.partitionBy(*group).orderBy("_slice")
+    so_far = Window.partitionBy(*(f"_run.{column}" for column in group)).orderBy("_run._slice")
     shifts = (
-        ordered.groupBy(*group, "_slice")
+        ordered.groupBy("_run")
         .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*group, "_slice", (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
+        .select("_run", (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
     )
     rank = F.col("_place") + F.col("_shift")
-    return ordered.join(shifts, [*group, "_slice"]).select(*rows.columns, rank.alias(name))
+    return ordered.join(shifts, "_run").select(*rows.columns, rank.alias(name))
 
 
 def top_ranked(

@@ -28,8 +28,8 @@ def _predictions(cases: DataFrame, ratings: DataFrame, edges: DataFrame) -> Data
     Goes from each case to its user's ratings, then looks up single similarities. Starting from
     the item instead would fan a popular one out to nearly the whole catalog.
     """
-    rated = fanout_join(cases, ratings.withColumnRenamed("item_id", "other_id"), ["user_id"])
-    evidence = rated.join(edges, ["item_id", "other_id"])
+    others = ratings.withColumnRenamed("item_id", "other_id")
+    evidence = fanout_join(cases, others, ["user_id"]).join(edges, ["item_id", "other_id"])
     return evidence.groupBy(*cases.columns).agg(_prediction(), F.count("*").alias("n_items"))
 
 
@@ -74,7 +74,7 @@ def recommend_top_n(
 ) -> DataFrame:
     """For each ``user_id, top_count``, the best unrated items with a prediction over ``above``."""
     rated = materialize(lookup_join(ratings, users, ["user_id"]))
-    evidence = fanout_join(rated, materialize(edges), ["item_id"]).selectExpr(
+    evidence = fanout_join(rated, materialize(edges), ["item_id"], ["user_id"]).selectExpr(
         "user_id", "top_count", "other_id AS item_id", "similarity", "rating"
     )
     candidates = (

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from reachgraph.functions.parsing import terms
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.ranking import best_first, largest, top_ranked
-from reachgraph.operators.skew import broadcast_if_few, spread
-from reachgraph.workspace import concurrently, materialize, materialize_counted
+from reachgraph.operators.skew import spread
+from reachgraph.workspace import concurrently, materialize
 
 MISSING_TERM_SCORE = -1.0
 DEFAULT_TOP_COUNT = 10
@@ -76,8 +76,7 @@ def top_documents(scores: DataFrame, limit: int = DEFAULT_TOP_COUNT) -> DataFram
 
 def fetch_documents(ranked: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each ranked document's ``text``. A short list is sent to the texts, which stay put."""
-    ranked, count = materialize_counted(ranked)
-    return documents.join(broadcast_if_few(ranked, count), "doc_id").select(*ranked.columns, "text")
+    return documents.join(materialize(ranked), "doc_id").select(*ranked.columns, "text")
 
 
 def search_documents(

@@ -36,20 +36,14 @@ def _length(array: Column | str) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
 
-def mark_entries_in_force(entries: DataFrame) -> DataFrame:
-    """Add ``in_force`` to saved entries ``entry_no, name, ...``: the first of each name is."""
-    first = entries.groupBy("name").agg(F.min("entry_no").alias("entry_no"))
-    marked = entries.join(first.select("entry_no", F.lit(True).alias("in_force")), "entry_no", "left")
-    return marked.fillna({"in_force": False})
+def _first_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("name").agg(F.min("entry_no").alias("entry_no")).select("entry_no")
 
 
 def segments_in_force(entries: DataFrame) -> Segments:
-    """The segments that saved entries ``entry_no, name, member_ids`` define."""
-    current = (
-        mark_entries_in_force(entries)
-        .where("in_force")
-        .select("name", _distinct_values("member_ids").alias("member_ids"))
-    )
+    """The segments that saved entries ``entry_no, name, member_ids`` define: each name's first."""
+    current = entries.join(_first_entries(entries), "entry_no", "left_semi")
+    current = current.select("name", _distinct_values("member_ids").alias("member_ids"))
     return Segments(
         current.select("name", _length("member_ids").alias("size")),
         current.select("name", F.explode("member_ids").alias("member_id")),
@@ -59,14 +53,15 @@ def segments_in_force(entries: DataFrame) -> Segments:
 def audit_entries(entries: DataFrame) -> DataFrame:
     """Each saved entry's stated, listed and true size, and whether it is in force."""
     size = _length(_distinct_values("member_ids"))
-    return mark_entries_in_force(entries).select(
+    first = _first_entries(entries).withColumn("is_first", F.lit(True))
+    return entries.join(first, "entry_no", "left").select(
         "entry_no",
         "name",
         "stated_size",
         _length("member_ids").alias("listed"),
         size.alias("size"),
         size.eqNullSafe(F.col("stated_size")).alias("size_ok"),
-        "in_force",
+        F.isnotnull("is_first").alias("in_force"),
     )
 
 

@@ -6,9 +6,10 @@ It has two blind spots, which this module covers:
 * it cannot split a join against an aggregate on the same key (``lookup_join``);
 * it weighs input bytes, so it misses a small key with a huge output (``fanout_join``).
 
-Both first count rows per key, so give them inputs that are cheap to read twice. Each of the
-heaviest keys is then cut into a grid of tiles: a left row goes to one row of the grid, a right
-row to one column, and every combination meets in exactly one tile. No row is dropped.
+A side that passes Spark's size check for a broadcast needs no more than that. Otherwise rows are
+counted per key, so pass inputs that are cheap to read twice. Each of the heaviest keys is cut
+into a grid of tiles: a left row goes to one row of the grid, a right row to one column, and
+every combination meets in exactly one tile. No row is dropped.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ TILE_ROWS = 200_000
 MAX_TILED_KEYS = 10_000
 # More tiles than this for each task would add copies without evening out the load.
 TILES_PER_TASK = 4
-# Narrow rows, such as an id with a score, are broadcast up to this count.
-BROADCAST_ROWS = 500_000
 
 _TILE = ("_row", "_column")
 
@@ -46,54 +45,69 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows whose ``count`` is known to be small; others join by shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate comes from file sizes and runs no job. After a join it is far too high, which
+    errs on the safe side; materialize a result to have it judged by its true size.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of one row per key. ``how`` is inner or any left join."""
+    if is_small(table) or is_small(rows):
+        return rows.join(table, list(on), how)
     tiling = _Tiling.for_lookup(rows, on)
     return tiling.left(rows).join(tiling.right(table), tiling.keys, how).drop(*_TILE)
 
 
-def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join where both sides repeat keys, with the output spread evenly over tasks."""
+def fanout_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Inner join where both sides repeat keys, with the output spread evenly over tasks.
+
+    Against a small ``right``, left rows are dealt out by the columns ``spread_by``, which spares
+    a following aggregation on them its shuffle. The task count is stated in either case, or
+    adaptive execution would merge small but prolific inputs into one task.
+    """
+    tasks = task_count(left)
+    if is_small(right):
+        return left.repartition(tasks, *spread_by).join(F.broadcast(right), list(on))
     tiling = _Tiling.for_fanout(left, right, on)
-    # A stated partition count keeps adaptive execution from merging small but prolific inputs.
-    left = tiling.left(left).repartition(task_count(left), *tiling.keys)
-    return left.join(tiling.right(right), tiling.keys).drop(*_TILE)
+    left, right = tiling.left(left), tiling.right(right)
+    if tiling.has_tiles or not is_small(left):
+        left, right = (side.repartition(tasks, *tiling.keys) for side in (left, right))
+    return left.join(right, tiling.keys).drop(*_TILE)
 
 
 class RepeatedLookup(AbstractContextManager):
     """Joins the same materialized ``rows`` to one lookup table after another, as iterations do.
 
-    A small table is broadcast. For large ones, ``rows`` are tiled, shuffled and cached once, so
-    that only the table moves from then on. Materialize results before the block ends.
+    ``rows`` are tiled, shuffled and cached once, so that only the tables move from then on. The
+    cache is dropped when the block ends. Each table must be no larger than ``rows``, because
+    the tables are simply broadcast when ``rows`` are small.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         self._rows, self._on = rows, list(on)
-        self._tiling: _Tiling | None = None
-        self._resident: DataFrame | None = None
-
-    def join(self, table: DataFrame, count: int) -> DataFrame:
-        """Inner join to a ``table`` of ``count`` narrow rows, one per key."""
-        if count <= BROADCAST_ROWS:
+        self._tiling = None if is_small(rows) else _Tiling.for_lookup(rows, on)
+        if self._tiling:
+            tiled = self._tiling.left(rows).repartition(task_count(rows), *self._tiling.keys)
+            self._rows = tiled.sortWithinPartitions(*self._tiling.keys).persist()
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """Inner join to a ``table`` of one row per key."""
+        if not self._tiling:
             return self._rows.join(F.broadcast(table), self._on)
-        if self._resident is None:
-            self._tiling = _Tiling.for_lookup(self._rows, self._on)
-            keys = self._tiling.keys
-            tiled = self._tiling.left(self._rows).repartition(task_count(table), *keys)
-            self._resident = tiled.sortWithinPartitions(*keys).persist()
-        table = self._tiling.right(table).hint("merge")
-        return self._resident.join(table, self._tiling.keys).drop(*_TILE)
+        return self._rows.join(self._tiling.right(table), self._tiling.keys).drop(*_TILE)
 
     def __exit__(self, *error: object) -> None:
-        if self._resident is not None:
-            self._resident.unpersist()
+        if self._tiling:
+            self._rows.unpersist()
 
 
 class _Tiling:
@@ -102,7 +116,8 @@ class _Tiling:
     def __init__(self, counts: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
         self._grids = _grids(counts, on)
-        self.keys = self._on if self._grids is None else [*on, *_TILE]
+        self.has_tiles = self._grids is not None
+        self.keys = [*on, *_TILE] if self.has_tiles else self._on
 
     @classmethod
     def for_lookup(cls, rows: DataFrame, on: Sequence[str]) -> _Tiling:
@@ -121,7 +136,7 @@ class _Tiling:
         return self._place(rows, "_column", "_row")
 
     def _place(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        if self._grids is None:
+        if not self.has_tiles:
             return rows
         own_extent, other_extent = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
         # Hashing the content, unlike a random salt, sends a retried row to the same tile. The

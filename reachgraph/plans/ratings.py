@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.sources.logs import REJECTED_RATINGS, parse_rating_uploads
 from reachgraph.sources.store import Change, Store, Table
-from reachgraph.workspace import materialize_counted
+from reachgraph.workspace import materialize
 
 RATINGS = Table("ratings", "user_id bigint, item_id bigint, rating double, upload_id bigint")
 APPLIED_UPLOADS = Table("uploads", "upload_id bigint")
@@ -26,7 +26,8 @@ def apply_new_uploads(
     Their bad lines are quarantined, and their ids recorded, in the same commit.
     """
     unseen = uploads.join(store.read(APPLIED_UPLOADS), "upload_id", "left_anti")
-    unseen, count = materialize_counted(unseen.dropDuplicates(["upload_id"]))
+    unseen = materialize(unseen.dropDuplicates(["upload_id"]))
+    count = unseen.count()
     if count:
         ratings, rejected = parse_rating_uploads(unseen)
         records = REJECTED_RATINGS.append(rejected), APPLIED_UPLOADS.append(unseen)

@@ -76,7 +76,7 @@ def create_segments(
 
 def import_segments(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Save the entries in force in the JSON array files under ``source``, and audit all entries."""
-    entries = read_segment_files(spark, source)
+    entries = materialize(read_segment_files(spark, source))
     SegmentStore(spark, target).save(segments.segments_in_force(entries), "ignore")
     return segments.audit_entries(entries)
 

@@ -6,6 +6,7 @@ quotes as syntax, skip empty lines and hide how many fields a line had.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,10 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first text file by name; None if all files are empty."""
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     first_file = files.agg(F.min("path")).first()[0]
-    return read_lines(spark, first_file).first().line if first_file else None
+    if first_file is None:
+        return None
+    # Spark takes a path as a pattern, so the pattern characters in this one are escaped.
+    return read_lines(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", first_file)).first().line
 
 
 def first_numbered_line(lines: DataFrame) -> str | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachgraph.operators.ranking import with_rank
 from reachgraph.operators.segments import Segments
 from reachgraph.sources.store import Store, Table
-from reachgraph.workspace import materialize_with
+from reachgraph.workspace import materialize
 
 SaveMode = Literal["error", "ignore", "overwrite"]
 
@@ -62,15 +62,12 @@ class SegmentStore:
         catalog = segments.catalog.join(taken, "name", "left")
         if "request_id" not in catalog.columns:
             catalog = catalog.withColumn("request_id", F.lit(None).cast("bigint"))
-        catalog, found = materialize_with(
-            catalog.where("taken IS NULL") if mode == "ignore" else catalog,
-            names=F.count("*"),
-            taken=F.expr("min(if(taken, name, NULL))"),
-        )
-        replaces = found["taken"] is not None
+        catalog = materialize(catalog.where("taken IS NULL") if mode == "ignore" else catalog)
+        count, taken_name = catalog.selectExpr("count(*)", "min(if(taken, name, NULL))").first()
+        replaces = taken_name is not None
         if replaces and mode == "error":
-            raise SegmentExistsError(found["taken"])
-        if not found["names"]:
+            raise SegmentExistsError(taken_name)
+        if not count:
             return 0
 
         members = segments.members
@@ -83,7 +80,7 @@ class SegmentStore:
             MEMBERS.append(members.withColumn("saved_in", saved_in).sortWithinPartitions("name")),
             marks={"has_replaced_members": True} if replaces else None,
         )
-        return found["names"]
+        return count
 
 
 def read_segment_files(spark: SparkSession, path: str) -> DataFrame:

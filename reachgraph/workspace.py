@@ -10,8 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,27 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/reachgraph/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/reachgraph/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+    """Compute ``rows`` once, into a Parquet table, for results that are read several times.
 
-def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and compute the aggregates ``totals`` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    Later steps read only the columns they need, and Spark plans them with the table's true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    stored, totals = materialize_with(rows, size=F.count("*"))
-    return stored, totals["size"]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's state. Spark can drop these files once they are unused."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,16 +1,24 @@
-"""Helpers for comparing results."""
+"""Helpers for running queries and comparing results."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from reachgraph.operators import browsing, factor_search, factors, lists, skew
+from reachgraph.queries.catalog import QUERIES
+from reachgraph.sources import replay
 from reachgraph.sources.tables import SCHEMAS, table_path
 
 
@@ -19,6 +27,49 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def large_input_plans(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths meant for huge inputs: no broadcasts, and tiny tiles."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "TILE_ROWS", 3)
+        patch.setattr(skew, "MAX_TILED_KEYS", 5)
+        patch.setattr(lists, "LIST_LENGTH", 3)
+        patch.setattr(replay, "ENTRIES_PER_FILE", 2)
+        patch.setattr(factors, "SHARD_CELLS", 5)
+        patch.setattr(factor_search, "BLOCK_ITEMS", 2)
+        patch.setattr(factor_search, "MAX_LENGTH_STEPS", 3)
+        patch.setattr(browsing, "PACKED_HOSTS", 4)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run queries side by side, since a small one keeps few cores busy, and wait for them all."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def write_lines(folder: Path, **files: list[str]) -> str:
+    """Write each list of lines as ``<name>.csv`` and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(folder)
+
+
+def json_lines(folder: str) -> list[dict]:
+    """The records of a folder of JSON Lines, in file name order."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
