@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and run in the JVM."""
+"""Column expressions, and the few numpy functions that run inside tasks."""

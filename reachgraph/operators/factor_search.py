@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachgraph.functions.kernels import best_by_factors
 from reachgraph.operators.factors import FactorModel
 from reachgraph.operators.ranking import top_ranked, with_rank
-from reachgraph.operators.skew import task_count
+from reachgraph.operators.skew import apply_to_tiles, fanout_join, task_count
 from reachgraph.workspace import concurrently, materialize
 
 BLOCK_ITEMS = 8_192
@@ -48,16 +47,25 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
         .agg(F.collect_list("slot").alias("excluded"))
     )
     n_groups = max(math.ceil(n_users / GROUP_USERS), task_count(users))
-
-    def search(visits: DataFrame) -> DataFrame:
-        return _search(visits.join(excluded, ["user_id", "block"], "left"), items, n_groups)
-
-    found = search(askers.withColumn("block", F.lit(0)))
+    askers = askers.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups)))
+
+    def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The best items of each visited block, scored without the user's own bias."""
+        visits = visits.join(excluded, ["user_id", "block"], "left")
+        schema = "user_id bigint, bias double, top_count int, item_id bigint, score double"
+        tile = F.col("block").cast("bigint") * n_groups + F.col("group")
+        return apply_to_tiles(visits, blocks, tile, best_by_factors, schema)
+
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+    first_block = items.where("block = 0").withColumn("group", every_group)
+    found = search(askers.withColumn("block", F.lit(0)), first_block)
     if n_items > BLOCK_ITEMS:
         found = materialize(found)
-        found = found.unionByName(search(_further_visits(askers, found, items, n_items)))
-    top = top_ranked(found, ["user_id"], [F.desc("fit"), "item_id"], longest)
-    score = F.col("fit") + (F.col("bias") + (model.mean or 0.0))
+        visits = materialize(_further_visits(askers, found, items, n_items))
+        visited = fanout_join(items, visits.select("group", "block").distinct(), ["block"])
+        found = found.unionByName(search(visits, visited))
+    top = top_ranked(found, ["user_id"], [F.desc("score"), "item_id"], longest)
+    score = F.col("score") + (F.col("bias") + (model.mean or 0.0))
     return top.where("rank <= top_count").select("user_id", "rank", "item_id", score.alias("score"))
 
 
@@ -80,7 +88,7 @@ def _further_visits(askers: DataFrame, found: DataFrame, items: DataFrame, n_ite
     steps = items.where(f"slot = 0 AND block > 0 AND (block - 1) % {stride} = 0").select("length")
     lengths = F.lit([step.length for step in steps.collect()])
     bars = found.groupBy("user_id").agg(
-        F.expr("if(count(*) < max(top_count), NULL, min(fit)) AS bar")
+        F.expr("if(count(*) < max(top_count), NULL, min(score)) AS bar")
     )
     # The small excess keeps a rounding error in the bound from hiding a tie.
     user_length = F.expr(f"sqrt({_SQUARED_FEATURES} + 1) * (1 + 1e-9)")
@@ -92,42 +100,3 @@ def _further_visits(askers: DataFrame, found: DataFrame, items: DataFrame, n_ite
         .where("last > 0")
         .select(*askers.columns, F.expr("explode(sequence(1, last)) AS block"))
     )
-
-
-def _search(visits: DataFrame, items: DataFrame, n_groups: int) -> DataFrame:
-    """The best items of each visited block. ``fit`` is the score without the user's own part."""
-    schema = "user_id bigint, bias double, top_count int, item_id bigint, fit double"
-
-    def score_tile(users: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or block.empty:
-            return pd.DataFrame()
-        block = block.sort_values("slot")
-        item_ids, biases = block["item_id"].to_numpy(), block["item_bias"].to_numpy()
-        item_features = np.stack(block["item_features"]).T
-        rows, slots, fits = [], [], []
-        for start in range(0, len(users), 128):
-            some = users.iloc[start : start + 128]
-            scores = np.stack(some["features"]) @ item_features + biases
-            wishes = zip(some.index, scores, some["top_count"], some["to_beat"], some["excluded"])
-            for row, fit, count, to_beat, excluded in wishes:
-                if excluded is not None:
-                    fit[excluded] = np.nan
-                best = np.flatnonzero(fit >= to_beat)
-                if len(best) > count:
-                    best = best[fit[best] >= np.partition(fit[best], -count)[-count]]
-                    best = best[np.lexsort((item_ids[best], -fit[best]))[:count]]
-                rows.append(np.full(len(best), row))
-                slots.append(best)
-                fits.append(fit[best])
-        found = users.loc[np.concatenate(rows), ["user_id", "bias", "top_count"]]
-        return found.assign(item_id=item_ids[np.concatenate(slots)], fit=np.concatenate(fits))
-
-    visits = materialize(visits.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups))))
-    blocks = items.join(visits.select("block", "group").distinct(), "block")
-    blocks = blocks.withColumnsRenamed({n: f"item_{n}" for n in ("block", "group", "bias", "features")})
-
-    def tiles(rows: DataFrame, *key: str) -> GroupedData:
-        return rows.repartition(task_count(rows), *key).groupBy(*key)
-
-    paired = tiles(visits, "block", "group").cogroup(tiles(blocks, "item_block", "item_group"))
-    return paired.applyInPandas(score_tile, schema)

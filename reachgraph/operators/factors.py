@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachgraph.functions.kernels import solve_symmetric
 from reachgraph.operators.ranking import with_rank
 from reachgraph.operators.skew import lookup_join, task_count
 from reachgraph.workspace import concurrently, materialize
@@ -155,20 +154,12 @@ def fold_in(
         "target", F.col("rating") - (model.mean or 0.0) - F.col("bias")
     )
     inputs = ["1D", *(f"features[{index}]" for index in range(model.rank))]
-    gram = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(inputs, 2))
+    # The penalties go on the diagonal: a fixed one for the bias, one per rating for the features.
+    penalties = {(a, a): f"{regularization}D * count(*)" for a in inputs} | {("1D", "1D"): BIAS_DAMPING}
+    upper_triangle = combinations_with_replacement(inputs, 2)
+    gram = ", ".join(f"sum({a} * {b}) + {penalties.get((a, b), 0)}" for a, b in upper_triangle)
     moments = ", ".join(f"sum({a} * target)" for a in inputs)
-    size, damping = len(inputs), BIAS_DAMPING
-
-    @F.pandas_udf("array<double>")
-    def solve(triangles: pd.Series, targets: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(size)
-        systems = np.empty((len(triangles), size, size))
-        systems[:, rows, columns] = systems[:, columns, rows] = np.stack(triangles)
-        n_ratings = systems[:, :1, :1]
-        systems[:, 1:, 1:] += regularization * n_ratings * np.eye(size - 1)
-        systems[:, 0, 0] += damping
-        return pd.Series(list(np.linalg.solve(systems, np.stack(targets)[:, :, None])[:, :, 0]))
-
+    solve = F.pandas_udf(solve_symmetric, "array<double>")
     equations = evidence.groupBy(entity).agg(
         F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments")
     )

@@ -129,39 +129,35 @@ def random_walk(
 def connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component_id, size`` for each linked user; a component is named for its lowest id.
 
-    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): each node takes the lowest hash
-    around it as its label, and nodes with one label merge. The graph shrinks by a constant share
-    at each level, so even a long chain needs only a logarithmic number of levels. The 64-bit hash
-    of one bigint is one-to-one, so unconnected nodes never merge.
+    Works by contraction: users are named by a hash, each takes the lowest name around it, and
+    those with one name merge. The graph shrinks geometrically, so even a long chain needs few
+    levels. The 64-bit hash of one bigint is one-to-one, so unconnected users never merge.
     """
-    lowest_hash = F.least(F.xxhash64("user_id"), F.min(F.xxhash64("neighbor_id")))
     links = materialize(_links(edges))
-    levels = []
-    while True:
-        labels = materialize(links.groupBy("user_id").agg(lowest_hash.alias("label")))
-        levels.append(labels.withColumn("level", F.lit(len(levels))))
+    levels: list[DataFrame] = []
+    name_of = F.xxhash64
+    while not levels or not links.isEmpty():
+        lowest = F.least(name_of("user_id"), F.min(name_of("neighbor_id")))
+        labels = materialize(links.groupBy("user_id").agg(lowest.alias("label")))
         contracted = (
             links.where("user_id < neighbor_id")
             .join(labels, "user_id")
             .join(labels.toDF("neighbor_id", "neighbor_label"), "neighbor_id")
             .selectExpr("label AS user_id", "neighbor_label AS neighbor_id")
         )
-        links = materialize(_links(contracted))
-        if links.isEmpty():
-            break
+        links, name_of = materialize(_links(contracted)), F.col
+        levels.append(labels)
 
-    # Follow the labels down from the smallest level. A component ends as one (label, level).
+    # Carry the last labels back to the users, starting from the smallest level.
     final = levels.pop()
     for labels in reversed(levels):
-        final = labels.join(final.toDF("label", "last_label", "last_level"), "label", "left")
-        final = final.selectExpr(
-            "user_id", "nvl(last_label, label) AS label", "nvl(last_level, level) AS level"
-        )
+        merged = labels.join(final.toDF("label", "merged_into"), "label", "left")
+        final = merged.selectExpr("user_id", "nvl(merged_into, label) AS label")
     final = materialize(final)
-    components = final.groupBy("label", "level").agg(
+    components = final.groupBy("label").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("size")
     )
-    return lookup_join(final, components, ["label", "level"]).drop("label", "level")
+    return lookup_join(final, components, ["label"]).drop("label")
 
 
 def core(edges: DataFrame, min_links: int = 3) -> DataFrame:

@@ -14,7 +14,7 @@ from reachgraph.functions.parsing import is_finite
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.ranking import top_ranked
 from reachgraph.operators.skew import lookup_join
-from reachgraph.sources.logs import click_rating
+from reachgraph.operators.lines import click_rating
 from reachgraph.workspace import materialize
 
 # Users with fewer rows than this say too little to be compared.
@@ -37,21 +37,18 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     return usable.select("user_id", "item_id", "rating")
 
 
-def to_cells(interactions: DataFrame) -> DataFrame:
-    """The cells of the interactions, materialized: the log is scanned once, however they are used."""
-    return materialize(
-        interactions.groupBy("user_id", "item_id").agg(
-            F.count("*").alias("n_rows"),
-            F.sum("rating").alias("total"),
-            F.expr("sum(rating * rating) AS squares"),
-        )
-    )
-
+def to_cells(interactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The cells of the interactions, on top of any ``earlier`` cells.
 
-def add_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
-    """The cells of two sets of interactions taken together."""
+    They are materialized, so the log is scanned once however often they are used.
+    """
+    parts = interactions.selectExpr(
+        "user_id", "item_id", "1 AS n_rows", "rating AS total", "rating * rating AS squares"
+    )
+    if earlier is not None:
+        parts = parts.union(earlier.select(*parts.columns))
     sums = (F.sum(name).alias(name) for name in CELL_SUMS)
-    return cells.unionByName(more).groupBy("user_id", "item_id").agg(*sums)
+    return materialize(parts.groupBy("user_id", "item_id").agg(*sums))
 
 
 def mean_ratings(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reachgraph.functions.parsing import is_finite
 from reachgraph.operators.lists import pack_lists, with_group_size
 from reachgraph.operators.ranking import best_first, top_ranked
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
-from reachgraph.sources.logs import Parsed
+from reachgraph.operators.lines import Parsed
 from reachgraph.workspace import materialize
 
 # Similarities that differ by no more than this count as equal.

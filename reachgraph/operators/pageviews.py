@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.functions.parsing import visit_date
 from reachgraph.functions.urls import MISSING, url_host, url_path_levels, url_strip_scheme
-from reachgraph.sources.logs import NAVIGATION_WIDTH, split_navigation_lines
+from reachgraph.operators.lines import NAVIGATION_WIDTH, split_navigation_lines
 
 
 def with_url_parts(rows: DataFrame, depth: int = 2, missing: str = MISSING) -> DataFrame:

@@ -7,19 +7,22 @@ similarity to that item. ``ratings`` holds one ``user_id, item_id, rating`` row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachgraph.functions.kernels import best_by_similarity
 from reachgraph.functions.measures import in_test_fold
 from reachgraph.operators.interactions import mean_ratings
 from reachgraph.operators.ranking import best_first, largest, top_ranked
 from reachgraph.operators.similarity import item_edges
-from reachgraph.operators.skew import fanout_join, lookup_join
-from reachgraph.workspace import materialize
-
+from reachgraph.operators.skew import apply_to_tiles, fanout_join, lookup_join
+from reachgraph.workspace import concurrently, materialize
 
-def _prediction() -> Column:
-    return F.expr("sum(similarity * rating) / sum(similarity) AS prediction")
+# The ratings, and the most edges, that one task of ``recommend_top_n`` is meant to hold.
+GROUP_RATINGS = 250_000
+TILE_EDGES = 4_000_000
 
 
 def _predictions(cases: DataFrame, ratings: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,7 +33,10 @@ def _predictions(cases: DataFrame, ratings: DataFrame, edges: DataFrame) -> Data
     """
     others = ratings.withColumnRenamed("item_id", "other_id")
     evidence = fanout_join(cases, others, ["user_id"]).join(edges, ["item_id", "other_id"])
-    return evidence.groupBy(*cases.columns).agg(_prediction(), F.count("*").alias("n_items"))
+    return evidence.groupBy(*cases.columns).agg(
+        F.expr("sum(similarity * rating) / sum(similarity) AS prediction"),
+        F.count("*").alias("n_items"),
+    )
 
 
 def predict_ratings(requests: DataFrame, ratings: DataFrame, edges: DataFrame) -> DataFrame:
@@ -72,17 +78,37 @@ def answer_requests(requests: DataFrame, ranked: DataFrame) -> DataFrame:
 def recommend_top_n(
     users: DataFrame, ratings: DataFrame, edges: DataFrame, above: float = float("-inf")
 ) -> DataFrame:
-    """For each ``user_id, top_count``, the best unrated items with a prediction over ``above``."""
-    rated = materialize(lookup_join(ratings, users, ["user_id"]))
-    evidence = fanout_join(rated, materialize(edges), ["item_id"], ["user_id"]).selectExpr(
-        "user_id", "top_count", "other_id AS item_id", "similarity", "rating"
+    """For each ``user_id, top_count``, the best unrated items with a prediction over ``above``.
+
+    One popular item makes nearly the whole catalog a candidate for all who rated it, so ratings
+    and edges are not joined row by row. Users are dealt into groups and candidates into blocks.
+    Each tile gets its group's ratings and, once, the edges from those items into its block, and
+    returns only each user's best items. Every candidate is scored.
+    """
+    spark = ratings.sparkSession
+    rated, edges = concurrently(
+        spark, lambda: materialize(lookup_join(ratings, users, ["user_id"])), lambda: materialize(edges)
+    )
+    n_edges, (n_ratings, longest) = concurrently(
+        spark, edges.count, rated.selectExpr("count(*)", "nvl(max(top_count), 0)").first
     )
-    candidates = (
-        evidence.unionByName(rated, allowMissingColumns=True)
-        .groupBy("user_id", "top_count", "item_id")
-        .agg(_prediction(), F.expr("bool_or(similarity IS NULL) AS is_rated"))
-        .where(~F.col("is_rated") & (F.col("prediction") > above))
+    # Groups copy edges and blocks copy ratings, so a small job is cut along its larger side.
+    cores = spark.sparkContext.defaultParallelism
+    n_groups = max(n_ratings // GROUP_RATINGS + 1, cores if n_ratings > n_edges else 1)
+    rated = rated.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups)))
+    needs = rated.select("group", "item_id").distinct()
+    if n_edges > TILE_EDGES:
+        loads = needs.join(edges.groupBy("item_id").count(), "item_id").groupBy("group")
+        n_edges = largest(loads.agg(F.sum("count").alias("edges")), "edges")
+    n_blocks = max(n_edges // TILE_EDGES + 1, cores // n_groups)
+
+    edges = edges.withColumn("block", F.pmod(F.hash("other_id"), F.lit(n_blocks)))
+    found = apply_to_tiles(
+        rated.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))),
+        fanout_join(edges, needs, ["item_id"]),
+        F.col("block").cast("bigint") * n_groups + F.col("group"),
+        partial(best_by_similarity, above=above),
+        "user_id bigint, top_count int, item_id bigint, score double",
     )
-    order = best_first("prediction", "item_id")
-    top = top_ranked(candidates, ["user_id"], order, largest(rated, "top_count"))
-    return top.where("rank <= top_count").select("user_id", "rank", "item_id", "prediction")
+    top = top_ranked(found, ["user_id"], best_first("score", "item_id"), longest)
+    return top.where("rank <= top_count").selectExpr("user_id", "rank", "item_id", "score AS prediction")

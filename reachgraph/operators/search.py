@@ -7,6 +7,7 @@ is the sum, over the distinct query terms, of their weights, with -1 for each te
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,22 @@ MISSING_TERM_SCORE = -1.0
 DEFAULT_TOP_COUNT = 10
 
 
+def _words(documents: DataFrame) -> DataFrame:
+    return spread(documents.select("doc_id", "text")).select("doc_id", terms("text").alias("words"))
+
+
 def _occurrences(documents: DataFrame) -> DataFrame:
-    texts = spread(documents.select("doc_id", "text"))
-    return texts.select("doc_id", F.explode(terms("text")).alias("term"))
+    return _words(documents).select("doc_id", F.explode_outer("words").alias("term"))
+
+
+def _counted(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
 
 
-def _weigh(occurrences: DataFrame, documents: DataFrame) -> DataFrame:
+def _weigh(counts: DataFrame, documents: DataFrame) -> DataFrame:
     """Counts are materialized, so each text is split once though they are read several times."""
     counts, corpus_size = concurrently(
-        documents.sparkSession,
-        lambda: materialize(occurrences.groupBy("doc_id", "term").agg(F.count("*").alias("tf"))),
-        documents.count,
+        documents.sparkSession, partial(materialize, counts), documents.count
     )
     weight = F.col("tf") * F.log((corpus_size + 1) / (F.col("df") + 1))
     weighted = with_group_size(counts, ["term"], "df")
@@ -39,8 +45,18 @@ def _weigh(occurrences: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def term_weights(documents: DataFrame) -> DataFrame:
-    """``doc_id, term, tf, weight`` for every distinct term of every document."""
-    return _weigh(_occurrences(documents), documents)
+    """``doc_id, term, tf, weight`` for every distinct term of every document.
+
+    Terms are counted within their row, as the runs of the sorted words, which needs no shuffle.
+    """
+    runs = (
+        _words(documents)
+        .withColumn("words", F.sort_array("words"))
+        .withColumn("places", F.expr("transform(words, (word, place) -> place)"))
+        .withColumn("ends", F.expr("filter(places, at -> NOT words[at] <=> get(words, at + 1))"))
+    )
+    run = "struct(words[at] AS term, at - nvl(get(ends, n - 1), -1L) AS tf)"
+    return _weigh(runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))"), documents)
 
 
 def _score(n_terms: Column) -> Column:
@@ -59,7 +75,7 @@ def score_documents(
     wanted = sorted({term.lower() for term in query})
     is_wanted = F.col("term").isin(wanted)
     if weights is None:
-        weights = _weigh(_occurrences(documents).where(is_wanted), documents)
+        weights = _weigh(_counted(_occurrences(documents).where(is_wanted)), documents)
     hits = weights.where(is_wanted).select("doc_id", "weight")
     return (
         hits.unionByName(documents.select("doc_id"), allowMissingColumns=True)
@@ -97,7 +113,8 @@ def search_documents(
     request = ["request_id", "top_count", "n_terms"]
     asked_terms = asked.select(*request, F.explode("terms").alias("term"))
     if weights is None:
-        weights = _weigh(_occurrences(documents).join(asked_terms, "term", "left_semi"), documents)
+        occurrences = _occurrences(documents).join(asked_terms, "term", "left_semi")
+        weights = _weigh(_counted(occurrences), documents)
     hits = weights.join(asked_terms, "term").select(*request, "doc_id", "weight")
 
     longest = min(largest(asked, "top_count"), documents.count())

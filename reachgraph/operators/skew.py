@@ -15,10 +15,11 @@ every combination meets in exactly one tile. No row is dropped.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 # A key is tiled when it would put out more rows than this.
@@ -84,6 +85,31 @@ def fanout_join(
     return left.join(right, tiling.keys).drop(*_TILE)
 
 
+def apply_to_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    tile: Column,
+    function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``function`` on the two sides of each tile that has both. Tiles must be of bounded size.
+
+    Tiles are dealt to tasks by their number ``tile``; hashing a few of them would leave tasks idle.
+    """
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        tasks = task_count(rows)
+        # Fresh aliases let Spark tell apart the columns that both sides take from one source.
+        columns = (F.col(name).alias(name) for name in rows.columns)
+        keyed = rows.select(*columns, (tile % tasks).cast("int").alias("_task"), tile.alias("_tile"))
+        return keyed.repartitionById(tasks, "_task").groupBy("_task", "_tile")
+
+    def apply(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if left_rows.empty or right_rows.empty else function(left_rows, right_rows)
+
+    return grouped(left).cogroup(grouped(right)).applyInPandas(apply, schema)
+
+
 class RepeatedLookup(AbstractContextManager):
     """Joins the same materialized ``rows`` to one lookup table after another, as iterations do.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reachgraph.sources.logs import REJECTED_LINES, Parsed
+from reachgraph.sources.logs import REJECTED_LINES
+from reachgraph.operators.lines import Parsed
 from reachgraph.sources.store import Store, Table
 
 INTERACTIONS = Table("interactions", "user_id bigint, item_id bigint, rating int")

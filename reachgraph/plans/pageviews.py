@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reachgraph.operators.audiences import first_seen
 from reachgraph.operators.pageviews import enrich_pageviews, navigation_file_report
 from reachgraph.operators.sketches import daily_sketches
-from reachgraph.sources.logs import REJECTED_LINES, parse_navigation_lines, read_navigation_log
+from reachgraph.sources.logs import REJECTED_LINES, read_navigation_log
+from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.sources.store import Change, Marks, Store, Table
 
 PAGEVIEWS = Table(

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.sources.logs import REJECTED_RATINGS, parse_rating_uploads
+from reachgraph.sources.logs import REJECTED_RATINGS
+from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.workspace import materialize
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reachgraph.operators.interactions import (
     MIN_INTERACTIONS,
     active_cells,
-    add_cells,
     to_cells,
     with_activity,
 )
@@ -23,7 +22,7 @@ from reachgraph.sources.graph_store import (
 )
 from reachgraph.sources.logs import REJECTED_LINES, read_impression_log
 from reachgraph.sources.store import Change, Marks, Store, Table
-from reachgraph.workspace import materialize
+from reachgraph.workspace import concurrently, materialize
 
 REJECTED_ENTRIES = Table("quarantine", EDGES.schema)
 USER_CELLS = Table(
@@ -86,25 +85,28 @@ def merge_similarity_model(
     """
     is_active = F.col("activity") >= min_interactions
 
-    def changes() -> list[Change]:
-        cells = to_cells(interactions)
-        touched = cells.select("user_id")
-        if not store.folders(USER_CELLS):
-            cells = with_activity(cells, "user_id")
-            pairs = similar_pairs(cells.where(is_active), threshold)
-            return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.upsert(pairs)]
+    def first_load() -> list[Change]:
+        cells = with_activity(to_cells(interactions), "user_id")
+        pairs = similar_pairs(cells.where(is_active), threshold)
+        return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.upsert(pairs)]
 
-        earlier = store.read(USER_CELLS, matching=touched).drop("activity")
-        cells = with_activity(materialize(add_cells(cells, earlier)), "user_id")
+    def rescore(touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earlier = store.read(USER_CELLS, matching=touched)
+        cells = with_activity(to_cells(interactions, earlier), "user_id")
         active = cells.where(is_active)
         on_same_items = store.read(USER_CELLS, matching=active.select("item_id")).where(is_active)
-        untouched = materialize(on_same_items.join(cells, list(USER_CELLS.key), "left_anti"))
-        fresh = materialize(similar_pairs(active, threshold, others=untouched))
+        untouched = materialize(on_same_items.join(touched, "user_id", "left_anti"))
+        return cells, similar_pairs(active, threshold, others=untouched)
 
+    def stored_pairs(touched: DataFrame) -> DataFrame:
         as_a, as_b = (store.read(NEIGHBOR_PAIRS, touched.toDF(end)) for end in NEIGHBOR_PAIRS.key)
-        stored = materialize(as_a.union(as_b).distinct())
-        new_or_changed = fresh.join(stored, fresh.columns, "left_anti")
-        gone = stored.join(fresh, list(NEIGHBOR_PAIRS.key), "left_anti")
-        return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.upsert(new_or_changed, delete=gone)]
+        return materialize(as_a.union(as_b).distinct())
 
-    return store.commit_once(load_id, changes)
+    def later_load() -> list[Change]:
+        touched = materialize(interactions.select("user_id").distinct())
+        (cells, fresh), stored = concurrently(
+            store.spark, lambda: rescore(touched), lambda: stored_pairs(touched)
+        )
+        return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.revise(stored, fresh)]
+
+    return store.commit_once(load_id, later_load if store.folders(USER_CELLS) else first_load)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachgraph.operators import interactions
 from reachgraph.plans.impressions import load_interactions
 from reachgraph.queries import inputs
-from reachgraph.sources import logs
+from reachgraph.operators.lines import classify_impression_lines, first_numbered_line, parse_impression_lines
 from reachgraph.sources.tables import read_table
 from reachgraph.workspace import scratch_path
 
@@ -15,9 +15,9 @@ from reachgraph.workspace import scratch_path
 def read_impression_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the raw impression lines, and return what became of each."""
     lines = read_table(spark, sf_dir, "impression_lines")
-    header = logs.first_numbered_line(lines)
-    load_interactions(logs.parse_impression_lines(lines, header), scratch_path(spark, "impressions"))
-    classified = logs.classify_impression_lines(lines, header)
+    header = first_numbered_line(lines)
+    load_interactions(parse_impression_lines(lines, header), scratch_path(spark, "impressions"))
+    classified = classify_impression_lines(lines, header)
     return classified.select("line_id", "status", "user_id", "item_id", "rating")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachgraph.operators import pageviews
+from reachgraph.operators.lines import NAVIGATION_FIELDS
 from reachgraph.plans import pageviews as jobs
 from reachgraph.queries import inputs
 from reachgraph.sources import logs
@@ -14,7 +15,7 @@ from reachgraph.workspace import scratch_path
 
 
 def _hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "page_hits").select(*logs.NAVIGATION_FIELDS)
+    return read_table(spark, sf_dir, "page_hits").select(*NAVIGATION_FIELDS)
 
 
 def read_navigation_log(spark: SparkSession, sf_dir: str) -> DataFrame:

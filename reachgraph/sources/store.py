@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachgraph.operators.skew import is_small
 from reachgraph.sources.files import Folder
 from reachgraph.sources.json_records import JSON_OPTIONS
 from reachgraph.workspace import concurrently, materialize
@@ -63,6 +64,16 @@ class Table:
             rows = rows.unionByName(removed, allowMissingColumns=True)
         return Change(self, rows)
 
+    def revise(self, old: DataFrame, new: DataFrame) -> Change:
+        """Turn the stored rows ``old`` into ``new``, writing only inserts, updates and deletes."""
+        new = self._conform(new)
+        values = F.struct(*new.drop(*self.key).columns)
+        both = new.withColumn("_new", values).join(
+            old.select(*self.key, values.alias("_old")), list(self.key), "full"
+        )
+        deleted = F.expr("if(_new IS NULL, true, NULL) AS _deleted")
+        return Change(self, both.where("NOT _new <=> _old").select(*new.columns, deleted))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
@@ -98,32 +109,30 @@ class Store:
         ``matching`` holds some of the key columns and narrows the read before any other work.
         The result stays valid, and unchanged, after later commits.
         """
-        folders = self.folders(table)
-        schema = f"{table.schema}, _version int, _deleted boolean" if table.key else table.schema
-        if folders:
-            rows = self.spark.read.schema(schema).format(table.format).load(folders)
-        else:
-            rows = self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        if matching is not None:
-            wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
-            same = [F.expr(f"{name} <=> _{name}") for name in matching.columns]
-            whole_key = len(same) == len(table.key)
-            rows = rows.join(wanted if whole_key else wanted.distinct(), same, "left_semi")
+        rows = self._scan(table, matching)
         if not table.key:
             return rows
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("_deleted IS NULL").drop("_version", "_deleted", "_age")
+        if len(self.folders(table)) > 1:
+            rows = _with_latest_version(rows, table).where("_version = _latest")
+        return rows.where("_deleted IS NULL").drop("_version", "_deleted", "_latest")
 
-    def combined(self, table: Table, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def combined(self, table: Table, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
         """``rows``, one per key, each folded with the stored row of its key by ``aggregates``."""
         if not self.folders(table):
             return rows
-        rows = materialize(rows)
-        stored = self.read(table, matching=rows.select(*table.key)).select(*rows.columns)
-        folded = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return rows.unionByName(stored).groupBy(*table.key).agg(*folded)
+        stored = self._scan(table)
+        if not is_small(stored):
+            rows = materialize(rows)
+            stored = self._scan(table, matching=rows.select(*table.key))
+        folded = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return (
+            _with_latest_version(rows.unionByName(stored, allowMissingColumns=True), table)
+            .where("_version IS NULL OR (_version = _latest AND _deleted IS NULL)")
+            .groupBy(*table.key)
+            .agg(*folded, F.expr("bool_or(_version IS NULL) AS _arrived"))
+            .where("_arrived")
+            .drop("_arrived")
+        )
 
     def commit_once(self, load_id: str, changes: Callable[[], Iterable[Change]]) -> bool:
         """Commit ``changes()`` unless this load has been applied before; tell whether it was new."""
@@ -153,6 +162,18 @@ class Store:
         if crowded:
             self.commit(*(table.replace(self.read(table)) for table in crowded))
 
+    def _scan(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """All rows in the table's folders, superseded and deleted ones included."""
+        schema = f"{table.schema}, _version int, _deleted boolean" if table.key else table.schema
+        if not self.folders(table):
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        rows = self.spark.read.schema(schema).format(table.format).load(self.folders(table))
+        if matching is None:
+            return rows
+        wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
+        same = [F.expr(f"{name} <=> _{name}") for name in matching.columns]
+        return rows.join(wanted if len(same) == len(table.key) else wanted.distinct(), same, "left_semi")
+
     def _write(self, change: Change, version: int) -> str:
         table = change.table
         folder = f"{table.name}/{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -173,5 +194,10 @@ class Store:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unused) - 1
 
 
+def _with_latest_version(rows: DataFrame, table: Table) -> DataFrame:
+    """A key has at most one row in each folder, so this window is bounded by ``MAX_FOLDERS``."""
+    return rows.withColumn("_latest", F.max("_version").over(Window.partitionBy(*table.key)))
+
+
 def _manifest(version: int) -> str:
     return f"{version:06d}.json"

@@ -10,7 +10,8 @@ from reachgraph.operators.audiences import first_seen
 from reachgraph.operators.lookalike import as_seeds
 from reachgraph.operators.segments import on_requested_hosts, request_hosts
 from reachgraph.plans.pageviews import PAGEVIEWS, pageview_rows
-from reachgraph.sources.logs import REJECTED_LINES, parse_navigation_lines
+from reachgraph.sources.logs import REJECTED_LINES
+from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
 from reachgraph.workspace import materialize

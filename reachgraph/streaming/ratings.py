@@ -17,7 +17,8 @@ from reachgraph.plans.factor_model import (
     write_factor_model,
 )
 from reachgraph.plans.ratings import FIRST_LOAD
-from reachgraph.sources.logs import REJECTED_RATINGS, parse_rating_uploads
+from reachgraph.sources.logs import REJECTED_RATINGS
+from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
 from reachgraph.workspace import materialize

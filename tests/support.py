@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reachgraph.operators import browsing, factor_search, factors, lists, skew
+from reachgraph.operators import browsing, factor_search, factors, lists, recommend, skew
 from reachgraph.queries.catalog import QUERIES
 from reachgraph.sources import replay
 from reachgraph.sources.tables import SCHEMAS, table_path
@@ -35,6 +35,8 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "MAX_TILED_KEYS", 5)
         patch.setattr(lists, "LIST_LENGTH", 3)
         patch.setattr(replay, "ENTRIES_PER_FILE", 2)
+        patch.setattr(recommend, "GROUP_RATINGS", 20)
+        patch.setattr(recommend, "TILE_EDGES", 30)
         patch.setattr(factors, "SHARD_CELLS", 5)
         patch.setattr(factor_search, "BLOCK_ITEMS", 2)
         patch.setattr(factor_search, "MAX_LENGTH_STEPS", 3)

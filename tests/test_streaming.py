@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from reachgraph.operators.factors import predict
 from reachgraph.plans.factor_model import read_factor_model
 from reachgraph.queries import streams, streams_sql
-from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS, parse_rating_uploads
+from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS
+from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table, stream_table
 from reachgraph.streaming import ratings
