@@ -22,7 +22,7 @@ from reachgraph.workspace import materialize
 
 # Hosts are hashed to this many features, which bounds both the model and each visitor's row.
 HOST_FEATURES = 1 << 16
-# Cluster centers are kept for this many of the most visited hosts; the others weigh next to nothing.
+# Cluster centers have weights for this many of the most visited hosts, and 0 for the others.
 CENTER_HOSTS = 1_000
 # A visitor's hosts travel in one row up to this many. Wider visitors are compared by a join.
 PACKED_HOSTS = 1_024
@@ -54,7 +54,9 @@ def learned_lookalike(
         share = (n_members + 1) / (n_examples + 2)
         return visitors.select(*columns, F.lit(share).alias("score"))
 
-    encoder = HashingTF(numFeatures=HOST_FEATURES, binary=True, inputCol="hosts", outputCol="features")
+    encoder = HashingTF(
+        numFeatures=HOST_FEATURES, binary=True, inputCol="hosts", outputCol="features"
+    )
     examples = encoder.transform(visitors).withColumn("label", F.col("is_member").cast("double"))
     regression = LogisticRegression(
         regParam=penalty / n_examples, standardization=False, maxIter=30, tol=1e-4
@@ -70,7 +72,9 @@ def visitor_clusters(visits: DataFrame, n_clusters: int = 8, iterations: int = 3
     result repeatable, and it needs far fewer passes than a random start on data this sparse.
     """
     visits = materialize(visits)
-    popular = top_ranked(visits.groupBy("host").count(), [], [F.desc("count"), "host"], CENTER_HOSTS)
+    popular = top_ranked(
+        visits.groupBy("host").count(), [], [F.desc("count"), "host"], CENTER_HOSTS
+    )
     visitors = materialize(
         visits.join(F.broadcast(popular), "host", "left")
         .groupBy("visitor_id")
@@ -103,7 +107,9 @@ def _cluster_means(assigned: DataFrame, previous: np.ndarray) -> np.ndarray:
     """The mean of each cluster; an empty one stays where it was. Host 0 carries the sizes."""
     sums = np.zeros_like(previous)
     entries = assigned.selectExpr("cluster", "n_hosts", "explode(array_append(hosts, 0)) AS host")
-    totals = entries.groupBy("cluster", "host").agg(F.expr("sum(if(host = 0, 1, 1 / sqrt(n_hosts)))"))
+    totals = entries.groupBy("cluster", "host").agg(
+        F.expr("sum(if(host = 0, 1, 1 / sqrt(n_hosts)))")
+    )
     for cluster, host, total in totals.collect():
         sums[cluster, host] = total
     sizes = sums[:, :1].copy()
@@ -146,9 +152,10 @@ def _sorted_neighbors(visits: DataFrame, orderings: int, reach: int) -> DataFram
         .groupBy("visitor_id")
         .agg(F.collect_list(F.xxhash64("host")).alias("hosts"))
     )
+    hashes = "sort_array(transform(hosts, host -> hash(ordering, host)))"
     keyed = visitors.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").selectExpr(
         "*",
-        f"slice(sort_array(transform(hosts, h -> hash(ordering, h))), 1, {SORT_KEY_HOSTS}) AS lowest",
+        f"slice({hashes}, 1, {SORT_KEY_HOSTS}) AS lowest",
         "hash(ordering, visitor_id) AS shuffled",
     )
     order = ["ordering", "lowest", "shuffled", "visitor_id"]

@@ -81,7 +81,9 @@ def _in_blocks(items: DataFrame) -> DataFrame:
     )
 
 
-def _further_visits(askers: DataFrame, found: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+def _further_visits(
+    askers: DataFrame, found: DataFrame, items: DataFrame, n_items: int
+) -> DataFrame:
     """Each user once for every later block that may hold an item better than those found."""
     last_block = (n_items - 1) // BLOCK_ITEMS
     stride = math.ceil(last_block / MAX_LENGTH_STEPS)

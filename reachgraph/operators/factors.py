@@ -128,7 +128,9 @@ def predict(model: FactorModel, cases: DataFrame) -> DataFrame:
     """
     users = model.users.select("user_id", F.struct("bias", "features").alias("u"))
     items = model.items.select("item_id", F.struct("bias", "features").alias("i"))
-    product = " + ".join(f"u.features[{index}] * i.features[{index}]" for index in range(model.rank))
+    product = " + ".join(
+        f"u.features[{index}] * i.features[{index}]" for index in range(model.rank)
+    )
     mean, lowest, highest = (
         F.lit(value).cast("double") for value in (model.mean, model.lowest, model.highest)
     )
@@ -155,7 +157,8 @@ def fold_in(
     )
     inputs = ["1D", *(f"features[{index}]" for index in range(model.rank))]
     # The penalties go on the diagonal: a fixed one for the bias, one per rating for the features.
-    penalties = {(a, a): f"{regularization}D * count(*)" for a in inputs} | {("1D", "1D"): BIAS_DAMPING}
+    penalties = {(a, a): f"{regularization}D * count(*)" for a in inputs}
+    penalties["1D", "1D"] = f"{BIAS_DAMPING}D"
     upper_triangle = combinations_with_replacement(inputs, 2)
     gram = ", ".join(f"sum({a} * {b}) + {penalties.get((a, b), 0)}" for a, b in upper_triangle)
     moments = ", ".join(f"sum({a} * target)" for a in inputs)

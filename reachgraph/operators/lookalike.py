@@ -24,7 +24,7 @@ REACH_LEVELS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
 
 def as_seeds(members: DataFrame, column: str = "member_id") -> DataFrame:
-    """Replace the visitor id in ``column`` with ``user_id``, dropping those who are only cookies."""
+    """Replace the visitor id in ``column`` with ``user_id``, dropping mere cookies."""
     users = members.withColumn("user_id", visitor_as_user(F.col(column)))
     return users.where("user_id IS NOT NULL").drop(column)
 
@@ -84,7 +84,8 @@ def answer_requests(requests: DataFrame, segments: Segments, edges: DataFrame) -
     ask = ["name", "min_similarity"]
     reached = _asked_edges(requests.select(*ask).distinct(), segments, edges)
     ranked = rank_lookalikes(lookalike_scores(reached, *ask), *ask)
-    return ranked.join(requests, ask).select("request_id", "user_id", "score", "n_seeds", "rank")
+    answers = fanout_join(ranked, requests, ask)
+    return answers.select("request_id", "user_id", "score", "n_seeds", "rank")
 
 
 def unknown_requests(requests: DataFrame, segments: Segments) -> DataFrame:

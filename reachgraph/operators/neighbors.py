@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.functions.parsing import is_finite
+from reachgraph.operators.lines import Parsed
 from reachgraph.operators.lists import pack_lists, with_group_size
 from reachgraph.operators.ranking import best_first, top_ranked
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
-from reachgraph.operators.lines import Parsed
 from reachgraph.workspace import materialize
 
 # Similarities that differ by no more than this count as equal.
@@ -30,7 +30,9 @@ def unpack_lists(lists: DataFrame) -> Parsed:
     entries = lists.select("user_id", F.posexplode("similars").alias("position", "entry"))
     complete = _is_edge(F.col("entry"))
     columns = ("user_id", "position", "entry.neighbor_id", "entry.similarity")
-    return Parsed(entries.where(complete).select(*columns), entries.where(~complete).select(*columns))
+    return Parsed(
+        entries.where(complete).select(*columns), entries.where(~complete).select(*columns)
+    )
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
@@ -71,9 +73,13 @@ def audit_lists(lists: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> Data
         unpack_lists(lists)
         .rows.where("user_id != neighbor_id")
         .groupBy(F.least("user_id", "neighbor_id"), F.greatest("user_id", "neighbor_id"))
-        .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.expr("min(user_id) < max(user_id) AS both_ways"),
+            F.count("*").alias("n"),
+        )
     )
-    one_way = links.where("user_id = last").groupBy("user_id").agg(F.sum("n").alias("one_way"))
+    one_way = links.where("NOT both_ways").groupBy("user_id").agg(F.sum("n").alias("one_way"))
 
     def count(entries: Column | str) -> Column:
         return F.size(entries).cast("bigint")

@@ -66,8 +66,11 @@ def copairs(cells: DataFrame, axis: Axis, others: DataFrame | None = None) -> Da
     """
     left = side(cells, axis, "a")
     if others is None:
-        return fanout_join(left, side(cells, axis, "b"), [axis.shared], ["id_a"]).where("id_a < id_b")
-    both = cells.withColumn("other", F.lit(False)).unionByName(others.withColumn("other", F.lit(True)))
+        joined = fanout_join(left, side(cells, axis, "b"), [axis.shared], ["id_a"])
+        return joined.where("id_a < id_b")
+    both = cells.withColumn("other", F.lit(False)).unionByName(
+        others.withColumn("other", F.lit(True))
+    )
     joined = fanout_join(left, side(both, axis, "b"), [axis.shared], ["id_a"])
     return oriented(joined.where("if(other_b, id_a != id_b, id_a < id_b)").drop("other_b"))
 
@@ -112,7 +115,9 @@ def copair_counts(cells: DataFrame, axis: Axis) -> DataFrame:
 def symmetrize_pairs(pairs: DataFrame, source: str, target: str) -> DataFrame:
     """Each pair in both directions, with its other columns. ``pairs`` is evaluated once."""
     ends = (("id_a", "id_b"), ("id_b", "id_a"))
-    both_ways = F.array(*(F.struct(F.col(a).alias(source), F.col(b).alias(target)) for a, b in ends))
+    both_ways = F.array(
+        *(F.struct(F.col(a).alias(source), F.col(b).alias(target)) for a, b in ends)
+    )
     return pairs.select(F.inline(both_ways), *pairs.drop("id_a", "id_b").columns)
 
 

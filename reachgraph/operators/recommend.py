@@ -43,7 +43,8 @@ def predict_ratings(requests: DataFrame, ratings: DataFrame, edges: DataFrame) -
     """A prediction for each request with an ``item_id``; null if no rated item is similar."""
     case = ["user_id", "item_id"]
     asked = requests.where("item_id IS NOT NULL")
-    answers = asked.join(_predictions(asked.select(*case).distinct(), ratings, edges), case, "left")
+    predictions = _predictions(asked.select(*case).distinct(), ratings, edges)
+    answers = lookup_join(asked, predictions, case, "left")
     return answers.select("request_id", *case, "prediction", "n_items").fillna({"n_items": 0})
 
 
@@ -71,7 +72,8 @@ def wanted_counts(requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, ranked: DataFrame) -> DataFrame:
     """Give each request the first ``top_count`` rows of its user's ranked list."""
-    answers = requests.select("request_id", "user_id", "top_count").join(ranked, "user_id")
+    asking = requests.where("top_count > 0").select("request_id", "user_id", "top_count")
+    answers = fanout_join(asking, materialize(ranked), ["user_id"])
     return answers.where("rank <= top_count").select("request_id", *ranked.columns)
 
 
@@ -87,7 +89,9 @@ def recommend_top_n(
     """
     spark = ratings.sparkSession
     rated, edges = concurrently(
-        spark, lambda: materialize(lookup_join(ratings, users, ["user_id"])), lambda: materialize(edges)
+        spark,
+        lambda: materialize(lookup_join(ratings, users, ["user_id"])),
+        lambda: materialize(edges),
     )
     n_edges, (n_ratings, longest) = concurrently(
         spark, edges.count, rated.selectExpr("count(*)", "nvl(max(top_count), 0)").first
@@ -111,4 +115,6 @@ def recommend_top_n(
         "user_id bigint, top_count int, item_id bigint, score double",
     )
     top = top_ranked(found, ["user_id"], best_first("score", "item_id"), longest)
-    return top.where("rank <= top_count").selectExpr("user_id", "rank", "item_id", "score AS prediction")
+    return top.where("rank <= top_count").selectExpr(
+        "user_id", "rank", "item_id", "score AS prediction"
+    )

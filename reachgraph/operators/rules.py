@@ -61,7 +61,9 @@ class AllOf(_Combination):
     """Met when every part is, by any of the visitor's page views. Without parts, by nobody."""
 
     def is_met(self) -> Column:
-        return reduce(operator.and_, (rule.is_met() for rule in self.rules), F.lit(bool(self.rules)))
+        return reduce(
+            operator.and_, (rule.is_met() for rule in self.rules), F.lit(bool(self.rules))
+        )
 
 
 class AnyOf(_Combination):

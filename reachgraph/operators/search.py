@@ -56,7 +56,9 @@ def term_weights(documents: DataFrame) -> DataFrame:
         .withColumn("ends", F.expr("filter(places, at -> NOT words[at] <=> get(words, at + 1))"))
     )
     run = "struct(words[at] AS term, at - nvl(get(ends, n - 1), -1L) AS tf)"
-    return _weigh(runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))"), documents)
+    return _weigh(
+        runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))"), documents
+    )
 
 
 def _score(n_terms: Column) -> Column:
@@ -120,7 +122,8 @@ def search_documents(
     longest = min(largest(asked, "top_count"), documents.count())
     first_documents = top_ranked(documents.select("doc_id"), [], ["doc_id"], longest, "place")
     places = F.sequence(F.lit(1), F.least("top_count", F.lit(longest)))
-    fallbacks = asked.select(*request, F.explode(places).alias("place")).join(first_documents, "place")
+    fallbacks = asked.select(*request, F.explode(places).alias("place"))
+    fallbacks = fallbacks.join(first_documents, "place")
 
     scores = (
         hits.unionByName(fallbacks, allowMissingColumns=True)

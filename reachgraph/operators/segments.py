@@ -86,7 +86,8 @@ def request_hosts(requests: DataFrame) -> DataFrame:
 
 def on_requested_hosts(pageviews: DataFrame, requests: DataFrame) -> DataFrame:
     """The page views that can make their visitor a member of a requested segment."""
-    return identified(pageviews).join(request_hosts(requests), "host", "left_semi")
+    hosts = request_hosts(requests).select("host").distinct()
+    return lookup_join(identified(pageviews), hosts, ["host"], "left_semi")
 
 
 def request_members(pageviews: DataFrame, requests: DataFrame) -> DataFrame:
@@ -171,7 +172,9 @@ def count_matches(segments: Segments, **sources: DataFrame) -> DataFrame:
         ids.select(ids[0].cast("string").alias("member_id"), F.lit(flags[name]).alias("found"))
         for name, ids in sources.items()
     )
-    known = reduce(DataFrame.union, tagged).groupBy("member_id").agg(F.bit_or("found").alias("found"))
+    known = reduce(DataFrame.union, tagged).groupBy("member_id").agg(
+        F.bit_or("found").alias("found")
+    )
     counts = (F.expr(f"count_if(found & {flag} > 0)").alias(name) for name, flag in flags.items())
     matches = lookup_join(segments.members, known, ["member_id"]).groupBy("name").agg(*counts)
     catalog = segments.catalog.select("name", "size")

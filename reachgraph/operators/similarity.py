@@ -107,7 +107,9 @@ def similar_items(cells: DataFrame, limit: int = 10) -> DataFrame:
     """For each item, the positively correlated items: best first, then best supported."""
     positive = scored_pairs(cells, ITEMS, pearson()).where("similarity > 0")
     partners = pairs.symmetrize_pairs(positive, "item_id", "other_id")
-    top = top_ranked(partners, ["item_id"], best_first("similarity", F.desc("n"), "other_id"), limit)
+    top = top_ranked(
+        partners, ["item_id"], best_first("similarity", F.desc("n"), "other_id"), limit
+    )
     return top.select("item_id", "rank", "other_id", "n", "similarity")
 
 
@@ -119,7 +121,9 @@ def similarity_quantiles(
     return (
         scored_rows.agg(F.count("*").alias("pairs"), estimates.alias("estimates"))
         .select("pairs", F.posexplode("estimates").alias("position", "similarity"))
-        .select(F.get(F.lit(list(percentiles)), "position").alias("percentile"), "pairs", "similarity")
+        .select(
+            F.get(F.lit(list(percentiles)), "position").alias("percentile"), "pairs", "similarity"
+        )
     )
 
 

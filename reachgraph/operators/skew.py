@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-# A key is tiled when it would put out more rows than this.
-TILE_ROWS = 200_000
+# A key that would put out more than HOT_ROWS is cut into tiles of about TILE_ROWS.
+HOT_ROWS = 100_000
+TILE_ROWS = 20_000
 # Bounds the broadcast list of tiled keys. A key that misses the list is lighter than all that
 # made it, so it holds under 1/10,000 of the work and is joined as it is.
 MAX_TILED_KEYS = 10_000
@@ -101,11 +102,15 @@ def apply_to_tiles(
         tasks = task_count(rows)
         # Fresh aliases let Spark tell apart the columns that both sides take from one source.
         columns = (F.col(name).alias(name) for name in rows.columns)
-        keyed = rows.select(*columns, (tile % tasks).cast("int").alias("_task"), tile.alias("_tile"))
+        keyed = rows.select(
+            *columns, (tile % tasks).cast("int").alias("_task"), tile.alias("_tile")
+        )
         return keyed.repartitionById(tasks, "_task").groupBy("_task", "_tile")
 
     def apply(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if left_rows.empty or right_rows.empty else function(left_rows, right_rows)
+        if left_rows.empty or right_rows.empty:
+            return pd.DataFrame()
+        return function(left_rows, right_rows)
 
     return grouped(left).cogroup(grouped(right)).applyInPandas(apply, schema)
 
@@ -179,7 +184,7 @@ class _Tiling:
 def _grids(counts: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The grid shape of each key that needs one; None if no key does."""
     output = F.col("_left").cast("double") * F.col("_right")
-    heaviest = counts.where(output > TILE_ROWS).orderBy(output.desc()).limit(MAX_TILED_KEYS)
+    heaviest = counts.where(output > HOT_ROWS).orderBy(output.desc()).limit(MAX_TILED_KEYS)
     most_tiles = TILES_PER_TASK * task_count(counts)
     shapes = [(*key[: len(on)], *_grid_shape(key, most_tiles)) for key in heaviest.collect()]
     if not shapes:

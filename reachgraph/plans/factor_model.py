@@ -12,7 +12,7 @@ _CONSTANTS = ("rank", "mean", "lowest", "highest")
 
 
 def write_factor_model(store: Store, model: FactorModel, *also: Change) -> FactorModel:
-    """Replace the model in ``store``, together with the changes in ``also``; return it as stored."""
+    """Replace the model in ``store``, along with the changes in ``also``, and read it back."""
     factors = USER_FACTORS.replace(model.users), ITEM_FACTORS.replace(model.items)
     store.commit(*factors, *also, marks={name: getattr(model, name) for name in _CONSTANTS})
     return read_factor_model(store)

@@ -31,7 +31,7 @@ def expand_requests(
 
     Requests for unknown segments are listed beside the export instead of failing the others.
     """
-    answers = lookalike.answer_requests(requests, segments, edges)
+    answers = materialize(lookalike.answer_requests(requests, segments, edges))
     Store(requests.sparkSession, export_path).commit(
         LOOKALIKE_EXPORT.replace(answers.orderBy("request_id", "rank")),
         UNKNOWN_REQUESTS.replace(lookalike.unknown_requests(requests, segments)),

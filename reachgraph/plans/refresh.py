@@ -61,10 +61,14 @@ def refresh_audiences(
         pageviews = stage("pageviews", write_pageviews).read(PAGEVIEWS)
         members = materialize(request_members(pageviews, requests))
         catalog = with_sizes(requests, members, "request_id")
-        store.commit(REQUEST_MEMBERS.replace(members), REQUEST_CATALOG.replace(catalog), marks=marks)
+        store.commit(
+            REQUEST_MEMBERS.replace(members), REQUEST_CATALOG.replace(catalog), marks=marks
+        )
 
     def write_graph(store: Store) -> None:
-        build_similarity_model(spark, impression_path, store.path, header, layout="edges", marks=marks)
+        build_similarity_model(
+            spark, impression_path, store.path, header, layout="edges", marks=marks
+        )
 
     def write_lookalikes(store: Store) -> None:
         segments, graph = concurrently(

@@ -37,7 +37,9 @@ def named_segments(requests: DataFrame, members: DataFrame) -> Segments:
     names = requests.select("request_id", "name")
     return Segments(
         segments.with_sizes(names, members, "request_id"),
-        members.join(materialize(names), "request_id").selectExpr("name", "visitor_id AS member_id"),
+        members.join(materialize(names), "request_id").selectExpr(
+            "name", "visitor_id AS member_id"
+        ),
     )
 
 
@@ -85,4 +87,6 @@ def save_clusters(clusters: DataFrame, store: SegmentStore, prefix: str = "clust
     """Save each ``cluster`` of ``visitor_id`` rows as a segment, replacing an earlier one."""
     name = F.concat(F.lit(prefix), F.col("cluster").cast("string"))
     members = clusters.select(name.alias("name"), F.col("visitor_id").alias("member_id"))
-    store.save(Segments(members.groupBy("name").agg(F.count("*").alias("size")), members), "overwrite")
+    store.save(
+        Segments(members.groupBy("name").agg(F.count("*").alias("size")), members), "overwrite"
+    )

@@ -63,7 +63,7 @@ def count_model_users(edges: DataFrame) -> int:
 
 
 def import_neighbors(spark: SparkSession, source: str, model_path: str) -> DataFrame:
-    """Replace the graph in ``model_path`` with the JSON Lines under ``source``; return its edges."""
+    """Replace the graph in ``model_path`` with the JSON Lines under ``source``."""
     edges, rejected = unpack_lists(read_neighbor_files(spark, source))
     store = Store(spark, model_path)
     write_neighbors(store, edges, REJECTED_ENTRIES.replace(rejected))

@@ -31,7 +31,9 @@ WITH asked AS (
     SELECT DISTINCT request_id, lower(term) AS term
     FROM (SELECT request_id, unnest(terms) AS term FROM search_requests) WHERE term IS NOT NULL
 ),
-contests AS (SELECT request_id, coalesce(top_count, 10) AS wanted, doc_id FROM search_requests, documents),
+contests AS (
+    SELECT request_id, coalesce(top_count, 10) AS wanted, doc_id FROM search_requests, documents
+),
 scores AS (
     SELECT request_id, wanted, doc_id, sum(if(term IS NULL, 0, coalesce(weight, -1))) AS score
     FROM contests LEFT JOIN asked USING (request_id) LEFT JOIN ({TERM_WEIGHTS}) USING (doc_id, term)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachgraph.operators import interactions
+from reachgraph.operators.lines import (
+    classify_impression_lines,
+    first_numbered_line,
+    parse_impression_lines,
+)
 from reachgraph.plans.impressions import load_interactions
 from reachgraph.queries import inputs
-from reachgraph.operators.lines import classify_impression_lines, first_numbered_line, parse_impression_lines
 from reachgraph.sources.tables import read_table
 from reachgraph.workspace import scratch_path
 

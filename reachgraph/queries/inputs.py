@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachgraph.operators.interactions import active_cells, to_cells, to_interactions, usable_ratings
+from reachgraph.operators.interactions import (
+    active_cells,
+    to_cells,
+    to_interactions,
+    usable_ratings,
+)
+from reachgraph.operators.lines import first_numbered_line
 from reachgraph.operators.neighbors import unpack_lists
 from reachgraph.operators.pageviews import enrich_pageviews
 from reachgraph.operators.segments import Segments, segments_in_force
-from reachgraph.operators.lines import first_numbered_line
 from reachgraph.sources.replay import as_text_files
 from reachgraph.sources.segment_store import SegmentStore
 from reachgraph.sources.store import Store

@@ -134,6 +134,8 @@ UPLOADED_RATINGS = f"""
 uploaded AS (
     SELECT user_id, {number_in("f[1]")} AS item_id,
         {number_in("f[2]", _DECIMAL_DIGITS, "DOUBLE")} AS rating, upload_id
-    FROM (SELECT *, string_split(unnest(string_split(payload, chr(10))), ',') AS f FROM rating_uploads)
+    FROM (
+        SELECT *, string_split(unnest(string_split(payload, chr(10))), ',') AS f FROM rating_uploads
+    )
     WHERE item_id IS NOT NULL AND isfinite(rating)
 )"""

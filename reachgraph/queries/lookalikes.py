@@ -89,7 +89,9 @@ def refresh_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lookalike_prospects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every segment's 100 best look-alikes that are not members, saved as extended segments."""
     target = inputs.new_segment_store(spark)
-    return jobs.extend_segments(saved_segments(spark, sf_dir), _neighbor_edges(spark, sf_dir), target)
+    return jobs.extend_segments(
+        saved_segments(spark, sf_dir), _neighbor_edges(spark, sf_dir), target
+    )
 
 
 def lookalike_reach_curve(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ WITH {PAGEVIEWS}, {INTERACTIONS}, {USER_PAIRS}
 SELECT *, (row_number() OVER ({_BEST_FIRST}))::INT AS rank
 FROM (
     SELECT {_SCORES} FROM fresh_edges e
-    WHERE similarity > 0.7::DOUBLE AND e.user_id::VARCHAR IN ({_CAMPAIGN} OR host = '{PARTNER_HOST}')
+    WHERE similarity > 0.7::DOUBLE
+        AND e.user_id::VARCHAR IN ({_CAMPAIGN} OR host = '{PARTNER_HOST}')
     GROUP BY ALL
 )"""
 

@@ -42,7 +42,9 @@ def build_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the graph from raw impression files; return its edges and user count."""
     source, header = inputs.impression_files(spark, sf_dir)
     edges = user_model.build_similarity_model(spark, source, scratch_path(spark, "graph"), header)
-    return edges.withColumn("model_users", F.lit(user_model.count_model_users(edges)).cast("bigint"))
+    return edges.withColumn(
+        "model_users", F.lit(user_model.count_model_users(edges)).cast("bigint")
+    )
 
 
 def merge_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:

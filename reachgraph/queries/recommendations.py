@@ -26,7 +26,9 @@ def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted rating for each request that names an item."""
     cells = inputs.rating_cells(spark, sf_dir)
-    return recommend.predict_ratings(_requests(spark, sf_dir), mean_ratings(cells), item_edges(cells))
+    return recommend.predict_ratings(
+        _requests(spark, sf_dir), mean_ratings(cells), item_edges(cells)
+    )
 
 
 def recommend_top_n(spark: SparkSession, sf_dir: str) -> DataFrame:

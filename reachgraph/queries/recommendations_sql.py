@@ -33,8 +33,8 @@ FROM rating_requests LEFT JOIN predictions USING (user_id, item_id) WHERE item_i
 
 RECOMMEND_TOP_N = f"""
 WITH {USABLE_RATINGS}, {_predictions_from("usable")}
-SELECT request_id, user_id, (row_number() OVER (PARTITION BY request_id {_BEST_FIRST}))::INT AS rank,
-    item_id, prediction
+SELECT request_id, user_id,
+    (row_number() OVER (PARTITION BY request_id {_BEST_FIRST}))::INT AS rank, item_id, prediction
 FROM (SELECT * EXCLUDE (item_id) FROM rating_requests) JOIN unrated USING (user_id)
 QUALIFY rank <= top_count"""
 

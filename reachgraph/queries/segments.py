@@ -15,7 +15,7 @@ from reachgraph.queries.inputs import CAMPAIGN_HOST, PARTNER_HOST, PORTAL_HOST
 from reachgraph.sources.replay import as_segment_files
 from reachgraph.sources.segment_store import SegmentStore
 from reachgraph.sources.tables import read_table
-from reachgraph.workspace import materialize, scratch_path
+from reachgraph.workspace import scratch_path
 
 NEWS_READERS = Visited(PORTAL_HOST) & (Visited(CAMPAIGN_HOST) | Visited(PARTNER_HOST, "news"))
 
@@ -97,8 +97,8 @@ def read_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries = with_rank(read_table(spark, sf_dir, "segment_store"), [], ["entry_no"], "position")
     source = as_segment_files(entries, "position")
     audit = jobs.import_segments(spark, source, scratch_path(spark, "segments"))
-    numbers = entries.select("position", "entry_no")
-    return numbers.join(audit.withColumnRenamed("entry_no", "position"), "position").drop("position")
+    audit = audit.withColumnRenamed("entry_no", "position")
+    return entries.select("position", "entry_no").join(audit, "position").drop("position")
 
 
 def segment_members(spark: SparkSession, sf_dir: str) -> DataFrame:

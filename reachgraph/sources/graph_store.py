@@ -33,12 +33,16 @@ def _records_to_lists(records: DataFrame) -> DataFrame:
 
 
 def read_neighbor_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lists from JSON Lines of ``user``, ``similars`` and ``len``. A malformed line fails the read."""
+    """Lists from JSON Lines of ``user``, ``similars`` and ``len``. A malformed line raises."""
     return _records_to_lists(spark.read.schema(RECORDS.schema).json(path, mode="FAILFAST"))
 
 
 def write_neighbors(
-    store: Store, edges: DataFrame, *also: Change, layout: Layout = "edges", marks: Marks | None = None
+    store: Store,
+    edges: DataFrame,
+    *also: Change,
+    layout: Layout = "edges",
+    marks: Marks | None = None,
 ) -> None:
     """Replace the graph in ``store``, together with the changes in ``also``."""
     if layout == "lists":

@@ -15,7 +15,9 @@ from reachgraph.workspace import materialize
 SaveMode = Literal["error", "ignore", "overwrite"]
 
 # ``saved_in`` ties members to the catalog row that they were saved with.
-CATALOG = Table("catalog", "name string, size bigint, request_id bigint, saved_in int", key=("name",))
+CATALOG = Table(
+    "catalog", "name string, size bigint, request_id bigint, saved_in int", key=("name",)
+)
 MEMBERS = Table("members", "name string, member_id string, saved_in int")
 
 # One entry of a segment file.

@@ -135,7 +135,7 @@ class Store:
         )
 
     def commit_once(self, load_id: str, changes: Callable[[], Iterable[Change]]) -> bool:
-        """Commit ``changes()`` unless this load has been applied before; tell whether it was new."""
+        """Commit ``changes()`` unless this load was applied before; tell whether it was new."""
         if self.version_of(load_id):
             return False
         self.commit(*changes(), marks={f"load:{load_id}": self.version + 1})
@@ -158,7 +158,9 @@ class Store:
         self.version, self._folders, self.marks = version, folders, marks
 
         tables = (change.table for change in changes)
-        crowded = [table for table in tables if table.key and len(folders[table.name]) >= MAX_FOLDERS]
+        crowded = [
+            table for table in tables if table.key and len(folders[table.name]) >= MAX_FOLDERS
+        ]
         if crowded:
             self.commit(*(table.replace(self.read(table)) for table in crowded))
 
@@ -172,7 +174,9 @@ class Store:
             return rows
         wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
         same = [F.expr(f"{name} <=> _{name}") for name in matching.columns]
-        return rows.join(wanted if len(same) == len(table.key) else wanted.distinct(), same, "left_semi")
+        return rows.join(
+            wanted if len(same) == len(table.key) else wanted.distinct(), same, "left_semi"
+        )
 
     def _write(self, change: Change, version: int) -> str:
         table = change.table

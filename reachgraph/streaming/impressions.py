@@ -41,7 +41,9 @@ def stream_active_users(
         days = batch.groupBy("user_id", "log_date").agg(
             F.count("*").alias("n_interactions"),
             F.sum("rating").alias("n_clicks"),
-            F.expr(f"array_repeat(log_date, int(least(count(*), {min_interactions}))) AS first_dates"),
+            F.expr(
+                f"array_repeat(log_date, int(least(count(*), {min_interactions}))) AS first_dates"
+            ),
         )
         arrived = days.groupBy("user_id").agg(*(total.alias(name) for name, total in merge.items()))
         users = materialize(store.combined(USER_COUNTS, arrived, **merge))

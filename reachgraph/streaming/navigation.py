@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachgraph.operators.audiences import first_seen
+from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.operators.lookalike import as_seeds
 from reachgraph.operators.segments import on_requested_hosts, request_hosts
 from reachgraph.plans.pageviews import PAGEVIEWS, pageview_rows
 from reachgraph.sources.logs import REJECTED_LINES
-from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
 from reachgraph.workspace import materialize
@@ -33,7 +33,9 @@ LOOKALIKE_SCORES = Table(
 )
 
 
-def stream_pageview_load(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def stream_pageview_load(
+    lines: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append a stream of ``file_name, line`` to ``PAGEVIEWS``, and cut-off lines to quarantine."""
 
     def changes(_: Store, batch: DataFrame) -> list[Change]:
@@ -56,7 +58,9 @@ def _new_visitor_changes(store: Store, pageviews: DataFrame) -> list[Change]:
     arrivals = materialize(first_seen(pageviews).select(*key, "first_date"))
     known = store.read(FIRST_DATES, matching=arrivals.select(*key))
     moves = materialize(
-        arrivals.join(known.selectExpr(*key, "first_date AS old_date", "true AS known"), key, "left")
+        arrivals.join(
+            known.selectExpr(*key, "first_date AS old_date", "true AS known"), key, "left"
+        )
         .where("known IS NULL OR least(first_date, old_date) IS DISTINCT FROM old_date")
     )
     steps = moves.selectExpr("host", "first_date AS visit_date", "1 AS step").union(
@@ -104,13 +108,17 @@ def stream_lookalike(
     def changes(store: Store, users: DataFrame) -> list[Change]:
         seeds = materialize(users.distinct())
         if store.version:
-            seeds = materialize(seeds.join(store.read(SEEDS, matching=seeds), "user_id", "left_anti"))
+            seeds = materialize(
+                seeds.join(store.read(SEEDS, matching=seeds), "user_id", "left_anti")
+            )
         gained = (
             seeds.join(edges, "user_id")
             .groupBy(F.col("neighbor_id").alias("user_id"))
             .agg(F.count("*").alias("n_seeds"), F.sum("similarity").alias("total"))
         )
-        scores = store.combined(LOOKALIKE_SCORES, gained, n_seeds=F.sum("n_seeds"), total=F.sum("total"))
+        scores = store.combined(
+            LOOKALIKE_SCORES, gained, n_seeds=F.sum("n_seeds"), total=F.sum("total")
+        )
         scores = scores.withColumn("score", F.expr("total / n_seeds"))
         return [SEEDS.upsert(seeds), LOOKALIKE_SCORES.upsert(scores)]
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachgraph.operators.factors import fold_in, train_on_ratings
 from reachgraph.operators.interactions import usable_ratings
+from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.plans.factor_model import (
     ITEM_FACTORS,
     USER_FACTORS,
@@ -18,7 +19,6 @@ from reachgraph.plans.factor_model import (
 )
 from reachgraph.plans.ratings import FIRST_LOAD
 from reachgraph.sources.logs import REJECTED_RATINGS
-from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
 from reachgraph.workspace import materialize
@@ -95,7 +95,9 @@ def _factor_changes(store: Store, uploads: DataFrame) -> list[Change]:
     ratings, rejected = parse_rating_uploads(uploads)
     updated = materialize(_merged(store, ratings))
     earlier = store.read(CURRENT_RATINGS, matching=updated.select("user_id"))
-    cells = _as_cells(earlier.join(updated, ["user_id", "item_id"], "left_anti").unionByName(updated))
+    cells = _as_cells(
+        earlier.join(updated, ["user_id", "item_id"], "left_anti").unionByName(updated)
+    )
 
     model = read_factor_model(store)
     known_items = materialize(model.items)

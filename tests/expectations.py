@@ -5,6 +5,7 @@ Each function in ``CHECKS`` takes a query's result and the folder of tables that
 
 from __future__ import annotations
 
+import importlib
 import json
 import math
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pytest import approx
 
+from reachgraph.queries.catalog import QUERIES
 from reachgraph.queries.inputs import CAMPAIGN_HOST
 from reachgraph.queries.inputs_sql import (
     INTERACTIONS,
@@ -26,7 +28,7 @@ from reachgraph.queries.inputs_sql import (
     USABLE_RATINGS,
     USER_PAIRS,
 )
-from tests.support import sql_rows
+from tests.support import assert_same_table, run_sql, sql_rows
 
 CHECKS: dict[str, Callable[[pa.Table, str], None]] = {}
 
@@ -47,6 +49,15 @@ def check(function):
     return function
 
 
+def assert_as_expected(name: str, result: pa.Table, folder: str) -> None:
+    """Hold a query's result against its check or, if it has none, against its SQL."""
+    if name in CHECKS:
+        CHECKS[name](result, folder)
+    else:
+        statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+        assert_same_table(result, run_sql(folder, getattr(statements, name.upper())))
+
+
 def select(folder: str, sql: str) -> list[tuple]:
     return sql_rows(folder, f"WITH {', '.join(_SHARED)} {sql}")
 
@@ -97,7 +108,9 @@ def to_json_records(result, folder):
 
 @check
 def approx_host_audience(result, folder):
-    exact = select(folder, "SELECT host, count(*), count(DISTINCT visitor_id) FROM identified GROUP BY 1")
+    exact = select(
+        folder, "SELECT host, count(*), count(DISTINCT visitor_id) FROM identified GROUP BY 1"
+    )
     assert_estimates(keyed(tuples(result), 2), keyed(exact, 2))
 
 
@@ -253,7 +266,9 @@ def unit_vectors(host_sets: list[set]) -> np.ndarray:
 
 @check
 def approx_browsing_neighbors(result, folder):
-    kept = {visitor: hosts for visitor, hosts in hosts_by_visitor(folder).items() if len(hosts) >= 3}
+    kept = {
+        visitor: hosts for visitor, hosts in hosts_by_visitor(folder).items() if len(hosts) >= 3
+    }
     rows, vectors = keyed(tuples(result), 2), unit_vectors(list(kept.values()))
     assert len(rows) == 5 * len(kept)
     found = 0.0
@@ -305,11 +320,13 @@ def learned_lookalike(result, folder):
 def click_propensity(result, folder):
     recent = select(
         folder,
-        "SELECT user_id, item_id, rating FROM interactions QUALIFY log_date > max(log_date) OVER () - 7",
+        "SELECT user_id, item_id, rating FROM interactions "
+        "QUALIFY log_date > max(log_date) OVER () - 7",
     )
     rows = keyed(tuples(result), 2)
     shown, clicked = Counter(r[:2] for r in recent), Counter(r[:2] for r in recent if r[2])
-    assert {cell: row[:2] for cell, row in rows.items()} == {c: (shown[c], clicked[c]) for c in shown}
+    counts = {cell: (shown[cell], clicked[cell]) for cell in shown}
+    assert {cell: row[:2] for cell, row in rows.items()} == counts
     labels, scores = [row[2] for row in recent], [rows[row[:2]][2] for row in recent]
     assert all(0 <= score <= 1 for score in scores)
     if len(recent) >= 1000:
@@ -318,7 +335,9 @@ def click_propensity(result, folder):
 
 
 def rating_cells(folder: str) -> dict:
-    return keyed(select(folder, "SELECT user_id, item_id, avg(rating) FROM usable GROUP BY 1, 2"), 2)
+    return keyed(
+        select(folder, "SELECT user_id, item_id, avg(rating) FROM usable GROUP BY 1, 2"), 2
+    )
 
 
 def assert_ranked_lists(rows: list[dict], key: str, wanted: dict, seen: list[tuple]) -> None:
@@ -330,7 +349,9 @@ def assert_ranked_lists(rows: list[dict], key: str, wanted: dict, seen: list[tup
     assert lists.keys() <= wanted.keys()
     for name, (user, count) in wanted.items():
         candidates = catalog - by_user[user] if user in by_user else set()
-        ranks, items, scores = ([row[c] for row in lists[name]] for c in ("rank", "item_id", "score"))
+        ranks, items, scores = (
+            [row[c] for row in lists[name]] for c in ("rank", "item_id", "score")
+        )
         assert ranks == list(range(1, min(count, len(candidates)) + 1))
         assert len(set(items)) == len(items) and set(items) <= candidates
         assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
@@ -356,7 +377,8 @@ def factor_predict_ratings(result, folder):
         assert lowest <= prediction <= highest
         assert (user in users and item in items) or prediction == approx(mean)
     actual, predicted = (np.array([row[at] for row in rows]) for at in (2, 3))
-    assert len(rows) < 500 or np.linalg.norm(predicted - actual) <= 0.85 * np.linalg.norm(mean - actual)
+    if len(rows) >= 500:
+        assert np.linalg.norm(predicted - actual) <= 0.85 * np.linalg.norm(mean - actual)
 
 
 @check

@@ -22,9 +22,10 @@ PATHS = ["", "/", "/news", "/news/", "/news?p=2", "/a/b/c/d/e", "/go?u=http://x/
 ODD_URLS = [None, "", "no-scheme.example/a", "//", "///x", "a//b//c", "http:/one", "//😀/\\n"]
 TIMES = [
     *(f"2024-02-{day:02d} 10:00:00" for day in range(1, 29, 2)),
-    *("2024-03-01T23:59:59-05:00", " 2024-3-5 ", "\v2024-03-06\f", "2024-03", "2024", "2024-03-07T"),
+    *("2024-03-01T23:59:59-05:00", " 2024-3-5 ", "\v2024-03-06\f", "2024-03", "2024"),
     *("1970-01-01", "2036-02-07", "2024-02-30", "2024-03 x", "2024-03-051", "+2024-03-05"),
-    *("02024-03-05", "0000-01-01", "05/03/2024", "２０２４-03-05", "undefined", "", None),
+    *("02024-03-05", "0000-01-01", "05/03/2024", "２０２４-03-05", "2024-03-07T"),
+    *("undefined", "", None),
 ]
 CLICKS = ["True"] * 5 + ["False"] * 5 + ["true", "True ", "1", None]
 NAMES = ["a", "A", "a ", "promo=50%", "../up", "o'clock", "旅行", "😀", "～", "", "empty", "null"]
@@ -129,6 +130,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     lists += [(50, link(51)), (51, link(52, 52)), (60, link(60)), (70, link(71)), (71, link(70))]
     lists += [(80, link(81, 82, 83)), (81, link(82, 83)), (82, link(83, 84)), (84, link(80, 85))]
     ratings = [0.5, 1.0, 2.5, 3.0, 4.0, 4.5, 5.0, 0.0, -2.0, NAN, INF, None]
+    new_names = [*NAMES, "new", "New"]
     counts = [None, None, 0, -1, 1, 3, 500, 2**31 - 1]
     return write_tables(
         folder,
@@ -146,7 +148,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             for at in range(25)
         ],
         segment_requests=[
-            (at, pick([*NAMES, "new", "New"]), some([*HOSTS, None, "x"], 3), at % 3, pick([1, 1, 2]))
+            (at, pick(new_names), some([*HOSTS, None, "x"], 3), at % 3, pick([1, 1, 2]))
             for at in range(30)
         ],
         neighbor_store=[(user, entries, len(entries) + (user % 7 == 0)) for user, entries in lists],

@@ -31,6 +31,7 @@ def data_folder(scale: str) -> str:
 def large_input_plans(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths meant for huge inputs: no broadcasts, and tiny tiles."""
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_ROWS", 3)
         patch.setattr(skew, "TILE_ROWS", 3)
         patch.setattr(skew, "MAX_TILED_KEYS", 5)
         patch.setattr(lists, "LIST_LENGTH", 3)
@@ -95,7 +96,9 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The same rows in any order. Doubles may differ from the expected ones by 1e-6."""
     table = actual.toArrow()
     schema = pa.schema(field.with_nullable(True) for field in table.schema)
-    stated = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in expected], schema)
+    stated = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in expected], schema
+    )
     assert_same_table(table, stated, tolerance=1e-6)
 
 

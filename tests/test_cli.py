@@ -20,11 +20,13 @@ def run(spark, capsys):
 def test_from_raw_files_to_lookalikes(run, tmp_path):
     views, segments, graph = (tmp_path / name for name in ("views", "segments", "graph"))
     hits = [("1", "2024-02-06", "//a"), ("1", "2024-02-05", "//b"), ("v9", "2024-02-05", "//a")]
-    run("load-pageviews", write_lines(tmp_path / "nav", a=[navigation_line(*h) for h in hits]), views)
+    source = write_lines(tmp_path / "nav", a=[navigation_line(*hit) for hit in hits])
+    run("load-pageviews", source, views)
     assert sorted(record["host"] for record in run("hosts", views)) == ["a", "b"]
     assert run("audience", views, "b") == [{"visitor_id": "1"}]
     run("new-visitors", views, "a", "--output", tmp_path / "series")
-    assert [day["visit_date"] for day in json_lines(tmp_path / "series")] == ["2024-02-05", "2024-02-06"]
+    days = [record["visit_date"] for record in json_lines(tmp_path / "series")]
+    assert days == ["2024-02-05", "2024-02-06"]
 
     assert len(run("create-segment", views, "either", "--any", "a", "b")) == 2
     assert len(run("create-segment", views, "ruled", "--rule", '{"any": [{"host": "b"}]}')) == 1

@@ -37,7 +37,9 @@ def test_best_items_equal_a_full_comparison(spark, model, monkeypatch, block_ite
     monkeypatch.setattr(factor_search, "BLOCK_ITEMS", block_items)
     monkeypatch.setattr(factor_search, "MAX_LENGTH_STEPS", steps)
     counts = {user: (1, 3, 10, 100)[user % 4] for user in range(len(USERS))}
-    seen = [(u, i) for u in counts for i in range(len(ITEMS)) if (u + i) % 5 == 0 or u == 0 and i > 1]
+    seen = [
+        (u, i) for u in counts for i in range(len(ITEMS)) if (u + i) % 5 == 0 or u == 0 and i > 1
+    ]
     expected = []
     for user, count in counts.items():
         unseen = [item for item in range(len(ITEMS)) if (user, item) not in seen]
@@ -45,7 +47,9 @@ def test_best_items_equal_a_full_comparison(spark, model, monkeypatch, block_ite
         expected += [(user, rank, item, -value) for rank, (value, item) in enumerate(best, 1)]
 
     users = spark.createDataFrame([*counts.items(), (999, 5)], "user_id bigint, top_count int")
-    found = factor_search.best_items(model, users, spark.createDataFrame(seen, ["user_id", "item_id"]))
+    found = factor_search.best_items(
+        model, users, spark.createDataFrame(seen, ["user_id", "item_id"])
+    )
     assert_rows(found, expected)
 
 
@@ -72,7 +76,9 @@ def test_folding_in_solves_the_ridge_regression(spark, model):
 def test_items_trained_in_shards_still_fit_their_ratings(spark, monkeypatch):
     monkeypatch.setattr(factors, "SHARD_CELLS", 100)
     ratings = spark.range(3600).selectExpr(
-        "id div 12 AS user_id", "id % 12 AS item_id", "if(user_id % 2 = item_id % 2, 5D, 1D) AS rating"
+        "id div 12 AS user_id",
+        "id % 12 AS item_id",
+        "if(user_id % 2 = item_id % 2, 5D, 1D) AS rating",
     )
     predicted = factors.predict(factors.train_on_ratings(ratings, rank=2), ratings)
     assert predicted.count() == 3600

@@ -75,4 +75,6 @@ def test_measures_do_not_overflow_on_robot_sized_sums(spark):
     sums = spark.createDataFrame(
         [(n, half, half, half, half, half)], ["n", "dot", "sum_a", "sum_b", "sq_a", "sq_b"]
     )
-    assert_rows(sums.select(measures.cosine().alias("c"), measures.pearson().alias("p")), [(1.0, 1.0)])
+    assert_rows(
+        sums.select(measures.cosine().alias("c"), measures.pearson().alias("p")), [(1.0, 1.0)]
+    )

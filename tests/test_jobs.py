@@ -10,7 +10,15 @@ import pytest
 
 from reachgraph.operators.neighbors import unpack_lists
 from reachgraph.operators.similarity import item_edges
-from reachgraph.plans import item_model, lookalike, pageviews, ratings, refresh, segments, user_model
+from reachgraph.plans import (
+    item_model,
+    lookalike,
+    pageviews,
+    ratings,
+    refresh,
+    segments,
+    user_model,
+)
 from reachgraph.queries import inputs
 from reachgraph.sources import logs
 from reachgraph.sources.graph_store import RECORDS, read_neighbor_files
@@ -31,7 +39,8 @@ def table(spark, name, *rows):
 
 def test_loading_page_views_twice_leaves_the_same_table(spark, tmp_path):
     line = navigation_line("v1", "2024-02-05", 'http://a.example/"news')
-    source, target = write_lines(tmp_path / "in", monday=[line, "cut,off", "", line]), str(tmp_path / "out")
+    source = write_lines(tmp_path / "in", monday=[line, "cut,off", "", line])
+    target = str(tmp_path / "out")
     first = bag(pageviews.load_pageviews(spark, source, target, view="loaded"))
     assert bag(pageviews.load_pageviews(spark, source, target, view="loaded")) == first
     assert_rows(spark.sql("SELECT host, path1 FROM loaded"), [("a.example", '"news')] * 2)
@@ -51,8 +60,11 @@ def test_a_second_model_replaces_the_first(spark, tmp_path):
     source = write_lines(tmp_path / "one", a=[HEADER, *clicks(1)], b=[HEADER, *clicks(2), bad, "x"])
     assert_rows(user_model.build_similarity_model(spark, source, model), [(1, 2, 1.0), (2, 1, 1.0)])
     store = Store(spark, model)
-    assert_rows(store.read(logs.REJECTED_LINES), [("b.csv", bad, "bad_id"), ("b.csv", "x", "short")])
-    assert {"user": 1, "similars": [{"_1": 2, "_2": 1.0}], "len": 1} in json_lines(*store.folders(RECORDS))
+    assert_rows(
+        store.read(logs.REJECTED_LINES), [("b.csv", bad, "bad_id"), ("b.csv", "x", "short")]
+    )
+    records = json_lines(*store.folders(RECORDS))
+    assert {"user": 1, "similars": [{"_1": 2, "_2": 1.0}], "len": 1} in records
 
     source = write_lines(tmp_path / "two", a=[HEADER, *clicks(3, 4)])
     assert_rows(user_model.build_similarity_model(spark, source, model), [(3, 4, 1.0), (4, 3, 1.0)])
@@ -60,7 +72,9 @@ def test_a_second_model_replaces_the_first(spark, tmp_path):
 
 def test_importing_neighbors_quarantines_incomplete_entries(spark, tmp_path):
     entries = [{"_1": None, "_2": 0.9}, {"_1": 2, "_2": 0.6}, None, {"_1": 3}]
-    source = write_lines(tmp_path / "in", a=[json.dumps({"len": 4, "similars": entries, "user": 1})])
+    source = write_lines(
+        tmp_path / "in", a=[json.dumps({"len": 4, "similars": entries, "user": 1})]
+    )
     model = str(tmp_path / "model")
     assert_rows(user_model.import_neighbors(spark, source, model), [(1, 2, 0.6, 1)])
     rejected = Store(spark, model).read(user_model.REJECTED_ENTRIES)
@@ -75,7 +89,9 @@ def test_a_damaged_neighbor_file_fails_instead_of_losing_users(spark, tmp_path):
 
 def test_importing_segments_keeps_the_first_entry_of_each_name(spark, tmp_path):
     def file(*entries):
-        return [json.dumps([{"IDs": ids, "name": name, "size": 2} for name, ids in entries], indent=4)]
+        return [
+            json.dumps([{"IDs": ids, "name": name, "size": 2} for name, ids in entries], indent=4)
+        ]
 
     source = write_lines(
         tmp_path / "in", b=file(("x", ["9"]), ("y", [7, "7", None, "8"])), a=file(("x", []))
@@ -113,10 +129,14 @@ def test_creating_segments_saves_the_marked_ones_and_exports_all(spark, tmp_path
     ]
 
 
-def test_lookalikes_are_exported_in_rank_order_with_unknown_names_apart(spark, tmp_path, odd_tables):
+def test_lookalikes_are_exported_in_rank_order_with_unknown_names_apart(
+    spark, tmp_path, odd_tables
+):
     saved, edges = inputs.saved_segments(spark, odd_tables), inputs.stored_edges(spark, odd_tables)
     names = [row.name for row in saved.catalog.collect()]
-    requests = table(spark, "lookalike_requests", *((n, name, 0.5) for n, name in enumerate(["?", *names])))
+    requests = table(
+        spark, "lookalike_requests", *((n, name, 0.5) for n, name in enumerate(["?", *names]))
+    )
     answers = lookalike.expand_requests(requests, saved, edges, str(tmp_path))
     store = Store(spark, str(tmp_path))
     in_order = [row.asDict() for row in answers.orderBy("request_id", "rank").collect()]
@@ -139,7 +159,8 @@ def test_first_seen_takes_late_rows_and_counts_a_load_once(spark, tmp_path):
         load = spark.createDataFrame(rows, "host string, visitor_id string, visit_date date")
         return pageviews.merge_first_seen(Store(spark, str(tmp_path)), load, load_id)
 
-    assert [merge("1", None), merge("2", 9, 9), merge("3", 4), merge("2", 9, 9)] == [True] * 3 + [False]
+    assert merge("1", None) and merge("2", 9, 9) and merge("3", 4)
+    assert not merge("2", 9, 9)
     stored = Store(spark, str(tmp_path)).read(pageviews.FIRST_SEEN)
     assert_rows(stored, [("a", "v", date(2024, 2, 4), date(2024, 2, 9), 4)])
 
@@ -165,7 +186,9 @@ def test_an_upload_is_added_once_and_its_bad_lines_are_kept_apart(spark, tmp_pat
         ratings.load_ratings(store, table(spark, "ratings", (None, 10, 2.0)))
     assert ratings.add_ratings(store, table(spark, "rating_uploads", upload, upload)) == 1
     assert ratings.add_ratings(store, table(spark, "rating_uploads", upload, retry)) == 1
-    assert_rows(store.read(ratings.RATINGS), [(None, 10, 2.0, None), (1, 10, 4.0, 5), (1, 10, 4.0, 6)])
+    assert_rows(
+        store.read(ratings.RATINGS), [(None, 10, 2.0, None), (1, 10, 4.0, 5), (1, 10, 4.0, 6)]
+    )
     assert_rows(store.read(logs.REJECTED_RATINGS), [(5, 1, 2, "10;4"), (5, 1, 3, "11,nan")])
 
 
@@ -183,12 +206,16 @@ def test_refreshing_the_item_model_again_changes_nothing(spark, tmp_path, odd_ta
 
 
 def test_the_refresh_goes_on_from_the_last_finished_stage(spark, tmp_path):
-    navigation = write_lines(tmp_path / "nav", a=[navigation_line("1", "", "http://a.example"), "x"])
+    navigation = write_lines(
+        tmp_path / "nav", a=[navigation_line("1", "", "http://a.example"), "x"]
+    )
     requests = table(spark, "segment_requests", (7, "readers", ["a.example"], 0, 1))
     target = tmp_path / "out"
 
     def run(run_id):
-        return refresh.refresh_audiences(navigation, str(tmp_path / "ads"), requests, str(target), run_id)
+        return refresh.refresh_audiences(
+            navigation, str(tmp_path / "ads"), requests, str(target), run_id
+        )
 
     def versions():
         stages = ("pageviews", "segments", "graph", "lookalikes")

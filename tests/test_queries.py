@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
 from contextlib import nullcontext
 
 import pytest
 
 from reachgraph.queries.catalog import QUERIES
-from tests.expectations import CHECKS
-from tests.support import assert_same_table, data_folder, large_input_plans, run_queries, run_sql
+from tests.expectations import assert_as_expected
+from tests.support import data_folder, large_input_plans, run_queries
 
 
 @pytest.fixture(scope="module", params=["supplied", "odd"])
 def results(request, spark, odd_tables):
     """The supplied tables take the plans for small inputs, the odd ones those for large inputs."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     names = [case["name"] for case in cases if case["results"] == request.param]
     odd = request.param == "odd"
     folder = odd_tables if odd else data_folder("sf0.01")
@@ -28,8 +29,4 @@ def test_query(results, name):
     folder, finished = results
     result = finished[name].result()
     assert result.num_rows > 0
-    if name in CHECKS:
-        CHECKS[name](result, folder)
-    else:
-        statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
-        assert_same_table(result, run_sql(folder, getattr(statements, name.upper())))
+    assert_as_expected(name, result, folder)

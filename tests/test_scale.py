@@ -14,11 +14,13 @@ from tests.support import bag, data_folder
 
 def skewed(spark, size):
     """Rows ``id, key`` in which the key 0 holds a third, and some keys are null."""
-    return spark.range(size, numPartitions=32).selectExpr("id", "nullif(if(id % 3 = 0, 0, id div 4), 5) AS key")
+    return spark.range(size, numPartitions=32).selectExpr(
+        "id", "nullif(if(id % 3 = 0, 0, id div 4), 5) AS key"
+    )
 
 
 def busiest_share(rows):
-    counts = [row["count"] for row in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()]
+    counts = bag(rows.select(F.spark_partition_id())).values()
     return max(counts) / sum(counts)
 
 

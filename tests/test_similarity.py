@@ -72,7 +72,9 @@ def test_pruned_searches_miss_no_pair(cells, threshold):
     everything = similarity.scored_pairs(cells, USERS, cosine()).collect()
     above = [tuple(pair) for pair in everything if pair.similarity > threshold]
     assert_rows(similarity.similar_pairs(cells, threshold), above)
-    assert_rows(similarity.cosine_pairs(cells, USERS, threshold), [(a, b, s) for a, b, _, s in above])
+    assert_rows(
+        similarity.cosine_pairs(cells, USERS, threshold), [(a, b, s) for a, b, _, s in above]
+    )
 
 
 def test_a_negative_threshold_is_refused(cells):

@@ -27,7 +27,9 @@ def failing(rows):
 
 def segments(spark, members):
     return Segments(
-        spark.createDataFrame([(n, len(ids)) for n, ids in members.items()], "name string, size long"),
+        spark.createDataFrame(
+            [(n, len(ids)) for n, ids in members.items()], "name string, size long"
+        ),
         spark.createDataFrame(
             [(name, member) for name, ids in members.items() for member in ids],
             "name string, member_id string",

@@ -7,16 +7,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reachgraph.operators.factors import predict
+from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.plans.factor_model import read_factor_model
+from reachgraph.plans.pageviews import PAGEVIEWS
 from reachgraph.queries import streams, streams_sql
-from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS
-from reachgraph.operators.lines import parse_rating_uploads
+from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS, stream_lines
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table, stream_table
-from reachgraph.streaming import ratings
+from reachgraph.streaming import navigation, ratings
 from tests.expectations import CHECKS
-from tests.odd_tables import write_tables
-from tests.support import assert_same_table, bag, run_queries, run_sql, sql_rows
+from tests.odd_tables import navigation_line, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    bag,
+    run_queries,
+    run_sql,
+    sql_rows,
+    write_lines,
+)
 
 ARRIVING = ("nav_lines", "page_hits", "impressions", "rating_uploads")
 STREAMS = [name for name in dir(streams) if name.startswith("stream_") and name != "stream_table"]
@@ -75,15 +84,33 @@ def test_bad_lines_are_quarantined_once(spark, resumed, odd_tables):
         assert bad and bag(Store(spark, str(stores / label)).read(REJECTED_RATINGS)) == bad
 
 
+def test_text_files_are_loaded_as_they_land(spark, tmp_path):
+    source, path = write_lines(tmp_path / "in"), str(tmp_path / "out")
+    query = navigation.stream_pageview_load(stream_lines(spark, source), path, "100 milliseconds")
+    try:
+        for visitor in ("v1", "v2"):
+            # A name that starts with "_" is ignored, so the stream never sees half a file.
+            write_lines(tmp_path / "in", _draft=[navigation_line(visitor, "", "//a"), "cut,off"])
+            (tmp_path / "in/_draft.csv").rename(tmp_path / f"in/{visitor}.csv")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    store = Store(spark, path)
+    assert_rows(store.read(PAGEVIEWS).select("visitor_id", "host"), [("v1", "a"), ("v2", "a")])
+    assert_rows(store.read(REJECTED_LINES).select("file_name"), [("v1.csv",), ("v2.csv",)])
+
+
 def test_uploads_change_a_factor_model_without_retraining(spark, tmp_path):
     # Even users like even items and odd users odd ones. User 100 and item 50 are new.
     held = [(u, i, 5.0 if u % 2 == i % 2 else 1.0) for u in range(20) for i in range(10)]
     uploads = [(100, 100, "0,5\n2,5\n1,1\n3,1")]
     uploads += [(user, user, f"50,{5 if user % 2 else 1}") for user in range(8)]
-    folder, path = write_tables(tmp_path, ratings=held, rating_uploads=uploads), str(tmp_path / "model")
+    folder = write_tables(tmp_path, ratings=held, rating_uploads=uploads)
+    path = str(tmp_path / "model")
     ratings.start_factor_model(Store(spark, path), read_table(spark, folder, "ratings"))
     before = read_factor_model(Store(spark, path))
-    ratings.stream_factor_updates(stream_table(spark, folder, "rating_uploads"), path).awaitTermination()
+    arriving = stream_table(spark, folder, "rating_uploads")
+    ratings.stream_factor_updates(arriving, path).awaitTermination()
     after = read_factor_model(Store(spark, path))
 
     likes = {(100, 8): True, (100, 9): False, (19, 50): True, (18, 50): False}
