@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ from reachgraph.queries.catalog import QUERIES
 from reachgraph.session import build_session
 from reachgraph.sources.graph_store import Layout
 from reachgraph.sources.json_records import to_json_records, write_json_records
-from reachgraph.sources.segment_store import SaveMode, SegmentStore
+from reachgraph.sources.segment_store import (
+    SaveMode,
+    SegmentExistsError,
+    SegmentStore,
+    UnknownSegmentError,
+)
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS
 
@@ -104,7 +111,8 @@ def import_neighbors(spark: SparkSession, args: Namespace) -> DataFrame:
 def lookalike(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank the users who resemble a saved segment."""
     saved, graph = SegmentStore(spark, args.segments), Store(spark, args.graph)
-    return expand_segment(saved, graph, args.name, args.min_similarity, args.exclude_seeds)
+    ranked = expand_segment(saved, graph, args.name, args.min_similarity, args.exclude_seeds)
+    return ranked.orderBy("rank")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,9 +184,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    result = args.command(build_session(), args)
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output is None:
         for row in to_json_records(result.limit(PREVIEW_ROWS)).collect():
             print(row.record)
@@ -186,3 +192,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_json_records(result, args.output)
     else:
         result.write.parquet(args.output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reachgraph").setLevel(logging.INFO)
+    try:
+        _deliver(args.command(build_session(), args), args)
+    except (AnalysisException, FileNotFoundError, SegmentExistsError, UnknownSegmentError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

@@ -38,6 +38,10 @@ class FactorModel:
     lowest: float | None = None
     highest: float | None = None
 
+    def in_range(self, rating: Column) -> Column:
+        """The rating, or the nearest end of the training range if it lies outside."""
+        return F.least(F.greatest(rating, F.lit(self.lowest)), F.lit(self.highest))
+
 
 def train_on_ratings(
     ratings: DataFrame,
@@ -131,13 +135,10 @@ def predict(model: FactorModel, cases: DataFrame) -> DataFrame:
     product = " + ".join(
         f"u.features[{index}] * i.features[{index}]" for index in range(model.rank)
     )
-    mean, lowest, highest = (
-        F.lit(value).cast("double") for value in (model.mean, model.lowest, model.highest)
-    )
+    mean = F.lit(model.mean).cast("double")
     estimate = F.coalesce(F.nanvl(mean + F.expr(f"u.bias + i.bias + {product}"), mean), mean)
-    prediction = F.least(F.greatest(estimate, lowest), highest)
     joined = cases.join(users, "user_id", "left").join(items, "item_id", "left")
-    return joined.select(*cases.columns, prediction.alias("prediction"))
+    return joined.select(*cases.columns, model.in_range(estimate).alias("prediction"))
 
 
 def fold_in(
@@ -149,12 +150,12 @@ def fold_in(
     """New factors for the users, or items, in ``ratings``, with the other side held fixed.
 
     ``ratings`` must hold all cells of those entities. Each is a small ridge regression. Spark
-    sums its normal equations, so an entity's ratings never have to meet in one task.
+    sums its normal equations, so an entity's ratings never have to meet in one task. Ratings
+    count as within the training range, so that one absurd upload cannot wreck the model.
     """
     other, fixed = ("item_id", model.items) if entity == "user_id" else ("user_id", model.users)
-    evidence = ratings.join(fixed, other).withColumn(
-        "target", F.col("rating") - (model.mean or 0.0) - F.col("bias")
-    )
+    target = model.in_range(F.col("rating")) - (model.mean or 0.0) - F.col("bias")
+    evidence = ratings.join(fixed, other).withColumn("target", target)
     inputs = ["1D", *(f"features[{index}]" for index in range(model.rank))]
     # The penalties go on the diagonal: a fixed one for the bias, one per rating for the features.
     penalties = {(a, a): f"{regularization}D * count(*)" for a in inputs}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import in_test_fold
@@ -29,6 +29,11 @@ def as_seeds(members: DataFrame, column: str = "member_id") -> DataFrame:
     return users.where("user_id IS NOT NULL").drop(column)
 
 
+def segment_seeds(segments: Segments) -> DataFrame:
+    """``name, user_id`` for all segments, materialized so that few seeds can be broadcast."""
+    return materialize(as_seeds(segments.members))
+
+
 def seed_edges(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that start at a seed, with the seed's other columns, such as its segment."""
     return fanout_join(seeds, edges, ["user_id"])
@@ -65,7 +70,7 @@ def lookalike(
 
 def _asked_edges(asks: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
     """For rows with ``name`` and ``min_similarity``, the seed edges above that similarity."""
-    seeds = fanout_join(as_seeds(segments.members), asks, ["name"])
+    seeds = materialize(fanout_join(as_seeds(segments.members), asks, ["name"]))
     return seed_edges(seeds, edges).where("similarity > min_similarity")
 
 
@@ -113,7 +118,7 @@ def _around_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 def prospects(segments: Segments, edges: DataFrame, limit: int = 100) -> DataFrame:
     """Each segment's best look-alikes that are not members yet."""
-    outsiders = _around_seeds(materialize(as_seeds(segments.members)), edges).where("NOT is_seed")
+    outsiders = _around_seeds(segment_seeds(segments), edges).where("NOT is_seed")
     top = top_ranked(outsiders, ["name"], _best_first(), limit)
     return top.select("name", "rank", "user_id", "score", "n_seeds")
 
@@ -140,8 +145,7 @@ def reach_curve(
         reached = F.col("strongest") > level
         return point(level, F.count_if(reached), F.count_if(reached & ~F.col("is_seed")))
 
-    seeds = materialize(as_seeds(segments.members))
-    around = _around_seeds(seeds, filter_neighbors(edges, min(levels)))
+    around = _around_seeds(segment_seeds(segments), filter_neighbors(edges, min(levels)))
     curves = around.groupBy("name").agg(F.array(*map(counted, levels)).alias("curve"))
     flat = F.array(*(point(level, F.lit(0), F.lit(0)) for level in levels))
     catalog = segments.catalog.join(curves, "name", "left")

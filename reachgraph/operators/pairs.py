@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.operators.skew import fanout_join
+from reachgraph.operators.skew import fanout_join, is_small, lookup_join
 from reachgraph.workspace import concurrently, materialize
 
 
@@ -37,6 +38,9 @@ PAIR_SUMS = {
     "sq_b": "n_rows_a * squares_b",
 }
 
+# ``count_pairs`` counts the pairs of this many of the most popular shared keys by formula.
+FORMULA_KEYS = 16
+
 
 def side(cells: DataFrame, axis: Axis, suffix: str) -> DataFrame:
     """Cells as one side of a pair: the entity becomes ``id``, and all but the key get a suffix."""
@@ -93,25 +97,62 @@ def sums_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
     first. Nothing here is keyed by the shared column alone, however popular its values are.
     """
     pair = ["id_a", "id_b"]
-    walked = fanout_join(pairs.select(*pair), side(cells, axis, "a"), ["id_a"], spread_by=pair)
+    pairs = pairs.select(*pair) if is_small(cells) else materialize(pairs.select(*pair))
+    walked = fanout_join(pairs, side(cells, axis, "a"), ["id_a"], spread_by=pair)
     return oriented(summed(walked.join(side(cells, axis, "b"), ["id_b", axis.shared])))
 
 
 def copair_counts(cells: DataFrame, axis: Axis) -> DataFrame:
     """What each shared key costs a pair job: its ``entities``, their ``pairs`` and ``matches``.
 
-    The counts come from a formula, in one linear pass, and are doubles because they grow with
-    the square of a key's popularity.
+    The counts come from a formula, in one linear pass, and are null beyond 64 bits.
     """
-    rows = F.col("n_rows").cast("double")
-    entities = F.count("*")
+
+    def twosomes(size: str) -> str:
+        wide = f"CAST({size} AS decimal(20, 0))"
+        return f"try_cast((sum({wide}) * sum({wide}) - sum({wide} * {wide})) / 2 AS bigint)"
+
     return cells.groupBy(axis.shared).agg(
-        entities.alias("entities"),
-        (entities / 2 * (entities - 1)).alias("pairs"),
-        ((F.sum(rows) ** 2 - F.sum(rows**2)) / 2).alias("matches"),
+        F.count("*").alias("entities"),
+        F.expr(twosomes("1")).alias("pairs"),
+        F.expr(twosomes("n_rows")).alias("matches"),
     )
 
 
+def count_pairs(cells: DataFrame, axis: Axis) -> int:
+    """The exact number of matched pairs, without forming those of the most popular shared keys.
+
+    An entity's popular keys make a bit mask. Two entities meet on one of them when their masks
+    overlap, which can be counted from the number of entities with each mask. Only the pairs that
+    meet on other keys alone are left to be formed.
+    """
+    sizes = cells.groupBy(axis.shared).count()
+    popular = [key for key, _ in sizes.orderBy(F.desc("count")).take(FORMULA_KEYS)]
+    if not popular:
+        return 0
+    place = F.array_position(F.lit(popular), F.col(axis.shared)).cast("int")
+    marked = cells.select(*axis, place.alias("place"))
+    mask = F.expr("bit_or(shiftleft(1, place) div 2) AS mask")
+    masks = materialize(marked.groupBy(axis.entity).agg(mask))
+
+    def on_popular_keys() -> int:
+        with_mask = dict(masks.groupBy("mask").count().collect())
+        within = np.zeros([2] * FORMULA_KEYS, np.int64)
+        within.flat[list(with_mask)] = list(with_mask.values())
+        for bit in range(FORMULA_KEYS):
+            within = within.cumsum(bit)
+        # ``within`` counts the masks inside each mask; backwards, those that avoid it.
+        apart, everyone = within.ravel()[::-1].tolist(), sum(with_mask.values())
+        return sum(n * (everyone - apart[own] - 1) for own, n in with_mask.items() if own) // 2
+
+    def elsewhere() -> int:
+        rest = lookup_join(marked.where("place = 0").drop("place"), masks, [axis.entity])
+        paired = copairs(materialize(rest), axis).where("mask_a & mask_b = 0")
+        return paired.select("id_a", "id_b").distinct().count()
+
+    return sum(concurrently(cells.sparkSession, on_popular_keys, elsewhere))
+
+
 def symmetrize_pairs(pairs: DataFrame, source: str, target: str) -> DataFrame:
     """Each pair in both directions, with its other columns. ``pairs`` is evaluated once."""
     ends = (("id_a", "id_b"), ("id_b", "id_a"))

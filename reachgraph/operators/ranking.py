@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import comparable
-from reachgraph.operators.skew import is_small
+from reachgraph.operators.skew import fits_one_task
 from reachgraph.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -26,7 +26,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str = "
     is its place in its slice plus the rows of its group in earlier slices. The sorted rows are
     materialized because range bounds come from a sample and would differ on a second run.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     ordered = materialize(

@@ -23,7 +23,8 @@ DEFAULT_TOP_COUNT = 10
 
 
 def _words(documents: DataFrame) -> DataFrame:
-    return spread(documents.select("doc_id", "text")).select("doc_id", terms("text").alias("words"))
+    texts = spread(documents.select("doc_id", "text"), by="doc_id")
+    return texts.select("doc_id", terms("text").alias("words"))
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:

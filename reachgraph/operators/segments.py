@@ -105,9 +105,11 @@ def request_members(pageviews: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """``request_id, name, visitor_id, size``; a request without members has one null visitor."""
-    sized = materialize(with_sizes(requests.select("request_id", "name"), members, "request_id"))
+def answer_requests(sized: DataFrame, members: DataFrame) -> DataFrame:
+    """``request_id, name, visitor_id, size`` from requests that carry their ``size``.
+
+    A request without members has one row with a null visitor.
+    """
     rows = members.join(sized, "request_id")
     rows = rows.unionByName(sized.where("size = 0"), allowMissingColumns=True)
     return rows.select("request_id", "name", "visitor_id", "size")

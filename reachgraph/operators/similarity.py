@@ -47,18 +47,7 @@ def scored_pairs(cells: DataFrame, axis: Axis, measure: Column) -> DataFrame:
 def pairs_for_entity(cells: DataFrame, axis: Axis, measure: Column, entity_id: int) -> DataFrame:
     """The scored pairs of one user or item. No other pair is formed."""
     own = F.col(axis.entity) == entity_id
-    return scored(pairs.pair_sums(cells.where(own), axis, cells.where(~own)), measure)
-
-
-def cosine_pairs(cells: DataFrame, axis: Axis, above: float = 0.0) -> DataFrame:
-    """``id_a, id_b, similarity`` of the pairs whose cosine is strictly above ``above``.
-
-    Two cells that hold only zeros add nothing to a cosine, so they are never paired. In a click
-    log that is most of the pairs.
-    """
-    _require_not_negative(above)
-    sums = pairs.pair_sums(cells.where("squares > 0"), axis, cells.where("squares = 0"))
-    return scored(sums, cosine()).where(F.col("similarity") > above).drop("n")
+    return scored(pairs.pair_sums(materialize(cells.where(own)), axis, cells.where(~own)), measure)
 
 
 def similar_pairs(
@@ -76,24 +65,32 @@ def similar_pairs(
 
     ``cells`` must carry ``activity``. Users in ``others`` are not paired with each other.
     """
-    _require_not_negative(threshold)
+    if threshold < 0:
+        raise ValueError("A negative threshold admits every pair; use scored_pairs instead.")
     clicked_by_others = None if others is None else others.where("squares > 0")
     coclicks = pairs.copairs(cells.where("squares > 0"), USERS, clicked_by_others)
     candidates = pairs.summed(coclicks, "activity_a", "activity_b").where(cosine() > threshold)
-    candidates = pairs.oriented(candidates, "activity_a > activity_b").select("id_a", "id_b")
+    candidates = pairs.oriented(candidates, "activity_a > activity_b")
     everyone = cells if others is None else cells.unionByName(others)
-    checked = scored(pairs.sums_of(materialize(candidates), everyone, USERS), cosine())
+    checked = scored(pairs.sums_of(candidates, everyone, USERS), cosine())
     return checked.where((F.col("similarity") > threshold) & (F.col("n") >= min_overlap))
 
 
 def neighbor_edges(cells: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
     """The neighbor graph as ``user_id, neighbor_id, similarity``, with an edge each way."""
-    return pairs.symmetrize_pairs(cosine_pairs(cells, USERS, threshold), "user_id", "neighbor_id")
+    neighbors = similar_pairs(cells, threshold).drop("n")
+    return pairs.symmetrize_pairs(neighbors, "user_id", "neighbor_id")
 
 
 def item_edges(cells: DataFrame) -> DataFrame:
-    """``item_id, other_id, similarity`` for items with a positive cosine, in both directions."""
-    return pairs.symmetrize_pairs(cosine_pairs(cells, ITEMS), "item_id", "other_id")
+    """``item_id, other_id, similarity`` for items with a positive cosine, in both directions.
+
+    Two cells that hold only zeros add nothing to a cosine, so they are never paired. In a click
+    log that is most of the pairs.
+    """
+    sums = pairs.pair_sums(cells.where("squares > 0"), ITEMS, cells.where("squares = 0"))
+    positive = scored(sums, cosine()).where("similarity > 0").drop("n")
+    return pairs.symmetrize_pairs(positive, "item_id", "other_id")
 
 
 def top_item_pairs(cells: DataFrame, limit: int = 50) -> DataFrame:
@@ -127,8 +124,8 @@ def similarity_quantiles(
     )
 
 
-def _totals(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns))
 
 
 def model_counts(
@@ -136,32 +133,28 @@ def model_counts(
     min_interactions: int = MIN_INTERACTIONS,
     threshold: float = NEIGHBOR_THRESHOLD,
 ) -> DataFrame:
-    """One row with the size of each stage of the user model, from one pass over the pairs."""
+    """One row with the size of each stage of the user model."""
+    active = with_activity(cells, "user_id", min_interactions)
     users = cells.groupBy("user_id").agg(
         F.sum("n_rows").alias("interactions"),
         F.lit(1).alias("users"),
         (F.sum("n_rows") >= min_interactions).cast("int").alias("active_users"),
     )
-    active = with_activity(cells, "user_id", min_interactions)
-    # A kept pair is counted under each of its users, all others together under a null user.
-    ends = pairs.pair_sums(active, USERS).select(
-        "n", F.posexplode_outer(F.when(cosine() > threshold, F.array("id_a", "id_b")))
-    )
-    matched = ends.groupBy("col").agg(
-        F.expr("sum(if(pos = 1, 0, n)) AS matches"),
-        F.expr("count_if(pos IS DISTINCT FROM 1) AS scored_pairs"),
-        F.expr("count_if(pos = 1) AS kept_pairs"),
-        F.expr("int(col IS NOT NULL) AS model_users"),
+    linked = (
+        neighbor_edges(active, threshold)
+        .groupBy("user_id")
+        .agg(F.expr("count_if(user_id < neighbor_id) AS kept_pairs"), F.expr("1 AS model_users"))
     )
-    stages = users.unionByName(matched, allowMissingColumns=True)
-    return _totals(
-        stages.withColumn("merged_rows", F.expr("matches - scored_pairs")),
+    stages = users.unionByName(linked, allowMissingColumns=True).drop("user_id")
+    matches = pairs.copair_counts(active, USERS).select("matches")
+    scored_pairs = pairs.count_pairs(active, USERS)
+    return _totals(stages.unionByName(matches, allowMissingColumns=True)).selectExpr(
         "interactions",
         "users",
         "active_users",
         "matches",
-        "scored_pairs",
-        "merged_rows",
+        f"{scored_pairs}L AS scored_pairs",
+        f"matches - {scored_pairs}L AS merged_rows",
         "kept_pairs",
         "model_users",
     )
@@ -169,12 +162,9 @@ def model_counts(
 
 def item_model_counts(cells: DataFrame) -> DataFrame:
     """One row with the matches and pairs of the item model, and the rows that summing merges."""
-    stages = pairs.pair_sums(cells, ITEMS).selectExpr(
-        "n AS item_matches", "1 AS item_pairs", "n - 1 AS merged_rows"
+    item_pairs = pairs.count_pairs(cells, ITEMS)
+    return _totals(pairs.copair_counts(cells, ITEMS).select("matches")).selectExpr(
+        "matches AS item_matches",
+        f"{item_pairs}L AS item_pairs",
+        f"matches - {item_pairs}L AS merged_rows",
     )
-    return _totals(stages, *stages.columns)
-
-
-def _require_not_negative(threshold: float) -> None:
-    if threshold < 0:
-        raise ValueError("A negative threshold admits every pair; use scored_pairs instead.")

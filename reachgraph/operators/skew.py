@@ -14,14 +14,15 @@ every combination meets in exactly one tile. No row is dropped.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reachgraph.workspace import materialize
+
 # A key that would put out more than HOT_ROWS is cut into tiles of about TILE_ROWS.
 HOT_ROWS = 100_000
 TILE_ROWS = 20_000
@@ -41,27 +42,38 @@ def task_count(rows: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a scan with few splits; leave others alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate is within ``share`` of its limit for a broadcast.
 
     The estimate comes from file sizes and runs no job. After a join it is far too high, which
     errs on the safe side; materialize a result to have it judged by its true size.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that spreading a hot key would cost more than it saves."""
+    return is_small(rows, share=0.1)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Use every core for costly per-row work on a scan too small to fill them by itself."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes():
+        return rows.repartition(cores, by)
+    return rows
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of one row per key. ``how`` is inner or any left join."""
-    if is_small(table) or is_small(rows):
+    if is_small(table) or fits_one_task(rows):
         return rows.join(table, list(on), how)
     tiling = _Tiling.for_lookup(rows, on)
     return tiling.left(rows).join(tiling.right(table), tiling.keys, how).drop(*_TILE)
@@ -72,18 +84,27 @@ def fanout_join(
 ) -> DataFrame:
     """Inner join where both sides repeat keys, with the output spread evenly over tasks.
 
-    Against a small ``right``, left rows are dealt out by the columns ``spread_by``, which spares
-    a following aggregation on them its shuffle. The task count is stated in either case, or
-    adaptive execution would merge small but prolific inputs into one task.
+    If one side is small, it is broadcast, and the other side's matching rows are dealt out to
+    all tasks. Left rows are dealt by the columns ``spread_by``, if any, which spares a following
+    aggregation on them its shuffle. The task count is always stated, or adaptive execution would
+    merge small but prolific inputs into one task.
     """
-    tasks = task_count(left)
+    tasks, on = task_count(left), list(on)
+    columns = [*on, *(name for name in left.columns + right.columns if name not in on)]
+
+    def against_broadcast(rows: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
+        if not is_small(rows):
+            rows = rows.join(F.broadcast(small), on, "left_semi")
+        return rows.repartition(tasks, *by).join(F.broadcast(small), on).select(*columns)
+
     if is_small(right):
-        return left.repartition(tasks, *spread_by).join(F.broadcast(right), list(on))
+        return against_broadcast(left, right, spread_by)
+    if is_small(left):
+        return against_broadcast(right, left, ())
     tiling = _Tiling.for_fanout(left, right, on)
-    left, right = tiling.left(left), tiling.right(right)
-    if tiling.has_tiles or not is_small(left):
-        left, right = (side.repartition(tasks, *tiling.keys) for side in (left, right))
-    return left.join(right, tiling.keys).drop(*_TILE)
+    left = tiling.left(left).repartition(tasks, *tiling.keys)
+    right = tiling.right(right).repartition(tasks, *tiling.keys)
+    return left.join(right, tiling.keys).select(*columns)
 
 
 def apply_to_tiles(
@@ -183,19 +204,16 @@ class _Tiling:
 
 def _grids(counts: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The grid shape of each key that needs one; None if no key does."""
-    output = F.col("_left").cast("double") * F.col("_right")
-    heaviest = counts.where(output > HOT_ROWS).orderBy(output.desc()).limit(MAX_TILED_KEYS)
     most_tiles = TILES_PER_TASK * task_count(counts)
-    shapes = [(*key[: len(on)], *_grid_shape(key, most_tiles)) for key in heaviest.collect()]
-    if not shapes:
-        return None
-    schema = counts.select(*on, F.lit(1).alias("_rows"), F.lit(1).alias("_columns")).schema
-    return F.broadcast(counts.sparkSession.createDataFrame(shapes, schema))
-
-
-def _grid_shape(key: Row, most_tiles: int) -> tuple[int, int]:
-    """Rows and columns that make the tiles near square, which copies the fewest input rows."""
-    left, right = key["_left"], key["_right"]
-    tiles = min(math.ceil(left * right / TILE_ROWS), most_tiles)
-    columns = min(max(math.isqrt(tiles * right // left), 1), tiles, right)
-    return math.ceil(tiles / columns), columns
+    grids = materialize(
+        counts.withColumn("_output", F.expr("double(_left) * _right"))
+        .where(F.col("_output") > HOT_ROWS)
+        .orderBy(F.desc("_output"))
+        .limit(MAX_TILED_KEYS)
+        .withColumn("_tiles", F.expr(f"least(ceil(_output / {TILE_ROWS}), {most_tiles})"))
+        # Tiles that are near square copy the fewest input rows.
+        .withColumn("_columns", F.expr("least(floor(sqrt(_tiles * _right / _left)), _tiles)"))
+        .withColumn("_columns", F.expr("int(greatest(_columns, 1))"))
+        .selectExpr(*on, "int(ceil(_tiles / _columns)) AS _rows", "_columns")
+    )
+    return None if grids.isEmpty() else F.broadcast(grids)

@@ -32,24 +32,24 @@ def requests_to_save(requests: DataFrame, mode: SaveMode) -> DataFrame:
     return requests.join(by_name.agg(winner.alias("request_id")), "request_id", "left_semi")
 
 
-def named_segments(requests: DataFrame, members: DataFrame) -> Segments:
-    """The segments of requests with distinct names, from ``request_id, visitor_id`` rows."""
-    names = requests.select("request_id", "name")
-    return Segments(
-        segments.with_sizes(names, members, "request_id"),
-        members.join(materialize(names), "request_id").selectExpr(
-            "name", "visitor_id AS member_id"
-        ),
-    )
+def _build(pageviews: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with their ``size``, and their members."""
+    members = materialize(segments.request_members(pageviews, requests))
+    return materialize(segments.with_sizes(requests, members, "request_id")), members
+
+
+def _named(sized: DataFrame, members: DataFrame) -> Segments:
+    """The segments of built requests with distinct names."""
+    named = members.join(sized, "request_id").selectExpr("name", "visitor_id AS member_id")
+    return Segments(sized.select("name", "size", "request_id"), named)
 
 
 def save_segments(
     pageviews: DataFrame, requests: DataFrame, store: SegmentStore, mode: SaveMode = "error"
 ) -> DataFrame:
     """Build and save only the segments that are marked for saving; return their requests."""
-    saving = materialize(requests_to_save(requests, mode))
-    members = materialize(segments.request_members(pageviews, saving))
-    store.save(named_segments(saving, members), mode)
+    saving, members = _build(pageviews, materialize(requests_to_save(requests, mode)))
+    store.save(_named(saving, members), mode)
     return saving
 
 
@@ -65,12 +65,12 @@ def create_segments(
     Returns ``request_id, name, visitor_id, size``.
     """
     spark = pageviews.sparkSession
-    members = materialize(segments.request_members(pageviews, requests))
-    answers = segments.answer_requests(requests, members)
+    sized, members = _build(pageviews, requests)
+    answers = segments.answer_requests(sized, members)
     export = SEGMENT_EXPORT.replace(segments.segment_summary(answers))
     concurrently(
         spark,
-        lambda: store.save(named_segments(requests_to_save(requests, mode), members), mode),
+        lambda: store.save(_named(requests_to_save(sized, mode), members), mode),
         lambda: Store(spark, export_path).commit(export),
     )
     return answers

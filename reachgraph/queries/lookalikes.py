@@ -49,7 +49,7 @@ def seed_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lookalike_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean similarity of every candidate of every saved segment."""
-    seeds = expansion.as_seeds(saved_segments(spark, sf_dir).members)
+    seeds = expansion.segment_seeds(saved_segments(spark, sf_dir))
     reached = expansion.seed_edges(seeds, _neighbor_edges(spark, sf_dir))
     return expansion.lookalike_scores(reached, "name")
 

@@ -14,7 +14,9 @@ from reachgraph.plans import item_model
 from reachgraph.plans import ratings as rating_jobs
 from reachgraph.plans.factor_model import write_factor_model
 from reachgraph.queries import inputs
+from reachgraph.sources.json_records import export_json_records
 from reachgraph.sources.tables import read_table
+from reachgraph.workspace import scratch_path
 
 PUBLISHERS_PER_USER = 10
 
@@ -32,11 +34,12 @@ def predict_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_top_n(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The best unrated items for each request that asks for a list."""
+    """The best unrated items for each request that asks for a list, exported as JSON records."""
     cells, requests = inputs.rating_cells(spark, sf_dir), _requests(spark, sf_dir)
     users = recommend.wanted_counts(requests)
     ranked = recommend.recommend_top_n(users, mean_ratings(cells), item_edges(cells))
-    return recommend.answer_requests(requests, ranked)
+    answers = recommend.answer_requests(requests, ranked)
+    return export_json_records(answers, scratch_path(spark, "recommendations"))
 
 
 def recommend_publishers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -102,5 +102,5 @@ def item_model_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_similarity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated percentiles of the positive user similarities, for choosing a threshold."""
-    positive = similarity.cosine_pairs(inputs.active_user_cells(spark, sf_dir), USERS)
+    positive = similarity.similar_pairs(inputs.active_user_cells(spark, sf_dir), threshold=0.0)
     return similarity.similarity_quantiles(positive, PERCENTILES)

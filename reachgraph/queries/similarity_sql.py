@@ -14,9 +14,8 @@ _WITH_PAIRS = f"WITH {INTERACTIONS}, {USER_PAIRS}, {ITEM_PAIRS}"
 def _copair_counts(rows: str, entity: str, shared: str) -> str:
     return f"""{_WITH_PAIRS}
     SELECT a.{shared}, count(DISTINCT a.{entity}) AS entities,
-        (count(DISTINCT (a.{entity}, b.{entity})) FILTER (a.{entity} < b.{entity}))::DOUBLE
-            AS pairs,
-        (count(*) FILTER (a.{entity} < b.{entity}))::DOUBLE AS matches
+        count(DISTINCT (a.{entity}, b.{entity})) FILTER (a.{entity} < b.{entity}) AS pairs,
+        count(*) FILTER (a.{entity} < b.{entity}) AS matches
     FROM {rows} a JOIN {rows} b ON a.{shared} = b.{shared} GROUP BY a.{shared}"""
 
 

@@ -27,10 +27,16 @@ SEGMENT_RECORD = "name string, IDs array<string>, size bigint"
 class SegmentExistsError(ValueError):
     """A segment was saved under a name that is taken."""
 
+    def __str__(self) -> str:
+        return f"The segment name {self.args[0]!r} is taken."
+
 
 class UnknownSegmentError(LookupError):
     """No segment has the requested name."""
 
+    def __str__(self) -> str:
+        return f"There is no segment named {self.args[0]!r}."
+
 
 class SegmentStore:
     """Named snapshots of members. The store is created by its first save.
@@ -56,33 +62,31 @@ class SegmentStore:
             raise UnknownSegmentError(name)
         return members.select("member_id")
 
-    def save(self, segments: Segments, mode: SaveMode = "error") -> int:
-        """Save segments and return how many were written. ``mode`` is for names that are taken."""
+    def save(self, segments: Segments, mode: SaveMode = "error") -> bool:
+        """Save segments, and tell whether the store changed. ``mode`` is for taken names."""
         if mode not in get_args(SaveMode):
             raise ValueError(f"mode must be one of {get_args(SaveMode)}, not {mode!r}.")
-        taken = self._store.read(CATALOG).select("name", F.lit(True).alias("taken"))
-        catalog = segments.catalog.join(taken, "name", "left")
+        catalog, members = segments
+        taken = self._store.read(CATALOG).select("name")
+        clash = catalog.join(taken, "name", "left_semi").first() if self._store.version else None
+        if clash and mode == "error":
+            raise SegmentExistsError(clash["name"])
+        if clash and mode == "ignore":
+            catalog = materialize(catalog.join(taken, "name", "left_anti"))
+            members = members.join(catalog, "name", "left_semi")
+            if catalog.isEmpty():
+                return False
+
         if "request_id" not in catalog.columns:
             catalog = catalog.withColumn("request_id", F.lit(None).cast("bigint"))
-        catalog = materialize(catalog.where("taken IS NULL") if mode == "ignore" else catalog)
-        count, taken_name = catalog.selectExpr("count(*)", "min(if(taken, name, NULL))").first()
-        replaces = taken_name is not None
-        if replaces and mode == "error":
-            raise SegmentExistsError(taken_name)
-        if not count:
-            return 0
-
-        members = segments.members
-        if mode == "ignore" and self._store.version:
-            members = members.join(catalog, "name", "left_semi")
         saved_in = F.lit(self._store.version + 1)
         self._store.commit(
             CATALOG.upsert(catalog.withColumn("saved_in", saved_in)),
             # Sorted files let a lookup by name skip the other segments' row groups.
             MEMBERS.append(members.withColumn("saved_in", saved_in).sortWithinPartitions("name")),
-            marks={"has_replaced_members": True} if replaces else None,
+            marks={"has_replaced_members": True} if clash and mode == "overwrite" else None,
         )
-        return count
+        return True
 
 
 def read_segment_files(spark: SparkSession, path: str) -> DataFrame:

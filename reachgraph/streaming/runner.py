@@ -29,7 +29,10 @@ def maintain(
 
     def apply(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, path)
-        if number > store.marks.get("batch", -1):
+        last = store.marks.get("batch", -1)
+        if number < last:
+            raise RuntimeError(f"{path} holds batch {last}, but its stream is back at {number}.")
+        if number > last:
             store.commit(*changes(store, batch), marks={"batch": number})
         else:
             # Stateful operators save their own state only when the batch is consumed.

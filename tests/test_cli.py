@@ -3,7 +3,6 @@ import json
 import pytest
 
 from reachgraph.cli import main
-from reachgraph.sources.segment_store import UnknownSegmentError
 from tests.odd_tables import HEADER, impression_line, navigation_line
 from tests.support import data_folder, json_lines, write_lines
 
@@ -17,7 +16,7 @@ def run(spark, capsys):
     return command
 
 
-def test_from_raw_files_to_lookalikes(run, tmp_path):
+def test_from_raw_files_to_lookalikes(run, tmp_path, capsys):
     views, segments, graph = (tmp_path / name for name in ("views", "segments", "graph"))
     hits = [("1", "2024-02-06", "//a"), ("1", "2024-02-05", "//b"), ("v9", "2024-02-05", "//a")]
     source = write_lines(tmp_path / "nav", a=[navigation_line(*hit) for hit in hits])
@@ -37,13 +36,15 @@ def test_from_raw_files_to_lookalikes(run, tmp_path):
     assert run("build-model", write_lines(tmp_path / "ads", a=ads), graph) == [{"model_users": 2}]
     expected = {"user_id": 2, "score": 1.0, "n_seeds": 1, "rank": 1}
     assert run("lookalike", segments, graph, "both") == [expected]
-    with pytest.raises(UnknownSegmentError):
+    with pytest.raises(SystemExit):
         run("lookalike", segments, graph, "either")
+    assert "There is no segment named 'either'." in capsys.readouterr().err
 
 
-def test_a_mistyped_store_is_an_error_and_not_an_empty_result(run, tmp_path):
-    with pytest.raises(FileNotFoundError):
+def test_a_mistyped_store_is_an_error_and_not_an_empty_result(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
         run("hosts", tmp_path)
+    assert "No page views have been loaded" in capsys.readouterr().err
 
 
 def test_a_ready_made_query(run):

@@ -67,7 +67,8 @@ def test_folding_in_solves_the_ridge_regression(spark, model):
     penalty = np.diag([factors.BIAS_DAMPING] + [factors.RATING_REGULARIZATION * len(rated)] * RANK)
     expected = np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ targets)
 
-    rows = [(77, item, rating) for item, rating in {**rated, 999: 5.0}.items()]
+    # An absurd rating counts as the highest one, and an unknown item not at all.
+    rows = [(77, item, rating) for item, rating in {**rated, 3: 1e300, 999: 5.0}.items()]
     ratings = spark.createDataFrame(rows, ["user_id", "item_id", "rating"])
     (folded,) = factors.fold_in(model, ratings, "user_id").collect()
     assert [folded.bias, *folded.features] == pytest.approx(expected)

@@ -57,6 +57,17 @@ def test_fanout_join_spreads_a_hot_key_and_equals_a_plain_join(spark, separate_t
     assert busiest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("small_side", ["left", "right"])
+def test_fanout_join_shuffles_only_matching_rows_of_a_large_side(spark, capsys, small_side):
+    large = spark.range(3_000_000).selectExpr("id % 1000000 AS key", "id AS far")
+    small = skewed(spark, 30)
+    left, right = (small, large) if small_side == "left" else (large, small)
+    joined = skew.fanout_join(left, right, ["key"])
+    plan = plan_of(joined, capsys)
+    assert "LeftSemi" in plan[plan.index("Exchange RoundRobin") :]
+    assert bag(joined) == bag(left.join(right, "key"))
+
+
 def test_only_inputs_within_the_size_limit_count_as_small(spark):
     assert skew.is_small(materialize(spark.range(1000)))
     assert not skew.is_small(spark.range(10**9))

@@ -1,7 +1,7 @@
 import pytest
 
 from reachgraph.functions.measures import cosine, pearson
-from reachgraph.operators import similarity
+from reachgraph.operators import pairs, similarity
 from reachgraph.operators.interactions import active_cells, to_cells
 from reachgraph.operators.lookalike import lookalike
 from reachgraph.operators.pairs import ITEMS, USERS, pair_sums
@@ -68,13 +68,21 @@ def test_item_pairs_take_in_inactive_users(interactions):
 
 
 @pytest.mark.parametrize("threshold", [0.0, 0.5, 0.75])
-def test_pruned_searches_miss_no_pair(cells, threshold):
+def test_the_pruned_search_misses_no_pair(cells, threshold):
     everything = similarity.scored_pairs(cells, USERS, cosine()).collect()
     above = [tuple(pair) for pair in everything if pair.similarity > threshold]
     assert_rows(similarity.similar_pairs(cells, threshold), above)
-    assert_rows(
-        similarity.cosine_pairs(cells, USERS, threshold), [(a, b, s) for a, b, _, s in above]
+
+
+@pytest.mark.parametrize("formula_keys", [1, 3, 16])
+@pytest.mark.parametrize("axis", [USERS, ITEMS])
+def test_pairs_are_counted_exactly_without_being_formed(spark, monkeypatch, axis, formula_keys):
+    monkeypatch.setattr(pairs, "FORMULA_KEYS", formula_keys)
+    rows = spark.range(150).selectExpr(
+        "pmod(hash(id), 50) AS user_id", "pmod(hash(-id), id % 30 + 1) AS item_id", "0 AS rating"
     )
+    cells = to_cells(rows)
+    assert pairs.count_pairs(cells, axis) == pair_sums(cells, axis).count()
 
 
 def test_a_negative_threshold_is_refused(cells):

@@ -101,15 +101,16 @@ def test_a_writer_that_fell_behind_is_refused(spark, tmp_path):
 def test_segment_save_modes(spark, tmp_path):
     store = SegmentStore(spark, str(tmp_path))
     first = {"../a=50%: 旅行": ["1", "2"], "b": ["3"], "": []}
-    assert store.save(segments(spark, first)) == 3
+    assert store.save(segments(spark, first))
     second = segments(spark, {"b": ["4", "5"], "B": ["6"]})
     with pytest.raises(SegmentExistsError):
         store.save(second)
     with pytest.raises(ValueError, match="mode"):
         store.save(second, "append")
     assert contents(spark, tmp_path) == first
-    assert store.save(second, "ignore") == 1
-    assert store.save(second, "ignore") == 0
+    assert store.save(second, "ignore")
+    assert not store.save(second, "ignore")
+    assert Store(spark, str(tmp_path)).version == 2
     assert contents(spark, tmp_path) == {**first, "B": ["6"]}
     store.save(second, "overwrite")
     assert contents(spark, tmp_path) == {**first, "b": ["4", "5"], "B": ["6"]}

@@ -100,6 +100,17 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     assert_rows(store.read(REJECTED_LINES).select("file_name"), [("v1.csv",), ("v2.csv",)])
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(
+    spark, tmp_path, odd_tables
+):
+    Store(spark, str(tmp_path)).commit(marks={"batch": 4})
+    query = ratings.stream_rating_uploads(
+        stream_table(spark, odd_tables, "rating_uploads"), str(tmp_path)
+    )
+    with pytest.raises(StreamingQueryException, match="back at 0"):
+        query.awaitTermination()
+
+
 def test_uploads_change_a_factor_model_without_retraining(spark, tmp_path):
     # Even users like even items and odd users odd ones. User 100 and item 50 are new.
     held = [(u, i, 5.0 if u % 2 == i % 2 else 1.0) for u in range(20) for i in range(10)]
