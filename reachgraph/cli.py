@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from reachgraph.operators import audiences, rules
 from reachgraph.operators.interactions import MIN_INTERACTIONS
+from reachgraph.operators.search import (
+    DEFAULT_TOP_COUNT,
+    fetch_documents,
+    score_documents,
+    top_documents,
+)
 from reachgraph.operators.segments import as_segment
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
-from reachgraph.plans import pageviews, segments, user_model
+from reachgraph.plans import item_model, pageviews, segments, user_model
 from reachgraph.plans.lookalike import expand_segment
 from reachgraph.plans.refresh import refresh_audiences
 from reachgraph.queries.catalog import QUERIES
@@ -32,6 +38,7 @@ from reachgraph.sources.segment_store import (
 )
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS
+from reachgraph.workspace import materialize
 
 PREVIEW_ROWS = 20
 
@@ -45,6 +52,11 @@ def _stored_pageviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read(pageviews.PAGEVIEWS)
 
 
+def _one_row(spark: SparkSession, **numbers: int) -> DataFrame:
+    columns = (F.lit(number).cast("bigint").alias(name) for name, number in numbers.items())
+    return materialize(spark.range(1).select(*columns))
+
+
 def load_pageviews(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw navigation files into a page-view store."""
     return pageviews.load_pageviews(spark, args.source, args.pageviews)
@@ -121,6 +133,44 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_audiences(args.navigation, args.impressions, requests, args.target, args.run_id)
 
 
+def build_item_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the recommender's item model from Parquet ratings, unless it exists."""
+    store = Store(spark, args.model)
+    item_model.build_item_model(store, spark.read.schema(SCHEMAS["ratings"]).parquet(args.ratings))
+    return store.read(item_model.ITEM_PAIRS).agg(F.count("*").alias("item_pairs"))
+
+
+def add_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge JSON Lines of rating uploads into the item model, each upload once."""
+    uploads = spark.read.schema(SCHEMAS["rating_uploads"]).json(args.uploads, mode="FAILFAST")
+    count = item_model.refresh_item_model(Store(spark, args.model), uploads)
+    return _one_row(spark, new_uploads=count)
+
+
+def predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict one user's rating of one item."""
+    request = _one_row(spark, request_id=0, user_id=args.user, item_id=args.item)
+    return item_model.predict_ratings(Store(spark, args.model), request).drop("request_id")
+
+
+def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the best items that one user has not rated."""
+    user = _one_row(spark, user_id=args.user, top_count=args.count)
+    return item_model.recommend_top_n(Store(spark, args.model), user).orderBy("rank")
+
+
+def search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the best Parquet documents for some terms."""
+    documents = spark.read.schema(SCHEMAS["documents"]).parquet(args.documents)
+    best = top_documents(score_documents(documents, args.terms), args.count)
+    return fetch_documents(best, documents).orderBy("rank")
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a stream's store up to date with the files that have landed in a folder of tables."""
+    return QUERIES[args.name](spark, args.tables, path=args.store)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     return QUERIES[args.name](spark, args.tables)
@@ -177,6 +227,26 @@ def build_parser() -> ArgumentParser:
 
     add(refresh, "navigation", "impressions", "requests", "target", "run_id")
 
+    add(build_item_model, "ratings", "model")
+    add(add_ratings, "uploads", "model")
+
+    sub = add(predict, "model")
+    sub.add_argument("user", type=int)
+    sub.add_argument("item", type=int)
+
+    sub = add(recommend, "model")
+    sub.add_argument("user", type=int)
+    sub.add_argument("--count", type=int, default=DEFAULT_TOP_COUNT)
+
+    sub = add(search, "documents")
+    sub.add_argument("terms", nargs="+")
+    sub.add_argument("--count", type=int, default=DEFAULT_TOP_COUNT)
+
+    sub = add(catch_up)
+    sub.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
+    sub.add_argument("tables")
+    sub.add_argument("store")
+
     sub = add(query)
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("tables")

@@ -183,8 +183,11 @@ def _sorted_neighbors(visits: DataFrame, orderings: int, reach: int) -> DataFram
 
 
 def _wide_neighbors(visits: DataFrame, threshold: float) -> DataFrame:
-    """The exact pairs of the widest visitors. Only a partner of comparable width can qualify,
-    since a cosine is at most the root of the smaller size over the larger."""
+    """The exact pairs of the widest visitors.
+
+    A cosine is at most the root of the smaller size over the larger, so only a partner of
+    comparable width can qualify.
+    """
     wide = F.col("n_hosts") > PACKED_HOSTS
     comparable = visits.where(~wide & (F.col("n_hosts") > PACKED_HOSTS * threshold**2))
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reachgraph.functions.kernels import best_by_factors
 from reachgraph.operators.factors import FactorModel
 from reachgraph.operators.ranking import top_ranked, with_rank
-from reachgraph.operators.skew import apply_to_tiles, fanout_join, task_count
+from reachgraph.operators.skew import apply_to_tiles, fanout_join
 from reachgraph.workspace import concurrently, materialize
 
 BLOCK_ITEMS = 8_192
@@ -46,7 +46,7 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
         .groupBy("user_id", "block")
         .agg(F.collect_list("slot").alias("excluded"))
     )
-    n_groups = max(math.ceil(n_users / GROUP_USERS), task_count(users))
+    n_groups = max(math.ceil(n_users / GROUP_USERS), spark.sparkContext.defaultParallelism)
     askers = askers.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups)))
 
     def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:

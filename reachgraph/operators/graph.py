@@ -7,6 +7,7 @@ keeps plans short and limits what a lost executor costs to the step in progress.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -157,7 +158,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = final.groupBy("label").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("size")
     )
-    return lookup_join(final, components, ["label"]).drop("label")
+    return lookup_join(final, components, ["label"], sizes="size").drop("label")
 
 
 def core(edges: DataFrame, min_links: int = 3) -> DataFrame:
@@ -190,12 +191,15 @@ def communities(edges: DataFrame, max_steps: int = 20, tolerance: float = 0.02)
 
     Each user takes the most common label among their neighbors and themselves, until no more
     than the share ``tolerance`` of users change. Their own vote keeps two users from swapping
-    labels for ever, and hashed labels keep ties from favoring any range of ids.
+    labels for ever. Ties go to the label that came from the best-linked user, so groups form
+    around their centers in a few steps. A hub with more links than the root of all link ends
+    joins unrelated groups, so its label loses every tie instead of flooding the graph.
     """
     links = materialize(_links(edges))
-    degrees = links.groupBy("user_id").agg(F.count("*").alias("links"))
-    users = checkpoint(degrees.withColumn("label", F.xxhash64("user_id")))
-    few = tolerance * users.count()
+    degrees = checkpoint(links.groupBy("user_id").agg(F.count("*").alias("links")))
+    n_users, n_ends = degrees.selectExpr("count(*)", "nvl(sum(links), 0)").first()
+    standing = f"if(links <= {math.isqrt(n_ends)}, links, 0) AS standing"
+    users = degrees.withColumn("label", F.expr(f"struct({standing}, xxhash64(user_id) AS origin)"))
     with RepeatedLookup(links, ["user_id"]) as outgoing:
         for _ in range(max_steps):
             votes = outgoing.join(users.select("user_id", "label"))
@@ -209,7 +213,7 @@ def communities(edges: DataFrame, max_steps: int = 20, tolerance: float = 0.02)
                 .agg(F.expr("max(links) AS links"), F.expr("max((votes, label, links)) AS winner"))
                 .selectExpr("user_id", "links", "winner.label", "winner.links IS NULL AS changed")
             )
-            if users.where("changed").count() <= few:
+            if users.where("changed").count() <= tolerance * n_users:
                 break
     names = users.groupBy("label").agg(F.min("user_id").alias("community_id"))
     return lookup_join(users, names, ["label"]).select("user_id", "links", "community_id")

@@ -59,7 +59,8 @@ def mean_ratings(cells: DataFrame) -> DataFrame:
 def with_activity(cells: DataFrame, entity: str, at_least: int = 1) -> DataFrame:
     """The cells of the users, or items, with enough rows; ``activity`` is their row count."""
     activity = cells.groupBy(entity).agg(F.sum("n_rows").alias("activity"))
-    return materialize(lookup_join(cells, activity.where(F.col("activity") >= at_least), [entity]))
+    enough = activity.where(F.col("activity") >= at_least)
+    return materialize(lookup_join(cells, enough, [entity], sizes="activity"))
 
 
 def active_cells(interactions: DataFrame, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
@@ -97,7 +98,8 @@ def with_user_activity(
     interactions: DataFrame, min_interactions: int = MIN_INTERACTIONS
 ) -> DataFrame:
     """The interactions of active users, each with its user's ``n_interactions``."""
-    return lookup_join(interactions, active_users(interactions, min_interactions), ["user_id"])
+    active = active_users(interactions, min_interactions)
+    return lookup_join(interactions, active, ["user_id"], sizes="n_interactions")
 
 
 def with_item_audience(interactions: DataFrame) -> DataFrame:

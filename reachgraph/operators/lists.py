@@ -15,7 +15,8 @@ LIST_LENGTH = 1_000_000
 
 def with_group_size(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Add the row count of each row's group. A window would take a large group to one task."""
-    return lookup_join(rows, rows.groupBy(*group).agg(F.count("*").alias(name)), group)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias(name))
+    return lookup_join(rows, sizes, group, sizes=name)
 
 
 def pack_lists(

@@ -25,8 +25,10 @@ def _is_edge(entry: Column) -> Column:
 
 
 def unpack_lists(lists: DataFrame) -> Parsed:
-    """Edges with their ``position`` in the list. Entries without a neighbor or a finite score
-    are rejected; nothing is mirrored or merged."""
+    """Edges with their ``position`` in the list.
+
+    Entries without a neighbor or a finite score are rejected. Nothing is mirrored or merged.
+    """
     entries = lists.select("user_id", F.posexplode("similars").alias("position", "entry"))
     complete = _is_edge(F.col("entry"))
     columns = ("user_id", "position", "entry.neighbor_id", "entry.similarity")

@@ -57,9 +57,8 @@ def term_weights(documents: DataFrame) -> DataFrame:
         .withColumn("ends", F.expr("filter(places, at -> NOT words[at] <=> get(words, at + 1))"))
     )
     run = "struct(words[at] AS term, at - nvl(get(ends, n - 1), -1L) AS tf)"
-    return _weigh(
-        runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))"), documents
-    )
+    counts = runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))")
+    return _weigh(counts, documents)
 
 
 def _score(n_terms: Column) -> Column:

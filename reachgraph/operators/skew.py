@@ -35,13 +35,6 @@ TILES_PER_TASK = 4
 _TILE = ("_row", "_column")
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks a shuffle should have to keep the cluster busy."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
@@ -60,6 +53,13 @@ def fits_one_task(rows: DataFrame) -> bool:
     return is_small(rows, share=0.1)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to deal the rows to: one for each core, or more if the input is large."""
+    spark = rows.sparkSession
+    partitions = 1 if is_small(rows) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Use every core for costly per-row work on a scan too small to fill them by itself."""
     spark = rows.sparkSession
@@ -70,12 +70,23 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sizes: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` of one row per key. ``how`` is inner or any left join."""
+    """Join ``rows`` to a ``table`` of one row per key. ``how`` is inner or any left join.
+
+    ``sizes`` names a column of the table that bounds each key's rows, which spares counting them.
+    """
     if is_small(table) or fits_one_task(rows):
         return rows.join(table, list(on), how)
-    tiling = _Tiling.for_lookup(rows, on)
+    # An aggregate is estimated to be as large as its input, but is often small enough after all.
+    table = materialize(table)
+    if is_small(table):
+        return rows.join(table, list(on), how)
+    tiling = _Tiling.for_sizes(table, on, sizes) if sizes else _Tiling.for_lookup(rows, on)
     return tiling.left(rows).join(tiling.right(table), tiling.keys, how).drop(*_TILE)
 
 
@@ -89,19 +100,20 @@ def fanout_join(
     aggregation on them its shuffle. The task count is always stated, or adaptive execution would
     merge small but prolific inputs into one task.
     """
-    tasks, on = task_count(left), list(on)
+    on = list(on)
     columns = [*on, *(name for name in left.columns + right.columns if name not in on)]
 
     def against_broadcast(rows: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
         if not is_small(rows):
             rows = rows.join(F.broadcast(small), on, "left_semi")
-        return rows.repartition(tasks, *by).join(F.broadcast(small), on).select(*columns)
+        dealt = rows.repartition(task_count(rows), *by)
+        return dealt.join(F.broadcast(small), on).select(*columns)
 
     if is_small(right):
         return against_broadcast(left, right, spread_by)
     if is_small(left):
         return against_broadcast(right, left, ())
-    tiling = _Tiling.for_fanout(left, right, on)
+    tiling, tasks = _Tiling.for_fanout(left, right, on), task_count(left)
     left = tiling.left(left).repartition(tasks, *tiling.keys)
     right = tiling.right(right).repartition(tasks, *tiling.keys)
     return left.join(right, tiling.keys).select(*columns)
@@ -118,9 +130,9 @@ def apply_to_tiles(
 
     Tiles are dealt to tasks by their number ``tile``; hashing a few of them would leave tasks idle.
     """
+    tasks = max(task_count(left), task_count(right))
 
     def grouped(rows: DataFrame) -> GroupedData:
-        tasks = task_count(rows)
         # Fresh aliases let Spark tell apart the columns that both sides take from one source.
         columns = (F.col(name).alias(name) for name in rows.columns)
         keyed = rows.select(
@@ -171,9 +183,13 @@ class _Tiling:
         self.has_tiles = self._grids is not None
         self.keys = [*on, *_TILE] if self.has_tiles else self._on
 
+    @classmethod
+    def for_sizes(cls, table: DataFrame, on: Sequence[str], sizes: str) -> _Tiling:
+        return cls(table.select(*on, F.col(sizes).alias("_left"), F.lit(1).alias("_right")), on)
+
     @classmethod
     def for_lookup(cls, rows: DataFrame, on: Sequence[str]) -> _Tiling:
-        return cls(rows.groupBy(*on).agg(F.expr("count(*) AS _left"), F.expr("1 AS _right")), on)
+        return cls.for_sizes(rows.groupBy(*on).count(), on, "count")
 
     @classmethod
     def for_fanout(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> _Tiling:

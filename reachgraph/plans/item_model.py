@@ -1,4 +1,4 @@
-"""Stored item similarities that take in new ratings without a rebuild."""
+"""The stored item model: it takes in new ratings without a rebuild, and answers requests."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import cosine, pearson
-from reachgraph.operators.interactions import CELL_SUMS, to_cells, usable_ratings
+from reachgraph.operators import recommend
+from reachgraph.operators.interactions import CELL_SUMS, mean_ratings, to_cells, usable_ratings
 from reachgraph.operators.pairs import ITEMS, PAIR_SUMS, pair_sums, symmetrize_pairs
 from reachgraph.plans.ratings import FIRST_LOAD, apply_new_uploads
 from reachgraph.sources.store import Change, Store, Table
@@ -75,3 +76,24 @@ def stored_item_edges(store: Store) -> DataFrame:
     positive = store.read(ITEM_PAIRS).where("cosine > 0")
     pairs = positive.selectExpr("id_a", "id_b", "cosine AS similarity")
     return symmetrize_pairs(pairs, "item_id", "other_id")
+
+
+def _evidence(store: Store, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ratings of some users, and the edges that start at the items they rated."""
+    if not store.folders(ITEM_CELLS):
+        raise FileNotFoundError(f"No item model has been stored under {store.path}.")
+    ratings = materialize(mean_ratings(store.read(ITEM_CELLS, matching=users.select("user_id"))))
+    rated_items = materialize(ratings.select("item_id").distinct())
+    return ratings, stored_item_edges(store).join(rated_items, "item_id", "left_semi")
+
+
+def predict_ratings(store: Store, requests: DataFrame) -> DataFrame:
+    """The stored model's prediction for each ``request_id, user_id, item_id``."""
+    ratings, edges = _evidence(store, requests)
+    toward_rated = edges.selectExpr("other_id AS item_id", "item_id AS other_id", "similarity")
+    return recommend.predict_ratings(requests, ratings, toward_rated)
+
+
+def recommend_top_n(store: Store, users: DataFrame) -> DataFrame:
+    """The stored model's best unrated items for each ``user_id, top_count``."""
+    return recommend.recommend_top_n(users, *_evidence(store, users))

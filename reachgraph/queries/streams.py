@@ -1,7 +1,13 @@
-"""Queries that run a streaming job until it has caught up, and return the table that it keeps."""
+"""Queries that run a streaming job until it has caught up, and return the table that it keeps.
+
+Given the ``path`` of an earlier run, a query goes on from there and reads only the new files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,79 +27,80 @@ from reachgraph.streaming import impressions, navigation, ratings
 from reachgraph.workspace import scratch_path
 
 
-def _caught_up(spark: SparkSession, path: str, query: StreamingQuery) -> Store:
-    query.awaitTermination()
-    return Store(spark, path)
+def _store(spark: SparkSession, path: str | None) -> Store:
+    return Store(spark, path or scratch_path(spark, "stream"))
+
+
+def _caught_up(store: Store, start: Callable[[str], StreamingQuery]) -> Store:
+    start(store.path).awaitTermination()
+    return Store(store.spark, store.path)
 
 
 def _pageviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrich_pageviews(stream_table(spark, sf_dir, "page_hits"))
 
 
-def stream_pageview_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_pageview_load(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Load navigation lines as they land; return the traffic per host and day that was loaded."""
-    path = scratch_path(spark, "pageviews")
-    query = navigation.stream_pageview_load(stream_table(spark, sf_dir, "nav_lines"), path)
-    return traffic(_caught_up(spark, path, query).read(PAGEVIEWS), "host", "visit_date")
+    job = partial(navigation.stream_pageview_load, stream_table(spark, sf_dir, "nav_lines"))
+    return traffic(_caught_up(_store(spark, path), job).read(PAGEVIEWS), "host", "visit_date")
 
 
-def stream_new_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_new_visitors(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Every host's daily new visitors, kept current as page views arrive, late ones included."""
-    path = scratch_path(spark, "new-visitors")
-    query = navigation.stream_new_visitors(_pageviews(spark, sf_dir), path)
-    return _caught_up(spark, path, query).read(navigation.NEW_VISITORS)
+    job = partial(navigation.stream_new_visitors, _pageviews(spark, sf_dir))
+    return _caught_up(_store(spark, path), job).read(navigation.NEW_VISITORS)
 
 
-def stream_segment_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_segment_members(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """The members of every standing request, with the day on which each qualified."""
-    path, requests = scratch_path(spark, "members"), read_table(spark, sf_dir, "segment_requests")
-    query = navigation.stream_segment_members(_pageviews(spark, sf_dir), requests, path)
-    return _caught_up(spark, path, query).read(navigation.SEGMENT_MEMBERS)
+    requests = read_table(spark, sf_dir, "segment_requests")
+    job = partial(navigation.stream_segment_members, _pageviews(spark, sf_dir), requests)
+    return _caught_up(_store(spark, path), job).read(navigation.SEGMENT_MEMBERS)
 
 
 def stream_lookalike(
-    spark: SparkSession, sf_dir: str, host: str = inputs.CAMPAIGN_HOST
+    spark: SparkSession, sf_dir: str, path: str | None = None, host: str = inputs.CAMPAIGN_HOST
 ) -> DataFrame:
     """The look-alikes of a host's audience, kept current as new visitors arrive."""
-    path = scratch_path(spark, "lookalikes")
     edges = filter_neighbors(inputs.stored_edges(spark, sf_dir))
-    query = navigation.stream_lookalike(_pageviews(spark, sf_dir), host, edges, path)
-    return _caught_up(spark, path, query).read(navigation.LOOKALIKE_SCORES).drop("total")
+    job = partial(navigation.stream_lookalike, _pageviews(spark, sf_dir), host, edges)
+    return _caught_up(_store(spark, path), job).read(navigation.LOOKALIKE_SCORES).drop("total")
 
 
-def stream_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_active_users(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """The users with enough impressions for the similarity model, and since when."""
-    path = scratch_path(spark, "active-users")
     arriving = to_interactions(stream_table(spark, sf_dir, "impressions"), "log_date")
-    query = impressions.stream_active_users(arriving, path)
-    return _caught_up(spark, path, query).read(impressions.ACTIVE_USERS)
+    job = partial(impressions.stream_active_users, arriving)
+    return _caught_up(_store(spark, path), job).read(impressions.ACTIVE_USERS)
 
 
-def stream_item_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_item_similarity(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Publisher similarities, kept current as impressions arrive."""
-    path = scratch_path(spark, "item-model")
     arriving = to_interactions(stream_table(spark, sf_dir, "impressions"))
-    store = _caught_up(spark, path, impressions.stream_item_similarity(arriving, path))
+    store = _caught_up(_store(spark, path), partial(impressions.stream_item_similarity, arriving))
     return store.read(ITEM_PAIRS).select("id_a", "id_b", "n", "cosine", "correlation")
 
 
-def stream_rating_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_rating_uploads(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Each user's current rating of each item, with uploads merged in as they are posted."""
-    path = scratch_path(spark, "ratings")
-    ratings.load_current_ratings(Store(spark, path), read_table(spark, sf_dir, "ratings"))
-    query = ratings.stream_rating_uploads(stream_table(spark, sf_dir, "rating_uploads"), path)
-    return _caught_up(spark, path, query).read(ratings.CURRENT_RATINGS)
+    store = _store(spark, path)
+    ratings.load_current_ratings(store, read_table(spark, sf_dir, "ratings"))
+    job = partial(ratings.stream_rating_uploads, stream_table(spark, sf_dir, "rating_uploads"))
+    return _caught_up(store, job).read(ratings.CURRENT_RATINGS)
 
 
-def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_factor_updates(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Answers to the top-N requests from a factor model that has folded in all uploads.
 
     ``last_upload_id`` is the user's latest upload in the model, or null if they have posted none.
     """
-    path, requests = scratch_path(spark, "factors"), read_table(spark, sf_dir, "rating_requests")
-    ratings.start_factor_model(Store(spark, path), read_table(spark, sf_dir, "ratings"))
-    query = ratings.stream_factor_updates(stream_table(spark, sf_dir, "rating_uploads"), path)
-    store = _caught_up(spark, path, query)
+    store = _store(spark, path)
+    ratings.start_factor_model(store, read_table(spark, sf_dir, "ratings"))
+    job = partial(ratings.stream_factor_updates, stream_table(spark, sf_dir, "rating_uploads"))
+    store = _caught_up(store, job)
+
+    requests = read_table(spark, sf_dir, "rating_requests")
     rated = store.read(ratings.CURRENT_RATINGS)
     ranked = best_items(read_factor_model(store), recommend.wanted_counts(requests), rated)
     latest = rated.groupBy("user_id").agg(F.max("last_upload_id").alias("last_upload_id"))

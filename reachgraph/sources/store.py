@@ -19,6 +19,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Table:
         return Change(self, rows)
 
     def revise(self, old: DataFrame, new: DataFrame) -> Change:
-        """Turn the stored rows ``old`` into ``new``, writing only inserts, updates and deletes."""
+        """Turn the stored rows ``old`` into ``new``, writing only what differs. No key is null."""
         new = self._conform(new)
         values = F.struct(*new.drop(*self.key).columns)
         both = new.withColumn("_new", values).join(
@@ -103,6 +104,13 @@ class Store:
         """Where the table's files are, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for whoever expires old data."""
+        earlier = (Store(self.spark, self.path, version) for version in range(1, self.version))
+        ever = {folder for store in earlier for folder in chain(*store._folders.values())}
+        unused = ever.difference(*self._folders.values())
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force; none if the table was never written.
 

@@ -49,11 +49,17 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
-    """Run queries side by side, since a small one keeps few cores busy, and wait for them all."""
+def run_queries(
+    spark: SparkSession, folder: str, names: Iterable[str], stores: Path | None = None
+) -> dict[str, Future]:
+    """Run queries side by side, since a small one keeps few cores busy, and wait for them all.
+
+    With ``stores``, each stream query keeps its state in a subfolder of its own name.
+    """
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, folder).toArrow()
+        options = {"path": str(stores / name)} if stores else {}
+        return QUERIES[name](spark, folder, **options).toArrow()
 
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(run, name) for name in names}

@@ -7,6 +7,7 @@ from reachgraph.operators.pageviews import enrich_pageviews
 from reachgraph.operators.rules import Visited
 from tests.support import assert_rows
 
+# Made up for the test, including the host that looks like an injection attempt.
 HITS = [
     ("v1", "2017-03-02 10:00:00", "http://a.example/news/es/1/x"),
     ("v1", "2017-03-01 09:00:00", "http://a.example/"),

@@ -1,9 +1,10 @@
 import json
+from datetime import date
 
 import pytest
 
 from reachgraph.cli import main
-from tests.odd_tables import HEADER, impression_line, navigation_line
+from tests.odd_tables import HEADER, impression_line, navigation_line, write_tables
 from tests.support import data_folder, json_lines, write_lines
 
 
@@ -41,6 +42,33 @@ def test_from_raw_files_to_lookalikes(run, tmp_path, capsys):
     assert "There is no segment named 'either'." in capsys.readouterr().err
 
 
+def test_the_recommender_answers_from_its_stored_model(run, tmp_path):
+    write_tables(tmp_path, ratings=[(1, 10, 4.0), (1, 20, 2.0), (2, 20, 5.0), (2, 30, 1.0)])
+    model = tmp_path / "model"
+    assert run("build-item-model", tmp_path / "ratings.parquet", model) == [{"item_pairs": 2}]
+    assert run("recommend", model, 1) == [{"user_id": 1, "rank": 1, "item_id": 30, "prediction": 2}]
+    assert run("predict", model, 3, 20)[0]["prediction"] is None
+
+    upload = json.dumps({"upload_id": 1, "user_id": 3, "payload": "10,5\n30,3"})
+    uploads = write_lines(tmp_path / "uploads", a=[upload])
+    assert run("add-ratings", uploads, model) == [{"new_uploads": 1}]
+    assert run("add-ratings", uploads, model) == [{"new_uploads": 0}]
+    assert run("predict", model, 3, 20)[0]["prediction"] == 4
+
+
+def test_search(run, tmp_path):
+    write_tables(tmp_path, documents=[(1, "red"), (2, "Red wine"), (3, "water")])
+    found = run("search", tmp_path / "documents.parquet", "WINE", "red", "--count", 2)
+    assert [record["text"] for record in found] == ["Red wine", "red"]
+
+
+def test_catching_up_twice_counts_once(run, tmp_path):
+    write_tables(tmp_path, impressions=[(1, 10, "True", date(2024, 2, 5))] * 3)
+    for _ in range(2):
+        (user,) = run("catch-up", "stream_active_users", tmp_path, tmp_path / "store")
+        assert user["n_interactions"] == 3
+
+
 def test_a_mistyped_store_is_an_error_and_not_an_empty_result(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("hosts", tmp_path)

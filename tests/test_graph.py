@@ -49,3 +49,12 @@ def test_communities_are_the_dense_groups(spark, bridge):
     found = graph.communities(edges_of(spark, clique(0, 6) + clique(10, 16) + bridge))
     expected = [(node, node // 10 * 10) for node in (*range(6), *range(10, 16))]
     assert_rows(found.select("user_id", "community_id"), expected)
+
+
+def test_a_hub_does_not_pull_all_groups_into_one_community(spark):
+    starts = range(0, 200, 10)
+    links = [link for start in starts for link in clique(start, start + 4)]
+    users = sorted({user for link in links for user in link})
+    found = graph.communities(edges_of(spark, links + [(999, user) for user in users]))
+    members = found.where("user_id != 999").select("user_id", "community_id")
+    assert_rows(members, [(user, user // 10 * 10) for user in users])

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 
 from reachgraph.operators.neighbors import unpack_lists
+from reachgraph.operators.search import score_documents, search_documents
 from reachgraph.operators.similarity import item_edges
 from reachgraph.plans import (
     item_model,
@@ -19,14 +20,16 @@ from reachgraph.plans import (
     segments,
     user_model,
 )
-from reachgraph.queries import inputs
+from reachgraph.plans.search_index import build_search_index
+from reachgraph.queries import documents_sql, inputs
+from reachgraph.queries.documents import STANDING_QUERY
 from reachgraph.sources import logs
 from reachgraph.sources.graph_store import RECORDS, read_neighbor_files
 from reachgraph.sources.segment_store import SegmentExistsError, SegmentStore
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import HEADER, impression_line, navigation_line
-from tests.support import assert_rows, assert_same_table, bag, json_lines, write_lines
+from tests.support import assert_rows, assert_same_table, bag, json_lines, run_sql, write_lines
 
 
 def clicks(*users):
@@ -205,6 +208,16 @@ def test_refreshing_the_item_model_again_changes_nothing(spark, tmp_path, odd_ta
     assert Store(spark, str(tmp_path)).version == version
 
 
+def test_searching_the_stored_weights_equals_searching_the_texts(spark, tmp_path, odd_tables):
+    documents = read_table(spark, odd_tables, "documents")
+    requests = read_table(spark, odd_tables, "search_requests")
+    weights = build_search_index(documents, str(tmp_path))
+    found = search_documents(documents, requests, weights).toArrow()
+    assert_same_table(found, run_sql(odd_tables, documents_sql.SEARCH_DOCUMENTS))
+    scores = score_documents(documents, STANDING_QUERY, weights).toArrow()
+    assert_same_table(scores, run_sql(odd_tables, documents_sql.SCORE_DOCUMENTS))
+
+
 def test_the_refresh_goes_on_from_the_last_finished_stage(spark, tmp_path):
     navigation = write_lines(
         tmp_path / "nav", a=[navigation_line("1", "", "http://a.example"), "x"]

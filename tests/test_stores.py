@@ -54,7 +54,10 @@ def test_replacing_keeps_earlier_versions_readable(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit(LOG.append(spark.range(1)))
     store.commit(LOG.append(spark.range(2)))
+    appended = store.folders(LOG)
+    assert store.superseded_folders() == []
     store.commit(LOG.replace(spark.range(7, 8)))
+    assert store.superseded_folders() == appended
     assert_rows(Store(spark, str(tmp_path)).read(LOG), [(7,)])
     assert_rows(Store(spark, str(tmp_path), version=2).read(LOG), [(0,), (0,), (1,)])
 

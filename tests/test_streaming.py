@@ -10,7 +10,8 @@ from reachgraph.operators.factors import predict
 from reachgraph.operators.lines import parse_rating_uploads
 from reachgraph.plans.factor_model import read_factor_model
 from reachgraph.plans.pageviews import PAGEVIEWS
-from reachgraph.queries import streams, streams_sql
+from reachgraph.queries import streams_sql
+from reachgraph.queries.catalog import QUERIES
 from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS, stream_lines
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table, stream_table
@@ -28,7 +29,7 @@ from tests.support import (
 )
 
 ARRIVING = ("nav_lines", "page_hits", "impressions", "rating_uploads")
-STREAMS = [name for name in dir(streams) if name.startswith("stream_") and name != "stream_table"]
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
 def land(source: str, folder: Path, part: int) -> None:
@@ -55,17 +56,16 @@ def resumed(spark, odd_tables, tmp_path_factory):
         raise RuntimeError("stopped")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(streams, "scratch_path", lambda _, label: str(stores / label))
         land(odd_tables, folder, 2)
-        for run in run_queries(spark, str(folder), STREAMS).values():
+        for run in run_queries(spark, str(folder), STREAMS, stores).values():
             run.result()
         land(odd_tables, folder, 0)
         patch.setattr(Store, "commit", commit_and_stop)
-        for run in run_queries(spark, str(folder), STREAMS).values():
+        for run in run_queries(spark, str(folder), STREAMS, stores).values():
             assert isinstance(run.exception(), StreamingQueryException)
         land(odd_tables, folder, 1)
         patch.setattr(Store, "commit", commit)
-        return stores, run_queries(spark, str(folder), STREAMS)
+        return stores, run_queries(spark, str(folder), STREAMS, stores)
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name not in CHECKS])
@@ -77,10 +77,10 @@ def test_no_row_is_lost_or_doubled(resumed, odd_tables, name):
 def test_bad_lines_are_quarantined_once(spark, resumed, odd_tables):
     stores = resumed[0]
     short = "SELECT file_name, line, 'short' FROM nav_lines WHERE len(string_split(line, ',')) < 19"
-    quarantined = Store(spark, str(stores / "pageviews")).read(REJECTED_LINES).collect()
+    quarantined = Store(spark, str(stores / "stream_pageview_load")).read(REJECTED_LINES).collect()
     assert sorted(quarantined) == sorted(sql_rows(odd_tables, short))
     bad = bag(parse_rating_uploads(read_table(spark, odd_tables, "rating_uploads")).rejected)
-    for label in ("ratings", "factors"):
+    for label in ("stream_rating_uploads", "stream_factor_updates"):
         assert bad and bag(Store(spark, str(stores / label)).read(REJECTED_RATINGS)) == bad
 
 
