@@ -63,8 +63,10 @@ def _breadth_first(
 
 
 def lookalike_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each reachable user's fewest ``hops`` from a seed, and the ``strength`` (product of
-    similarities) of the best path that short."""
+    """Each reachable user's fewest ``hops`` from a seed.
+
+    ``strength`` is the largest product of similarities along a path that short.
+    """
     starts = seeds.select("user_id", F.lit(1.0).alias("value"))
     reached = _breadth_first(edges, starts, F.expr("value * similarity"), F.max)
     return reached.withColumnRenamed("value", "strength")

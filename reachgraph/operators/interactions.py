@@ -109,9 +109,12 @@ def with_item_audience(interactions: DataFrame) -> DataFrame:
 
 
 def head_rows(interactions: DataFrame, limit: int = 15) -> DataFrame:
-    """A repeatable preview of ``with_item_audience``. Only the items shown are counted."""
+    """A repeatable preview of ``with_item_audience``.
+
+    The ``limit`` rows are broadcast, so that only the items shown are counted.
+    """
     order = ["user_id", "item_id", "rating"]
     head = materialize(top_ranked(interactions, [], order, limit, "position"))
-    audience = interactions.join(head, "item_id", "left_semi").groupBy("item_id").count()
-    preview = audience.withColumnRenamed("count", "item_audience").join(head, "item_id")
-    return preview.select("position", *order, "item_audience")
+    shown = interactions.join(F.broadcast(head), "item_id", "left_semi")
+    audience = shown.groupBy("item_id").agg(F.count("*").alias("item_audience"))
+    return head.join(audience, "item_id").select("position", *order, "item_audience")

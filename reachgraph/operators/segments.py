@@ -110,7 +110,7 @@ def answer_requests(sized: DataFrame, members: DataFrame) -> DataFrame:
 
     A request without members has one row with a null visitor.
     """
-    rows = members.join(sized, "request_id")
+    rows = lookup_join(members, sized, ["request_id"], sizes="size")
     rows = rows.unionByName(sized.where("size = 0"), allowMissingColumns=True)
     return rows.select("request_id", "name", "visitor_id", "size")
 
@@ -144,7 +144,8 @@ def segment_turnover(before: Segments, after: Segments, saved: DataFrame) -> Dat
     saved = saved.select("name", F.lit(True).alias("saved"))
 
     def signed(segments: Segments, sign: int) -> DataFrame:
-        return segments.members.join(saved, "name", "left_semi").withColumn("sign", F.lit(sign))
+        affected = lookup_join(segments.members, saved, ["name"], "left_semi")
+        return affected.withColumn("sign", F.lit(sign))
 
     moves = (
         signed(after, 1)

@@ -47,7 +47,7 @@ def expand_segment(
     exclude_seeds: bool = False,
 ) -> DataFrame:
     """The ranked look-alikes of one saved segment. An unknown name raises at once."""
-    seeds = lookalike.as_seeds(segments.members_of(name))
+    seeds = materialize(lookalike.as_seeds(segments.members_of(name)))
     return lookalike.lookalike(read_neighbors(graph), seeds, min_similarity, exclude_seeds)
 
 

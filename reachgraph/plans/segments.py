@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.operators import segments
 from reachgraph.operators.segments import Segments
+from reachgraph.operators.skew import lookup_join
 from reachgraph.sources.segment_store import (
     SEGMENT_RECORD,
     SaveMode,
@@ -40,8 +41,9 @@ def _build(pageviews: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFr
 
 def _named(sized: DataFrame, members: DataFrame) -> Segments:
     """The segments of built requests with distinct names."""
-    named = members.join(sized, "request_id").selectExpr("name", "visitor_id AS member_id")
-    return Segments(sized.select("name", "size", "request_id"), named)
+    catalog = sized.select("name", "size", "request_id")
+    named = lookup_join(members, catalog, ["request_id"])
+    return Segments(catalog, named.selectExpr("name", "visitor_id AS member_id"))
 
 
 def save_segments(

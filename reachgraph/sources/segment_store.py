@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.operators.ranking import with_rank
 from reachgraph.operators.segments import Segments
+from reachgraph.operators.skew import lookup_join
 from reachgraph.sources.store import Store, Table
 from reachgraph.workspace import materialize
 
@@ -52,15 +53,17 @@ class SegmentStore:
         """The segments as they are now. The catalog also has the ``request_id`` that saved each."""
         catalog, members = self._store.read(CATALOG), self._store.read(MEMBERS)
         if self._store.marks.get("has_replaced_members"):
-            members = members.join(catalog, ["name", "saved_in"], "left_semi")
+            members = lookup_join(members, catalog, ["name", "saved_in"], "left_semi")
         return Segments(catalog.drop("saved_in"), members.drop("saved_in"))
 
     def members_of(self, name: str) -> DataFrame:
         """The ``member_id`` rows of one segment. An unknown name raises at once."""
-        catalog, members = (rows.where(F.col("name") == name) for rows in self.read())
-        if catalog.isEmpty():
+        named = F.col("name") == name
+        entry = self._store.read(CATALOG).where(named).first()
+        if entry is None:
             raise UnknownSegmentError(name)
-        return members.select("member_id")
+        in_force = named & (F.col("saved_in") == entry["saved_in"])
+        return self._store.read(MEMBERS).where(in_force).select("member_id")
 
     def save(self, segments: Segments, mode: SaveMode = "error") -> bool:
         """Save segments, and tell whether the store changed. ``mode`` is for taken names."""

@@ -117,6 +117,7 @@ def test_segment_save_modes(spark, tmp_path):
     assert contents(spark, tmp_path) == {**first, "B": ["6"]}
     store.save(second, "overwrite")
     assert contents(spark, tmp_path) == {**first, "b": ["4", "5"], "B": ["6"]}
+    assert_rows(store.members_of("b"), [("4",), ("5",)])
     store.save(segments(spark, {"b": []}), "overwrite")
     assert contents(spark, tmp_path) == {**first, "b": [], "B": ["6"]}
 
