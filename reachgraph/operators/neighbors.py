@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reachgraph.functions.parsing import is_finite
 from reachgraph.operators.lines import Parsed
 from reachgraph.operators.lists import pack_lists, with_group_size
-from reachgraph.operators.ranking import best_first, top_ranked
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
 from reachgraph.workspace import materialize
 
@@ -62,12 +61,6 @@ def neighbor_summary(edges: DataFrame) -> DataFrame:
     )
 
 
-def top_neighbors(edges: DataFrame, limit: int = 10) -> DataFrame:
-    """Each user's most similar neighbors."""
-    top = top_ranked(edges, ["user_id"], best_first("similarity", "neighbor_id"), limit)
-    return top.select("user_id", "rank", "neighbor_id", "similarity")
-
-
 def audit_lists(lists: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
     """For each list, its length and its broken, self-linked, out-of-range and one-way entries."""
     # Both directions of a link meet in one group, so no join of the graph to itself is needed.

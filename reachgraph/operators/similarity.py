@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.functions.measures import cosine, pearson
+from reachgraph.functions.measures import cosine
 from reachgraph.operators import pairs
 from reachgraph.operators.interactions import MIN_INTERACTIONS, with_activity
 from reachgraph.operators.pairs import ITEMS, USERS, Axis
-from reachgraph.operators.ranking import best_first, top_ranked
 from reachgraph.workspace import materialize
 
 # Users are neighbors when their cosine is strictly above this.
@@ -50,6 +49,20 @@ def pairs_for_entity(cells: DataFrame, axis: Axis, measure: Column, entity_id: i
     return scored(pairs.pair_sums(materialize(cells.where(own)), axis, cells.where(~own)), measure)
 
 
+def checked_pairs(coclicks: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+    """Of the users whose clicked cells are paired in ``coclicks``, those above ``threshold``.
+
+    A pair's other shared items can only lower its cosine. So they are looked up in ``cells``
+    only for the pairs that pass the threshold on the items that both clicked.
+    """
+    if threshold < 0:
+        raise ValueError("A negative threshold admits every pair; use scored_pairs instead.")
+    candidates = pairs.summed(coclicks, "activity_a", "activity_b").where(cosine() > threshold)
+    less_active_first = pairs.oriented(candidates, "activity_a > activity_b")
+    checked = scored(pairs.sums_of(less_active_first, cells, USERS), cosine())
+    return checked.where(F.col("similarity") > threshold)
+
+
 def similar_pairs(
     cells: DataFrame,
     threshold: float = NEIGHBOR_THRESHOLD,
@@ -58,22 +71,15 @@ def similar_pairs(
 ) -> DataFrame:
     """User pairs with a cosine above ``threshold`` and at least ``min_overlap`` matches.
 
-    Finds candidates first and checks them afterwards. Only users who clicked the same item are
-    ever paired, and only those whose cosine on such items passes the threshold go on, since any
-    further shared item can only lower it. An item thus costs the square of its clickers rather
-    than of its viewers, and no neighbor is missed.
+    Only users who clicked the same item can qualify, so no others are paired. An item thus
+    costs the square of its clickers rather than of its viewers, and no neighbor is missed.
 
     ``cells`` must carry ``activity``. Users in ``others`` are not paired with each other.
     """
-    if threshold < 0:
-        raise ValueError("A negative threshold admits every pair; use scored_pairs instead.")
     clicked_by_others = None if others is None else others.where("squares > 0")
     coclicks = pairs.copairs(cells.where("squares > 0"), USERS, clicked_by_others)
-    candidates = pairs.summed(coclicks, "activity_a", "activity_b").where(cosine() > threshold)
-    candidates = pairs.oriented(candidates, "activity_a > activity_b")
     everyone = cells if others is None else cells.unionByName(others)
-    checked = scored(pairs.sums_of(candidates, everyone, USERS), cosine())
-    return checked.where((F.col("similarity") > threshold) & (F.col("n") >= min_overlap))
+    return checked_pairs(coclicks, everyone, threshold).where(F.col("n") >= min_overlap)
 
 
 def neighbor_edges(cells: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
@@ -93,23 +99,6 @@ def item_edges(cells: DataFrame) -> DataFrame:
     return pairs.symmetrize_pairs(positive, "item_id", "other_id")
 
 
-def top_item_pairs(cells: DataFrame, limit: int = 50) -> DataFrame:
-    """The item pairs with the highest correlation, however few users they share."""
-    order = best_first("similarity", "id_a", "id_b")
-    top = top_ranked(scored_pairs(cells, ITEMS, pearson()), [], order, limit)
-    return top.select("rank", "id_a", "id_b", "n", "similarity")
-
-
-def similar_items(cells: DataFrame, limit: int = 10) -> DataFrame:
-    """For each item, the positively correlated items: best first, then best supported."""
-    positive = scored_pairs(cells, ITEMS, pearson()).where("similarity > 0")
-    partners = pairs.symmetrize_pairs(positive, "item_id", "other_id")
-    top = top_ranked(
-        partners, ["item_id"], best_first("similarity", F.desc("n"), "other_id"), limit
-    )
-    return top.select("item_id", "rank", "other_id", "n", "similarity")
-
-
 def similarity_quantiles(
     scored_rows: DataFrame, percentiles: Sequence[int], accuracy: int = 2_000
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgraph.operators import neighbors, pairs
+from reachgraph.operators import best_pairs, neighbors, pairs
 from reachgraph.operators.similarity import neighbor_edges, similar_pairs
 from reachgraph.plans import user_model
 from reachgraph.queries import inputs
@@ -66,7 +66,7 @@ def approx_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's ten most similar users."""
-    return neighbors.top_neighbors(symmetrize_pairs(spark, sf_dir))
+    return best_pairs.top_neighbors(inputs.active_user_cells(spark, sf_dir))
 
 
 def read_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:

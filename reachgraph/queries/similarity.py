@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import cosine, pearson
-from reachgraph.operators import similarity
+from reachgraph.operators import best_pairs, similarity
 from reachgraph.operators.interactions import MIN_INTERACTIONS, to_cells, with_activity
 from reachgraph.operators.pairs import ITEMS, USERS, copair_counts
 from reachgraph.plans.impressions import load_interactions
@@ -80,14 +80,14 @@ def pairs_for_entity(
 
 def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every publisher, the ten whose clicks correlate most with its own."""
-    return similarity.similar_items(inputs.click_cells(spark, sf_dir))
+    return best_pairs.similar_items(inputs.click_cells(spark, sf_dir))
 
 
 def top_item_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the raw impression files, the 50 publisher pairs whose clicks correlate most."""
     log = read_impression_log(spark, *inputs.impression_files(spark, sf_dir))
     interactions = load_interactions(log, scratch_path(spark, "impressions"))
-    return similarity.top_item_pairs(to_cells(interactions))
+    return best_pairs.top_item_pairs(to_cells(interactions))
 
 
 def model_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

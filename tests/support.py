@@ -16,7 +16,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from reachgraph.operators import browsing, factor_search, factors, lists, recommend, skew
+from reachgraph.operators import (
+    best_pairs,
+    browsing,
+    factor_search,
+    factors,
+    lists,
+    recommend,
+    skew,
+)
 from reachgraph.queries.catalog import QUERIES
 from reachgraph.sources import replay
 from reachgraph.sources.tables import SCHEMAS, table_path
@@ -41,6 +49,8 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
         patch.setattr(factors, "SHARD_CELLS", 5)
         patch.setattr(factor_search, "BLOCK_ITEMS", 2)
         patch.setattr(factor_search, "MAX_LENGTH_STEPS", 3)
+        patch.setattr(best_pairs, "EARLY_CLICKERS", 2)
+        patch.setattr(best_pairs, "WIDE_USER_ITEMS", 2)
         patch.setattr(browsing, "PACKED_HOSTS", 4)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
