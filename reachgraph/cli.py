@@ -24,11 +24,11 @@ from reachgraph.operators.search import (
 from reachgraph.operators.segments import as_segment
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
 from reachgraph.plans import item_model, pageviews, segments, user_model
-from reachgraph.plans.lookalike import expand_segment
+from reachgraph.plans.lookalike import expand_requests, expand_segment
 from reachgraph.plans.refresh import refresh_audiences
 from reachgraph.queries.catalog import QUERIES
 from reachgraph.session import build_session
-from reachgraph.sources.graph_store import Layout
+from reachgraph.sources.graph_store import Layout, read_neighbors
 from reachgraph.sources.json_records import to_json_records, write_json_records
 from reachgraph.sources.segment_store import (
     SaveMode,
@@ -52,6 +52,10 @@ def _stored_pageviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read(pageviews.PAGEVIEWS)
 
 
+def _json_lines(spark: SparkSession, path: str, like_table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[like_table]).json(path, mode="FAILFAST")
+
+
 def _one_row(spark: SparkSession, **numbers: int) -> DataFrame:
     columns = (F.lit(number).cast("bigint").alias(name) for name, number in numbers.items())
     return materialize(spark.range(1).select(*columns))
@@ -94,7 +98,7 @@ def create_segment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def list_segments(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the saved segments with their sizes."""
-    return SegmentStore(spark, args.segments).read().catalog.select("name", "size").orderBy("name")
+    return SegmentStore(spark, args.segments).catalog().select("name", "size").orderBy("name")
 
 
 def import_segments(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,9 +131,16 @@ def lookalike(spark: SparkSession, args: Namespace) -> DataFrame:
     return ranked.orderBy("rank")
 
 
+def expand(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer JSON Lines of look-alike requests from the stores, and export the answers."""
+    requests = _json_lines(spark, args.requests, "lookalike_requests")
+    saved, graph = SegmentStore(spark, args.segments), Store(spark, args.graph)
+    return expand_requests(requests, saved.read(), read_neighbors(graph), args.export)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole service, from raw files and JSON Lines of segment requests to look-alikes."""
-    requests = spark.read.schema(SCHEMAS["segment_requests"]).json(args.requests, mode="FAILFAST")
+    requests = _json_lines(spark, args.requests, "segment_requests")
     return refresh_audiences(args.navigation, args.impressions, requests, args.target, args.run_id)
 
 
@@ -142,7 +153,7 @@ def build_item_model(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def add_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge JSON Lines of rating uploads into the item model, each upload once."""
-    uploads = spark.read.schema(SCHEMAS["rating_uploads"]).json(args.uploads, mode="FAILFAST")
+    uploads = _json_lines(spark, args.uploads, "rating_uploads")
     count = item_model.refresh_item_model(Store(spark, args.model), uploads)
     return _one_row(spark, new_uploads=count)
 
@@ -225,6 +236,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--min-similarity", type=float, default=NEIGHBOR_THRESHOLD)
     sub.add_argument("--exclude-seeds", action="store_true")
 
+    add(expand, "segments", "graph", "requests", "export")
     add(refresh, "navigation", "impressions", "requests", "target", "run_id")
 
     add(build_item_model, "ratings", "model")

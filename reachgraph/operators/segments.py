@@ -43,10 +43,10 @@ def _first_entries(entries: DataFrame) -> DataFrame:
 def segments_in_force(entries: DataFrame) -> Segments:
     """The segments that saved entries ``entry_no, name, member_ids`` define: each name's first."""
     current = entries.join(_first_entries(entries), "entry_no", "left_semi")
-    current = current.select("name", _distinct_values("member_ids").alias("member_ids"))
+    ids = _distinct_values("member_ids")
     return Segments(
-        current.select("name", _length("member_ids").alias("size")),
-        current.select("name", F.explode("member_ids").alias("member_id")),
+        current.select("name", _length(ids).alias("size")),
+        current.select("name", F.explode(ids).alias("member_id")),
     )
 
 
@@ -175,9 +175,8 @@ def count_matches(segments: Segments, **sources: DataFrame) -> DataFrame:
         ids.select(ids[0].cast("string").alias("member_id"), F.lit(flags[name]).alias("found"))
         for name, ids in sources.items()
     )
-    known = reduce(DataFrame.union, tagged).groupBy("member_id").agg(
-        F.bit_or("found").alias("found")
-    )
+    by_id = reduce(DataFrame.union, tagged).groupBy("member_id")
+    known = by_id.agg(F.bit_or("found").alias("found"))
     counts = (F.expr(f"count_if(found & {flag} > 0)").alias(name) for name, flag in flags.items())
     matches = lookup_join(segments.members, known, ["member_id"]).groupBy("name").agg(*counts)
     catalog = segments.catalog.select("name", "size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +88,16 @@ def import_segments(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def save_clusters(clusters: DataFrame, store: SegmentStore, prefix: str = "cluster-") -> None:
-    """Save each ``cluster`` of ``visitor_id`` rows as a segment, replacing an earlier one."""
+    """Save each ``cluster`` of ``visitor_id`` rows as a segment, replacing an earlier clustering.
+
+    A cluster that was saved before but has no visitors now becomes an empty segment.
+    """
     name = F.concat(F.lit(prefix), F.col("cluster").cast("string"))
     members = clusters.select(name.alias("name"), F.col("visitor_id").alias("member_id"))
-    store.save(
-        Segments(members.groupBy("name").agg(F.count("*").alias("size")), members), "overwrite"
+    earlier = store.catalog().where(F.col("name").rlike(rf"\A{re.escape(prefix)}\d+\z"))
+    catalog = (
+        members.unionByName(earlier.select("name"), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.count("member_id").alias("size"))
     )
+    store.save(Segments(catalog, members), "overwrite")

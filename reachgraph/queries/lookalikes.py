@@ -31,7 +31,10 @@ def _campaign_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lookalike(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All ranked look-alikes of every request, also exported as JSON records."""
+    """All ranked look-alikes of every request, from the segment store and the neighbor store.
+
+    They are also exported as JSON records, beside a list of the requests with an unknown name.
+    """
     return jobs.expand_requests(
         _requests(spark, sf_dir),
         saved_segments(spark, sf_dir),

@@ -49,12 +49,16 @@ class SegmentStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._store = Store(spark, path)
 
+    def catalog(self) -> DataFrame:
+        """Each segment's ``name`` and ``size``, and the ``request_id`` that saved it, if any."""
+        return self._store.read(CATALOG).drop("saved_in")
+
     def read(self) -> Segments:
-        """The segments as they are now. The catalog also has the ``request_id`` that saved each."""
+        """The segments as they are now. Later saves do not change the result."""
         catalog, members = self._store.read(CATALOG), self._store.read(MEMBERS)
         if self._store.marks.get("has_replaced_members"):
             members = lookup_join(members, catalog, ["name", "saved_in"], "left_semi")
-        return Segments(catalog.drop("saved_in"), members.drop("saved_in"))
+        return Segments(self.catalog(), members.drop("saved_in"))
 
     def members_of(self, name: str) -> DataFrame:
         """The ``member_id`` rows of one segment. An unknown name raises at once."""
@@ -70,7 +74,7 @@ class SegmentStore:
         if mode not in get_args(SaveMode):
             raise ValueError(f"mode must be one of {get_args(SaveMode)}, not {mode!r}.")
         catalog, members = segments
-        taken = self._store.read(CATALOG).select("name")
+        taken = self.catalog().select("name")
         clash = catalog.join(taken, "name", "left_semi").first() if self._store.version else None
         if clash and mode == "error":
             raise SegmentExistsError(clash["name"])

@@ -57,12 +57,9 @@ def _new_visitor_changes(store: Store, pageviews: DataFrame) -> list[Change]:
     key = list(FIRST_DATES.key)
     arrivals = materialize(first_seen(pageviews).select(*key, "first_date"))
     known = store.read(FIRST_DATES, matching=arrivals.select(*key))
-    moves = materialize(
-        arrivals.join(
-            known.selectExpr(*key, "first_date AS old_date", "true AS known"), key, "left"
-        )
-        .where("known IS NULL OR least(first_date, old_date) IS DISTINCT FROM old_date")
-    )
+    known = known.selectExpr(*key, "first_date AS old_date", "true AS known")
+    new_or_earlier = "known IS NULL OR least(first_date, old_date) IS DISTINCT FROM old_date"
+    moves = materialize(arrivals.join(known, key, "left").where(new_or_earlier))
     steps = moves.selectExpr("host", "first_date AS visit_date", "1 AS step").union(
         moves.where("known").selectExpr("host", "old_date", "-1")
     )
@@ -77,7 +74,10 @@ def _new_visitor_changes(store: Store, pageviews: DataFrame) -> list[Change]:
 def stream_segment_members(
     pageviews: DataFrame, requests: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``SEGMENT_MEMBERS`` current for standing ``requests``, dated by ``log_date``."""
+    """Keep ``SEGMENT_MEMBERS`` current for standing ``requests``, dated by ``log_date``.
+
+    Only visits to the requested hosts are remembered, so other requests need a new ``path``.
+    """
 
     def earliest(visits: DataFrame, date: str) -> DataFrame:
         return visits.groupBy(*FIRST_DATES.key).agg(F.min(date).alias("first_date"))

@@ -37,6 +37,9 @@ def test_from_raw_files_to_lookalikes(run, tmp_path, capsys):
     assert run("build-model", write_lines(tmp_path / "ads", a=ads), graph) == [{"model_users": 2}]
     expected = {"user_id": 2, "score": 1.0, "n_seeds": 1, "rank": 1}
     assert run("lookalike", segments, graph, "both") == [expected]
+    request = json.dumps({"request_id": 5, "name": "both", "min_similarity": 0.7})
+    requests, export = write_lines(tmp_path / "requests", a=[request]), tmp_path / "export"
+    assert run("expand", segments, graph, requests, export) == [{"request_id": 5, **expected}]
     with pytest.raises(SystemExit):
         run("lookalike", segments, graph, "either")
     assert "There is no segment named 'either'." in capsys.readouterr().err

@@ -20,11 +20,13 @@ from reachgraph.plans import (
     segments,
     user_model,
 )
+from reachgraph.plans.impressions import load_interactions
 from reachgraph.plans.search_index import build_search_index
 from reachgraph.queries import documents_sql, inputs
 from reachgraph.queries.documents import STANDING_QUERY
 from reachgraph.sources import logs
-from reachgraph.sources.graph_store import RECORDS, read_neighbor_files
+from reachgraph.sources.files import Folder
+from reachgraph.sources.graph_store import RECORDS, read_neighbor_files, read_neighbors
 from reachgraph.sources.segment_store import SegmentExistsError, SegmentStore
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table
@@ -58,6 +60,38 @@ def test_the_header_is_the_first_line_of_the_first_file_with_lines(spark, tmp_pa
     assert_rows(log.rows, [(3, 4, 0)] * 2)
 
 
+def test_checking_and_loading_logs_quarantines_their_bad_lines(spark, tmp_path):
+    bad_id = impression_line("x", 1, True)
+    source = write_lines(tmp_path / "in", a=[HEADER, bad_id, "1,2", impression_line(" +07", 1, 1)])
+    loaded = load_interactions(logs.read_impression_log(spark, source), str(tmp_path / "ads"))
+    assert_rows(loaded, [(7, 1, 0)])
+    rejected = Store(spark, str(tmp_path / "ads")).read(logs.REJECTED_LINES)
+    assert_rows(rejected, [("a.csv", bad_id, "bad_id"), ("a.csv", "1,2", "short")])
+
+    lines = table(
+        spark, "nav_lines", (1, "n.csv", "1,2"), (2, "n.csv", navigation_line("", "", ""))
+    )
+    report = pageviews.validate_navigation_log(lines, str(tmp_path / "nav"))
+    assert_rows(report, [("n.csv", 2, 1, 0, 1, 1, 1)])
+    rejected = Store(spark, str(tmp_path / "nav")).read(logs.REJECTED_LINES)
+    assert_rows(rejected, [("n.csv", "1,2", "short")])
+
+
+def test_a_stopped_build_leaves_the_previous_model(spark, tmp_path, monkeypatch):
+    def build(name, *users):
+        source = write_lines(tmp_path / name, a=[HEADER, *clicks(*users)])
+        return user_model.build_similarity_model(spark, source, str(tmp_path / "model"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    first = bag(build("one", 1, 2))
+    monkeypatch.setattr(Folder, "create", stop)
+    with pytest.raises(InterruptedError):
+        build("two", 3, 4)
+    assert bag(read_neighbors(Store(spark, str(tmp_path / "model"))).drop("position")) == first
+
+
 def test_a_second_model_replaces_the_first(spark, tmp_path):
     bad, model = impression_line("7.0", 10, True), str(tmp_path / "model")
     source = write_lines(tmp_path / "one", a=[HEADER, *clicks(1)], b=[HEADER, *clicks(2), bad, "x"])
@@ -132,6 +166,30 @@ def test_creating_segments_saves_the_marked_ones_and_exports_all(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("mode", ["ignore", "overwrite"])
+def test_saving_requests_again_leaves_the_same_segments(spark, tmp_path, odd_tables, mode):
+    store, views = SegmentStore(spark, str(tmp_path)), inputs.pageviews(spark, odd_tables)
+    store.save(inputs.saved_segments(spark, odd_tables))
+
+    def save():
+        segments.save_segments(
+            views, read_table(spark, odd_tables, "segment_requests"), store, mode
+        )
+        return [bag(rows) for rows in SegmentStore(spark, str(tmp_path)).read()]
+
+    assert save() == save()
+
+
+def test_clusters_are_saved_as_named_segments(spark, tmp_path):
+    store = SegmentStore(spark, str(tmp_path))
+    for clusters in ([("a", 0), ("b", 1), ("c", 2)], [("a", 0), ("b", 0), ("c", 2)]):
+        segments.save_clusters(spark.createDataFrame(clusters, ["visitor_id", "cluster"]), store)
+    members = [("cluster-0", "a"), ("cluster-0", "b"), ("cluster-2", "c")]
+    assert_rows(store.read().members, members)
+    sizes = [("cluster-0", 2), ("cluster-1", 0), ("cluster-2", 1)]
+    assert_rows(store.read().catalog.select("name", "size"), sizes)
+
+
 def test_lookalikes_are_exported_in_rank_order_with_unknown_names_apart(
     spark, tmp_path, odd_tables
 ):
