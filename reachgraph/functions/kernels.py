@@ -81,7 +81,7 @@ def best_by_similarity(rated: pd.DataFrame, edges: pd.DataFrame, above: float) -
     for batch in _weighted_means(rated, edges):
         eligible = batch[2] > above
         rows, items, means = (values[eligible] for values in batch)
-        millionths = np.trunc(means * 1e6 + np.copysign(0.5, means))
+        millionths = np.floor(means * 1e6 + 0.5)
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         lengths = np.diff(starts, append=len(rows))
         too_long = lengths > counts[rows[starts]]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCORE_DECIMALS = 6
-
 
 def _doubles(*names: str) -> list[Column]:
     return [F.col(name).cast("double") for name in names]
@@ -35,9 +33,13 @@ def pearson() -> Column:
     )
 
 
-def comparable(score: Column | str) -> Column:
-    """A score cut to six decimals, so that the order of a sum cannot decide a ranking."""
-    return F.round(score, SCORE_DECIMALS)
+def comparable(score: str) -> Column:
+    """A score in whole millionths, so that the order of a sum cannot decide a ranking.
+
+    A sort evaluates this at every comparison, where Spark's decimal-based rounding is too slow.
+    """
+    millionths = F.col(score) * 1e6
+    return F.when(F.abs(millionths) < 2.0**52, F.floor(millionths + 0.5)).otherwise(millionths)
 
 
 def in_test_fold(*ids: str, folds: int = 5) -> Column:

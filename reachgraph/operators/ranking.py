@@ -47,6 +47,11 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str = "
     return ordered.join(shifts, "_run").select(*rows.columns, rank.alias(name))
 
 
+def numbered(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Number wide rows from 1 in the order of a unique ``key``. Only the keys are sorted."""
+    return rows.join(materialize(with_rank(rows.select(*key), [], key, name)), list(key))
+
+
 def top_ranked(
     rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str = "rank"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from reachgraph.operators.lists import pack_lists
 from reachgraph.operators.pageviews import identified
 from reachgraph.operators.pairs import set_overlap
 from reachgraph.operators.ranking import top_ranked
-from reachgraph.operators.skew import fanout_join, lookup_join
+from reachgraph.operators.skew import fanout_join, lookup_join, spread
 from reachgraph.workspace import concurrently, materialize
 
 
@@ -46,7 +46,7 @@ def segments_in_force(entries: DataFrame) -> Segments:
     ids = _distinct_values("member_ids")
     return Segments(
         current.select("name", _length(ids).alias("size")),
-        current.select("name", F.explode(ids).alias("member_id")),
+        spread(current, by="entry_no").select("name", F.explode(ids).alias("member_id")),
     )
 
 

@@ -61,12 +61,11 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Use every core for costly per-row work on a scan too small to fill them by itself."""
+    """Use every core for costly per-row work on a scan that may have too few row groups for it."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes():
-        return rows.repartition(cores, by)
-    return rows
+    fills_cores = _estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes()
+    return rows if fills_cores or fits_one_task(rows) else rows.repartition(cores, by)
 
 
 def lookup_join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachgraph.operators import rules, segments
-from reachgraph.operators.ranking import with_rank
+from reachgraph.operators.ranking import numbered
 from reachgraph.operators.rules import Rule, Visited
 from reachgraph.operators.sketches import estimate_segment_sizes
 from reachgraph.plans import segments as jobs
@@ -94,7 +94,7 @@ def read_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The files hold only the order of the entries, so their numbers are put back afterwards.
     """
-    entries = with_rank(read_table(spark, sf_dir, "segment_store"), [], ["entry_no"], "position")
+    entries = numbered(read_table(spark, sf_dir, "segment_store"), ["entry_no"], "position")
     source = as_segment_files(entries, "position")
     audit = jobs.import_segments(spark, source, scratch_path(spark, "segments"))
     audit = audit.withColumnRenamed("entry_no", "position")

@@ -7,7 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgraph.operators.ranking import with_rank
+from reachgraph.operators.ranking import numbered
 from reachgraph.operators.segments import Segments
 from reachgraph.operators.skew import lookup_join
 from reachgraph.sources.store import Store, Table
@@ -105,6 +105,6 @@ def read_segment_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema("value string").text(path, wholetext=True)
     records = F.from_json("value", f"array<struct<{SEGMENT_RECORD}>>", {"mode": "FAILFAST"})
     entries = files.select("_metadata.file_path", F.posexplode(records).alias("position", "entry"))
-    return with_rank(entries, [], ["file_path", "position"], "entry_no").selectExpr(
+    return numbered(materialize(entries), ["file_path", "position"], "entry_no").selectExpr(
         "entry_no", "entry.name", "entry.IDs AS member_ids", "entry.size AS stated_size"
     )

@@ -78,3 +78,12 @@ def test_measures_do_not_overflow_on_robot_sized_sums(spark):
     assert_rows(
         sums.select(measures.cosine().alias("c"), measures.pearson().alias("p")), [(1.0, 1.0)]
     )
+
+
+def test_scores_compare_at_six_decimals_whatever_their_size(spark):
+    tiers = [[-0.5], [-1e-9, 0.0, 4e-7], [6e-7], [1 - 2e-16, 1.0, 1 + 2e-16], [1e20], [1e300]]
+    rows = [(tier, score) for tier, scores in enumerate(tiers) for score in scores]
+    keyed = spark.createDataFrame(rows, ["tier", "score"]).select(
+        measures.comparable("score"), "tier"
+    )
+    assert [row.tier for row in sorted(keyed.distinct().collect())] == list(range(len(tiers)))
