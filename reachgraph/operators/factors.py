@@ -22,6 +22,8 @@ RATING_REGULARIZATION = 0.1
 SHARD_CELLS = 200_000
 # ALS exchanges data between every two blocks, so small inputs get few of them.
 BLOCK_CELLS = 10_000
+# ALS works in 32-bit floats, so what a bias leaves of an absurd rating counts as at most this.
+MAX_RESIDUAL = 10_000.0
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,10 @@ def train_on_ratings(
     items = _shards(centered, "item_id", bias)
     by_item = materialize(_assign(centered, items, "item_id"))
     users = _shards(by_item, "user_id", bias)
+    bounded = F.greatest(F.least("rating", F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+    residuals = _assign(by_item, users, "user_id").withColumn("rating", bounded)
     als = ALS(rank=rank, maxIter=iterations, regParam=regularization)
-    factors = _factorize(als, _assign(by_item, users, "user_id"), count, users, items)
+    factors = _factorize(als, residuals, count, users, items)
     return FactorModel(*factors, rank, mean, lowest, highest)
 
 

@@ -84,3 +84,12 @@ def test_items_trained_in_shards_still_fit_their_ratings(spark, monkeypatch):
     predicted = factors.predict(factors.train_on_ratings(ratings, rank=2), ratings)
     assert predicted.count() == 3600
     assert predicted.where("abs(prediction - rating) > 0.5").isEmpty()
+
+
+def test_an_absurd_rating_does_not_stop_training(spark):
+    ratings = spark.range(120).selectExpr(
+        "id div 6 AS user_id", "id % 6 AS item_id", "if(id = 7, 1e300, id % 5) AS rating"
+    )
+    model = factors.train_on_ratings(ratings)
+    for row in model.users.collect() + model.items.collect():
+        assert np.isfinite([row.bias, *row.features]).all()
