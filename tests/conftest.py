@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "20",
         # Any join that degenerates into a cartesian product fails its test.
         "spark.sql.crossJoin.enabled": "false",
     }
