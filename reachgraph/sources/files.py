@@ -15,6 +15,18 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().rstrip("/")
+
+    def make(self) -> Folder:
+        """Create the folder. Raises ``FileExistsError`` if it is there and holds anything."""
+        if self._files.exists(self._path) and len(self._files.listStatus(self._path)):
+            raise FileExistsError(self.uri)
+        self._files.mkdirs(self._path)
+        return self
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -38,9 +42,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table, for results that are read several times.
 
     Later steps read only the columns they need, and Spark plans them with the table's true size.
+    Inside a ``ScratchScope``, the table lasts until that ends.
     """
+    return _write_table(rows, _scope.get())
+
+
+class ScratchScope(AbstractContextManager):
+    """A block whose materialized tables are deleted when it ends. It deletes nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> ScratchScope:
+        self._outer = _scope.get()
+        _scope.set(self)
+        return self
+
+    def new_path(self, label: str) -> str:
+        """An unused path in the shared folder, deleted with the block's tables."""
+        self._paths.append(path := scratch_path(self._spark, label))
+        return path
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that outlives the block."""
+        return _write_table(rows, self._outer)
+
+    def __exit__(self, *error: object) -> None:
+        _scope.set(self._outer)
+        settings = self._spark._jsc.hadoopConfiguration()
+        for path in map(self._spark._jvm.org.apache.hadoop.fs.Path, self._paths):
+            path.getFileSystem(settings).delete(path, True)
+
+
+def _write_table(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = scope.new_path("table") if scope else scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -56,5 +93,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
