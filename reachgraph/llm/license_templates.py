@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The names by which a statement refers to each license.
 NAMES = {
@@ -100,7 +103,7 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         ),
         (RESERVED, "All rights reserved."),
     ]
-    # As literals, the rows reach the executors without a Python worker.
-    values = ", ".join(["(?, ?)"] * len(rows))
-    arguments = [value for row in rows for value in row]
-    return spark.sql(f"SELECT * FROM VALUES {values} AS templates(license, text)", arguments)
+    # As a literal, the rows reach the executors without a Python worker.
+    listed = F.lit(json.dumps([{"license": spdx, "text": text} for spdx, text in rows]))
+    templates = F.from_json(listed, "array<struct<license: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(templates))
