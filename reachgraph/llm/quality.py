@@ -108,7 +108,7 @@ def _cohorts() -> Column:
 
 def judge_quality(
     docs: DataFrame,
-    max_distance: float = 7.0,
+    max_distance: float = 9.0,
     support: float = 0.75,
     min_group: int = 50,
     min_words: int = 20,
