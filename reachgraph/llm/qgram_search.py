@@ -75,7 +75,7 @@ def _half_band(index: PassageIndex) -> int:
 
 def _reach(index: PassageIndex) -> int:
     """The most text that one band can cover."""
-    return index.passages.shape[1] + 2 * _half_band(index)
+    return index.passages.shape[1] + 3 * _half_band(index)
 
 
 def _promising_bands(
@@ -108,7 +108,8 @@ def _promising_bands(
     needed = (index.lengths + 1 - index.q * (index.budgets + 1)).take(passages)
     last = first + needed - 1
     enough = (last < len(cells)) & (cells.take(last, mode="clip") <= cell + 1)
-    yield passages[enough], (cell[enough] & 0xFFFFFFFF) * half
+    # A match may stray into the cell before its first q-gram, so the alignment takes that in too.
+    yield passages[enough], ((cell[enough] & 0xFFFFFFFF) - 1) * half
 
 
 def _align(
@@ -118,7 +119,7 @@ def _align(
 
     A cell holds ``edits * width + the diagonal it started on``, so that minima carry the start.
     """
-    width = 2 * _half_band(index)
+    width = 3 * _half_band(index)
     lanes, lengths = np.arange(width), index.lengths[passages]
     text = stream.take(diagonals[:, None] + np.arange(_reach(index)), mode="clip")
     cells = np.tile(lanes, (len(passages), 1))
