@@ -151,8 +151,7 @@ class RepeatedLookup(AbstractContextManager):
     """Joins the same materialized ``rows`` to one lookup table after another, as iterations do.
 
     ``rows`` are tiled, shuffled and cached once, so that only the tables move from then on. The
-    cache is dropped when the block ends. Each table must be no larger than ``rows``, because
-    the tables are simply broadcast when ``rows`` are small.
+    cache is dropped when the block ends. Rows that are small enough are broadcast instead.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
@@ -165,7 +164,7 @@ class RepeatedLookup(AbstractContextManager):
     def join(self, table: DataFrame) -> DataFrame:
         """Inner join to a ``table`` of one row per key."""
         if not self._tiling:
-            return self._rows.join(F.broadcast(table), self._on)
+            return F.broadcast(self._rows).join(table, self._on)
         return self._rows.join(self._tiling.right(table), self._tiling.keys).drop(*_TILE)
 
     def __exit__(self, *error: object) -> None:
@@ -208,7 +207,8 @@ class _Tiling:
         own_extent, other_extent = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
         # Hashing the content, unlike a random salt, sends a retried row to the same tile. The
         # partition number is hashed with it so that copies of one row spread out as well.
-        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+        content = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+        salt = F.xxhash64(*content, F.spark_partition_id())
         return (
             rows.join(self._grids, self._on, "left")
             .withColumn(own, F.pmod(salt, own_extent).cast("int"))
