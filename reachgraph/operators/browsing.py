@@ -1,33 +1,26 @@
 """Learning from browsing habits alone, which also reaches visitors who are only cookies.
 
-All functions take ``visits``: distinct ``host, visitor_id`` rows.
+All functions take ``visits``: distinct ``host, visitor_id`` rows. Every host counts.
 """
 
 from __future__ import annotations
 
-import json
+from itertools import count
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachgraph.operators.lists import with_group_size
-from reachgraph.operators.pairs import Axis, copairs, symmetrize_pairs
-from reachgraph.operators.ranking import top_ranked
-from reachgraph.operators.skew import task_count
-from reachgraph.workspace import materialize
-
-# Hosts are hashed to this many features, which bounds both the model and each visitor's row.
-HOST_FEATURES = 1 << 16
-# Cluster centers have weights for this many of the most visited hosts, and 0 for the others.
-CENTER_HOSTS = 1_000
-# A visitor's hosts travel in one row up to this many. Wider visitors are compared by a join.
-PACKED_HOSTS = 1_024
-# Visitors are sorted by this many of their lowest host hashes, and compared within runs this long.
-SORT_KEY_HOSTS = 6
+from reachgraph.operators.pairs import symmetrize_pairs
+from reachgraph.operators.ranking import top_ranked, with_rank
+from reachgraph.operators.skew import RepeatedLookup, lookup_join, task_count
+from reachgraph.workspace import ScratchScope, materialize
+
+# Sorted visitors are dealt to tasks in runs this long. Runs overlap, so no comparison is lost.
 RUN_LENGTH = 4_096
 
 
@@ -36,14 +29,19 @@ def learned_lookalike(
 ) -> DataFrame:
     """Score every visitor of other hosts by how much they resemble the audience of ``host``.
 
-    A logistic regression on those other hosts, with the L2 ``penalty``, learns ``is_member`` from
-    the visitors for whom the condition ``held_out`` is false.
+    A logistic regression with a feature for each of those other hosts, and the L2 ``penalty``,
+    learns ``is_member`` from the visitors for whom the condition ``held_out`` is false.
     """
-    at_host = F.col("host") == host
-    feature = F.when(~at_host, F.pmod(F.hash("host"), F.lit(HOST_FEATURES)))
+    visits, at_host = materialize(visits), F.col("host") == host
+    others = visits.where(~at_host).groupBy("host").count()
+    features = materialize(with_rank(others, [], ["host"]))
     visitors = materialize(
-        visits.groupBy("visitor_id")
-        .agg(F.bool_or(at_host).alias("is_member"), F.collect_set(feature).alias("hosts"))
+        lookup_join(visits, features, ["host"], "left")
+        .groupBy("visitor_id")
+        .agg(
+            F.bool_or(at_host).alias("is_member"),
+            F.expr("sort_array(collect_list(rank - 1)) AS hosts"),
+        )
         .where("size(hosts) > 0")
         .withColumn("held_out", held_out)
     )
@@ -54,10 +52,9 @@ def learned_lookalike(
         share = (n_members + 1) / (n_examples + 2)
         return visitors.select(*columns, F.lit(share).alias("score"))
 
-    encoder = HashingTF(
-        numFeatures=HOST_FEATURES, binary=True, inputCol="hosts", outputCol="features"
+    examples = visitors.withColumns(
+        {"features": _indicators("hosts", features.count()), "label": F.expr("double(is_member)")}
     )
-    examples = encoder.transform(visitors).withColumn("label", F.col("is_member").cast("double"))
     regression = LogisticRegression(
         regParam=penalty / n_examples, standardization=False, maxIter=30, tol=1e-4
     )
@@ -65,56 +62,78 @@ def learned_lookalike(
     return scored.select(*columns, vector_to_array("probability")[1].alias("score"))
 
 
-def visitor_clusters(visits: DataFrame, n_clusters: int = 8, iterations: int = 3) -> DataFrame:
+def _indicators(indices: str, size: int) -> Column:
+    """A sparse vector of ones. Only Spark's readers can build one without calling Python."""
+    fields = f"0 AS type, {size} AS size, {indices} AS indices"
+    vector = F.expr(f"struct({fields}, array_repeat(1D, size({indices})) AS values) AS vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def visitor_clusters(visits: DataFrame, n_clusters: int = 8, tolerance: float = 1e-3) -> DataFrame:
     """``visitor_id, n_hosts, cluster`` by k-means on each visitor's unit vector of hosts.
 
-    The centers start at the most visited hosts, with one left for everybody else. That makes the
-    result repeatable, and it needs far fewer passes than a random start on data this sparse.
+    The centers are a table with a row for each host. They start at the most visited hosts, with
+    one left for everybody else, and move until a pass lowers the sum of squared distances by
+    less than the share ``tolerance``. A center that is left without visitors starts again at the
+    host that the others explain worst.
     """
-    visits = materialize(visits)
-    popular = top_ranked(
-        visits.groupBy("host").count(), [], [F.desc("count"), "host"], CENTER_HOSTS
-    )
-    visitors = materialize(
-        visits.join(F.broadcast(popular), "host", "left")
-        .groupBy("visitor_id")
-        .agg(F.count("*").alias("n_hosts"), F.sort_array(F.collect_list("rank")).alias("hosts"))
+    clusters = range(n_clusters)
+    sums = (F.expr(f"sum(if(cluster = {k}, value, 0)) AS sum{k}") for k in clusters)
+    shares = (F.expr(f"sum(if(cluster = {k}, value * value, 0)) AS share{k}") for k in clusters)
+    per_host = [*sums, *shares]
+    with ScratchScope(visits.sparkSession) as scope:
+        sized = with_group_size(materialize(visits), ["visitor_id"], "n_hosts")
+        entries = materialize(sized.withColumn("value", 1 / F.sqrt("n_hosts")))
+        hosts = materialize(entries.groupBy("host").agg(F.count("*").alias("error")))
+        # Each center's weight at a host, and its squared length.
+        centers = {0: (F.lit(0.0), 0.0)}
+        cost = float("inf")
+        with (
+            RepeatedLookup(entries, ["host"]) as by_host,
+            RepeatedLookup(entries, ["visitor_id"]) as by_visitor,
+        ):
+            while True:
+                idle = [k for k in clusters if k not in centers]
+                worst = hosts.orderBy(F.desc(F.round("error", 6)), "host").take(len(idle))
+                for k, row in zip(idle, worst):
+                    centers[k] = F.when(F.col("host") == row.host, 0.5).otherwise(0.0), 0.25
+                assigned = materialize(_nearest(by_host, hosts, centers))
+                members = by_visitor.join(assigned.select("visitor_id", "cluster"))
+                hosts = materialize(members.groupBy("host").agg(*per_host))
+                hosts, centers, lower = _means(hosts, clusters)
+                if cost - lower <= tolerance * max(lower, 1):
+                    return scope.keep(assigned)
+                cost = lower
+
+
+def _nearest(
+    by_host: RepeatedLookup, hosts: DataFrame, centers: dict[int, tuple[Column, float]]
+) -> DataFrame:
+    """The center closest to each visitor. All visitors have length 1, which is left out."""
+    # Whole numbers add up alike in any order, so visitors with the same hosts never part.
+    grain = 2.0**40
+    weights = ((weight * grain).cast("bigint").alias(f"w{k}") for k, (weight, _) in centers.items())
+    distances = (
+        F.struct(square - 2 * F.sum(f"w{k}") / grain / F.sqrt("n_hosts"), F.lit(k).alias("cluster"))
+        for k, (_, square) in centers.items()
     )
-    # Hosts are numbered from 1 by popularity, so center 0 starts at the origin.
-    centers = np.eye(n_clusters, CENTER_HOSTS + 1) / 2
-    centers[0, 0] = 0
-    for _ in range(iterations):
-        centers = _cluster_means(visitors.withColumn("cluster", _nearest(centers)), centers)
-    return visitors.select("visitor_id", "n_hosts", _nearest(centers).alias("cluster"))
-
-
-def _nearest(centers: np.ndarray) -> Column:
-    """The center closest to a visitor. All visitors have length 1, which is therefore left out."""
-    described = [{"weights": center.tolist(), "square": center @ center} for center in centers]
-    constant = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<weights: array<double>, square: double>>"
+    return (
+        by_host.join(hosts.select("host", *weights))
+        .groupBy("visitor_id", "n_hosts")
+        .agg(F.array_min(F.array(*distances))["cluster"].alias("cluster"))
     )
 
-    def distance(center: Column) -> Column:
-        overlap = F.aggregate("hosts", F.lit(0.0), lambda total, at: total + center["weights"][at])
-        return center["square"] - 2 * overlap / F.sqrt("n_hosts")
-
-    ranked = F.transform(constant, lambda center, at: F.struct(distance(center), at.alias("at")))
-    return F.array_min(ranked)["at"]
 
-
-def _cluster_means(assigned: DataFrame, previous: np.ndarray) -> np.ndarray:
-    """The mean of each cluster; an empty one stays where it was. Host 0 carries the sizes."""
-    sums = np.zeros_like(previous)
-    entries = assigned.selectExpr("cluster", "n_hosts", "explode(array_append(hosts, 0)) AS host")
-    totals = entries.groupBy("cluster", "host").agg(
-        F.expr("sum(if(host = 0, 1, 1 / sqrt(n_hosts)))")
-    )
-    for cluster, host, total in totals.collect():
-        sums[cluster, host] = total
-    sizes = sums[:, :1].copy()
-    sums[:, 0] = 0
-    return np.where(sizes > 0, sums / np.maximum(sizes, 1), previous)
+def _means(hosts: DataFrame, clusters: range) -> tuple[DataFrame, dict, float]:
+    """The hosts with their squared ``error``, the centers that have visitors, and the cost."""
+    totals = hosts.agg(*(F.expr(f"(rint(sum(share{k})), sum(sum{k} * sum{k}))") for k in clusters))
+    centers, error, cost = {}, F.lit(0.0), 0.0
+    for k, (size, square) in enumerate(totals.first()):
+        if size:
+            centers[k] = F.col(f"sum{k}") / size, square / size**2
+            error += F.col(f"share{k}") - F.col(f"sum{k}") ** 2 / size
+            cost += size - square / size
+    return hosts.withColumn("error", error), centers, cost
 
 
 def browsing_neighbors(
@@ -122,76 +141,64 @@ def browsing_neighbors(
     limit: int = 5,
     min_hosts: int = 3,
     threshold: float = 0.5,
-    orderings: int = 16,
+    orderings: int = 10,
     reach: int = 4,
+    tolerance: float = 0.05,
 ) -> DataFrame:
     """For each visitor of ``min_hosts`` hosts, ``limit`` ranks of the most similar other visitors.
 
     Similarity is the cosine of the two host sets. It is exact and above ``threshold``, but a
-    neighbor may be missed; unfilled ranks are null. Visitors are sorted by their lowest host
-    hashes, which puts similar ones close together, and compared with the next ``reach`` visitors,
-    in each of ``orderings`` independent sorts. The work is linear however large a host is.
+    neighbor may be missed; unfilled ranks are null. Visitors are sorted by all their host hashes
+    from the lowest up, which puts similar ones close together, and compared with the next
+    ``reach`` visitors. Each pass does that for ``orderings`` new hash functions, and passes go on
+    until one adds less than the share ``tolerance`` to the sum of all similarities. A pass is
+    linear however large a host is, and its result does not depend on the partitioning.
     """
-    sized = with_group_size(materialize(visits), ["visitor_id"], "n_hosts")
-    kept = materialize(sized.where(F.col("n_hosts") >= min_hosts))
-    pairs = _sorted_neighbors(kept.where(F.col("n_hosts") <= PACKED_HOSTS), orderings, reach)
-    if not kept.where(F.col("n_hosts") > PACKED_HOSTS).isEmpty():
-        pairs = pairs.unionByName(_wide_neighbors(kept, threshold))
-    similar = pairs.where(F.col("similarity") > threshold).distinct()
-    edges = symmetrize_pairs(similar, "visitor_id", "neighbor_id")
-    best = top_ranked(edges, ["visitor_id"], [F.desc("similarity"), "neighbor_id"], limit)
-    visitors = kept.select("visitor_id", "n_hosts").distinct()
-    ranks = visitors.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(limit))))
+    with ScratchScope(visits.sparkSession) as scope:
+        hosts = F.collect_list(F.xxhash64("host")).alias("hosts")
+        grouped = visits.groupBy("visitor_id").agg(hosts)
+        visitors = scope.keep(grouped.where(F.size("hosts") >= min_hosts))
+        best, total = None, 0.0
+        for first in count(0, orderings):
+            pairs = _sorted_neighbors(visitors, range(first, first + orderings), reach)
+            similar = pairs.where(F.col("similarity") > threshold)
+            edges = symmetrize_pairs(similar, "visitor_id", "neighbor_id")
+            edges = edges if best is None else edges.unionByName(best.drop("rank"))
+            order = [F.desc("similarity"), "neighbor_id"]
+            best = materialize(top_ranked(edges.distinct(), ["visitor_id"], order, limit))
+            before, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
+            if total - before <= tolerance * total:
+                break
+        best = scope.keep(best)
+    ranks = visitors.selectExpr(
+        "visitor_id", "bigint(size(hosts)) AS n_hosts", f"explode(sequence(1, {limit})) AS rank"
+    )
     return ranks.join(best, ["visitor_id", "rank"], "left")
 
 
-def _sorted_neighbors(visits: DataFrame, orderings: int, reach: int) -> DataFrame:
-    tasks = task_count(visits)
-    visitors = (
-        visits.repartition(tasks, "visitor_id")
-        .groupBy("visitor_id")
-        .agg(F.collect_list(F.xxhash64("host")).alias("hosts"))
+def _sorted_neighbors(visitors: DataFrame, orderings: range, reach: int) -> DataFrame:
+    tasks = task_count(visitors)
+    keyed = (
+        visitors.repartition(tasks, "visitor_id")
+        .withColumn("ordering", F.explode(F.lit(list(orderings))))
+        .withColumn("hosts", F.expr("sort_array(transform(hosts, x -> xxhash64(ordering, x)))"))
+        .withColumn("shuffled", F.hash("ordering", "visitor_id"))
     )
-    hashes = "sort_array(transform(hosts, host -> hash(ordering, host)))"
-    keyed = visitors.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").selectExpr(
-        "*",
-        f"slice({hashes}, 1, {SORT_KEY_HOSTS}) AS lowest",
-        "hash(ordering, visitor_id) AS shuffled",
-    )
-    order = ["ordering", "lowest", "shuffled", "visitor_id"]
     # A range sort also splits a crowd of identical visitors, which hash buckets would not.
-    placed = (
-        keyed.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .selectExpr("visitor_id", "hosts", "monotonically_increasing_id() AS place")
-        .withColumn("run", F.expr(f"place div {RUN_LENGTH}"))
-        .repartition(tasks, "run")
-    )
-    window = Window.partitionBy("run").orderBy("place")
+    placed = with_rank(keyed, ["ordering"], ["hosts", "shuffled", "visitor_id"], "place")
+    runs = f"sequence(greatest(place - {reach}, 0) div {RUN_LENGTH}, place div {RUN_LENGTH})"
+    window = Window.partitionBy("ordering", "run").orderBy("place")
     following = (F.lead(F.struct("visitor_id", "hosts"), n + 1).over(window) for n in range(reach))
     return (
-        placed.withColumn("following", F.array(*following))
+        placed.withColumn("run", F.explode(F.expr(runs)))
+        .repartition(tasks, "ordering", "run")
+        .withColumn("following", F.array(*following))
         .select("visitor_id", "hosts", F.explode("following").alias("other"))
-        .where("other.visitor_id != visitor_id")
+        .where("other IS NOT NULL")
         .selectExpr(
             "least(visitor_id, other.visitor_id) AS id_a",
             "greatest(visitor_id, other.visitor_id) AS id_b",
-            "size(array_intersect(hosts, other.hosts)) / sqrt(size(hosts) * size(other.hosts))"
-            " AS similarity",
+            "size(array_intersect(hosts, other.hosts))"
+            " / sqrt(double(size(hosts)) * size(other.hosts)) AS similarity",
         )
     )
-
-
-def _wide_neighbors(visits: DataFrame, threshold: float) -> DataFrame:
-    """The exact pairs of the widest visitors.
-
-    A cosine is at most the root of the smaller size over the larger, so only a partner of
-    comparable width can qualify.
-    """
-    wide = F.col("n_hosts") > PACKED_HOSTS
-    comparable = visits.where(~wide & (F.col("n_hosts") > PACKED_HOSTS * threshold**2))
-    return (
-        copairs(visits.where(wide), Axis("visitor_id", "host"), comparable)
-        .groupBy("id_a", "id_b")
-        .agg(F.expr("count(*) / sqrt(max(double(n_hosts_a) * n_hosts_b)) AS similarity"))
-    )

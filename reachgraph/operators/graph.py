@@ -188,34 +188,41 @@ def core(edges: DataFrame, min_links: int = 3) -> DataFrame:
             )
 
 
-def communities(edges: DataFrame, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """``user_id, links, community_id`` by label propagation, named for the lowest user id.
 
-    Each user takes the most common label among their neighbors and themselves, until no more
-    than the share ``tolerance`` of users change. Their own vote keeps two users from swapping
-    labels for ever. Ties go to the label that came from the best-linked user, so groups form
-    around their centers in a few steps. A hub with more links than the root of all link ends
-    joins unrelated groups, so its label loses every tie instead of flooding the graph.
+    Each user takes the most common label among their neighbors and themselves, for as long as
+    that raises the modularity. Their own vote keeps two users from swapping labels for ever. Ties
+    go to the label that came from the best-linked user, so groups form around their centers in a
+    few steps. A hub with more links than the root of all link ends joins unrelated groups, so
+    its label loses every tie instead of flooding the graph.
     """
     links = materialize(_links(edges))
     degrees = checkpoint(links.groupBy("user_id").agg(F.count("*").alias("links")))
-    n_users, n_ends = degrees.selectExpr("count(*)", "nvl(sum(links), 0)").first()
+    n_ends = degrees.agg(F.sum("links")).first()[0] or 1
     standing = f"if(links <= {math.isqrt(n_ends)}, links, 0) AS standing"
     users = degrees.withColumn("label", F.expr(f"struct({standing}, xxhash64(user_id) AS origin)"))
+    best, highest = users, -math.inf
     with RepeatedLookup(links, ["user_id"]) as outgoing:
-        for _ in range(max_steps):
+        while True:
             votes = outgoing.join(users.select("user_id", "label"))
-            # Only a user's own vote carries ``links``, which shows whether their label won.
-            users = checkpoint(
-                users.select("user_id", "links", "label")
-                .union(votes.selectExpr("neighbor_id", "NULL", "label"))
+            # Only a user's own vote carries ``links``, which marks the label that they hold.
+            polled = checkpoint(
+                users.union(votes.selectExpr("neighbor_id", "NULL", "label"))
                 .groupBy("user_id", "label")
                 .agg(F.expr("count(*) AS votes"), F.expr("max(links) AS links"))
                 .groupBy("user_id")
-                .agg(F.expr("max(links) AS links"), F.expr("max((votes, label, links)) AS winner"))
-                .selectExpr("user_id", "links", "winner.label", "winner.links IS NULL AS changed")
+                .agg(
+                    F.expr("max((links, label, votes)) AS held"),
+                    F.expr("max((votes, label)).label AS winner"),
+                )
             )
-            if users.where("changed").count() <= tolerance * n_users:
+            gain = F.expr(f"sum(held.votes - 1) / {n_ends} - pow(sum(held.links) / {n_ends}, 2)")
+            gains = polled.groupBy("held.label").agg(gain.alias("gain"))
+            modularity = round(gains.agg(F.sum("gain")).first()[0] or 0.0, 9)
+            if modularity <= highest:
                 break
-    names = users.groupBy("label").agg(F.min("user_id").alias("community_id"))
-    return lookup_join(users, names, ["label"]).select("user_id", "links", "community_id")
+            best, highest = users, modularity
+            users = polled.selectExpr("user_id", "held.links", "winner AS label")
+    names = best.groupBy("label").agg(F.min("user_id").alias("community_id"))
+    return lookup_join(best, names, ["label"]).select("user_id", "links", "community_id")
