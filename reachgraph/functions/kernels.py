@@ -1,4 +1,4 @@
-"""The three pieces of array arithmetic that run in Python, each on one bounded batch or tile.
+"""The pieces of array arithmetic that run in Python, each on one bounded batch or tile.
 
 Spark partitions the work and combines the results. The two scoring functions cut to each user's
 best items on the spot, which Spark's operators could do only after a row per user and candidate.
@@ -7,7 +7,8 @@ best items on the spot, which Spark's operators could do only after a row per us
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -112,10 +113,37 @@ def best_by_factors(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     return _lists(users[["user_id", "bias", "top_count"]], found)
 
 
-def solve_symmetric(triangles: pd.Series, targets: pd.Series) -> pd.Series:
-    """Solve one linear system per row, given as its upper triangle and its right-hand side."""
-    sides = np.stack(targets)
-    rows, columns = np.triu_indices(sides.shape[1])
-    systems = np.empty((*sides.shape, sides.shape[1]))
-    systems[:, rows, columns] = systems[:, columns, rows] = np.stack(triangles)
-    return pd.Series(list(np.linalg.solve(systems, sides[:, :, None])[:, :, 0]))
+def outer_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's sum of the outer products of its ``features``, as ``term, value`` rows."""
+    for batch in batches:
+        features = np.stack(batch["features"])
+        values = (features.T @ features).ravel()
+        yield pd.DataFrame({"term": np.arange(len(values)), "value": values})
+
+
+class Ridge(NamedTuple):
+    """The regression ``(weight XᵀX + fixed + n per_row) b = weight Xᵀy`` on n rows of X and y."""
+
+    fixed: np.ndarray
+    per_row: np.ndarray
+    weight: float = 1.0
+
+    def functions(self) -> tuple[Callable[[pd.Series], pd.Series], ...]:
+        """From flattened rows to b, from such rows to additive equations, and from those to b."""
+        size = len(self.fixed)
+
+        def equations(groups: pd.Series) -> pd.Series:
+            matrices = (rows.reshape(-1, size + 1) for rows in groups)
+            with np.errstate(over="ignore", invalid="ignore"):
+                return pd.Series([np.append(rows[:, :size].T @ rows, len(rows)) for rows in matrices])
+
+        def solve(summed: pd.Series) -> pd.Series:
+            terms = np.stack(summed)
+            products = self.weight * terms[:, :-1].reshape(-1, size, size + 1)
+            systems = products[..., :size] + self.fixed + terms[:, -1, None, None] * self.per_row
+            return pd.Series(list(np.linalg.solve(systems, products[..., size:])[..., 0]))
+
+        def fit(groups: pd.Series) -> pd.Series:
+            return solve(equations(groups))
+
+        return fit, equations, solve

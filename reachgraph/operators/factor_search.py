@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reachgraph.functions.kernels import best_by_factors
 from reachgraph.operators.factors import FactorModel
 from reachgraph.operators.ranking import top_ranked, with_rank
-from reachgraph.operators.skew import apply_to_tiles, fanout_join
+from reachgraph.operators.skew import apply_to_tiles, fanout_join, lookup_join
 from reachgraph.workspace import concurrently, materialize
 
 BLOCK_ITEMS = 8_192
@@ -40,9 +40,9 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
     n_items, (n_users, longest) = concurrently(
         spark, items.count, askers.selectExpr("count(*)", "nvl(max(top_count), 0)").first
     )
+    seen = lookup_join(seen.select("user_id", "item_id"), askers.select("user_id"), ["user_id"])
     excluded = (
-        seen.join(askers, "user_id", "left_semi")
-        .join(items, "item_id")
+        lookup_join(seen, items.select("item_id", "block", "slot"), ["item_id"])
         .groupBy("user_id", "block")
         .agg(F.collect_list("slot").alias("excluded"))
     )

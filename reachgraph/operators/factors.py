@@ -1,29 +1,30 @@
-"""Matrix factorization: ``mean + user bias + item bias + user features · item features``."""
+"""Matrix factorization: ``mean + user bias + item bias + user features · item features``.
+
+Features are learned by alternating least squares. Spark's own ALS solves each item in one task,
+which a publisher with a third of all cells would overwhelm, so the steps are joins here.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.functions.kernels import solve_symmetric
-from reachgraph.operators.ranking import with_rank
-from reachgraph.operators.skew import lookup_join, task_count
-from reachgraph.workspace import concurrently, materialize
+from reachgraph.functions.kernels import Ridge, outer_products
+from reachgraph.functions.parsing import is_finite
+from reachgraph.operators.least_squares import Regressions
+from reachgraph.operators.skew import lookup_join
+from reachgraph.workspace import ScratchScope, concurrently, materialize
 
 # A bias is shrunk as if this many more ratings had been exactly average.
 BIAS_DAMPING = 2.0
 RATING_REGULARIZATION = 0.1
-# ALS solves each user or item in one task, so one with more cells than this is trained as
-# several shards, whose features are merged afterwards.
-SHARD_CELLS = 200_000
-# ALS exchanges data between every two blocks, so small inputs get few of them.
-BLOCK_CELLS = 10_000
-# ALS works in 32-bit floats, so what a bias leaves of an absurd rating counts as at most this.
-MAX_RESIDUAL = 10_000.0
+# The regularization suits ratings that span this much. Others are rescaled for the fit.
+RATING_SPAN = 4.5
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,14 @@ class FactorModel:
     lowest: float | None = None
     highest: float | None = None
 
-    def in_range(self, rating: Column) -> Column:
-        """The rating, or the nearest end of the training range if it lies outside."""
-        return F.least(F.greatest(rating, F.lit(self.lowest)), F.lit(self.highest))
+
+def _unit(lowest: float | None, highest: float | None) -> float:
+    """What ratings are divided by for a fit. Features are then multiplied by its root."""
+    return 1.0 if lowest == highest else highest / RATING_SPAN - lowest / RATING_SPAN
+
+
+def _scaled(features: Column | str, factor: float) -> Column:
+    return F.transform(features, lambda feature: feature * factor)
 
 
 def train_on_ratings(
@@ -52,19 +58,25 @@ def train_on_ratings(
     regularization: float = RATING_REGULARIZATION,
 ) -> FactorModel:
     """Fit biases to one ``user_id, item_id, rating`` row per cell, and ALS to what they leave."""
-    count, mean, lowest, highest = ratings.selectExpr(
-        "count(*)", "avg(rating)", "min(rating)", "max(rating)"
-    ).first()
-    bias = F.sum("rating") / (F.count("*") + BIAS_DAMPING)
-    centered = ratings.withColumn("rating", F.col("rating") - (mean or 0.0))
-    items = _shards(centered, "item_id", bias)
-    by_item = materialize(_assign(centered, items, "item_id"))
-    users = _shards(by_item, "user_id", bias)
-    bounded = F.greatest(F.least("rating", F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
-    residuals = _assign(by_item, users, "user_id").withColumn("rating", bounded)
-    als = ALS(rank=rank, maxIter=iterations, regParam=regularization)
-    factors = _factorize(als, residuals, count, users, items)
-    return FactorModel(*factors, rank, mean, lowest, highest)
+    mean, lowest, highest = ratings.selectExpr("avg(rating)", "min(rating)", "max(rating)").first()
+    unit, biases = _unit(lowest, highest), {}
+    rest = ratings.withColumn("rating", F.col("rating") / unit - (mean or 0.0) / unit)
+    for entity in ("item_id", "user_id"):
+        bias = F.sum("rating") / (F.count("*") + BIAS_DAMPING)
+        biases[entity] = materialize(rest.groupBy(entity).agg(bias.alias("bias")))
+        rest = lookup_join(rest, biases[entity], [entity])
+        rest = materialize(rest.selectExpr("user_id", "item_id", "rating - bias AS rating"))
+    ridge = Ridge(np.zeros((rank, rank)), regularization * np.eye(rank))
+    learned = _alternate(rest, F.col("rating"), rank, iterations, lambda _: ridge)
+    users, items = (
+        features.join(biases[entity], entity).select(
+            entity,
+            (F.col("bias") * unit).alias("bias"),
+            _scaled("features", math.sqrt(unit)).alias("features"),
+        )
+        for entity, features in zip(("user_id", "item_id"), learned)
+    )
+    return FactorModel(users, items, rank, mean, lowest, highest)
 
 
 def train_on_clicks(
@@ -75,58 +87,48 @@ def train_on_clicks(
     confidence: float = 40.0,
 ) -> FactorModel:
     """Fit implicit-feedback ALS (Hu, Koren and Volinsky, 2008) to distinct clicked cells."""
-    cells = clicks.select("user_id", "item_id", F.lit(1.0).alias("rating"))
-    count, users, items = concurrently(
-        cells.sparkSession,
-        cells.count,
-        lambda: _shards(cells, "user_id", F.lit(0.0)),
-        lambda: _shards(cells, "item_id", F.lit(0.0)),
-    )
-    numbered = _assign(materialize(_assign(cells, items, "item_id")), users, "user_id")
-    als = ALS(
-        rank=rank, maxIter=iterations, regParam=regularization, implicitPrefs=True, alpha=confidence
-    )
-    return FactorModel(*_factorize(als, numbered, count, users, items), rank, mean=0.0)
-
-
-def _shards(cells: DataFrame, entity: str, bias: Column) -> DataFrame:
-    """One row per shard of each entity, with its ``bias`` and the 32-bit ``id`` that ALS needs."""
-    n_shards = F.ceil(F.count("*") / SHARD_CELLS).cast("int")
-    entities = cells.groupBy(entity).agg(bias.alias("bias"), n_shards.alias("n_shards"))
-    shards = entities.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-    numbered = with_rank(shards, [], [entity, "shard"], "id")
-    return materialize(numbered.withColumn("id", F.col("id").cast("int")))
-
-
-def _assign(cells: DataFrame, shards: DataFrame, entity: str) -> DataFrame:
-    """Give each cell one shard of its entity as ``<entity>_shard``, and take the bias off."""
-    # Hashing both ids mixes the shards of different entities, so they share one feature space.
-    shard = F.col("id") + F.pmod(F.hash("user_id", "item_id"), "n_shards")
-    return (
-        lookup_join(cells, shards.where("shard = 0"), [entity])
-        .withColumn("rating", F.expr("rating - bias"))
-        .select(*cells.columns, shard.alias(f"{entity}_shard"))
-    )
-
 
-def _factorize(
-    als: ALS, cells: DataFrame, count: int, users: DataFrame, items: DataFrame
+    def ridge(partners: DataFrame) -> Ridge:
+        """Every partner pulls toward 0, clicked or not. That part is the same for all entities."""
+        terms = partners.select("features").mapInPandas(outer_products, "term int, value double")
+        pull = np.zeros(rank * rank)
+        for term, value in terms.groupBy("term").sum("value").collect():
+            pull[term] = value
+        return Ridge(pull.reshape(rank, rank), regularization * np.eye(rank), confidence)
+
+    target = F.lit((1 + confidence) / confidence)
+    learned = _alternate(clicks.select("user_id", "item_id"), target, rank, iterations, ridge)
+    users, items = (side.select(side[0], F.lit(0.0).alias("bias"), "features") for side in learned)
+    return FactorModel(users, items, rank, mean=0.0)
+
+
+def _alternate(
+    cells: DataFrame,
+    target: Column,
+    rank: int,
+    iterations: int,
+    ridge: Callable[[DataFrame], Ridge],
 ) -> tuple[DataFrame, DataFrame]:
-    if count:
-        als.setNumBlocks(min(count // BLOCK_CELLS + 1, task_count(cells))).setSeed(0)
-        fitted = als.setUserCol("user_id_shard").setItemCol("item_id_shard").fit(cells)
-        learned = fitted.userFactors, fitted.itemFactors
-    else:
-        learned = (users.selectExpr("id", "CAST(NULL AS array<float>) AS features"),) * 2
-
-    # Shards see the same ratings on average, but each only a share of the clicks.
-    merge = "sum" if als.getImplicitPrefs() else "avg"
-    parts = ", ".join(f"{merge}(features[{index}])" for index in range(als.getRank()))
-    features = F.expr(f"array({parts}) AS features")
-    return (
-        users.join(learned[0], "id").groupBy("user_id", "bias").agg(features),
-        items.join(learned[1], "id").groupBy("item_id", "bias").agg(features),
-    )
+    """The ``features`` of the users and of the items. Users start from a hash of their id."""
+    start = f"transform(sequence(1, {rank}), n -> hash(user_id, n) / pow(2, 31) * sqrt(3 / {rank}))"
+
+    def refit(side: Regressions, partners: DataFrame) -> DataFrame:
+        fitted = side.fit(partners, F.col("features"), target, ridge(partners))
+        return materialize(fitted.withColumnRenamed("solution", "features"))
+
+    with ScratchScope(cells.sparkSession) as scope:
+        starts = cells.select("user_id").distinct().withColumn("features", F.expr(start))
+        users, by_item, by_user = concurrently(
+            cells.sparkSession,
+            lambda: materialize(starts),
+            lambda: Regressions(cells, "item_id", "user_id"),
+            lambda: Regressions(cells, "user_id", "item_id"),
+        )
+        with by_item, by_user:
+            for _ in range(iterations):
+                items = refit(by_item, users)
+                users = refit(by_user, items)
+        return scope.keep(users), scope.keep(items)
 
 
 def predict(model: FactorModel, cases: DataFrame) -> DataFrame:
@@ -141,8 +143,9 @@ def predict(model: FactorModel, cases: DataFrame) -> DataFrame:
     )
     mean = F.lit(model.mean).cast("double")
     estimate = F.coalesce(F.nanvl(mean + F.expr(f"u.bias + i.bias + {product}"), mean), mean)
-    joined = cases.join(users, "user_id", "left").join(items, "item_id", "left")
-    return joined.select(*cases.columns, model.in_range(estimate).alias("prediction"))
+    in_range = F.least(F.greatest(estimate, F.lit(model.lowest)), F.lit(model.highest))
+    joined = lookup_join(lookup_join(cases, users, ["user_id"], "left"), items, ["item_id"], "left")
+    return joined.select(*cases.columns, in_range.alias("prediction"))
 
 
 def fold_in(
@@ -153,24 +156,19 @@ def fold_in(
 ) -> DataFrame:
     """New factors for the users, or items, in ``ratings``, with the other side held fixed.
 
-    ``ratings`` must hold all cells of those entities. Each is a small ridge regression. Spark
-    sums its normal equations, so an entity's ratings never have to meet in one task. Ratings
-    count as within the training range, so that one absurd upload cannot wreck the model.
+    ``ratings`` must hold all cells of those entities, and may have any finite value. An entity
+    gets no row if the model knows none of its partners, or if its factors would overflow.
     """
     other, fixed = ("item_id", model.items) if entity == "user_id" else ("user_id", model.users)
-    target = model.in_range(F.col("rating")) - (model.mean or 0.0) - F.col("bias")
-    evidence = ratings.join(fixed, other).withColumn("target", target)
-    inputs = ["1D", *(f"features[{index}]" for index in range(model.rank))]
-    # The penalties go on the diagonal: a fixed one for the bias, one per rating for the features.
-    penalties = {(a, a): f"{regularization}D * count(*)" for a in inputs}
-    penalties["1D", "1D"] = f"{BIAS_DAMPING}D"
-    upper_triangle = combinations_with_replacement(inputs, 2)
-    gram = ", ".join(f"sum({a} * {b}) + {penalties.get((a, b), 0)}" for a, b in upper_triangle)
-    moments = ", ".join(f"sum({a} * target)" for a in inputs)
-    solve = F.pandas_udf(solve_symmetric, "array<double>")
-    equations = evidence.groupBy(entity).agg(
-        F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments")
-    )
-    return equations.withColumn("solution", solve("gram", "moments")).selectExpr(
-        entity, "solution[0] AS bias", f"slice(solution, 2, {model.rank}) AS features"
+    unit, zeros = _unit(model.lowest, model.highest), [0.0] * model.rank
+    # The bias has a fixed penalty, and the features have one for each rating.
+    ridge = Ridge(np.diag([BIAS_DAMPING, *zeros]), np.diag([0.0] + [regularization] * model.rank))
+    inputs = F.array_prepend(_scaled("features", 1 / math.sqrt(unit)), 1.0)
+    target = (F.col("rating") - (model.mean or 0.0) - F.col("bias")) / unit
+    with Regressions(materialize(ratings), entity, other) as regressions:
+        fitted = materialize(regressions.fit(fixed, inputs, target, ridge))
+    return fitted.where(F.forall("solution", is_finite)).select(
+        entity,
+        (F.col("solution")[0] * unit).alias("bias"),
+        _scaled(F.slice("solution", 2, model.rank), math.sqrt(unit)).alias("features"),
     )

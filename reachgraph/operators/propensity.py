@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachgraph.operators.skew import lookup_join
 from reachgraph.workspace import concurrently, materialize
 
 # Every user and item starts out as if it had this many impressions at the overall click rate.
@@ -44,10 +45,9 @@ def click_propensity(interactions: DataFrame, holdout_days: int = 7) -> DataFram
         lambda: effects("item_id", "item_effect"),
     )
     log_odds = overall + F.expr("nvl(user_effect, 0) + nvl(item_effect, 0)")
+    with_users = lookup_join(cells.where("recent"), users, ["user_id"], "left")
     return (
-        cells.where("recent")
-        .join(users, "user_id", "left")
-        .join(items, "item_id", "left")
+        lookup_join(with_users, items, ["item_id"], "left")
         .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
         .select("user_id", "item_id", "n_interactions", "n_clicks", "probability")
     )

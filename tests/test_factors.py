@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reachgraph.operators import factor_search, factors
+from reachgraph.operators import factor_search, factors, least_squares
 from reachgraph.operators.factors import FactorModel
 from tests.support import assert_rows
 
@@ -61,29 +61,53 @@ def test_predictions_stay_in_range_and_fall_back_to_the_mean(spark, model):
 
 
 def test_folding_in_solves_the_ridge_regression(spark, model):
-    rated = {3: 5.0, 8: 1.0, 20: 4.5, 21: 2.0, 40: 3.0}
+    rated = {3: 500.0, 8: 1.0, 20: 4.5, 21: 2.0, 40: 3.0}
     inputs = np.array([[1.0, *ITEMS[item, 1:]] for item in rated])
     targets = np.array([rating - 3.0 - ITEMS[item, 0] for item, rating in rated.items()])
-    penalty = np.diag([factors.BIAS_DAMPING] + [factors.RATING_REGULARIZATION * len(rated)] * RANK)
+    per_rating = factors.RATING_REGULARIZATION * (5.0 - 1.0) / factors.RATING_SPAN
+    penalty = np.diag([factors.BIAS_DAMPING] + [per_rating * len(rated)] * RANK)
     expected = np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ targets)
 
-    # An absurd rating counts as the highest one, and an unknown item not at all.
-    rows = [(77, item, rating) for item, rating in {**rated, 3: 1e300, 999: 5.0}.items()]
+    # A rating beyond the training range counts in full, and an unknown item not at all.
+    rows = [(77, item, rating) for item, rating in {**rated, 999: 5.0}.items()]
     ratings = spark.createDataFrame(rows, ["user_id", "item_id", "rating"])
     (folded,) = factors.fold_in(model, ratings, "user_id").collect()
     assert [folded.bias, *folded.features] == pytest.approx(expected)
 
 
-def test_items_trained_in_shards_still_fit_their_ratings(spark, monkeypatch):
-    monkeypatch.setattr(factors, "SHARD_CELLS", 100)
-    ratings = spark.range(3600).selectExpr(
+@pytest.fixture(scope="module")
+def tastes(spark):
+    return spark.range(3600).selectExpr(
         "id div 12 AS user_id",
         "id % 12 AS item_id",
         "if(user_id % 2 = item_id % 2, 5D, 1D) AS rating",
     )
-    predicted = factors.predict(factors.train_on_ratings(ratings, rank=2), ratings)
-    assert predicted.count() == 3600
-    assert predicted.where("abs(prediction - rating) > 0.5").isEmpty()
+
+
+def all_scores(model):
+    users, items = (
+        np.array([[row.bias, *row.features] for row in sorted(side.collect())])
+        for side in (model.users, model.items)
+    )
+    return model.mean + users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
+
+
+def test_a_model_is_the_same_when_hot_items_are_summed_in_parts(tastes, monkeypatch):
+    def both_models():
+        rated = factors.train_on_ratings(tastes, rank=2, iterations=3)
+        clicked = factors.train_on_clicks(tastes.where("rating = 5"), rank=2, iterations=2)
+        return np.array([all_scores(rated), all_scores(clicked)])
+
+    whole = both_models()
+    monkeypatch.setattr(least_squares, "PART_CELLS", 20)
+    assert both_models() == pytest.approx(whole, abs=1e-9)
+    assert whole[0].ravel() == pytest.approx([row.rating for row in tastes.collect()], abs=0.5)
+
+
+def test_large_ratings_are_rescaled_and_not_clipped(tastes):
+    in_millions = tastes.withColumn("rating", tastes.rating * 1e6)
+    scores = all_scores(factors.train_on_ratings(in_millions, rank=2, iterations=3))
+    assert scores.ravel() == pytest.approx([row.rating for row in in_millions.collect()], abs=5e5)
 
 
 def test_an_absurd_rating_does_not_stop_training(spark):
