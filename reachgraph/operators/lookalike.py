@@ -17,8 +17,8 @@ from reachgraph.operators.neighbors import filter_neighbors
 from reachgraph.operators.ranking import Order, best_first, top_ranked, with_rank
 from reachgraph.operators.segments import Segments, with_sizes
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
-from reachgraph.operators.skew import fanout_join
-from reachgraph.workspace import materialize
+from reachgraph.operators.skew import fanout_join, is_small, lookup_join
+from reachgraph.workspace import concurrently, materialize
 
 REACH_LEVELS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -34,8 +34,15 @@ def segment_seeds(segments: Segments) -> DataFrame:
     return materialize(as_seeds(segments.members))
 
 
+def edges_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that start at a seed. Spark drops other users' lists before it unpacks them."""
+    return edges.join(seeds.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def seed_edges(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that start at a seed, with the seed's other columns, such as its segment."""
+    if not is_small(seeds):
+        edges = materialize(edges_from(seeds, edges))
     return fanout_join(seeds, edges, ["user_id"])
 
 
@@ -71,6 +78,8 @@ def lookalike(
 def _asked_edges(asks: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
     """For rows with ``name`` and ``min_similarity``, the seed edges above that similarity."""
     seeds = materialize(fanout_join(as_seeds(segments.members), asks, ["name"]))
+    if not is_small(seeds):
+        edges = filter_neighbors(edges, seeds.agg(F.min("min_similarity")).first()[0])
     return seed_edges(seeds, edges).where("similarity > min_similarity")
 
 
@@ -177,3 +186,37 @@ def backtest(
         .where("hidden > 0")
         .withColumn("recall", F.col("found") / F.col("hidden"))
     )
+
+
+def click_lift(
+    requests: DataFrame, segments: Segments, edges: DataFrame, interactions: DataFrame
+) -> DataFrame:
+    """How often the ``seeds`` and the new ``lookalikes`` of each request click, against everyone.
+
+    Requests that ask the same thing are counted once. A request for an unknown segment has no
+    rows, and a rate without interactions is null.
+    """
+    ask, counts = ["name", "min_similarity"], ["users", "shown_users", "n_interactions", "n_clicks"]
+    by_user = interactions.groupBy("user_id").agg(
+        F.expr("count(*) AS n_interactions"), F.expr("sum(rating) AS n_clicks")
+    )
+    activity, seeds, reached = concurrently(
+        requests.sparkSession,
+        lambda: materialize(by_user),
+        lambda: segment_seeds(segments),
+        lambda: _asked_edges(requests.select(*ask).distinct(), segments, edges),
+    )
+    overall = activity.selectExpr("sum(n_clicks) / sum(n_interactions)").first()[0]
+    reached = reached.selectExpr(*ask, "neighbor_id AS user_id").distinct()
+    new_users = materialize(reached.join(seeds, ["name", "user_id"], "left_anti"))
+    known = lookup_join(requests, segments.catalog.select("name"), ["name"])
+
+    def audience(name: str, users: DataFrame, key: list[str]) -> DataFrame:
+        totals = F.count("*"), F.count("n_clicks"), F.sum("n_interactions"), F.sum("n_clicks")
+        summed = lookup_join(users, activity, ["user_id"], "left").groupBy(*key).agg(*totals)
+        answers = lookup_join(known, summed.toDF(*key, *counts), key, "left").fillna(0, counts)
+        return answers.select("request_id", F.lit(name).alias("audience"), *counts)
+
+    rate = F.try_divide("n_clicks", "n_interactions")
+    both = audience("seeds", seeds, ["name"]).union(audience("lookalikes", new_users, ask))
+    return both.withColumns({"click_rate": rate, "lift": F.try_divide(rate, F.lit(overall))})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import cosine, pearson
@@ -15,42 +15,42 @@ from reachgraph.plans.ratings import FIRST_LOAD, apply_new_uploads
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.workspace import concurrently, materialize
 
+
+def _added(parts: GroupedData, names: Iterable[str]) -> DataFrame:
+    return parts.agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _with_scores(sums: DataFrame) -> DataFrame:
+    return sums.withColumns({"cosine": cosine(), "correlation": pearson()})
+
+
 ITEM_CELLS = Table(
     "cells",
     "user_id bigint, item_id bigint, n_rows bigint, total double, squares double",
     key=("user_id", "item_id"),
+    fold=lambda parts: _added(parts, CELL_SUMS),
 )
 ITEM_PAIRS = Table(
     "pairs",
     "id_a bigint, id_b bigint, n bigint, dot double, sum_a double, sum_b double, sq_a double, "
     "sq_b double, cosine double, correlation double",
     key=("id_a", "id_b"),
+    fold=lambda parts: _with_scores(_added(parts, PAIR_SUMS)),
 )
 
 
-def _sums(names: Iterable[str]) -> dict[str, Column]:
-    return {name: F.sum(name) for name in names}
-
-
 def item_model_changes(store: Store, interactions: DataFrame) -> list[Change]:
     """The changes that add ``interactions`` to the model.
 
     Pair sums are additive, so only the new matches are formed: the new rows with each other, and
-    with the same users' earlier rows.
+    with the same users' earlier rows. No stored pair is read.
     """
     arrived = to_cells(interactions.withColumn("rating", F.col("rating").cast("double")))
-
-    def pairs() -> Change:
-        earlier = None
-        if store.folders(ITEM_CELLS):
-            earlier = materialize(store.read(ITEM_CELLS, matching=arrived.select("user_id")))
-        sums = store.combined(ITEM_PAIRS, pair_sums(arrived, ITEMS, earlier), **_sums(PAIR_SUMS))
-        return ITEM_PAIRS.upsert(sums.withColumns({"cosine": cosine(), "correlation": pearson()}))
-
-    def cells() -> Change:
-        return ITEM_CELLS.upsert(store.combined(ITEM_CELLS, arrived, **_sums(CELL_SUMS)))
-
-    return concurrently(store.spark, pairs, cells)
+    earlier = None
+    if store.folders(ITEM_CELLS):
+        earlier = materialize(store.read(ITEM_CELLS, matching=arrived.select("user_id")))
+    gained = _with_scores(pair_sums(arrived, ITEMS, earlier))
+    return [ITEM_PAIRS.upsert(gained), ITEM_CELLS.upsert(arrived)]
 
 
 def build_item_model(store: Store, ratings: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.operators.pageviews import enrich_pageviews, navigation_file_report
 from reachgraph.operators.sketches import daily_sketches
 from reachgraph.sources.logs import REJECTED_LINES, read_navigation_log
-from reachgraph.sources.store import Change, Marks, Store, Table
+from reachgraph.sources.store import Marks, Store, Table
 
 PAGEVIEWS = Table(
     "pageviews",
@@ -21,6 +21,11 @@ FIRST_SEEN = Table(
     "first_seen",
     "host string, visitor_id string, first_date date, last_date date, page_views bigint",
     key=("host", "visitor_id"),
+    fold=lambda parts: parts.agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("page_views").alias("page_views"),
+    ),
 )
 SKETCHES = Table("sketches", "host string, log_date date, page_views bigint, sketch binary")
 
@@ -60,18 +65,7 @@ def validate_navigation_log(lines: DataFrame, target: str) -> DataFrame:
 
 def merge_first_seen(store: Store, pageviews: DataFrame, load_id: str) -> bool:
     """Fold one load into ``FIRST_SEEN``, writing only the visitors that it touches."""
-
-    def changes() -> list[Change]:
-        merged = store.combined(
-            FIRST_SEEN,
-            first_seen(pageviews),
-            first_date=F.min("first_date"),
-            last_date=F.max("last_date"),
-            page_views=F.sum("page_views"),
-        )
-        return [FIRST_SEEN.upsert(merged)]
-
-    return store.commit_once(load_id, changes)
+    return store.commit_once(load_id, lambda: [FIRST_SEEN.upsert(first_seen(pageviews))])
 
 
 def add_daily_sketches(store: Store, pageviews: DataFrame, load_id: str) -> bool:

@@ -72,7 +72,8 @@ def stream_active_users(spark: SparkSession, sf_dir: str, path: str | None = Non
     """The users with enough impressions for the similarity model, and since when."""
     arriving = to_interactions(stream_table(spark, sf_dir, "impressions"), "log_date")
     job = partial(impressions.stream_active_users, arriving)
-    return _caught_up(_store(spark, path), job).read(impressions.ACTIVE_USERS)
+    store = _caught_up(_store(spark, path), job)
+    return store.read(impressions.active_users_table()).drop("first_dates")
 
 
 def stream_item_similarity(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:

@@ -21,16 +21,16 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachgraph.operators.skew import is_small
 from reachgraph.sources.files import Folder
 from reachgraph.sources.json_records import JSON_OPTIONS
-from reachgraph.workspace import concurrently, materialize
+from reachgraph.workspace import ScratchScope, concurrently
 
-# A keyed table is rewritten as one folder when it has gathered this many.
+# This many folders of a keyed table are merged into one, and this many of those in turn. So a row
+# is rewritten a few times in all, however many commits follow it.
 MAX_FOLDERS = 16
 
 Marks = Mapping[str, str | float | None]
@@ -38,12 +38,19 @@ Marks = Mapping[str, str | float | None]
 
 @dataclass(frozen=True)
 class Table:
-    """The declared shape of a table. With a ``key``, the latest row of each key is in force."""
+    """The declared shape of a table.
+
+    With a ``key``, the latest row of each key is in force. If there is also a ``fold``, the row in
+    force is that aggregate of all the key's rows, so a load adds its part without reading any.
+    Only rows that satisfy ``shown`` are read.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     format: str = "parquet"
+    fold: Callable[[GroupedData], DataFrame] | None = None
+    shown: str = "true"
 
     def replace(self, rows: DataFrame) -> Change:
         """Make ``rows`` the whole table."""
@@ -65,6 +72,10 @@ class Table:
             rows = rows.unionByName(removed, allowMissingColumns=True)
         return Change(self, rows)
 
+    def add(self, parts: DataFrame) -> Change:
+        """Fold ``parts``, of which a key may have any number, into a table with a ``fold``."""
+        return self.upsert(self.fold(parts.groupBy(*self.key)))
+
     def revise(self, old: DataFrame, new: DataFrame) -> Change:
         """Turn the stored rows ``old`` into ``new``, writing only what differs. No key is null."""
         new = self._conform(new)
@@ -86,6 +97,8 @@ class Change:
     table: Table
     rows: DataFrame
     replaces: bool = False
+    # Above 0 if the rows stand for the newest folders: how many merges lie behind them.
+    level: int = 0
 
 
 class Store:
@@ -117,36 +130,17 @@ class Store:
         ``matching`` holds some of the key columns and narrows the read before any other work.
         The result stays valid, and unchanged, after later commits.
         """
-        rows = self._scan(table, matching)
-        if not table.key:
-            return rows
-        if len(self.folders(table)) > 1:
-            rows = _with_latest_version(rows, table).where("_version = _latest")
-        return rows.where("_deleted IS NULL").drop("_version", "_deleted", "_latest")
-
-    def combined(self, table: Table, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
-        """``rows``, one per key, each folded with the stored row of its key by ``aggregates``."""
-        if not self.folders(table):
-            return rows
-        stored = self._scan(table)
-        if not is_small(stored):
-            rows = materialize(rows)
-            stored = self._scan(table, matching=rows.select(*table.key))
-        folded = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return (
-            _with_latest_version(rows.unionByName(stored, allowMissingColumns=True), table)
-            .where("_version IS NULL OR (_version = _latest AND _deleted IS NULL)")
-            .groupBy(*table.key)
-            .agg(*folded, F.expr("bool_or(_version IS NULL) AS _arrived"))
-            .where("_arrived")
-            .drop("_arrived")
-        )
+        rows = self._merged(table, self.folders(table), matching)
+        if "_deleted" in rows.columns:
+            rows = rows.where("_deleted IS NULL")
+        return rows.where(table.shown).drop("_version", "_deleted")
 
     def commit_once(self, load_id: str, changes: Callable[[], Iterable[Change]]) -> bool:
         """Commit ``changes()`` unless this load was applied before; tell whether it was new."""
         if self.version_of(load_id):
             return False
-        self.commit(*changes(), marks={f"load:{load_id}": self.version + 1})
+        with ScratchScope(self.spark):
+            self.commit(*changes(), marks={f"load:{load_id}": self.version + 1})
         return True
 
     def version_of(self, load_id: str) -> int:
@@ -160,24 +154,34 @@ class Store:
         folders = dict(self._folders)
         for change, folder in zip(changes, written):
             kept = [] if change.replaces else folders.get(change.table.name, [])
-            folders[change.table.name] = [*kept, folder]
+            folders[change.table.name] = [*(kept[:-MAX_FOLDERS] if change.level else kept), folder]
         marks = {**self.marks, **(marks or {})}
         self._commits.create(_manifest(version), json.dumps({"folders": folders, "marks": marks}))
         self.version, self._folders, self.marks = version, folders, marks
 
-        tables = (change.table for change in changes)
-        crowded = [
-            table for table in tables if table.key and len(folders[table.name]) >= MAX_FOLDERS
-        ]
-        if crowded:
-            self.commit(*(table.replace(self.read(table)) for table in crowded))
+        for table in (change.table for change in changes if change.table.key):
+            levels = [folder.count("+") for folder in folders[table.name][-MAX_FOLDERS:]]
+            if levels == [levels[0]] * MAX_FOLDERS:
+                rows = self._merged(table, self.folders(table)[-MAX_FOLDERS:])
+                self.commit(Change(table, rows, level=levels[0] + 1))
+
+    def _merged(
+        self, table: Table, folders: list[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """One row for each key in the folders, deletions included. A folder has a key only once."""
+        rows = self._scan(table, folders, matching)
+        if not table.key or len(folders) < 2:
+            return rows
+        if table.fold:
+            return table._conform(table.fold(rows.groupBy(*table.key)))
+        latest = F.max("_version").over(Window.partitionBy(*table.key))
+        return rows.withColumn("_latest", latest).where("_version = _latest").drop("_latest")
 
-    def _scan(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """All rows in the table's folders, superseded and deleted ones included."""
+    def _scan(self, table: Table, folders: list[str], matching: DataFrame | None) -> DataFrame:
         schema = f"{table.schema}, _version int, _deleted boolean" if table.key else table.schema
-        if not self.folders(table):
+        if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        rows = self.spark.read.schema(schema).format(table.format).load(self.folders(table))
+        rows = self.spark.read.schema(schema).format(table.format).load(folders)
         if matching is None:
             return rows
         wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
@@ -188,7 +192,7 @@ class Store:
 
     def _write(self, change: Change, version: int) -> str:
         table = change.table
-        folder = f"{table.name}/{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{table.name}/{version:06d}-{uuid.uuid4().hex[:8]}{'+' * change.level}"
         rows = change.rows.withColumn("_version", F.lit(version)) if table.key else change.rows
         options = JSON_OPTIONS if table.format == "json" else {}
         rows.write.format(table.format).options(**options).save(f"{self.path}/{folder}")
@@ -206,10 +210,5 @@ class Store:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unused) - 1
 
 
-def _with_latest_version(rows: DataFrame, table: Table) -> DataFrame:
-    """A key has at most one row in each folder, so this window is bounded by ``MAX_FOLDERS``."""
-    return rows.withColumn("_latest", F.max("_version").over(Window.partitionBy(*table.key)))
-
-
 def _manifest(version: int) -> str:
     return f"{version:06d}.json"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +10,27 @@ from reachgraph.operators.interactions import MIN_INTERACTIONS
 from reachgraph.plans.item_model import item_model_changes
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
-from reachgraph.workspace import materialize
 
-_COUNTS = "user_id bigint, n_interactions bigint, n_clicks bigint"
-USER_COUNTS = Table("user_counts", f"{_COUNTS}, first_dates array<date>", key=("user_id",))
-ACTIVE_USERS = Table("active_users", f"{_COUNTS}, active_since date", key=("user_id",))
+
+def active_users_table(min_interactions: int = MIN_INTERACTIONS) -> Table:
+    """Each user's counts and earliest dates. It shows the users who have enough rows."""
+    earliest = f"slice(sort_array(flatten(collect_list(first_dates))), 1, {min_interactions})"
+
+    def fold(parts: GroupedData) -> DataFrame:
+        return parts.agg(
+            F.sum("n_interactions").alias("n_interactions"),
+            F.sum("n_clicks").alias("n_clicks"),
+            F.expr(earliest).alias("first_dates"),
+        ).withColumn("active_since", F.array_max("first_dates"))
+
+    return Table(
+        "active_users",
+        "user_id bigint, n_interactions bigint, n_clicks bigint, active_since date, "
+        "first_dates array<date>",
+        key=("user_id",),
+        fold=fold,
+        shown=f"n_interactions >= {min_interactions}",
+    )
 
 
 def stream_active_users(
@@ -23,20 +39,9 @@ def stream_active_users(
     min_interactions: int = MIN_INTERACTIONS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``ACTIVE_USERS`` current, with the ``log_date`` on which each had enough rows.
-
-    A user's state is two counts and their ``min_interactions`` earliest dates.
-    """
-
-    def earliest_dates() -> Column:
-        return F.slice(F.sort_array(F.flatten(F.collect_list("first_dates"))), 1, min_interactions)
+    """Keep ``active_users_table`` current, with the ``log_date`` on which each had enough rows."""
 
-    def changes(store: Store, batch: DataFrame) -> list[Change]:
-        merge = {
-            "n_interactions": F.sum("n_interactions"),
-            "n_clicks": F.sum("n_clicks"),
-            "first_dates": earliest_dates(),
-        }
+    def changes(_: Store, batch: DataFrame) -> list[Change]:
         # Days come first, so the list of a user's dates is bounded by the calendar, not by rows.
         days = batch.groupBy("user_id", "log_date").agg(
             F.count("*").alias("n_interactions"),
@@ -45,13 +50,7 @@ def stream_active_users(
                 f"array_repeat(log_date, int(least(count(*), {min_interactions}))) AS first_dates"
             ),
         )
-        arrived = days.groupBy("user_id").agg(*(total.alias(name) for name, total in merge.items()))
-        users = materialize(store.combined(USER_COUNTS, arrived, **merge))
-        active = users.where(F.col("n_interactions") >= min_interactions)
-        return [
-            USER_COUNTS.upsert(users),
-            ACTIVE_USERS.upsert(active.withColumn("active_since", F.array_max("first_dates"))),
-        ]
+        return [active_users_table(min_interactions).add(days)]
 
     return maintain(interactions, path, changes, interval)
 

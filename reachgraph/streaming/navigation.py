@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachgraph.operators.audiences import first_seen
 from reachgraph.operators.lines import parse_navigation_lines
-from reachgraph.operators.lookalike import as_seeds
-from reachgraph.operators.segments import on_requested_hosts, request_hosts
+from reachgraph.operators.lookalike import as_seeds, edges_from
+from reachgraph.operators.pageviews import identified
+from reachgraph.operators.segments import request_hosts
 from reachgraph.plans.pageviews import PAGEVIEWS, pageview_rows
 from reachgraph.sources.logs import REJECTED_LINES
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
 from reachgraph.workspace import materialize
 
-FIRST_DATES = Table(
-    "first_dates", "host string, visitor_id string, first_date date", key=("host", "visitor_id")
-)
+
+def _mean_scores(parts: GroupedData) -> DataFrame:
+    sums = parts.agg(F.sum("n_seeds").alias("n_seeds"), F.sum("total").alias("total"))
+    return sums.withColumn("score", F.expr("total / n_seeds"))
+
+
 NEW_VISITORS = Table(
-    "new_visitors", "host string, visit_date date, visitors bigint", key=("host", "visit_date")
+    "new_visitors",
+    "host string, visit_date date, visitors bigint",
+    key=("host", "visit_date"),
+    fold=lambda parts: parts.agg(F.sum("visitors").alias("visitors")),
+    shown="visitors > 0",
 )
 SEGMENT_MEMBERS = Table(
     "members",
     "request_id bigint, visitor_id string, member_since date",
     key=("request_id", "visitor_id"),
 )
-SEEDS = Table("seeds", "user_id bigint", key=("user_id",))
 LOOKALIKE_SCORES = Table(
-    "scores", "user_id bigint, score double, n_seeds bigint, total double", key=("user_id",)
+    "scores",
+    "user_id bigint, score double, n_seeds bigint, total double",
+    key=("user_id",),
+    fold=_mean_scores,
 )
 
 
@@ -49,26 +58,25 @@ def stream_new_visitors(
     pageviews: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``NEW_VISITORS`` current. A late row with an earlier date moves its visitor there."""
-    visits = pageviews.select("host", "visitor_id", "visit_date")
-    return maintain(visits, path, _new_visitor_changes, interval)
-
-
-def _new_visitor_changes(store: Store, pageviews: DataFrame) -> list[Change]:
-    key = list(FIRST_DATES.key)
-    arrivals = materialize(first_seen(pageviews).select(*key, "first_date"))
-    known = store.read(FIRST_DATES, matching=arrivals.select(*key))
-    known = known.selectExpr(*key, "first_date AS old_date", "true AS known")
-    new_or_earlier = "known IS NULL OR least(first_date, old_date) IS DISTINCT FROM old_date"
-    moves = materialize(arrivals.join(known, key, "left").where(new_or_earlier))
-    steps = moves.selectExpr("host", "first_date AS visit_date", "1 AS step").union(
-        moves.where("known").selectExpr("host", "old_date", "-1")
+    # A visitor's state is their distinct dates, each stamped with the batch that brought it.
+    histories = (
+        identified(pageviews)
+        .select("host", "visitor_id", "visit_date")
+        .dropDuplicates()
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("host", "visitor_id")
+        .agg(F.expr("collect_list((batch, visit_date)) AS dates"))
+        .withColumn("batch", F.current_timestamp())
     )
-    net = steps.groupBy(*NEW_VISITORS.key).agg(F.sum("step").alias("visitors"))
-    days = materialize(store.combined(NEW_VISITORS, net, visitors=F.sum("visitors")))
-    return [
-        FIRST_DATES.upsert(moves),
-        NEW_VISITORS.upsert(days.where("visitors > 0"), delete=days.where("visitors = 0")),
-    ]
+
+    def changes(_: Store, updated: DataFrame) -> list[Change]:
+        compared = updated.withColumn("earlier", F.expr("filter(dates, x -> x.batch != batch)"))
+        gained = "array_min(dates.visit_date), 1"
+        lost = "array_min(earlier.visit_date), if(size(earlier) > 0, -1, 0)"
+        steps = compared.selectExpr("host", f"stack(2, {gained}, {lost}) AS (visit_date, visitors)")
+        return [NEW_VISITORS.add(steps)]
+
+    return maintain(histories, path, changes, interval)
 
 
 def stream_segment_members(
@@ -78,26 +86,22 @@ def stream_segment_members(
 
     Only visits to the requested hosts are remembered, so other requests need a new ``path``.
     """
+    # A candidate's state is their days on each of the request's hosts.
+    candidates = (
+        identified(pageviews)
+        .join(request_hosts(requests), "host")
+        .groupBy("request_id", "visitor_id", "needed")
+        .agg(F.expr("sort_array(collect_set((log_date, host))) AS visits"))
+    )
 
-    def earliest(visits: DataFrame, date: str) -> DataFrame:
-        return visits.groupBy(*FIRST_DATES.key).agg(F.min(date).alias("first_date"))
-
-    def changes(store: Store, batch: DataFrame) -> list[Change]:
-        visits = materialize(earliest(on_requested_hosts(batch, requests), "log_date"))
-        if store.version:
-            known = store.read(FIRST_DATES, matching=visits.select("visitor_id"))
-            visits = materialize(earliest(visits.unionByName(known), "first_date"))
-        # One host qualifies at the first visit; all hosts, when the last of them is first seen.
-        since = F.expr("if(needed = 1, min(first_date), max(first_date)) AS member_since")
-        members = (
-            visits.join(request_hosts(requests), "host")
-            .groupBy("request_id", "visitor_id", "needed")
-            .agg(F.count("*").alias("visited"), since)
-            .where("visited >= needed")
-        )
-        return [FIRST_DATES.upsert(visits), SEGMENT_MEMBERS.upsert(members)]
+    def changes(_: Store, updated: DataFrame) -> list[Change]:
+        # They qualify with their first visit to the last of the hosts that they need.
+        deciding = F.expr("get(array_distinct(visits.host), needed - 1)")
+        since = F.expr("filter(visits, visit -> visit.host = deciding)[0].log_date")
+        members = updated.withColumn("deciding", deciding).where("deciding IS NOT NULL")
+        return [SEGMENT_MEMBERS.upsert(members.withColumn("member_since", since))]
 
-    return maintain(pageviews.select("host", "visitor_id", "log_date"), path, changes, interval)
+    return maintain(candidates, path, changes, interval)
 
 
 def stream_lookalike(
@@ -105,22 +109,10 @@ def stream_lookalike(
 ) -> StreamingQuery:
     """Keep ``LOOKALIKE_SCORES`` current for the audience of ``host``. Each seed counts once."""
 
-    def changes(store: Store, users: DataFrame) -> list[Change]:
-        seeds = materialize(users.distinct())
-        if store.version:
-            seeds = materialize(
-                seeds.join(store.read(SEEDS, matching=seeds), "user_id", "left_anti")
-            )
-        gained = (
-            seeds.join(edges, "user_id")
-            .groupBy(F.col("neighbor_id").alias("user_id"))
-            .agg(F.count("*").alias("n_seeds"), F.sum("similarity").alias("total"))
-        )
-        scores = store.combined(
-            LOOKALIKE_SCORES, gained, n_seeds=F.sum("n_seeds"), total=F.sum("total")
-        )
-        scores = scores.withColumn("score", F.expr("total / n_seeds"))
-        return [SEEDS.upsert(seeds), LOOKALIKE_SCORES.upsert(scores)]
+    def changes(_: Store, new_seeds: DataFrame) -> list[Change]:
+        gained = edges_from(materialize(new_seeds), edges)
+        parts = gained.selectExpr("neighbor_id AS user_id", "1 AS n_seeds", "similarity AS total")
+        return [LOOKALIKE_SCORES.add(parts)]
 
     visitors = pageviews.where(F.col("host") == host).select("visitor_id")
-    return maintain(as_seeds(visitors, "visitor_id"), path, changes, interval)
+    return maintain(as_seeds(visitors, "visitor_id").dropDuplicates(), path, changes, interval)

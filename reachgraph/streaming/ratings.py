@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reachgraph.operators.factors import fold_in, train_on_ratings
 from reachgraph.operators.interactions import usable_ratings
 from reachgraph.operators.lines import parse_rating_uploads
+from reachgraph.operators.skew import lookup_join
 from reachgraph.plans.factor_model import (
     ITEM_FACTORS,
     USER_FACTORS,
@@ -21,32 +20,24 @@ from reachgraph.plans.ratings import FIRST_LOAD
 from reachgraph.sources.logs import REJECTED_RATINGS
 from reachgraph.sources.store import Change, Store, Table
 from reachgraph.streaming.runner import maintain
-from reachgraph.workspace import materialize
+from reachgraph.workspace import concurrently, materialize
 
 CURRENT_RATINGS = Table(
     "ratings",
     "user_id bigint, item_id bigint, n_ratings bigint, mean_rating double, last_upload_id bigint",
     key=("user_id", "item_id"),
+    fold=lambda parts: parts.agg(
+        F.expr("sum(mean_rating * n_ratings) / sum(n_ratings) AS mean_rating"),
+        F.expr("sum(n_ratings) AS n_ratings"),
+        F.expr("max(last_upload_id) AS last_upload_id"),
+    ),
 )
 
 
-def _summarize(ratings: DataFrame) -> DataFrame:
-    upload_id = F.col("upload_id") if "upload_id" in ratings.columns else F.lit(None)
-    return ratings.groupBy(*CURRENT_RATINGS.key).agg(
-        F.count("*").alias("n_ratings"),
-        F.avg("rating").alias("mean_rating"),
-        F.max(upload_id.cast("bigint")).alias("last_upload_id"),
-    )
-
-
-def _merged(store: Store, ratings: DataFrame) -> DataFrame:
-    return store.combined(
-        CURRENT_RATINGS,
-        _summarize(ratings),
-        n_ratings=F.sum("n_ratings"),
-        mean_rating=F.expr("sum(mean_rating * n_ratings) / sum(n_ratings)"),
-        last_upload_id=F.max("last_upload_id"),
-    )
+def _added(ratings: DataFrame) -> Change:
+    upload_id = "upload_id" if "upload_id" in ratings.columns else "NULL"
+    parts = "1 AS n_ratings", "rating AS mean_rating", f"bigint({upload_id}) AS last_upload_id"
+    return CURRENT_RATINGS.add(ratings.selectExpr("user_id", "item_id", *parts))
 
 
 def _as_cells(current: DataFrame) -> DataFrame:
@@ -55,8 +46,7 @@ def _as_cells(current: DataFrame) -> DataFrame:
 
 def load_current_ratings(store: Store, ratings: DataFrame) -> bool:
     """Add the ratings held before any upload to ``CURRENT_RATINGS``, unless that has been done."""
-    usable = usable_ratings(ratings)
-    return store.commit_once(FIRST_LOAD, lambda: [CURRENT_RATINGS.upsert(_merged(store, usable))])
+    return store.commit_once(FIRST_LOAD, lambda: [_added(usable_ratings(ratings))])
 
 
 def stream_rating_uploads(
@@ -64,9 +54,9 @@ def stream_rating_uploads(
 ) -> StreamingQuery:
     """Merge each upload's good lines into ``CURRENT_RATINGS``, and quarantine its bad ones."""
 
-    def changes(store: Store, batch: DataFrame) -> list[Change]:
+    def changes(_: Store, batch: DataFrame) -> list[Change]:
         ratings, rejected = parse_rating_uploads(batch)
-        return [CURRENT_RATINGS.upsert(_merged(store, ratings)), REJECTED_RATINGS.append(rejected)]
+        return [_added(ratings), REJECTED_RATINGS.append(rejected)]
 
     return maintain(uploads, path, changes, interval)
 
@@ -74,7 +64,7 @@ def stream_rating_uploads(
 def start_factor_model(store: Store, ratings: DataFrame) -> None:
     """Train the model that ``stream_factor_updates`` goes on from, unless the store has one."""
     if not store.version:
-        current = materialize(_summarize(usable_ratings(ratings)))
+        current = materialize(_added(usable_ratings(ratings)).rows)
         model = train_on_ratings(_as_cells(current))
         write_factor_model(store, model, CURRENT_RATINGS.replace(current))
 
@@ -84,29 +74,38 @@ def stream_factor_updates(
 ) -> StreamingQuery:
     """Fold uploads into the factor model under ``path``, without retraining it.
 
-    An item that is new to the model first gets factors from the known users who rated it. Then
-    each uploading user is fitted afresh to all of their ratings. Everything else stays as it is
-    until the next training.
+    Each uploading user is fitted afresh to all their ratings of trained items, and starts as an
+    average user if they have none. Each rated item that was not in the training is fitted afresh
+    to all its ratings by trained users. Both are fitted against the factors as trained, so the
+    model does not depend on how uploads were batched, and an absurd rating distorts only its own
+    user or item.
     """
     return maintain(uploads, path, _factor_changes, interval)
 
 
 def _factor_changes(store: Store, uploads: DataFrame) -> list[Change]:
     ratings, rejected = parse_rating_uploads(uploads)
-    updated = materialize(_merged(store, ratings))
-    earlier = store.read(CURRENT_RATINGS, matching=updated.select("user_id"))
-    cells = _as_cells(
-        earlier.join(updated, ["user_id", "item_id"], "left_anti").unionByName(updated)
-    )
+    arrived = materialize(_added(ratings).rows)
+    trained = read_factor_model(Store(store.spark, store.path, version=1))
+
+    def refit(entity: str, new_cells: DataFrame) -> DataFrame:
+        earlier = store.read(CURRENT_RATINGS, matching=new_cells.select(entity))
+        cells = CURRENT_RATINGS.add(new_cells.unionByName(earlier)).rows
+        return fold_in(trained, _as_cells(cells), entity)
 
-    model = read_factor_model(store)
-    known_items = materialize(model.items)
-    on_new_items = _as_cells(updated).join(known_items, "item_id", "left_anti")
-    new_items = materialize(fold_in(model, on_new_items, "item_id"))
-    users = fold_in(replace(model, items=known_items.unionByName(new_items)), cells, "user_id")
+    on_new_items = lookup_join(arrived, trained.items.select("item_id"), ["item_id"], "left_anti")
+    users, items = concurrently(
+        store.spark, lambda: refit("user_id", arrived), lambda: refit("item_id", on_new_items)
+    )
+    users = arrived.select("user_id").distinct().join(users, "user_id", "left")
+    users = users.selectExpr(
+        "user_id",
+        "nvl(bias, 0) AS bias",
+        f"nvl(features, array_repeat(0D, {trained.rank})) AS features",
+    )
     return [
-        CURRENT_RATINGS.upsert(updated),
-        ITEM_FACTORS.upsert(new_items),
+        CURRENT_RATINGS.upsert(arrived),
+        ITEM_FACTORS.upsert(items),
         USER_FACTORS.upsert(users),
         REJECTED_RATINGS.append(rejected),
     ]

@@ -1,7 +1,8 @@
 """Applies a stream to a store, one commit for each micro-batch.
 
-No job here has a watermark, because a row may change a result however late it comes. State that
-never expires is kept in keyed tables, where each batch reads and writes only the keys it touches.
+No job here has a watermark, because a row may change a result however late it comes. A batch adds
+its own sums to tables that fold them when read, or looks its keys up in Spark's state store. Only
+the two model streams also scan a table, to find the earlier cells of the batch's users.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reachgraph.sources.store import Change, Store
+from reachgraph.workspace import ScratchScope
 
 
 def maintain(
@@ -33,7 +35,8 @@ def maintain(
         if number < last:
             raise RuntimeError(f"{path} holds batch {last}, but its stream is back at {number}.")
         if number > last:
-            store.commit(*changes(store, batch), marks={"batch": number})
+            with ScratchScope(batch.sparkSession):
+                store.commit(*changes(store, batch), marks={"batch": number})
         else:
             # Stateful operators save their own state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -340,9 +340,11 @@ def rating_cells(folder: str) -> dict:
     )
 
 
-def assert_ranked_lists(rows: list[dict], key: str, wanted: dict, seen: list[tuple]) -> None:
+def assert_ranked_lists(
+    rows: list[dict], key: str, wanted: dict, seen: list[tuple], catalog: set | None = None
+) -> None:
     """``wanted`` maps each list's key to its user and length; ``seen`` holds the known cells."""
-    by_user, catalog = grouped(seen), {item for _, item in seen}
+    by_user, catalog = grouped(seen), {item for _, item in seen} if catalog is None else catalog
     lists = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["rank"]):
         lists[row[key]].append(row)
@@ -415,8 +417,7 @@ def stream_factor_updates(result, folder):
     users, items = {user for user, _ in trained}, {item for _, item in trained}
     uploaded = select(folder, "SELECT user_id, item_id FROM uploaded")
     items |= {item for user, item in uploaded if user in users}
-    seen = trained + [cell for cell in uploaded if cell[1] in items]
     rows = result.to_pylist()
-    assert_ranked_lists(rows, "request_id", list_requests(folder), seen)
+    assert_ranked_lists(rows, "request_id", list_requests(folder), trained + uploaded, items)
     latest = keyed(select(folder, "SELECT user_id, max(upload_id) FROM uploaded GROUP BY 1"))
     assert all(row["last_upload_id"] == latest.get(row["user_id"]) for row in rows)

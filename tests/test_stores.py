@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -75,10 +76,26 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     store.commit(SCORES.upsert(scores(spark, ("a", 1), ("b", 1), (None, 1))))
     store.commit(SCORES.upsert(scores(spark, (None, 2)), delete=scores(spark, ("b", 0))))
     assert_rows(store.read(SCORES), [("a", 1), (None, 2)])
-    more = scores(spark, ("c", 5), (None, 5))
-    store.commit(SCORES.upsert(store.combined(SCORES, more, score=F.sum("score"))))
-    assert len(store.folders(SCORES)) == 1
+    store.commit(SCORES.upsert(scores(spark, ("c", 5), (None, 7))))
+    (merged,) = store.folders(SCORES)
     assert_rows(store.read(SCORES), [("a", 1), ("c", 5), (None, 7)])
+    # Later merges leave that folder alone, and still hide what was deleted from it.
+    for name in "abc":
+        store.commit(SCORES.upsert(scores(spark, ("d", 1)), delete=scores(spark, (name, 0))))
+    assert store.folders(SCORES)[:-1] == [merged]
+    assert_rows(store.read(SCORES), [("d", 1), (None, 7)])
+
+
+def test_a_folding_table_adds_up_its_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    totals = replace(
+        SCORES, fold=lambda parts: parts.agg(F.sum("score").alias("score")), shown="score > 0"
+    )
+    store = Store(spark, str(tmp_path))
+    for step in (3, -1, -2, 4, -4):
+        store.commit(totals.add(scores(spark, ("a", step), (None, 1), (None, 1))))
+    assert len(store.folders(totals)) == 2
+    assert_rows(store.read(totals), [(None, 10)])
 
 
 def test_a_failed_commit_shows_none_of_its_changes(spark, tmp_path):
@@ -156,6 +173,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in files)
 
 
+def test_a_scope_deletes_its_own_tables_and_no_others(spark):
+    def is_there(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    earlier = workspace.materialize(spark.range(1))
+    with workspace.ScratchScope(spark) as scope:
+        inner = workspace.concurrently(spark, *[lambda: workspace.materialize(earlier)] * 2)
+        kept = scope.keep(inner[0])
+    assert [*map(is_there, [earlier, kept, *inner])] == [True, True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "FOLDER_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

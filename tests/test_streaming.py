@@ -13,9 +13,11 @@ from reachgraph.plans.pageviews import PAGEVIEWS
 from reachgraph.queries import streams_sql
 from reachgraph.queries.catalog import QUERIES
 from reachgraph.sources.logs import REJECTED_LINES, REJECTED_RATINGS, stream_lines
-from reachgraph.sources.store import Store
+from reachgraph.sources.store import Store, Table
 from reachgraph.sources.tables import SCHEMAS, read_table, stream_table
 from reachgraph.streaming import navigation, ratings
+from reachgraph.streaming.runner import maintain
+from reachgraph.workspace import materialize
 from tests.expectations import CHECKS
 from tests.odd_tables import navigation_line, write_tables
 from tests.support import (
@@ -131,3 +133,54 @@ def test_uploads_change_a_factor_model_without_retraining(spark, tmp_path):
         assert prediction > 4 if likes[user, item] else prediction < 2
     assert before.items.exceptAll(after.items).isEmpty()
     assert before.users.where("user_id >= 8").exceptAll(after.users).isEmpty()
+
+
+def test_the_factor_model_does_not_depend_on_the_batches(spark, resumed, odd_tables):
+    at_once = QUERIES["stream_factor_updates"](spark, odd_tables).toArrow()
+    assert_same_table(resumed[1]["stream_factor_updates"].result(), at_once)
+
+
+def test_later_ratings_refit_a_new_item(spark, tmp_path):
+    held = [(u, i, 5.0 if u % 2 == i % 2 else 1.0) for u in range(20) for i in range(10)]
+    path, inbox = str(tmp_path / "model"), str(tmp_path / "inbox")
+    ratings.start_factor_model(Store(spark, path), spark.createDataFrame(held, SCHEMAS["ratings"]))
+    for uploads in ([(0, 0, "50,1")], [(user, user, "50,5") for user in range(1, 16)]):
+        table = spark.createDataFrame(uploads, SCHEMAS["rating_uploads"])
+        table.write.parquet(f"{inbox}/rating_uploads.parquet", mode="append")
+        arriving = stream_table(spark, inbox, "rating_uploads")
+        ratings.stream_factor_updates(arriving, path).awaitTermination()
+    case = spark.createDataFrame([(19, 50)], ["user_id", "item_id"])
+    assert predict(read_factor_model(Store(spark, path)), case).first().prediction > 4
+
+
+def test_later_batches_do_not_read_their_tables(spark, odd_tables, tmp_path, monkeypatch):
+    """Only the two model streams look up earlier cells; stored pairs are never read."""
+    names = [name for name in STREAMS if name != "stream_factor_updates"]
+    scan, in_batches = Store._scan, set()
+
+    def recording(store, table, *args):
+        if store.spark is not spark:
+            in_batches.add(table.name)
+        return scan(store, table, *args)
+
+    monkeypatch.setattr(Store, "_scan", recording)
+    for part in range(2):
+        land(odd_tables, tmp_path, part)
+        for run in run_queries(spark, str(tmp_path), names, tmp_path / "stores").values():
+            run.result()
+    assert in_batches == {"cells"}
+
+
+def test_scratch_use_stays_flat_over_many_batches(spark, tmp_path):
+    numbers, made = Table("numbers", "id bigint"), []
+
+    def changes(_, batch):
+        stored = materialize(batch)
+        made.append(Path(stored.inputFiles()[0].removeprefix("file:")))
+        assert sum(file.exists() for file in made) == 1
+        return [numbers.append(stored)]
+
+    spark.range(20, numPartitions=20).write.parquet(str(tmp_path / "in"))
+    files = spark.readStream.schema(numbers.schema).option("maxFilesPerTrigger", 1)
+    maintain(files.parquet(str(tmp_path / "in")), str(tmp_path / "out"), changes).awaitTermination()
+    assert len(made) == 20 and not any(file.exists() for file in made)
