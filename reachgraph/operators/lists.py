@@ -1,37 +1,16 @@
-"""Rows packed into list records, for the exchange formats that hold a group in one record."""
+"""Sizes of groups, without taking a group to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.skew import lookup_join
 
-# A longer list continues in further records, so that no task has to hold it whole.
-LIST_LENGTH = 1_000_000
-
 
 def with_group_size(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Add the row count of each row's group. A window would take a large group to one task."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias(name))
     return lookup_join(rows, sizes, group, sizes=name)
-
-
-def pack_lists(
-    rows: DataFrame, group: Sequence[str], size: str, value: Column, name: str
-) -> DataFrame:
-    """One row per group with its non-null values as the sorted array ``name``.
-
-    The column ``size`` holds the size of each row's group. A group larger than ``LIST_LENGTH``
-    is dealt over several rows of about that length, which all state the full size.
-    """
-    parts = F.greatest(F.ceil(F.col(size) / LIST_LENGTH), F.lit(1))
-    return (
-        rows.withColumn("_part", F.pmod(F.xxhash64(value), parts))
-        .repartition(*group, "_part")
-        .groupBy(*group, size, "_part")
-        .agg(F.sort_array(F.collect_list(value)).alias(name))
-        .drop("_part")
-    )

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.functions.parsing import is_finite
 from reachgraph.operators.lines import Parsed
-from reachgraph.operators.lists import pack_lists, with_group_size
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
-from reachgraph.workspace import materialize
 
 # Similarities that differ by no more than this count as equal.
 TOLERANCE = 1e-6
@@ -37,10 +35,14 @@ def unpack_lists(lists: DataFrame) -> Parsed:
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
-    """Lists from edges, in neighbor order. A very long list continues in further rows."""
-    sized = with_group_size(materialize(edges), ["user_id"], "stated_len")
-    entry = F.struct("neighbor_id", "similarity")
-    return pack_lists(sized, ["user_id"], "stated_len", entry, "similars")
+    """One list for each user, in neighbor order.
+
+    A list is never cut or split, so Spark fails on one beyond its limit of 2 GB for a value.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("neighbor_id", "similarity")))
+    # Shuffling first spares a partial aggregation, which cannot shrink lists.
+    by_user = edges.repartition("user_id").groupBy("user_id")
+    return by_user.agg(F.count("*").alias("stated_len"), entries.alias("similars"))
 
 
 def filter_neighbors(edges: DataFrame, min_similarity: float = NEIGHBOR_THRESHOLD) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.audiences import host_visits
-from reachgraph.operators.lists import pack_lists
 from reachgraph.operators.pageviews import identified
 from reachgraph.operators.pairs import set_overlap
 from reachgraph.operators.ranking import top_ranked
@@ -40,12 +39,15 @@ def _first_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("name").agg(F.min("entry_no").alias("entry_no")).select("entry_no")
 
 
-def segments_in_force(entries: DataFrame) -> Segments:
-    """The segments that saved entries ``entry_no, name, member_ids`` define: each name's first."""
+def segments_in_force(entries: DataFrame, *keep: str) -> Segments:
+    """The segments that saved entries ``entry_no, name, member_ids`` define: each name's first.
+
+    ``keep`` names columns of the entries for the catalog.
+    """
     current = entries.join(_first_entries(entries), "entry_no", "left_semi")
     ids = _distinct_values("member_ids")
     return Segments(
-        current.select("name", _length(ids).alias("size")),
+        current.select("name", _length(ids).alias("size"), *keep),
         spread(current, by="entry_no").select("name", F.explode(ids).alias("member_id")),
     )
 
@@ -116,8 +118,13 @@ def answer_requests(sized: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def segment_summary(answers: DataFrame) -> DataFrame:
-    """The rows of ``answer_requests`` as exchange records ``request_id, name, IDs, size``."""
-    records = pack_lists(answers, ["request_id", "name"], "size", F.col("visitor_id"), "IDs")
+    """The rows of ``answer_requests`` as one record ``request_id, name, IDs, size`` for each.
+
+    A record is never cut or split, so Spark fails on one beyond its limit of 2 GB for a value.
+    """
+    # Shuffling first spares a partial aggregation, which cannot shrink lists.
+    by_request = answers.repartition("request_id").groupBy("request_id", "name", "size")
+    records = by_request.agg(F.sort_array(F.collect_list("visitor_id")).alias("IDs"))
     return records.select("request_id", "name", "IDs", "size")
 
 
@@ -190,6 +197,7 @@ def segment_host_profile(segments: Segments, pageviews: DataFrame, limit: int =
     all visitors.
     """
     visits = materialize(host_visits(pageviews).withColumnRenamed("visitor_id", "member_id"))
+    visitors = materialize(visits.select("member_id").distinct())
 
     def top_hosts() -> DataFrame:
         member_visits = fanout_join(segments.members, visits, ["member_id"])
@@ -200,9 +208,9 @@ def segment_host_profile(segments: Segments, pageviews: DataFrame, limit: int =
         visits.sparkSession,
         top_hosts,
         lambda: materialize(visits.groupBy("host").agg(F.count("*").alias("audience"))),
-        visits.select("member_id").distinct().count,
+        visitors.count,
     )
-    seen = segments.members.join(visits, "member_id", "left_semi").groupBy("name").count()
+    seen = lookup_join(segments.members, visitors, ["member_id"]).groupBy("name").count()
     lift = (F.col("members") / F.col("count")) / (F.col("audience") / all_visitors)
     profile = top.join(seen, "name").join(audiences, "host")
     return profile.select("name", "rank", "host", "members", lift.alias("lift"))

@@ -1,8 +1,9 @@
-"""Jobs that build, save and import segments."""
+"""Jobs that build, save, import and export segments."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,9 @@ from pyspark.sql import functions as F
 from reachgraph.operators import segments
 from reachgraph.operators.segments import Segments
 from reachgraph.operators.skew import lookup_join
-from reachgraph.sources.segment_store import (
-    SEGMENT_RECORD,
-    SaveMode,
-    SegmentExistsError,
-    SegmentStore,
-    read_segment_files,
-)
+from reachgraph.sources.files import Folder
+from reachgraph.sources.segment_files import SEGMENT_RECORD, read_segment_files
+from reachgraph.sources.segment_store import SaveMode, SegmentExistsError, SegmentStore
 from reachgraph.sources.store import Store, Table
 from reachgraph.workspace import concurrently, materialize
 
@@ -80,10 +77,30 @@ def create_segments(
     return answers
 
 
+def export_segments(spark: SparkSession, source: str, export_path: str) -> str:
+    """Export the segment store ``source`` as one file with one JSON array; return its path.
+
+    The file replaces an earlier export in ``export_path``, once it is complete.
+    """
+    export = Store(spark, export_path)
+    name = f"segments-{export.version + 1:06d}-{uuid.uuid4().hex[:8]}.json"
+    SegmentStore(spark, source).export(Folder(spark, export.path), name)
+    export.commit(marks={"file": name})
+    return f"{export.path}/{name}"
+
+
+def read_entries(spark: SparkSession, source: str) -> DataFrame:
+    """The entries in the JSON files under ``source``, or in the export that is in force there."""
+    export = Store(spark, source)
+    if "file" in export.marks:
+        source = f"{export.path}/{export.marks['file']}"
+    return read_segment_files(spark, *export.folders(SEGMENT_EXPORT) or [source])
+
+
 def import_segments(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Save the entries in force in the JSON array files under ``source``, and audit all entries."""
-    entries = read_segment_files(spark, source)
-    SegmentStore(spark, target).save(segments.segments_in_force(entries), "ignore")
+    """Save the entries in force in the JSON files under ``source``, and audit all entries."""
+    entries = read_entries(spark, source)
+    SegmentStore(spark, target).save(segments.segments_in_force(entries, "entry_no"), "ignore")
     return segments.audit_entries(entries)
 
 

@@ -101,6 +101,20 @@ def read_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return entries.select("position", "entry_no").join(audit, "position").drop("position")
 
 
+def export_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the saved segments as one JSON array file, and list the members that it holds."""
+    source, export = scratch_path(spark, "segments"), scratch_path(spark, "segment-export")
+    saved = segments.segments_in_force(read_table(spark, sf_dir, "segment_store"), "entry_no")
+    SegmentStore(spark, source).save(saved)
+    jobs.export_segments(spark, source, export)
+    return jobs.read_entries(spark, export).selectExpr(
+        "entry_no - 1 AS position",
+        "name",
+        "stated_size AS size",
+        "explode_outer(member_ids) AS member_id",
+    )
+
+
 def segment_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members of each segment that a look-alike request names, or why it has none."""
     names = read_table(spark, sf_dir, "lookalike_requests")

@@ -114,3 +114,9 @@ SELECT name, (row_number() OVER (PARTITION BY name ORDER BY members DESC, host))
     host, members, members / seen / share AS lift
 FROM counts JOIN seen USING (name) JOIN shares USING (host)
 QUALIFY rank <= 5"""
+
+EXPORT_SEGMENTS = f"""
+WITH {SEGMENTS}
+SELECT dense_rank() OVER (ORDER BY entry_no) - 1 AS position, name,
+    count(member_id) OVER (PARTITION BY name) AS size, member_id
+FROM entries LEFT JOIN members USING (name)"""

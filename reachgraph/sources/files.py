@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can reach."""
+"""Single files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, each written once and seen whole or not at all."""
+    """A folder of text files, each written once and seen whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -37,13 +37,30 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Write a new file. Raises ``FileExistsError`` if the name is taken."""
+    def create(self, name: str, *contents: str | Folder) -> None:
+        """Write a new file from texts and from Spark's output in folders, which is streamed.
+
+        Raises ``FileExistsError`` if the name is taken.
+        """
         draft = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            for content in contents:
+                if isinstance(content, str):
+                    stream.write(content.encode())
+                else:
+                    content._copy_parts(stream)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._to_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name}")
+
+    def _copy_parts(self, target: object) -> None:
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        parts = (name for name in names if name.startswith("part-"))
+        for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name)):
+            source = self._files.open(self._to_path(self._path, name))
+            try:
+                source.transferTo(target)
+            finally:
+                source.close()

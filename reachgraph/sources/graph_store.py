@@ -63,3 +63,10 @@ def read_neighbors(store: Store) -> DataFrame:
     if layout == "edges":
         return store.read(EDGES)
     return unpack_lists(_records_to_lists(store.read(RECORDS))).rows
+
+
+def count_users(store: Store) -> int:
+    """How many users of the graph in ``store`` have a neighbor. Lists are counted unparsed."""
+    if store.marks.get("layout") == "lists":
+        return store.spark.read.text(store.folders(RECORDS)).count()
+    return read_neighbors(store).select("user_id").distinct().count()

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from reachgraph.sources.graph_store import lists_to_records
 from reachgraph.sources.json_records import JSON_OPTIONS, write_json_records
+from reachgraph.sources.logs import ORIGIN, ORIGIN_MARK
 from reachgraph.workspace import scratch_path
 
 ENTRIES_PER_FILE = 1_000
 
 
 def as_text_files(lines: DataFrame) -> str:
-    """Write the ``line`` column as text files and return their folder."""
+    """Write each ``line`` into text files, filed under its ``file_name``; return their folder."""
     path = scratch_path(lines.sparkSession, "lines")
-    lines.select("line").write.text(path)
+    origin = F.concat(F.lit(ORIGIN_MARK), "file_name").alias(ORIGIN)
+    lines.select("line", origin).write.partitionBy(ORIGIN).text(path)
     return path
 
 
@@ -32,16 +34,17 @@ def as_neighbor_files(lists: DataFrame) -> str:
 
 
 def as_segment_files(entries: DataFrame, position: str) -> str:
-    """Write saved entries as JSON array files, in the order of the gapless column ``position``."""
+    """Write saved entries as JSON array files, in the order of ``position``: 1, 2, 3 and so on."""
     record = F.struct("name", F.col("member_ids").alias("IDs"), F.col("stated_size").alias("size"))
-    in_order = F.sort_array(F.collect_list(F.struct(position, record.alias("record"))))
+    at = F.col(position)
+    opening = F.when((at - 1) % ENTRIES_PER_FILE == 0, "[").otherwise("")
+    closing = F.when((at % ENTRIES_PER_FILE == 0) | (at == entries.count()), "]").otherwise(",")
     path = scratch_path(entries.sparkSession, "segment-files")
     (
-        entries.groupBy(F.floor(F.col(position) / ENTRIES_PER_FILE).alias("file"))
-        .agg(F.to_json(in_order["record"], JSON_OPTIONS).alias("array"))
-        .orderBy("file")
-        .select("array")
-        .write.option("maxRecordsPerFile", 1)
+        entries.repartitionByRange(F.ceil(at / ENTRIES_PER_FILE))
+        .sortWithinPartitions(position)
+        .select(F.concat(opening, F.to_json(record, JSON_OPTIONS), closing))
+        .write.option("maxRecordsPerFile", ENTRIES_PER_FILE)
         .text(path)
     )
     return path

@@ -1,4 +1,4 @@
-"""Saved segments, and the JSON array files that they are exchanged in."""
+"""Saved segments."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgraph.operators.ranking import numbered
 from reachgraph.operators.segments import Segments
 from reachgraph.operators.skew import lookup_join
+from reachgraph.sources.files import Folder
+from reachgraph.sources.segment_files import write_segment_file
 from reachgraph.sources.store import Store, Table
 from reachgraph.workspace import materialize
 
@@ -17,13 +18,12 @@ SaveMode = Literal["error", "ignore", "overwrite"]
 
 # ``saved_in`` ties members to the catalog row that they were saved with.
 CATALOG = Table(
-    "catalog", "name string, size bigint, request_id bigint, saved_in int", key=("name",)
+    "catalog",
+    "name string, size bigint, request_id bigint, entry_no bigint, saved_in int",
+    key=("name",),
 )
 MEMBERS = Table("members", "name string, member_id string, saved_in int")
 
-# One entry of a segment file.
-SEGMENT_RECORD = "name string, IDs array<string>, size bigint"
-
 
 class SegmentExistsError(ValueError):
     """A segment was saved under a name that is taken."""
@@ -51,7 +51,7 @@ class SegmentStore:
 
     def catalog(self) -> DataFrame:
         """Each segment's ``name`` and ``size``, and the ``request_id`` that saved it, if any."""
-        return self._store.read(CATALOG).drop("saved_in")
+        return self._store.read(CATALOG).drop("entry_no", "saved_in")
 
     def read(self) -> Segments:
         """The segments as they are now. Later saves do not change the result."""
@@ -84,8 +84,8 @@ class SegmentStore:
             if catalog.isEmpty():
                 return False
 
-        if "request_id" not in catalog.columns:
-            catalog = catalog.withColumn("request_id", F.lit(None).cast("bigint"))
+        for origin in {"request_id", "entry_no"}.difference(catalog.columns):
+            catalog = catalog.withColumn(origin, F.lit(None).cast("bigint"))
         saved_in = F.lit(self._store.version + 1)
         self._store.commit(
             CATALOG.upsert(catalog.withColumn("saved_in", saved_in)),
@@ -95,16 +95,7 @@ class SegmentStore:
         )
         return True
 
-
-def read_segment_files(spark: SparkSession, path: str) -> DataFrame:
-    """Entries ``entry_no, name, member_ids, stated_size`` from files that each hold a JSON array.
-
-    Entries are numbered from 1 by file name, then by position. A JSON array cannot be split, so
-    each file is read by one task; a large store should be kept in many files.
-    """
-    files = spark.read.schema("value string").text(path, wholetext=True)
-    records = F.from_json("value", f"array<struct<{SEGMENT_RECORD}>>", {"mode": "FAILFAST"})
-    entries = files.select("_metadata.file_path", F.posexplode(records).alias("position", "entry"))
-    return numbered(materialize(entries), ["file_path", "position"], "entry_no").selectExpr(
-        "entry_no", "entry.name", "entry.IDs AS member_ids", "entry.size AS stated_size"
-    )
+    def export(self, folder: Folder, name: str) -> None:
+        """Write all segments, in the order they were saved, as one JSON array in a new file."""
+        saved = Segments(self._store.read(CATALOG), self.read().members)
+        write_segment_file(saved, ["saved_in", "entry_no", "request_id", "name"], folder, name)

@@ -5,9 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachgraph.operators import skew
-from reachgraph.operators.lists import pack_lists, with_group_size
+from reachgraph.operators.lists import with_group_size
+from reachgraph.operators.lookalike import edges_from
+from reachgraph.operators.neighbors import neighbor_lists
 from reachgraph.operators.ranking import top_ranked, with_rank
-from reachgraph.queries import audiences, impressions, similarity
+from reachgraph.operators.segments import segment_summary
+from reachgraph.queries import audiences, impressions, inputs, similarity
 from reachgraph.workspace import materialize
 from tests.support import bag, data_folder
 
@@ -97,11 +100,39 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
 
 
-def test_a_long_list_continues_in_further_records(spark, large_plans):
-    rows = with_group_size(spark.range(40).selectExpr("id", "id div 40 AS key"), ["key"], "size")
-    records = pack_lists(rows, ["key"], "size", F.col("id"), "ids").collect()
-    assert sorted(value for record in records for value in record.ids) == list(range(40))
-    assert all(record.size == 40 and len(record.ids) < 12 for record in records)
+def test_a_list_of_over_a_million_stays_one_record(spark):
+    many = spark.range(1_000_001)
+    answers = many.selectExpr("1 AS request_id", "'a' AS name", "id AS visitor_id", "1 AS size")
+    assert bag(segment_summary(answers).select(F.size("IDs"))) == {(1_000_001,): 1}
+    lists = neighbor_lists(many.selectExpr("1 AS user_id", "id AS neighbor_id", "1D AS similarity"))
+    assert bag(lists.select("stated_len", F.size("similars"))) == {(1_000_001, 1_000_001): 1}
+
+
+def test_only_the_lists_of_seeds_are_unpacked(spark, large_plans, capsys):
+    edges = inputs.stored_edges(spark, data_folder("sf0.001"))
+    plan = plan_of(edges_from(spark.range(100).toDF("user_id"), edges), capsys)
+    assert plan.index("Generate") < plan.index("LeftSemi")
+
+
+def test_adaptive_execution_splits_plain_joins_of_stored_tables(spark, separate_tasks):
+    """The shape of the joins in ``connected_components`` and ``set_overlap``."""
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {name: spark.conf.get(name) for name in scaled_down}
+    rows, labels = materialize(skewed(spark, 300_000)), materialize(spark.range(300_000))
+    try:
+        for name, value in scaled_down.items():
+            spark.conf.set(name, value)
+        joined = rows.join(labels, "id").join(labels.toDF("key"), "key")
+        by_task = materialize(joined.withColumn("task", F.spark_partition_id())).groupBy("task")
+        assert by_task.count().where("count > 30000").isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_scans_read_only_what_a_query_needs(spark, capsys):
