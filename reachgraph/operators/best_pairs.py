@@ -1,7 +1,7 @@
-"""Short lists of the most similar users or items.
+"""Short lists of the most similar items.
 
-The lists are exact, yet avoid the pairs that a dominant publisher or a robot would add, wherever
-it can be shown that those pairs cannot make a list.
+The lists are exact, yet avoid the pairs that a robot would add, wherever it can be shown that
+those pairs cannot make a list.
 """
 
 from __future__ import annotations
@@ -11,76 +11,15 @@ from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import comparable, pearson
 from reachgraph.operators import pairs
-from reachgraph.operators.pairs import ITEMS, PAIR_SUMS, USERS
+from reachgraph.operators.pairs import ITEMS, PAIR_SUMS
 from reachgraph.operators.ranking import best_first, top_ranked
-from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD, checked_pairs, scored, scored_pairs
-from reachgraph.operators.skew import lookup_join
+from reachgraph.operators.similarity import scored, scored_pairs
 from reachgraph.workspace import materialize
 
-# On a publisher with more clickers, everyone is first compared with this many: the lowest ids.
-EARLY_CLICKERS = 200
 # A user with more items than this is worth keeping out of the pair join.
 WIDE_USER_ITEMS = 1_000
 
 
-def top_neighbors(
-    cells: DataFrame, limit: int = 10, threshold: float = NEIGHBOR_THRESHOLD
-) -> DataFrame:
-    """Each user's most similar neighbors, from cells that carry ``activity``.
-
-    A popular publisher gives a user countless equally good neighbors, of whom the lowest ids
-    win. So its later clickers are at first paired only with its early ones. The users whose list
-    could still change are then paired with everyone.
-    """
-
-    def best(clicks: DataFrame, others: DataFrame | None = None) -> DataFrame:
-        found = checked_pairs(pairs.copairs(clicks, USERS, others), cells, threshold)
-        edges = pairs.symmetrize_pairs(found, "user_id", "neighbor_id")
-        top = top_ranked(edges, ["user_id"], best_first("similarity", "neighbor_id"), limit)
-        return top.select("user_id", "rank", "neighbor_id", "similarity")
-
-    clicks = cells.where("squares > 0")
-    last_early = top_ranked(clicks, ["item_id"], ["user_id"], EARLY_CLICKERS)
-    last_early = last_early.where(F.col("rank") == EARLY_CLICKERS)
-    cutoffs = materialize(last_early.selectExpr("item_id", "user_id AS cutoff"))
-    if cutoffs.isEmpty():
-        return best(clicks)
-
-    marked = materialize(lookup_join(clicks, cutoffs, ["item_id"], "left"))
-    is_late = (F.col("user_id") > F.col("cutoff")).eqNullSafe(True)
-    lists = materialize(best(marked.where(~is_late), marked.where(is_late)))
-    unsettled = materialize(_unsettled(marked.where(is_late), lists, limit, threshold))
-
-    def of_unsettled(rows: DataFrame) -> DataFrame:
-        return rows.join(unsettled, "user_id", "left_semi")
-
-    def of_settled(rows: DataFrame) -> DataFrame:
-        return rows.join(unsettled, "user_id", "left_anti")
-
-    redone = best(materialize(of_unsettled(clicks)), of_settled(clicks))
-    return of_settled(lists).unionByName(of_unsettled(redone))
-
-
-def _unsettled(late_clicks: DataFrame, lists: DataFrame, limit: int, threshold: float) -> DataFrame:
-    """The users whose list a partner they have not met could still enter.
-
-    Such a partner shares only late clicks with the user, so its id is above a cutoff. By the
-    Cauchy-Schwarz inequality, its cosine is at most the root of the user's best click rate there.
-    """
-    bounds = late_clicks.groupBy("user_id").agg(
-        F.expr("max(abs(total) / sqrt(double(squares) * n_rows)) AS ceiling"),
-        F.min("cutoff").alias("cutoff"),
-    )
-    last, ceiling = comparable("similarity"), comparable("ceiling")
-    is_final = (last > ceiling) | ((last == ceiling) & (F.col("neighbor_id") <= F.col("cutoff")))
-    return (
-        bounds.where(F.col("ceiling") > threshold)
-        .join(lists.where(F.col("rank") == limit), "user_id", "left")
-        .where(~is_final.eqNullSafe(True))
-        .select("user_id")
-    )
-
-
 def _wide_user(cells: DataFrame) -> int | None:
     """The user with the most items, if they have very many."""
     wide = cells.groupBy("user_id").count().where(F.col("count") > WIDE_USER_ITEMS)

@@ -15,7 +15,7 @@ from reachgraph.functions.measures import cosine
 from reachgraph.operators import pairs
 from reachgraph.operators.interactions import MIN_INTERACTIONS, with_activity
 from reachgraph.operators.pairs import ITEMS, USERS, Axis
-from reachgraph.workspace import materialize
+from reachgraph.workspace import concurrently, materialize
 
 # Users are neighbors when their cosine is strictly above this.
 NEIGHBOR_THRESHOLD = 0.5
@@ -49,6 +49,14 @@ def pairs_for_entity(cells: DataFrame, axis: Axis, measure: Column, entity_id: i
     return scored(pairs.pair_sums(materialize(cells.where(own)), axis, cells.where(~own)), measure)
 
 
+def rescored(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """The exact cosine of each distinct pair of users among candidates with both activities."""
+    candidates = candidates.select("id_a", "id_b", "activity_a", "activity_b")
+    is_busier = "array(activity_a, id_a) > array(activity_b, id_b)"
+    less_active_first = pairs.oriented(candidates, is_busier).distinct()
+    return scored(pairs.sums_of(less_active_first, cells, USERS), cosine())
+
+
 def checked_pairs(coclicks: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """Of the users whose clicked cells are paired in ``coclicks``, those above ``threshold``.
 
@@ -122,7 +130,7 @@ def model_counts(
     min_interactions: int = MIN_INTERACTIONS,
     threshold: float = NEIGHBOR_THRESHOLD,
 ) -> DataFrame:
-    """One row with the size of each stage of the user model."""
+    """One row with the size of each stage of the user model, and of the item model."""
     active = with_activity(cells, "user_id", min_interactions)
     users = cells.groupBy("user_id").agg(
         F.sum("n_rows").alias("interactions"),
@@ -136,8 +144,15 @@ def model_counts(
     )
     stages = users.unionByName(linked, allowMissingColumns=True).drop("user_id")
     matches = pairs.copair_counts(active, USERS).select("matches")
-    scored_pairs = pairs.count_pairs(active, USERS)
-    return _totals(stages.unionByName(matches, allowMissingColumns=True)).selectExpr(
+    item_matches = pairs.copair_counts(cells, ITEMS).selectExpr("matches AS item_matches")
+    for counts in (matches, item_matches):
+        stages = stages.unionByName(counts, allowMissingColumns=True)
+    scored_pairs, item_pairs = concurrently(
+        cells.sparkSession,
+        lambda: pairs.count_pairs(active, USERS),
+        lambda: pairs.count_pairs(cells, ITEMS),
+    )
+    return _totals(stages).selectExpr(
         "interactions",
         "users",
         "active_users",
@@ -146,6 +161,8 @@ def model_counts(
         f"matches - {scored_pairs}L AS merged_rows",
         "kept_pairs",
         "model_users",
+        "item_matches",
+        f"{item_pairs}L AS item_pairs",
     )
 
 

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachgraph.operators.interactions import (
+    CELL_SUMS,
     MIN_INTERACTIONS,
     active_cells,
     to_cells,
     with_activity,
 )
 from reachgraph.operators.neighbors import unpack_lists
-from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD, neighbor_edges, similar_pairs
+from reachgraph.operators.pairs import USERS, copairs, oriented, side, symmetrize_pairs
+from reachgraph.operators.similarity import (
+    NEIGHBOR_THRESHOLD,
+    neighbor_edges,
+    rescored,
+    similar_pairs,
+)
+from reachgraph.operators.skew import fanout_join
 from reachgraph.sources.graph_store import (
     EDGES,
     Layout,
@@ -57,11 +65,6 @@ def build_similarity_model(
     return read_neighbors(store).drop("position")
 
 
-def count_model_users(edges: DataFrame) -> int:
-    """How many users have a neighbor."""
-    return edges.select("user_id").distinct().count()
-
-
 def import_neighbors(spark: SparkSession, source: str, model_path: str) -> DataFrame:
     """Replace the graph in ``model_path`` with the JSON Lines under ``source``."""
     edges, rejected = unpack_lists(read_neighbor_files(spark, source))
@@ -79,9 +82,10 @@ def merge_similarity_model(
 ) -> bool:
     """Fold one load into ``NEIGHBOR_PAIRS``, so that it equals a build over all loads so far.
 
-    A pair can change only if the load touches one of its users. Those users' neighbors are found
-    afresh from the stored cells and compared with the stored pairs. Pairs that are not neighbors
-    are never stored, so the state grows with the log and the graph, not with all matched pairs.
+    Only a click can raise a cosine. So new neighbors are sought only where the load brings a click,
+    or makes a user active, and besides those only stored pairs that share a changed cell are
+    scored again. Pairs that are not neighbors are never stored, so the state grows with the log
+    and the graph, not with all matched pairs.
     """
     is_active = F.col("activity") >= min_interactions
 
@@ -90,23 +94,51 @@ def merge_similarity_model(
         pairs = similar_pairs(cells.where(is_active), threshold)
         return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.upsert(pairs)]
 
-    def rescore(touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-        earlier = store.read(USER_CELLS, matching=touched)
-        cells = with_activity(to_cells(interactions, earlier), "user_id")
-        active = cells.where(is_active)
+    def later_load() -> list[Change]:
+        cells = _touched_cells(store, interactions, min_interactions)
+        touched, active = cells.select("user_id"), cells.where(is_active)
         on_same_items = store.read(USER_CELLS, matching=active.select("item_id")).where(is_active)
-        untouched = materialize(on_same_items.join(touched, "user_id", "left_anti"))
-        return cells, similar_pairs(active, threshold, others=untouched)
+        unchanged = {"changed": F.lit(False), "rising": F.lit(False)}
+        untouched = on_same_items.join(touched, "user_id", "left_anti").withColumns(unchanged)
+        around = materialize(active.unionByName(untouched))
 
-    def stored_pairs(touched: DataFrame) -> DataFrame:
-        as_a, as_b = (store.read(NEIGHBOR_PAIRS, touched.toDF(end)) for end in NEIGHBOR_PAIRS.key)
-        return materialize(as_a.union(as_b).distinct())
+        def new_coclicks() -> DataFrame:
+            earlier_clicks = around.where("squares > 0 AND NOT rising")
+            return copairs(around.where("rising"), USERS, earlier_clicks)
 
-    def later_load() -> list[Change]:
-        touched = materialize(interactions.select("user_id").distinct())
-        (cells, fresh), stored = concurrently(
-            store.spark, lambda: rescore(touched), lambda: stored_pairs(touched)
+        coclicks, stored = concurrently(
+            store.spark, new_coclicks, lambda: _affected_pairs(store, around)
         )
-        return [USER_CELLS.upsert(cells), NEIGHBOR_PAIRS.revise(stored, fresh)]
+        fresh = rescored(coclicks.unionByName(stored, allowMissingColumns=True), around)
+        revised = NEIGHBOR_PAIRS.revise(stored, fresh.where(F.col("similarity") > threshold))
+        return [USER_CELLS.upsert(cells), revised]
 
     return store.commit_once(load_id, later_load if store.folders(USER_CELLS) else first_load)
+
+
+def _touched_cells(store: Store, interactions: DataFrame, min_interactions: int) -> DataFrame:
+    """All cells of the load's users. ``rising`` marks clicks that no pair has seen yet."""
+    arrived = to_cells(interactions)
+    earlier = store.read(USER_CELLS, matching=arrived.select("user_id"))
+    merged = (
+        arrived.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("user_id", "item_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in CELL_SUMS),
+            F.expr("bool_or(activity IS NULL) AS changed"),
+            F.expr(f"bool_or(squares > 0 AND nvl(activity < {min_interactions}, true)) AS rising"),
+        )
+    )
+    return with_activity(materialize(merged), "user_id")
+
+
+def _affected_pairs(store: Store, cells: DataFrame) -> DataFrame:
+    """The stored pairs in which one user's changed cell is on an item that the other has too."""
+    edges = symmetrize_pairs(store.read(NEIGHBOR_PAIRS), "id_a", "id_b")
+    changed = side(cells.where("changed"), USERS, "a")
+    of_changed = materialize(edges.join(changed.select("id_a").distinct(), "id_a", "left_semi"))
+    shared = fanout_join(of_changed, changed, ["id_a"]).join(
+        side(cells, USERS, "b"), ["id_b", "item_id"]
+    )
+    columns = "id_a", "id_b", "activity_a", "activity_b", "n", "similarity"
+    return materialize(oriented(shared.select(*columns)).distinct())

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgraph.operators import best_pairs, neighbors, pairs
-from reachgraph.operators.similarity import neighbor_edges, similar_pairs
+from reachgraph.operators import crowds, neighbors
+from reachgraph.operators.similarity import neighbor_edges
 from reachgraph.plans import user_model
 from reachgraph.queries import inputs
 from reachgraph.sources import graph_store
 from reachgraph.sources.replay import as_loads, as_neighbor_files
+from reachgraph.sources.store import Store
 from reachgraph.sources.tables import read_table
 from reachgraph.workspace import scratch_path
 
@@ -41,10 +42,10 @@ def neighbor_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the graph from raw impression files; return its edges and user count."""
     source, header = inputs.impression_files(spark, sf_dir)
-    edges = user_model.build_similarity_model(spark, source, scratch_path(spark, "graph"), header)
-    return edges.withColumn(
-        "model_users", F.lit(user_model.count_model_users(edges)).cast("bigint")
-    )
+    path = scratch_path(spark, "graph")
+    edges = user_model.build_similarity_model(spark, source, path, header)
+    model_users = graph_store.count_users(Store(spark, path))
+    return edges.withColumn("model_users", F.lit(model_users).cast("bigint"))
 
 
 def merge_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,17 +57,17 @@ def merge_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_similarity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every active user's neighbors, found without pairing all viewers of popular publishers."""
-    cells = inputs.active_user_cells(spark, sf_dir)
-    edges = pairs.symmetrize_pairs(similar_pairs(cells), "user_id", "neighbor_id")
-    users = cells.selectExpr("user_id", "activity AS n_interactions").distinct()
-    lists = neighbors.neighbor_summary(edges).select("user_id", "neighbor_ids")
-    return users.join(lists, "user_id", "left").fillna({"neighbor_ids": ""})
+    """Every active user's neighbors, found without pairing the users of popular publishers."""
+    return crowds.neighbor_ids(inputs.active_user_cells(spark, sf_dir)).selectExpr(
+        "user_id",
+        "activity AS n_interactions",
+        "array_join(CAST(neighbor_ids AS array<string>), ',') AS neighbor_ids",
+    )
 
 
 def top_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's ten most similar users."""
-    return best_pairs.top_neighbors(inputs.active_user_cells(spark, sf_dir))
+    return crowds.top_neighbors(inputs.active_user_cells(spark, sf_dir))
 
 
 def read_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:

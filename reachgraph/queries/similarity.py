@@ -91,7 +91,7 @@ def top_item_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of each stage of the user model."""
+    """The size of each stage of the user and publisher models."""
     return similarity.model_counts(inputs.click_cells(spark, sf_dir))
 
 

@@ -76,7 +76,9 @@ SELECT (SELECT count(*) FROM interactions) AS interactions,
     coalesce(sum(n), 0)::BIGINT AS matches, count(*) AS scored_pairs,
     matches - scored_pairs AS merged_rows,
     (SELECT count(*) FROM neighbor_pairs) AS kept_pairs,
-    (SELECT count(DISTINCT user_id) FROM fresh_edges) AS model_users
+    (SELECT count(DISTINCT user_id) FROM fresh_edges) AS model_users,
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM item_pairs) AS item_matches,
+    (SELECT count(*) FROM item_pairs) AS item_pairs
 FROM user_pairs"""
 
 ITEM_MODEL_COUNTS = f"""{_WITH_PAIRS}

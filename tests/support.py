@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reachgraph.operators import (
     best_pairs,
     browsing,
+    crowds,
     factor_search,
-    factors,
-    lists,
+    least_squares,
     recommend,
     skew,
 )
@@ -32,6 +32,8 @@ from reachgraph.sources.tables import SCHEMAS, table_path
 
 def data_folder(scale: str) -> str:
     """One of the supplied table folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -42,16 +44,16 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "HOT_ROWS", 3)
         patch.setattr(skew, "TILE_ROWS", 3)
         patch.setattr(skew, "MAX_TILED_KEYS", 5)
-        patch.setattr(lists, "LIST_LENGTH", 3)
         patch.setattr(replay, "ENTRIES_PER_FILE", 2)
         patch.setattr(recommend, "GROUP_RATINGS", 20)
         patch.setattr(recommend, "TILE_EDGES", 30)
-        patch.setattr(factors, "SHARD_CELLS", 5)
+        patch.setattr(least_squares, "PART_CELLS", 5)
         patch.setattr(factor_search, "BLOCK_ITEMS", 2)
         patch.setattr(factor_search, "MAX_LENGTH_STEPS", 3)
-        patch.setattr(best_pairs, "EARLY_CLICKERS", 2)
+        patch.setattr(crowds, "CROWD_CLICKERS", 2)
+        patch.setattr(crowds, "CROWDED_ITEMS", 3)
         patch.setattr(best_pairs, "WIDE_USER_ITEMS", 2)
-        patch.setattr(browsing, "PACKED_HOSTS", 4)
+        patch.setattr(browsing, "RUN_LENGTH", 3)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

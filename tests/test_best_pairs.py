@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import cosine, pearson
-from reachgraph.operators import best_pairs
+from reachgraph.operators import best_pairs, crowds, pairs
 from reachgraph.operators.interactions import active_cells, to_cells
 from reachgraph.operators.pairs import ITEMS, USERS, symmetrize_pairs
 from reachgraph.operators.ranking import best_first, top_ranked
 from reachgraph.operators.similarity import scored_pairs
+from reachgraph.plans import user_model
+from reachgraph.sources.store import Store
 from tests.support import assert_same_table
 
 
@@ -28,22 +30,68 @@ def interactions(spark):
     return spark.createDataFrame(rows, ["user_id", "item_id", "rating"])
 
 
-@pytest.mark.parametrize(("early", "limit"), [(2, 3), (30, 3), (30, 40)])
-def test_top_neighbors(interactions, monkeypatch, early, limit):
-    monkeypatch.setattr(best_pairs, "EARLY_CLICKERS", early)
-    cells = active_cells(interactions)
+def all_edges(cells):
     neighbors = scored_pairs(cells, USERS, cosine()).where("similarity > 0.5")
-    edges = symmetrize_pairs(neighbors, "user_id", "neighbor_id")
-    expected = top_ranked(edges, ["user_id"], best_first("similarity", "neighbor_id"), limit)
-    assert_same(best_pairs.top_neighbors(cells, limit), expected)
+    return symmetrize_pairs(neighbors, "user_id", "neighbor_id")
+
+
+def mixed_crowd(spark, users):
+    """Users with three impressions of one publisher, of which they clicked one, two or three."""
+    return spark.range(3 * users).selectExpr(
+        "id div 3 AS user_id", "7L AS item_id", "int(id % 3 <= user_id % 3) AS rating"
+    )
+
+
+@pytest.fixture
+def formed_pairs(monkeypatch):
+    """Counts the rows of every join that pairs cells."""
+    counts, join = [], pairs.fanout_join
+
+    def counting(*args, **options):
+        counts.append((joined := join(*args, **options)).count())
+        return joined
+
+    for module in (pairs, crowds, user_model):
+        monkeypatch.setattr(module, "fanout_join", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("clickers", "limit"), [(2, 3), (30, 3), (30, 40), (1000, 3)])
+def test_top_neighbors(interactions, monkeypatch, clickers, limit):
+    monkeypatch.setattr(crowds, "CROWD_CLICKERS", clickers)
+    cells = active_cells(interactions)
+    order = best_first("similarity", "neighbor_id")
+    expected = top_ranked(all_edges(cells), ["user_id"], order, limit)
+    assert_same(crowds.top_neighbors(cells, limit), expected)
 
 
-def test_top_neighbors_of_a_crowd_too_large_to_pair(spark, monkeypatch):
-    monkeypatch.setattr(best_pairs, "EARLY_CLICKERS", 3)
-    crowd = spark.range(300_000).selectExpr("id div 3 AS user_id", "7L AS item_id", "1 AS rating")
-    found = best_pairs.top_neighbors(active_cells(crowd), limit=2)
+def test_top_neighbors_of_a_crowd_too_large_to_pair(spark, formed_pairs):
+    found = crowds.top_neighbors(active_cells(mixed_crowd(spark, 100_000)), limit=2)
     assert found.count() == 200_000
-    assert found.where("user_id > 1 AND neighbor_id != rank - 1").isEmpty()
+    assert found.where("user_id > 5 AND neighbor_id != 3 * rank - 1").isEmpty()
+    assert sum(formed_pairs) < 20 * 100_000
+
+
+@pytest.mark.parametrize("clickers", [2, 30])
+def test_lists_shared_by_crowds_are_exact(interactions, monkeypatch, clickers):
+    monkeypatch.setattr(crowds, "CROWD_CLICKERS", clickers)
+    cells = active_cells(interactions)
+    found = crowds.neighbor_ids(cells).selectExpr("user_id", "explode(neighbor_ids) AS neighbor_id")
+    assert_same(found, all_edges(cells))
+
+
+def test_crowds_and_small_loads_form_far_fewer_pairs_than_a_build(spark, tmp_path, formed_pairs):
+    def pairs_formed_by(job):
+        formed_pairs.clear()
+        job()
+        return sum(formed_pairs)
+
+    log, store = mixed_crowd(spark, 400), Store(spark, str(tmp_path))
+    build = pairs_formed_by(lambda: user_model.merge_similarity_model(store, log, "first"))
+    load = spark.range(10).selectExpr("id AS user_id", "id + 8 AS item_id", "1 AS rating")
+    merge = pairs_formed_by(lambda: user_model.merge_similarity_model(store, load, "second"))
+    assert merge < build / 50
+    assert pairs_formed_by(lambda: crowds.neighbor_ids(active_cells(log))) < build / 50
 
 
 def test_item_lists_with_a_robot(interactions, monkeypatch):
