@@ -7,7 +7,6 @@ is the sum, over the distinct query terms, of their weights, with -1 for each te
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +34,10 @@ def _counted(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
 
 
-def _weigh(counts: DataFrame, documents: DataFrame) -> DataFrame:
+def _weigh(counts: DataFrame, corpus_size: int) -> DataFrame:
     """Counts are materialized, so each text is split once though they are read several times."""
-    counts, corpus_size = concurrently(
-        documents.sparkSession, partial(materialize, counts), documents.count
-    )
     weight = F.col("tf") * F.log((corpus_size + 1) / (F.col("df") + 1))
-    weighted = with_group_size(counts, ["term"], "df")
+    weighted = with_group_size(materialize(counts), ["term"], "df")
     return weighted.select("doc_id", "term", "tf", weight.alias("weight"))
 
 
@@ -58,7 +54,7 @@ def term_weights(documents: DataFrame) -> DataFrame:
     )
     run = "struct(words[at] AS term, at - nvl(get(ends, n - 1), -1L) AS tf)"
     counts = runs.selectExpr("doc_id", f"inline(transform(ends, (at, n) -> {run}))")
-    return _weigh(counts, documents)
+    return _weigh(counts, documents.count())
 
 
 def _score(n_terms: Column) -> Column:
@@ -77,7 +73,7 @@ def score_documents(
     wanted = sorted({term.lower() for term in query})
     is_wanted = F.col("term").isin(wanted)
     if weights is None:
-        weights = _weigh(_counted(_occurrences(documents).where(is_wanted)), documents)
+        weights = _weigh(_counted(_occurrences(documents).where(is_wanted)), documents.count())
     hits = weights.where(is_wanted).select("doc_id", "weight")
     return (
         hits.unionByName(documents.select("doc_id"), allowMissingColumns=True)
@@ -114,12 +110,15 @@ def search_documents(
     asked = asked.where("top_count > 0").withColumn("n_terms", F.size("terms"))
     request = ["request_id", "top_count", "n_terms"]
     asked_terms = asked.select(*request, F.explode("terms").alias("term"))
+    corpus_size, longest = concurrently(
+        documents.sparkSession, documents.count, lambda: largest(asked, "top_count")
+    )
+    longest = min(longest, corpus_size)
     if weights is None:
         occurrences = _occurrences(documents).join(asked_terms, "term", "left_semi")
-        weights = _weigh(_counted(occurrences), documents)
+        weights = _weigh(_counted(occurrences), corpus_size)
     hits = weights.join(asked_terms, "term").select(*request, "doc_id", "weight")
 
-    longest = min(largest(asked, "top_count"), documents.count())
     first_documents = top_ranked(documents.select("doc_id"), [], ["doc_id"], longest, "place")
     places = F.sequence(F.lit(1), F.least("top_count", F.lit(longest)))
     fallbacks = asked.select(*request, F.explode(places).alias("place"))
