@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -25,11 +25,13 @@ from reachgraph.operators.segments import as_segment
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
 from reachgraph.plans import item_model, pageviews, segments, user_model
 from reachgraph.plans.lookalike import expand_requests, expand_segment
+from reachgraph.plans.ratings import read_receipts
 from reachgraph.plans.refresh import refresh_audiences
 from reachgraph.queries.catalog import QUERIES
 from reachgraph.session import build_session
 from reachgraph.sources.graph_store import Layout, read_neighbors
 from reachgraph.sources.json_records import to_json_records, write_json_records
+from reachgraph.sources.segment_files import SegmentFileError
 from reachgraph.sources.segment_store import (
     SaveMode,
     SegmentExistsError,
@@ -41,6 +43,16 @@ from reachgraph.sources.tables import SCHEMAS
 from reachgraph.workspace import materialize
 
 PREVIEW_ROWS = 20
+# Reported in one line, without a traceback.
+USER_ERRORS = (
+    AnalysisException,
+    ArgumentTypeError,
+    FileNotFoundError,
+    json.JSONDecodeError,
+    SegmentExistsError,
+    SegmentFileError,
+    UnknownSegmentError,
+)
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -102,10 +114,16 @@ def list_segments(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def import_segments(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Import JSON array files of segments into a segment store."""
+    """Import JSON arrays or JSON Lines of segments into a segment store."""
     return segments.import_segments(spark, args.source, args.segments)
 
 
+def export_segments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export a segment store as one file with one JSON array."""
+    path = segments.export_segments(spark, args.segments, args.export)
+    return spark.range(1).select(F.lit(path).alias("file"))
+
+
 def build_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the neighbor graph from raw impression files, and count the users in it."""
     edges = user_model.build_similarity_model(
@@ -152,10 +170,10 @@ def build_item_model(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def add_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge JSON Lines of rating uploads into the item model, each upload once."""
-    uploads = _json_lines(spark, args.uploads, "rating_uploads")
-    count = item_model.refresh_item_model(Store(spark, args.model), uploads)
-    return _one_row(spark, new_uploads=count)
+    """Merge JSON Lines of rating uploads into the item model, each once, and give receipts."""
+    uploads, store = _json_lines(spark, args.uploads, "rating_uploads"), Store(spark, args.model)
+    item_model.refresh_item_model(store, uploads)
+    return read_receipts(store).join(uploads, "upload_id", "left_semi").orderBy("upload_id")
 
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,7 +202,19 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
-    return QUERIES[args.name](spark, args.tables)
+    parameters, values = _parameters(QUERIES[args.name]), {}
+    for name, _, text in (setting.partition("=") for setting in args.settings):
+        if name not in parameters:
+            raise ArgumentTypeError(f"{args.name} takes {', '.join(parameters) or 'no parameter'}.")
+        value = text if parameters[name].startswith("str") else json.loads(text)
+        values[name] = rules.rule_from_dict(value) if parameters[name] == "Rule" else value
+    return QUERIES[args.name](spark, args.tables, **values)
+
+
+def _parameters(function: Callable) -> dict[str, str]:
+    """A query's own parameters, with the names of their types."""
+    own = list(inspect.signature(function).parameters.values())[2:]
+    return {parameter.name: parameter.annotation for parameter in own}
 
 
 def _summary(function: Callable) -> str:
@@ -224,6 +254,7 @@ def build_parser() -> ArgumentParser:
 
     add(list_segments, "segments")
     add(import_segments, "source", "segments")
+    add(export_segments, "segments", "export")
 
     sub = add(build_model, "source", "graph")
     sub.add_argument("--min-interactions", type=int, default=MIN_INTERACTIONS)
@@ -262,6 +293,9 @@ def build_parser() -> ArgumentParser:
     sub = add(query)
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("tables")
+    sub.add_argument(
+        "settings", nargs="*", metavar="parameter=value", help="text as it is, others as JSON"
+    )
     sub.epilog = "\n".join(f"{name:28} {_summary(function)}" for name, function in QUERIES.items())
     return parser
 
@@ -283,5 +317,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reachgraph").setLevel(logging.INFO)
     try:
         _deliver(args.command(build_session(), args), args)
-    except (AnalysisException, FileNotFoundError, SegmentExistsError, UnknownSegmentError) as error:
+    except USER_ERRORS as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")

@@ -13,6 +13,7 @@ _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _PLAIN_INTEGER = r"\A(?:0|-?[1-9]\d{0,18})\z"
 _DECIMAL = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _DATE = r"\A\s*(?!0000)\d{4}(?:-\d\d?-\d\d?[ T]|(?:-\d\d?){0,2}\s*\z)"
+_TIME = r"\A\s*((?!0000)\d{4}-\d\d?-\d\d?[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
 
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
@@ -40,6 +41,12 @@ def visit_date(hit_time: Column) -> Column:
     return _cast_matching(hit_time, _DATE, "date")
 
 
+def visit_time(hit_time: Column) -> Column:
+    """The time in ``yyyy-m-d HH:mm:ss``, or with a ``T``. Whatever follows it is ignored."""
+    start = F.regexp_extract(hit_time, _TIME, 1)
+    return F.when(start != "", start.try_cast("timestamp_ntz"))
+
+
 def visitor_as_user(visitor_id: Column) -> Column:
     """The user whose id is spelled exactly like the visitor's: ``7``, but not ``007`` or ``+7``."""
     return _cast_matching(visitor_id, _PLAIN_INTEGER, "bigint")

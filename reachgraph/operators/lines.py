@@ -101,17 +101,35 @@ def parse_impression_lines(lines: DataFrame, header: str | None) -> Parsed:
     )
 
 
+def _rating_fields(line: Column) -> dict[str, Column]:
+    fields = F.split(line, ",", 3)
+    return {"item_id": parse_integer(F.get(fields, 0)), "rating": parse_decimal(F.get(fields, 1))}
+
+
 def parse_rating_uploads(uploads: DataFrame) -> Parsed:
     """Ratings from payloads of ``item,rating`` lines. A bad line does not spoil its upload."""
     lines = uploads.select(
         "upload_id", "user_id", F.posexplode(F.split("payload", "\n")).alias("line_no", "line")
     ).where(F.col("line").rlike(r"\S"))
-    fields = F.split("line", ",", 3)
-    parsed = lines.withColumns(
-        {"item_id": parse_integer(F.get(fields, 0)), "rating": parse_decimal(F.get(fields, 1))}
-    )
+    parsed = lines.withColumns(_rating_fields(F.col("line")))
     good = F.isnotnull("item_id") & F.isnotnull("rating")
     return Parsed(
         parsed.where(good).select("user_id", "item_id", "rating", "upload_id"),
         parsed.where(~good).select(*lines.columns),
     )
+
+
+def upload_receipts(uploads: DataFrame) -> DataFrame:
+    """Each upload's good ``ratings`` in posted order, and its lines ``accepted`` and ``rejected``."""
+
+    def parse(line: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in _rating_fields(line).items()))
+
+    lines = F.expr(r"filter(split(nvl(payload, ''), '\n'), line -> line RLIKE r'\S')")
+    return uploads.withColumn("lines", F.transform(lines, parse)).selectExpr(
+        "upload_id",
+        "user_id",
+        "filter(lines, line -> line.item_id IS NOT NULL AND line.rating IS NOT NULL) AS ratings",
+        "bigint(size(ratings)) AS accepted",
+        "size(lines) - accepted AS rejected",
+    )

@@ -7,32 +7,53 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.operators.lines import parse_rating_uploads
+from reachgraph.operators.lines import parse_rating_uploads, upload_receipts
 from reachgraph.sources.logs import REJECTED_RATINGS
 from reachgraph.sources.store import Change, Store, Table
-from reachgraph.workspace import materialize
+from reachgraph.workspace import ScratchScope, materialize
 
 RATINGS = Table("ratings", "user_id bigint, item_id bigint, rating double, upload_id bigint")
 APPLIED_UPLOADS = Table("uploads", "upload_id bigint")
+# JSON Lines: each upload with its accepted ratings as ``[user, item, rating]`` triples.
+RECEIPTS = Table("receipts", "record string", format="text")
 
 # The load id of the ratings that a store starts from.
 FIRST_LOAD = "ratings"
 
 
+def _receipt_records(uploads: DataFrame) -> DataFrame:
+    """A Spark array has one type, which would turn ids into doubles, so triples are formatted."""
+    triples = "transform(ratings, r -> format_string('[%s,%s,%s]', user_id, r.item_id, r.rating))"
+    layout = '{"upload_id":%s,"user_id":%s,"accepted":%s,"rejected":%s,"ratings":[%s]}'
+    fields = "upload_id", "user_id", "accepted", "rejected", F.array_join(F.expr(triples), ",")
+    return upload_receipts(uploads).select(F.format_string(layout, *fields).alias("record"))
+
+
+def read_receipts(store: Store) -> DataFrame:
+    """The receipts of all applied uploads, in the shape that ``upload_receipts`` gives."""
+    schema = (
+        "upload_id bigint, user_id bigint, ratings array<array<string>>, accepted bigint, "
+        "rejected bigint"
+    )
+    records = store.read(RECEIPTS).select(F.inline(F.array(F.from_json("record", schema))))
+    ratings = "transform(ratings, r -> (bigint(r[1]) AS item_id, double(r[2]) AS rating))"
+    return records.withColumn("ratings", F.expr(ratings))
+
+
 def apply_new_uploads(
     store: Store, uploads: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]
 ) -> int:
     """Commit ``changes(ratings)`` for the uploads not applied before; return their number.
 
-    Their bad lines are quarantined, and their ids recorded, in the same commit.
+    The same commit quarantines their bad lines, records their ids and adds their ``RECEIPTS``.
     """
     unseen = uploads.join(store.read(APPLIED_UPLOADS), "upload_id", "left_anti")
-    unseen = materialize(unseen.dropDuplicates(["upload_id"]))
-    count = unseen.count()
-    if count:
-        ratings, rejected = parse_rating_uploads(unseen)
-        records = REJECTED_RATINGS.append(rejected), APPLIED_UPLOADS.append(unseen)
-        store.commit(*changes(ratings), *records)
+    with ScratchScope(store.spark):
+        unseen = materialize(unseen.dropDuplicates(["upload_id"]))
+        if count := unseen.count():
+            ratings, rejected = parse_rating_uploads(unseen)
+            records = REJECTED_RATINGS.append(rejected), APPLIED_UPLOADS.append(unseen)
+            store.commit(*changes(ratings), *records, RECEIPTS.append(_receipt_records(unseen)))
     return count
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachgraph.operators import audiences, sketches
+from reachgraph.operators import audiences, sessions, sketches
 from reachgraph.plans import pageviews as jobs
 from reachgraph.queries import inputs
 from reachgraph.sources.json_records import export_json_records
@@ -57,6 +57,11 @@ def visitor_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audiences.visitor_retention(inputs.pageviews(spark, sf_dir))
 
 
+def visitor_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each visitor's browsing sessions, with their length and their entry and exit hosts."""
+    return sessions.visitor_sessions(inputs.pageviews(spark, sf_dir))
+
+
 def host_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The intersection and union sizes of every two hosts that share a visitor."""
     return audiences.host_overlap(inputs.pageviews(spark, sf_dir))

@@ -54,3 +54,26 @@ SELECT a.host AS host_a, b.host AS host_b, a.size AS size_a, b.size AS size_b,
     count(*) / sqrt(a.size * b.size) AS similarity
 FROM sized a JOIN sized b ON a.visitor_id = b.visitor_id AND a.host < b.host
 GROUP BY a.host, b.host, a.size, b.size"""
+
+_CLOCK = r"^[\s\v]*(\d{4}-\d\d?-\d\d?)[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
+
+VISITOR_SESSIONS = f"""
+WITH {PAGEVIEWS},
+timed AS (
+    SELECT visitor_id, host,
+        visit_date + TRY_CAST(regexp_extract(hit_time, '{_CLOCK}', 2) AS TIME) AS seen
+    FROM identified WHERE seen IS NOT NULL
+),
+paused AS (
+    SELECT *, seen - lag(seen) OVER (PARTITION BY visitor_id ORDER BY seen) AS pause FROM timed
+),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (pause > INTERVAL 30 MINUTE)
+        OVER (PARTITION BY visitor_id ORDER BY seen) AS session_no
+    FROM paused
+)
+SELECT visitor_id, session_no, min(seen) AS started_at,
+    date_diff('second', min(seen), max(seen)) AS seconds, count(*) AS page_views,
+    count(DISTINCT host) AS n_hosts, first(host ORDER BY seen, host) AS entry_host,
+    last(host ORDER BY seen, host) AS exit_host
+FROM numbered GROUP BY visitor_id, session_no"""

@@ -131,11 +131,13 @@ usable AS (
 _DECIMAL_DIGITS = r"(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 UPLOADED_RATINGS = f"""
-uploaded AS (
-    SELECT user_id, {number_in("f[1]")} AS item_id,
-        {number_in("f[2]", _DECIMAL_DIGITS, "DOUBLE")} AS rating, upload_id
+upload_lines AS (
+    SELECT *, {number_in("string_split(line, ',')[1]")} AS item_id,
+        {number_in("string_split(line, ',')[2]", _DECIMAL_DIGITS, "DOUBLE")} AS rating,
+        (item_id IS NOT NULL AND isfinite(rating)) IS TRUE AS good
     FROM (
-        SELECT *, string_split(unnest(string_split(payload, chr(10))), ',') AS f FROM rating_uploads
+        SELECT upload_id, user_id, unnest(lines) AS line, unnest(range(len(lines))) AS line_no
+        FROM (SELECT *, string_split(payload, chr(10)) AS lines FROM rating_uploads)
     )
-    WHERE item_id IS NOT NULL AND isfinite(rating)
-)"""
+),
+uploaded AS (SELECT user_id, item_id, rating, upload_id FROM upload_lines WHERE good)"""

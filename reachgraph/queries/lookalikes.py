@@ -108,6 +108,16 @@ def lookalike_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return expansion.backtest(saved_segments(spark, sf_dir), _neighbor_edges(spark, sf_dir), known)
 
 
+def lookalike_click_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each request's seeds and new users click, compared with everyone."""
+    return expansion.click_lift(
+        _requests(spark, sf_dir),
+        saved_segments(spark, sf_dir),
+        stored_edges(spark, sf_dir),
+        inputs.interactions(spark, sf_dir),
+    )
+
+
 def lookalike_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reachable user's distance from the campaign host's audience."""
     return graph.lookalike_hops(_neighbor_edges(spark, sf_dir), _campaign_seeds(spark, sf_dir))

@@ -90,3 +90,25 @@ FROM (
         (SELECT count(*) FROM found_users f WHERE f.name = h.name) AS found
     FROM hidden_users h GROUP BY name
 )"""
+
+LOOKALIKE_CLICK_LIFT = f"""
+WITH {SEGMENTS}, {INTERACTIONS},
+seeds AS (
+    SELECT request_id, TRY_CAST(member_id AS BIGINT) AS user_id
+    FROM lookalike_requests JOIN members USING (name) WHERE user_id::VARCHAR = member_id
+),
+audiences AS (
+    SELECT *, 'seeds' AS audience FROM seeds
+    UNION ALL SELECT *, 'lookalikes'
+    FROM (SELECT request_id, neighbor_id FROM ({SEED_NEIGHBORS}) EXCEPT SELECT * FROM seeds)
+)
+SELECT request_id, audience, count(DISTINCT a.user_id) AS users,
+    count(DISTINCT i.user_id) AS shown_users, count(rating) AS n_interactions,
+    coalesce(sum(rating), 0)::BIGINT AS n_clicks, avg(rating) AS click_rate,
+    avg(rating) / nullif((SELECT avg(rating) FROM interactions), 0) AS lift
+FROM (
+    SELECT request_id, unnest(['seeds', 'lookalikes']) AS audience
+    FROM lookalike_requests JOIN entries USING (name)
+)
+LEFT JOIN audiences a USING (request_id, audience) LEFT JOIN interactions i ON a.user_id = i.user_id
+GROUP BY request_id, audience"""

@@ -65,6 +65,16 @@ def add_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(rating_jobs.RATINGS)
 
 
+def rating_upload_receipts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add all uploads, and answer each with its accepted ratings and the number of bad lines."""
+    store = inputs.new_store(spark, "ratings")
+    rating_jobs.add_ratings(store, read_table(spark, sf_dir, "rating_uploads"))
+    lines = rating_jobs.read_receipts(store).selectExpr(
+        "*", "posexplode_outer(ratings) AS (position, line)"
+    )
+    return lines.select("upload_id", "user_id", "position", "line.*", "accepted", "rejected")
+
+
 def refresh_item_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored item similarities after the uploads have been merged in, and as they were."""
     store = inputs.new_store(spark, "item-model")

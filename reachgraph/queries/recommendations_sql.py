@@ -68,3 +68,17 @@ together AS (SELECT * FROM usable UNION ALL SELECT user_id, item_id, rating FROM
 SELECT id_a, id_b, later.n, later.cosine AS similarity, earlier.cosine AS old_similarity
 FROM ({pair_sums_of("together", "item_id", "user_id")}) later
 LEFT JOIN ({pair_sums_of("usable", "item_id", "user_id")}) earlier USING (id_a, id_b)"""
+
+RATING_UPLOAD_RECEIPTS = rf"""
+WITH {UPLOADED_RATINGS},
+counts AS (
+    SELECT upload_id, u.user_id, count(*) FILTER (good) AS accepted,
+        count(*) FILTER (NOT good AND regexp_matches(line, '[^\s\v]')) AS rejected
+    FROM rating_uploads u LEFT JOIN upload_lines USING (upload_id) GROUP BY ALL
+)
+SELECT upload_id, user_id, position, item_id, rating, accepted, rejected
+FROM counts LEFT JOIN (
+    SELECT upload_id, item_id, rating,
+        (row_number() OVER (PARTITION BY upload_id ORDER BY line_no) - 1)::INT AS position
+    FROM upload_lines WHERE good
+) USING (upload_id)"""

@@ -5,7 +5,7 @@ import pytest
 
 from reachgraph.cli import main
 from tests.odd_tables import HEADER, impression_line, navigation_line, write_tables
-from tests.support import data_folder, json_lines, write_lines
+from tests.support import data_folder, json_lines, json_lines, write_lines
 
 
 @pytest.fixture
@@ -52,10 +52,14 @@ def test_the_recommender_answers_from_its_stored_model(run, tmp_path):
     assert run("recommend", model, 1) == [{"user_id": 1, "rank": 1, "item_id": 30, "prediction": 2}]
     assert run("predict", model, 3, 20)[0]["prediction"] is None
 
-    upload = json.dumps({"upload_id": 1, "user_id": 3, "payload": "10,5\n30,3"})
+    upload = json.dumps({"upload_id": 1, "user_id": 3, "payload": "10,5\nbad\n30,3"})
     uploads = write_lines(tmp_path / "uploads", a=[upload])
-    assert run("add-ratings", uploads, model) == [{"new_uploads": 1}]
-    assert run("add-ratings", uploads, model) == [{"new_uploads": 0}]
+    accepted = [{"item_id": 10, "rating": 5}, {"item_id": 30, "rating": 3}]
+    receipt = {"upload_id": 1, "user_id": 3, "ratings": accepted, "accepted": 2, "rejected": 1}
+    for _ in range(2):
+        assert run("add-ratings", uploads, model) == [receipt]
+    (folder,) = (model / "receipts").iterdir()
+    assert [record["ratings"] for record in json_lines(folder)] == [[[3, 10, 5], [3, 30, 3]]]
     assert run("predict", model, 3, 20)[0]["prediction"] == 4
 
 
@@ -81,3 +85,13 @@ def test_a_mistyped_store_is_an_error_and_not_an_empty_result(run, tmp_path, cap
 def test_a_ready_made_query(run):
     preview = run("query", "head_rows", data_folder("sf0.001"))
     assert sorted(record["position"] for record in preview) == list(range(1, 16))
+
+
+def test_a_query_takes_parameters(run, tmp_path, capsys):
+    day = date(2024, 2, 5)
+    write_tables(tmp_path, impressions=[(1, item, "True", day) for item in (10, 20, 30)])
+    found = run("query", "pairs_for_entity", tmp_path, "entity_id=30")
+    assert sorted((pair["id_a"], pair["id_b"]) for pair in found) == [(10, 30), (20, 30)]
+    with pytest.raises(SystemExit):
+        run("query", "pairs_for_entity", tmp_path, "item=30")
+    assert "takes entity_id" in capsys.readouterr().err
