@@ -5,6 +5,7 @@ All functions take ``visits``: distinct ``host, visitor_id`` rows. Every host co
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
@@ -72,10 +73,10 @@ def _indicators(indices: str, size: int) -> Column:
 def visitor_clusters(visits: DataFrame, n_clusters: int = 8, tolerance: float = 1e-3) -> DataFrame:
     """``visitor_id, n_hosts, cluster`` by k-means on each visitor's unit vector of hosts.
 
-    The centers are a table with a row for each host. They start at the most visited hosts, with
-    one left for everybody else, and move until a pass lowers the sum of squared distances by
-    less than the share ``tolerance``. A center that is left without visitors starts again at the
-    host that the others explain worst.
+    The centers are a table with a row for each host. The first clusters are the audiences of the
+    most visited hosts, with one left for everybody else, and a cluster that empties starts again
+    with the audience of the host that the others explain worst. Passes go on until one lowers the
+    sum of squared distances by less than the share ``tolerance``.
     """
     clusters = range(n_clusters)
     sums = (F.expr(f"sum(if(cluster = {k}, value, 0)) AS sum{k}") for k in clusters)
@@ -87,40 +88,45 @@ def visitor_clusters(visits: DataFrame, n_clusters: int = 8, tolerance: float =
         hosts = materialize(entries.groupBy("host").agg(F.count("*").alias("error")))
         # Each center's weight at a host, and its squared length.
         centers = {0: (F.lit(0.0), 0.0)}
-        cost = float("inf")
+        best, cost = None, math.inf
         with (
             RepeatedLookup(entries, ["host"]) as by_host,
             RepeatedLookup(entries, ["visitor_id"]) as by_visitor,
         ):
             while True:
                 idle = [k for k in clusters if k not in centers]
-                worst = hosts.orderBy(F.desc(F.round("error", 6)), "host").take(len(idle))
-                for k, row in zip(idle, worst):
-                    centers[k] = F.when(F.col("host") == row.host, 0.5).otherwise(0.0), 0.25
-                assigned = materialize(_nearest(by_host, hosts, centers))
+                unexplained = hosts.withColumn("error", F.round("error", 6)).where("error > 0")
+                worst = unexplained.orderBy(F.desc("error"), "host").take(len(idle))
+                starts = {k: row.host for k, row in zip(idle, worst)}
+                assigned = materialize(_nearest(by_host, hosts, centers, starts))
                 members = by_visitor.join(assigned.select("visitor_id", "cluster"))
                 hosts = materialize(members.groupBy("host").agg(*per_host))
                 hosts, centers, lower = _means(hosts, clusters)
                 if cost - lower <= tolerance * max(lower, 1):
-                    return scope.keep(assigned)
-                cost = lower
+                    return scope.keep(assigned if lower < cost else best)
+                best, cost = assigned, lower
 
 
 def _nearest(
-    by_host: RepeatedLookup, hosts: DataFrame, centers: dict[int, tuple[Column, float]]
+    by_host: RepeatedLookup,
+    hosts: DataFrame,
+    centers: dict[int, tuple[Column, float]],
+    starts: dict[int, str],
 ) -> DataFrame:
-    """The center closest to each visitor. All visitors have length 1, which is left out."""
+    """Each visitor's cluster: one that starts at a host of theirs, or else the closest center."""
     # Whole numbers add up alike in any order, so visitors with the same hosts never part.
     grain = 2.0**40
     weights = ((weight * grain).cast("bigint").alias(f"w{k}") for k, (weight, _) in centers.items())
+    # All visitors have length 1, which is therefore left out.
     distances = (
         F.struct(square - 2 * F.sum(f"w{k}") / grain / F.sqrt("n_hosts"), F.lit(k).alias("cluster"))
         for k, (_, square) in centers.items()
     )
+    started = (F.max(F.when(F.col("host") == host, k)) for k, host in starts.items())
     return (
         by_host.join(hosts.select("host", *weights))
         .groupBy("visitor_id", "n_hosts")
-        .agg(F.array_min(F.array(*distances))["cluster"].alias("cluster"))
+        .agg(F.coalesce(*started, F.array_min(F.array(*distances))["cluster"]).alias("cluster"))
     )
 
 

@@ -2,6 +2,8 @@
 
 The *seeds* of a segment are its members that are users. A candidate's ``score`` is the mean
 similarity of the edges that reach it from seeds, and ``n_seeds`` is their number.
+
+A ``graph`` may be given as edges or as lists. Of lists, only those of seeds are unpacked.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reachgraph.functions.measures import in_test_fold
 from reachgraph.functions.parsing import visitor_as_user
-from reachgraph.operators.neighbors import filter_neighbors
+from reachgraph.operators.neighbors import filter_neighbors, unpack_lists
 from reachgraph.operators.ranking import Order, best_first, top_ranked, with_rank
 from reachgraph.operators.segments import Segments, with_sizes
 from reachgraph.operators.similarity import NEIGHBOR_THRESHOLD
@@ -34,15 +36,17 @@ def segment_seeds(segments: Segments) -> DataFrame:
     return materialize(as_seeds(segments.members))
 
 
-def edges_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges that start at a seed. Spark drops other users' lists before it unpacks them."""
-    return edges.join(seeds.select("user_id").distinct(), "user_id", "left_semi")
+def _as_edges(graph: DataFrame) -> DataFrame:
+    return unpack_lists(graph).rows if "similars" in graph.columns else graph
+
+
+def edges_from(seeds: DataFrame, graph: DataFrame) -> DataFrame:
+    """The edges that start at a seed."""
+    return _as_edges(graph.join(seeds.select("user_id").distinct(), "user_id", "left_semi"))
 
 
 def seed_edges(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that start at a seed, with the seed's other columns, such as its segment."""
-    if not is_small(seeds):
-        edges = materialize(edges_from(seeds, edges))
     return fanout_join(seeds, edges, ["user_id"])
 
 
@@ -75,28 +79,29 @@ def lookalike(
     return rank_lookalikes(scores.join(seeds, "user_id", "left_anti") if exclude_seeds else scores)
 
 
-def _asked_edges(asks: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
+def _asked_edges(asks: DataFrame, segments: Segments, graph: DataFrame) -> DataFrame:
     """For rows with ``name`` and ``min_similarity``, the seed edges above that similarity."""
     seeds = materialize(fanout_join(as_seeds(segments.members), asks, ["name"]))
-    if not is_small(seeds):
-        edges = filter_neighbors(edges, seeds.agg(F.min("min_similarity")).first()[0])
-    return seed_edges(seeds, edges).where("similarity > min_similarity")
+    if not is_small(graph):
+        lowest = seeds.agg(F.min("min_similarity")).first()[0]
+        graph = materialize(filter_neighbors(edges_from(seeds, graph), lowest))
+    return seed_edges(seeds, _as_edges(graph)).where("similarity > min_similarity")
 
 
-def seed_neighbors(requests: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
+def seed_neighbors(requests: DataFrame, segments: Segments, graph: DataFrame) -> DataFrame:
     """The edges behind each request's look-alikes: which seed links to whom, and how strongly."""
-    return _asked_edges(requests, segments, edges).selectExpr(
-        "request_id", "user_id AS seed_id", *edges.drop("user_id").columns
+    return _asked_edges(requests, segments, graph).selectExpr(
+        "request_id", "user_id AS seed_id", *_as_edges(graph).drop("user_id").columns
     )
 
 
-def answer_requests(requests: DataFrame, segments: Segments, edges: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, segments: Segments, graph: DataFrame) -> DataFrame:
     """All ranked look-alikes of each request ``request_id, name, min_similarity``.
 
     Requests that ask the same thing are scored and ranked once.
     """
     ask = ["name", "min_similarity"]
-    reached = _asked_edges(requests.select(*ask).distinct(), segments, edges)
+    reached = _asked_edges(requests.select(*ask).distinct(), segments, graph)
     ranked = rank_lookalikes(lookalike_scores(reached, *ask), *ask)
     answers = fanout_join(ranked, requests, ask)
     return answers.select("request_id", "user_id", "score", "n_seeds", "rank")
@@ -189,7 +194,7 @@ def backtest(
 
 
 def click_lift(
-    requests: DataFrame, segments: Segments, edges: DataFrame, interactions: DataFrame
+    requests: DataFrame, segments: Segments, graph: DataFrame, interactions: DataFrame
 ) -> DataFrame:
     """How often the ``seeds`` and the new ``lookalikes`` of each request click, against everyone.
 
@@ -204,7 +209,7 @@ def click_lift(
         requests.sparkSession,
         lambda: materialize(by_user),
         lambda: segment_seeds(segments),
-        lambda: _asked_edges(requests.select(*ask).distinct(), segments, edges),
+        lambda: _asked_edges(requests.select(*ask).distinct(), segments, graph),
     )
     overall = activity.selectExpr("sum(n_clicks) / sum(n_interactions)").first()[0]
     reached = reached.selectExpr(*ask, "neighbor_id AS user_id").distinct()

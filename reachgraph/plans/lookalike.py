@@ -25,13 +25,13 @@ UNKNOWN_REQUESTS = Table("unknown_requests", "request_id bigint, name string", f
 
 
 def expand_requests(
-    requests: DataFrame, segments: Segments, edges: DataFrame, export_path: str
+    requests: DataFrame, segments: Segments, graph: DataFrame, export_path: str
 ) -> DataFrame:
     """Answer look-alike requests and export them as JSON, in request and rank order.
 
     Requests for unknown segments are listed beside the export instead of failing the others.
     """
-    answers = materialize(lookalike.answer_requests(requests, segments, edges))
+    answers = materialize(lookalike.answer_requests(requests, segments, graph))
     Store(requests.sparkSession, export_path).commit(
         LOOKALIKE_EXPORT.replace(answers.orderBy("request_id", "rank")),
         UNKNOWN_REQUESTS.replace(lookalike.unknown_requests(requests, segments)),

@@ -51,8 +51,12 @@ def saved_segments(spark: SparkSession, folder: str) -> Segments:
     return segments_in_force(read_table(spark, folder, "segment_store"))
 
 
+def stored_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "neighbor_store")
+
+
 def stored_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return unpack_lists(read_table(spark, folder, "neighbor_store")).rows
+    return unpack_lists(stored_lists(spark, folder)).rows
 
 
 def navigation_files(spark: SparkSession, folder: str) -> str:

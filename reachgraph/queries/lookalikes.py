@@ -38,7 +38,7 @@ def lookalike(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.expand_requests(
         _requests(spark, sf_dir),
         saved_segments(spark, sf_dir),
-        stored_edges(spark, sf_dir),
+        inputs.stored_lists(spark, sf_dir),
         scratch_path(spark, "lookalikes"),
     )
 
@@ -46,7 +46,7 @@ def lookalike(spark: SparkSession, sf_dir: str) -> DataFrame:
 def seed_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which seeds link to each candidate of each request, and how strongly."""
     return expansion.seed_neighbors(
-        _requests(spark, sf_dir), saved_segments(spark, sf_dir), stored_edges(spark, sf_dir)
+        _requests(spark, sf_dir), saved_segments(spark, sf_dir), inputs.stored_lists(spark, sf_dir)
     )
 
 
@@ -113,7 +113,7 @@ def lookalike_click_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return expansion.click_lift(
         _requests(spark, sf_dir),
         saved_segments(spark, sf_dir),
-        stored_edges(spark, sf_dir),
+        inputs.stored_lists(spark, sf_dir),
         inputs.interactions(spark, sf_dir),
     )
 

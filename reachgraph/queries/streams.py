@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reachgraph.operators import recommend
 from reachgraph.operators.factor_search import best_items
 from reachgraph.operators.interactions import to_interactions
-from reachgraph.operators.neighbors import filter_neighbors
 from reachgraph.operators.pageviews import enrich_pageviews, traffic
 from reachgraph.plans.factor_model import read_factor_model
 from reachgraph.plans.item_model import ITEM_PAIRS
@@ -63,8 +62,8 @@ def stream_lookalike(
     spark: SparkSession, sf_dir: str, path: str | None = None, host: str = inputs.CAMPAIGN_HOST
 ) -> DataFrame:
     """The look-alikes of a host's audience, kept current as new visitors arrive."""
-    edges = filter_neighbors(inputs.stored_edges(spark, sf_dir))
-    job = partial(navigation.stream_lookalike, _pageviews(spark, sf_dir), host, edges)
+    graph = inputs.stored_lists(spark, sf_dir)
+    job = partial(navigation.stream_lookalike, _pageviews(spark, sf_dir), host, graph)
     return _caught_up(_store(spark, path), job).read(navigation.LOOKALIKE_SCORES).drop("total")
 
 

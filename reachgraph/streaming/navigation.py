@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachgraph.operators.lines import parse_navigation_lines
 from reachgraph.operators.lookalike import as_seeds, edges_from
+from reachgraph.operators.neighbors import filter_neighbors
 from reachgraph.operators.pageviews import identified
 from reachgraph.operators.segments import request_hosts
 from reachgraph.plans.pageviews import PAGEVIEWS, pageview_rows
@@ -105,12 +106,12 @@ def stream_segment_members(
 
 
 def stream_lookalike(
-    pageviews: DataFrame, host: str, edges: DataFrame, path: str, interval: str | None = None
+    pageviews: DataFrame, host: str, graph: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``LOOKALIKE_SCORES`` current for the audience of ``host``. Each seed counts once."""
 
     def changes(_: Store, new_seeds: DataFrame) -> list[Change]:
-        gained = edges_from(materialize(new_seeds), edges)
+        gained = filter_neighbors(edges_from(materialize(new_seeds), graph))
         parts = gained.selectExpr("neighbor_id AS user_id", "1 AS n_seeds", "similarity AS total")
         return [LOOKALIKE_SCORES.add(parts)]
 

@@ -109,8 +109,8 @@ def test_a_list_of_over_a_million_stays_one_record(spark):
 
 
 def test_only_the_lists_of_seeds_are_unpacked(spark, large_plans, capsys):
-    edges = inputs.stored_edges(spark, data_folder("sf0.001"))
-    plan = plan_of(edges_from(spark.range(100).toDF("user_id"), edges), capsys)
+    lists = inputs.stored_lists(spark, data_folder("sf0.001"))
+    plan = plan_of(edges_from(spark.range(100).toDF("user_id"), lists), capsys)
     assert plan.index("Generate") < plan.index("LeftSemi")
 
 
