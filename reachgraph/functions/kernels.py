@@ -135,7 +135,7 @@ class Ridge(NamedTuple):
         def equations(groups: pd.Series) -> pd.Series:
             matrices = (rows.reshape(-1, size + 1) for rows in groups)
             with np.errstate(over="ignore", invalid="ignore"):
-                return pd.Series([np.append(rows[:, :size].T @ rows, len(rows)) for rows in matrices])
+                return pd.Series([np.append(xy[:, :size].T @ xy, len(xy)) for xy in matrices])
 
         def solve(summed: pd.Series) -> pd.Series:
             terms = np.stack(summed)

@@ -120,7 +120,7 @@ def parse_rating_uploads(uploads: DataFrame) -> Parsed:
 
 
 def upload_receipts(uploads: DataFrame) -> DataFrame:
-    """Each upload's good ``ratings`` in posted order, and its lines ``accepted`` and ``rejected``."""
+    """Each upload's good ``ratings`` in order, and its lines ``accepted`` and ``rejected``."""
 
     def parse(line: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in _rating_fields(line).items()))

@@ -31,7 +31,7 @@ def visitor_sessions(pageviews: DataFrame, pause_seconds: int = 30 * 60) -> Data
     pause = F.timestamp_diff("SECOND", F.lag("last").over(in_order), "first")
     numbers = (
         visits.groupBy("visitor_id", "slot")
-        .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"), F.count("*").alias("hosts"))
+        .agg(*map(F.expr, ("min(first) AS first", "max(last) AS last", "count(*) AS hosts")))
         .withColumn("goes_on", F.coalesce(pause <= pause_seconds, F.lit(False)))
         .withColumn("session_no", F.count_if(~F.col("goes_on")).over(in_order))
         .select("visitor_id", "slot", "hosts", "session_no")

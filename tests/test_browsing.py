@@ -9,10 +9,11 @@ from tests.support import bag
 def test_clusters_differ_in_hosts_outside_the_thousand_most_visited(spark):
     # All 40 visitors see the same 1,100 hosts, and each half sees 30 hosts of its own.
     visits = spark.range(40 * 1130).selectExpr(
-        "string(id % 40) AS visitor_id", "id div 40 || if(id div 40 < 1100, '', '-' || id % 2) AS host"
+        "string(id % 40) AS visitor_id",
+        "id div 40 || if(id div 40 < 1100, '', '-' || id % 2) AS host",
     )
-    found = browsing.visitor_clusters(visits).selectExpr("int(visitor_id) % 2", "cluster").distinct()
-    halves, clusters = zip(*found.collect())
+    found = browsing.visitor_clusters(visits).selectExpr("int(visitor_id) % 2", "cluster")
+    halves, clusters = zip(*found.distinct().collect())
     assert sorted(halves) == [0, 1] and len(set(clusters)) == 2
 
 

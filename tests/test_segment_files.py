@@ -50,7 +50,7 @@ def test_the_records_of_created_segments_all_import(spark, odd_tables, tmp_path)
 
 
 def test_many_tasks_share_one_file_and_keep_its_order(spark, tmp_path):
-    records = [{"name": f"{at}" + "}" * (at % 3), "IDs": ["x" * 40], "size": at} for at in range(99)]
+    records = [{"name": f"{n}" + "}" * (n % 3), "IDs": ["x" * 40], "size": n} for n in range(99)]
     (tmp_path / "store.json").write_text(json.dumps(records))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
