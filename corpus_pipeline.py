@@ -8,6 +8,8 @@ are treated as each operator describes, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from reachgraph.llm.queries import read_table, tokenize
 from reachgraph.llm.suffix_dedup import remove_repeated_substrings
 from reachgraph.llm.tasks import job_step
 from reachgraph.operators.skew import spread
+from reachgraph.session import build_session
 
 
 def _inputs(docs: DataFrame, *names: str) -> DataFrame:
@@ -84,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with job_step(spark) as step:
                 docs = step.keep(stage(spark, docs, sf_dir))
         return pipeline.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
