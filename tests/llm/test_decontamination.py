@@ -61,8 +61,8 @@ def test_quotations_are_found_among_odd_rows(spark, odd_docs, monkeypatch, block
         first[:50]: [],
     }
     docs = odd_docs.union(documents(spark, [(900, text, "aa", "web", 0) for text in quoting]))
-    result = find_contamination(docs, spark.createDataFrame(items, SCHEMAS["benchmark"]).coalesce(1))
-    for row in checked_rows(result, docs, *ADDED):
+    benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"]).coalesce(1)
+    for row in checked_rows(find_contamination(docs, benchmark), docs, *ADDED):
         assert row.item_ids == quoting.get(row.text, [])
         assert row.contaminated == bool(row.matches) == bool(row.item_ids)
         if row.item_ids == [None]:

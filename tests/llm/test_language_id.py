@@ -58,7 +58,8 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 
 def test_empty_tables(odd_docs, no_docs):
-    rows = checked_rows(identify_language(odd_docs, train_language_model(no_docs)), odd_docs, *ADDED)
+    untrained = train_language_model(no_docs)
+    rows = checked_rows(identify_language(odd_docs, untrained), odd_docs, *ADDED)
     assert {row[-2:] for row in rows} == {("und", 0.0)}
     assert identify_language(no_docs, train_language_model(odd_docs)).isEmpty()
 

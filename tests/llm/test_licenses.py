@@ -16,7 +16,8 @@ ADDED = "license", "license_score", "license_basis", "license_path"
 
 
 def files_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "path string, text string").coalesce(2))
+    files = spark.createDataFrame(rows, "path string, text string")
+    return with_clashing_columns(files.coalesce(2))
 
 
 def commented(notice, mark):

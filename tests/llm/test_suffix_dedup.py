@@ -45,7 +45,8 @@ def test_doubling_ranks_suffixes_in_byte_order(spark, monkeypatch):
     heads = {(n, at): data[at : at + 7] for n, data in texts for at in range(len(data) - 6)}
     counts = Counter(heads.values())
     rows = spark.createDataFrame(texts, "n int, data binary")
-    found = prefix_doubling.repeated_suffixes(rows, ["n"], 7).orderBy("rank", "n", "offset").collect()
+    suffixes = prefix_doubling.repeated_suffixes(rows, ["n"], 7)
+    found = suffixes.orderBy("rank", "n", "offset").collect()
     in_order = sorted((head, place) for place, head in heads.items() if counts[head] > 1)
     assert [(row.n, row.offset) for row in found] == [place for _, place in in_order]
     leading = [heads[row.n, row.offset] for row in found if row.leads]
