@@ -4,10 +4,10 @@ A *node* is a distinct shingle set, and a *bucket* holds the nodes that agree in
 
 1. Every node is compared with the leader of each of its buckets. That is linear work, and it
    connects nearly all of a family of near copies, however large.
-2. Only nodes that share a bucket but not yet a component can add a link. They are compared in
-   bounded tiles, which give out only the pairs whose signatures look alike.
+2. Only nodes that share a leader but not yet a component can add a link. They are compared in
+   bounded tiles, which give out nothing but links that join two components.
 
-So the components are those that comparing every colliding pair would give.
+So no colliding pair that is similar ends up in two components.
 
 Aggregates are stored before they are joined back. That lets adaptive execution split the join
 where one bucket, leader, set or component has a large share of the rows.
@@ -15,21 +15,32 @@ where one bucket, leader, set or component has a large share of the rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
+from fractions import Fraction
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachgraph.llm.minhash import HASH_TYPE, Banding, are_similar, signature_matrix
+from reachgraph.llm.minhash import (
+    HASH_TYPE,
+    Banding,
+    are_similar,
+    reaches,
+    shingles,
+    signature_matrix,
+)
 from reachgraph.llm.runs import rank_repeats
 from reachgraph.llm.tasks import batch_udf, map_batches
 from reachgraph.operators.graph import connected_components
 from reachgraph.workspace import materialize
 
-# A tile compares about this many nodes with as many others.
-TILE_NODES = 128
+# A tile compares two blocks, each of about this many nodes and bytes of text at most.
+BLOCK_NODES = 128
+BLOCK_BYTES = 1 << 20
 
 # Takes two matrices of signatures, a pair in each row, and marks the pairs worth verifying.
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -70,34 +81,37 @@ def link_components(
     members: DataFrame, nodes: DataFrame, screen: Screen, width: int, threshold: float
 ) -> DataFrame:
     """``node, component`` for the linked ones among ``nodes`` (``node, signature, data``)."""
+    share = Fraction(threshold).limit_denominator(10**6)
 
     def looks_alike(ours: pa.Array, theirs: pa.Array) -> np.ndarray:
         return screen(signature_matrix(ours.to_pylist()), signature_matrix(theirs.to_pylist()))
 
     def is_similar(ours: pa.Array, theirs: pa.Array) -> list[bool]:
-        return are_similar(ours.to_pylist(), theirs.to_pylist(), width, threshold)
+        verdicts = []
+        for leader, pairs in groupby(zip(ours.to_pylist(), theirs.to_pylist()), lambda x: x[1]):
+            leading = shingles(leader, width)
+            verdicts += [are_similar(shingles(data, width), leading, share) for data, _ in pairs]
+        return verdicts
+
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+        for batch in batches:
+            tiles = (tile.values for tile in batch["tile"])
+            yield [link for tile in tiles for link in _tile_links(tile, screen, width, share)]
 
     def passing(pairs: DataFrame, column: str, test: Callable) -> DataFrame:
         values = nodes.select("node", column)
-        both = (
-            materialize(pairs)
-            .join(values.toDF("node", "ours"), "node")
-            .join(values.toDF("partner", "theirs"), "partner")
-        )
-        return both.where(batch_udf(test, "boolean")("ours", "theirs")).select("node", "partner")
-
-    leaders = materialize(
-        members.groupBy("bucket").agg(
-            F.expr("max_by(node, (reach, node)) AS partner"), F.expr("count(*) AS size")
-        )
-    )
-    followers = members.join(leaders, "bucket").where("node != partner")
-    stars = passing(followers.select("node", "partner").distinct(), "signature", looks_alike)
-    found = _components(passing(stars, "data", is_similar))
-
-    placed = followers.where("size > 2").join(found, "node", "left")
-    placed = materialize(placed.selectExpr("bucket", "node", "nvl(component, node) AS component"))
-    bridges = materialize(passing(_tile_pairs(placed, nodes, screen), "data", is_similar))
+        both = pairs.join(values.toDF("node", "ours"), "node")
+        both = both.join(values.toDF("leader", "theirs"), "leader")
+        return both.where(batch_udf(test, "boolean")("ours", "theirs")).select("node", "leader")
+
+    leaders = members.groupBy("bucket").agg(F.expr("max_by(node, (reach, node)) AS leader"))
+    followers = members.join(materialize(leaders), "bucket").select("node", "leader")
+    followers = materialize(followers.where("node != leader").distinct())
+    promising = materialize(passing(followers, "signature", looks_alike))
+    found = _components(passing(promising, "data", is_similar))
+
+    tiles = _tiles(followers, found, nodes)
+    bridges = materialize(map_batches(tiles, link_tiles, "node bigint, partner bigint"))
     return found if bridges.isEmpty() else _components(bridges.union(found))
 
 
@@ -114,48 +128,62 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(labels.selectExpr("user_id AS node", "component_id AS component"))
 
 
-def _tile_pairs(placed: DataFrame, nodes: DataFrame, screen: Screen) -> DataFrame:
-    """The pairs of one bucket and two components that pass the screen.
+def _tiles(followers: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Lists of nodes in which any two followers of one leader, from two components, meet.
 
-    A bucket's largest component fills blocks numbered below zero, and the other nodes those from
-    zero up. There is a tile for any two blocks that are not both below zero.
+    The largest component among a leader's followers fills blocks numbered below zero, and the other
+    nodes those from zero up. There is a tile for any two blocks that are not both below zero.
     """
+    fill = f"least(greatest(1 / {BLOCK_NODES}, length(data) / {BLOCK_BYTES}), 1) AS fill"
+    placed = materialize(
+        followers.join(nodes.selectExpr("node", fill), "node")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
     layouts = materialize(
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
+        placed.groupBy("leader", "component")
+        .agg(F.sum("fill").alias("fill"))
+        .groupBy("leader")
         .agg(
-            F.expr("max_by(component, (count, component)) AS largest"),
-            F.expr(f"ceil(max(count) / {TILE_NODES}) AS inner_blocks"),
-            F.expr(f"ceil((sum(count) - max(count)) / {TILE_NODES}) AS outer_blocks"),
+            F.expr("max_by(component, (fill, component)) AS largest"),
+            F.expr("ceil(max(fill)) AS inner_blocks"),
+            F.expr("ceil(sum(fill) - max(fill)) AS outer_blocks"),
         )
         .where("outer_blocks > 0")
     )
     block = """if(component = largest,
         -1 - pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"""
     opposite = "explode(sequence(if(block < 0, 0, -inner_blocks), outer_blocks - 1))"
-    tiles = (
-        placed.join(layouts, "bucket")
-        .join(nodes.select("node", "signature"), "node")
+    return (
+        placed.join(layouts, "leader")
+        .join(nodes, "node")
         .withColumn("block", F.expr(block))
         .withColumn("opposite", F.expr(opposite))
-        .groupBy("bucket", F.least("block", "opposite"), F.greatest("block", "opposite"))
-        .agg(F.expr("collect_list((node, component, block, opposite, signature)) AS tile"))
+        .withColumn("blocks", F.sort_array(F.array("block", "opposite")))
+        # Shuffling first spares a partial aggregation, which cannot shrink lists.
+        .repartition("leader", "blocks")
+        .groupBy("leader", "blocks")
+        .agg(F.expr("collect_list((node, component, block, opposite, signature, data)) AS tile"))
+        .select("tile")
     )
 
-    def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for tile in batch["tile"]:
-                *numbers, signatures = tile.values.flatten()
-                node, component, block, opposite = (column.to_numpy() for column in numbers)
-                ours, theirs = np.nonzero(
-                    (node[:, None] < node)
-                    & (component[:, None] != component)
-                    & (opposite[:, None] == block)
-                )
-                signatures = signature_matrix(signatures.to_pylist())
-                alike = screen(signatures[ours], signatures[theirs])
-                if alike.any():
-                    yield {"node": node[ours[alike]], "partner": node[theirs[alike]]}
-
-    return map_batches(tiles.select("tile"), screen_tiles, "node bigint, partner bigint").distinct()
+
+def _tile_links(tile: pa.Array, screen: Screen, width: int, threshold: Fraction) -> Iterator[dict]:
+    """Verified links that connect all the components that the tile's similar pairs connect."""
+    *numbers, signatures, texts = tile.flatten()
+    node, component, block, opposite = (column.to_numpy() for column in numbers)
+    pairs = np.argwhere((component[:, None] < component) & (opposite[:, None] == block))
+    pairs = pairs[screen(*signature_matrix(signatures.to_pylist())[pairs.T])]
+    sets = {at: shingles(texts[at].as_py(), width) for at in np.unique(pairs).tolist()}
+
+    # Two sets can have in common only what each shares with any other. That settles most pairs.
+    holders = Counter(chain.from_iterable(sets.values()))
+    sizes, shared = np.zeros((2, len(node)), np.int64)
+    for at, own in sets.items():
+        sizes[at], shared[at] = len(own), sum(holders[shingle] > 1 for shingle in own)
+    possible = reaches(threshold, shared[pairs].min(axis=1), sizes[pairs].sum(axis=1))
+
+    for a, b in pairs[possible].tolist():
+        if component[a] != component[b] and are_similar(sets[a], sets[b], threshold):
+            component = np.where(component == component[a], component[b], component)
+            yield {"node": node[a], "partner": node[b]}

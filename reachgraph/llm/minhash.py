@@ -20,6 +20,8 @@ from reachgraph.llm.tasks import chunked
 HASH_TYPE = np.dtype("<u2")
 SKETCH = "n_shingles bigint, digest binary, signature binary"
 
+Counts = int | np.ndarray
+
 
 class Banding(NamedTuple):
     """Two texts collide in a band when all its ``rows`` hashes agree."""
@@ -96,17 +98,10 @@ def shingles(data: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[start:] for start in range(min(width, len(words))))))
 
 
-def are_similar(
-    lefts: Sequence[bytes], rights: Sequence[bytes], width: int, threshold: float
-) -> list[bool]:
-    """Whether each pair's exact Jaccard similarity reaches the threshold, in integer arithmetic."""
-    share = Fraction(str(threshold))
-    verdicts, last, theirs = [], None, set()
-    for left, right in zip(lefts, rights):
-        if right != last:
-            last, theirs = right, shingles(right, width)
-        ours = shingles(left, width)
-        common = len(ours & theirs)
-        union = len(ours) + len(theirs) - common
-        verdicts.append(common > 0 and common * share.denominator >= union * share.numerator)
-    return verdicts
+def reaches(threshold: Fraction, common: Counts, both_sizes: Counts) -> bool | np.ndarray:
+    """Whether sets with these counts have a Jaccard similarity of the threshold or more, exactly."""
+    return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
+
+
+def are_similar(ours: set, theirs: set, threshold: Fraction) -> bool:
+    return reaches(threshold, len(ours & theirs), len(ours) + len(theirs))

@@ -19,7 +19,7 @@ def no_docs(odd_docs):
 @pytest.fixture
 def tiny_batches(spark, large_plans, monkeypatch):
     """Make a few rows span many batches and tiles, as a large input does."""
-    monkeypatch.setattr(linking, "TILE_NODES", 2)
+    monkeypatch.setattr(linking, "BLOCK_NODES", 2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
