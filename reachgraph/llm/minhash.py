@@ -40,10 +40,10 @@ def binomial_cdf(successes: int, trials: int, chance: float) -> float:
     )
 
 
-def tune_banding(threshold: float, miss: float, hashes: int) -> Banding:
+def tune_banding(threshold: float, miss: float, hashes: int, spare: int = 0) -> Banding:
     """The most selective bands that lose a pair at the threshold with at most the chance ``miss``.
 
-    More similar pairs are lost far more rarely.
+    That holds though each text skips ``spare`` bands. Closer pairs are lost far more rarely.
     """
     if not (0 < threshold <= 1 and 0 < miss < 1):
         raise ValueError("The threshold and the miss probability must lie between 0 and 1.")
@@ -51,7 +51,7 @@ def tune_banding(threshold: float, miss: float, hashes: int) -> Banding:
         bands, sure = hashes // rows, 0
         while binomial_cdf(sure, bands, threshold**rows) <= miss:
             sure += 1
-        if sure:
+        if sure > spare:
             return Banding(bands, rows, spare=sure - 1)
     raise ValueError(f"{hashes} hashes are too few for a miss probability of {miss}.")
 
@@ -99,7 +99,7 @@ def shingles(data: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 
 def reaches(threshold: Fraction, common: Counts, both_sizes: Counts) -> bool | np.ndarray:
-    """Whether sets with these counts have a Jaccard similarity of the threshold or more, exactly."""
+    """Whether sets with these counts have a Jaccard similarity of the threshold or more."""
     return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
 
 

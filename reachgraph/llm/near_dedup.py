@@ -25,6 +25,9 @@ from reachgraph.llm.minhash import SKETCH, binomial_cdf, sketch, tune_banding
 from reachgraph.llm.tasks import job_step, map_batches, take_columns
 from reachgraph.workspace import materialize
 
+# Bands are tuned so that each document may skip this many of its most crowded buckets.
+SPARE_BANDS = 3
+
 
 def posterior_above(threshold: float, matches: int, compared: int) -> float:
     """The probability, from a uniform prior, that the similarity is at least ``threshold``."""
@@ -79,7 +82,7 @@ def near_duplicates(
     with one id and text are one document and share its result. Other columns pass through unless
     a result has their name. No rows give no rows.
     """
-    banding = tune_banding(threshold, miss / 2, hashes)
+    banding = tune_banding(threshold, miss / 2, hashes, SPARE_BANDS)
     screen = bayesian_screen(threshold, miss / 2, hashes)
 
     def sketch_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
