@@ -5,7 +5,8 @@ A *node* is a distinct shingle set, and a *bucket* holds the nodes that agree in
 1. Every node is compared with the leader of each of its buckets. That is linear work, and it
    connects nearly all of a family of near copies, however large.
 2. Only nodes that share a leader but not yet a component can add a link. They are compared in
-   bounded tiles, which give out nothing but links that join two components.
+   bounded tiles, which give out nothing but links that join two components. Where a template
+   brings many such nodes together, an exact bound first removes those that can have no link.
 
 So no colliding pair that is similar ends up in two components.
 
@@ -29,6 +30,7 @@ from reachgraph.llm.minhash import (
     HASH_TYPE,
     Banding,
     are_similar,
+    hashed_sets,
     reaches,
     shingles,
     signature_matrix,
@@ -41,6 +43,8 @@ from reachgraph.workspace import materialize
 # A tile compares two blocks, each of about this many nodes and bytes of text at most.
 BLOCK_NODES = 128
 BLOCK_BYTES = 1 << 20
+# Unconnected followers that fill more blocks than this are worth thinning out.
+CROWD_BLOCKS = 8
 
 # Takes two matrices of signatures, a pair in each row, and marks the pairs worth verifying.
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -110,7 +114,14 @@ def link_components(
     promising = materialize(passing(followers, "signature", looks_alike))
     found = _components(passing(promising, "data", is_similar))
 
-    tiles = _tiles(followers, found, nodes)
+    placed = _placed(followers, found, nodes)
+    layouts = _layouts(placed)
+    crowded = layouts.where(F.col("outer_blocks") > CROWD_BLOCKS).select("leader")
+    if not crowded.isEmpty():
+        hopeless = _hopeless(placed.join(crowded, "leader"), nodes, width, share)
+        placed = materialize(placed.join(hopeless, ["leader", "node"], "left_anti"))
+        layouts = _layouts(placed)
+    tiles = _tiles(placed, layouts, nodes)
     bridges = materialize(map_batches(tiles, link_tiles, "node bigint, partner bigint"))
     return found if bridges.isEmpty() else _components(bridges.union(found))
 
@@ -128,19 +139,19 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(labels.selectExpr("user_id AS node", "component_id AS component"))
 
 
-def _tiles(followers: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Lists of nodes in which any two followers of one leader, from two components, meet.
-
-    The largest component among a leader's followers fills blocks numbered below zero, and the other
-    nodes those from zero up. There is a tile for any two blocks that are not both below zero.
-    """
+def _placed(followers: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add each follower's ``component`` so far, and ``fill``, the share of a block it takes."""
     fill = f"least(greatest(1 / {BLOCK_NODES}, length(data) / {BLOCK_BYTES}), 1) AS fill"
-    placed = materialize(
+    return materialize(
         followers.join(nodes.selectExpr("node", fill), "node")
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    layouts = materialize(
+
+
+def _layouts(placed: DataFrame) -> DataFrame:
+    """For leaders of several components, the blocks that the ``largest`` and the others need."""
+    return materialize(
         placed.groupBy("leader", "component")
         .agg(F.sum("fill").alias("fill"))
         .groupBy("leader")
@@ -151,6 +162,40 @@ def _tiles(followers: DataFrame, components: DataFrame, nodes: DataFrame) -> Dat
         )
         .where("outer_blocks > 0")
     )
+
+
+def _hopeless(followers: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The followers with so many shingles of their own that no other follower can be similar."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            sets = hashed_sets(batch["data"].to_pylist(), width)
+            sizes = [len(hashed) for hashed in sets]
+            yield {
+                "node": np.repeat(batch["node"].to_numpy(), sizes),
+                "n_shingles": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+
+    texts = nodes.join(followers.select("node").distinct(), "node").select("node", "data")
+    listed = map_batches(texts, list_shingles, "node bigint, n_shingles bigint, shingle bigint")
+    counts = rank_repeats(listed, ["shingle"]).groupBy("node", "n_shingles").count()
+    shared, size = F.col("count"), F.col("n_shingles")
+    # The best partner would be just the shared shingles, but none is smaller than the smallest.
+    counts = counts.where(reaches(threshold, shared, size + shared))
+    viable = materialize(followers.join(counts, "node"))
+    smallest = materialize(viable.groupBy("leader").agg(F.min(size).alias("smallest")))
+    could_link = reaches(threshold, shared, size + F.col("smallest"))
+    hopeful = viable.join(smallest, "leader").where(could_link)
+    return followers.select("leader", "node").subtract(hopeful.select("leader", "node"))
+
+
+def _tiles(placed: DataFrame, layouts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Lists of nodes in which any two followers of one leader, from two components, meet.
+
+    The largest component among a leader's followers fills blocks numbered below zero, and the other
+    nodes those from zero up. There is a tile for any two blocks that are not both below zero.
+    """
     block = """if(component = largest,
         -1 - pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"""
     opposite = "explode(sequence(if(block < 0, 0, -inner_blocks), outer_blocks - 1))"

@@ -70,10 +70,14 @@ def _hashed_set(data: bytes, weights: np.ndarray) -> np.ndarray:
     return hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
 
 
+def hashed_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    weights = _odd_constants(width)
+    return [_hashed_set(data, weights) for data in texts]
+
+
 def sketch(texts: Sequence[bytes], width: int, hashes: int) -> dict:
     """The ``SKETCH`` columns of texts that have words. Equal sets have equal digests."""
-    weights, multipliers = _odd_constants(width), _odd_constants(hashes).astype(np.uint32)
-    sets = [_hashed_set(data, weights) for data in texts]
+    sets, multipliers = hashed_sets(texts, width), _odd_constants(hashes).astype(np.uint32)
     signatures = []
     for chunk in chunked(sets):
         sizes = np.array([len(hashed) for hashed in chunk])

@@ -1,8 +1,7 @@
 import numpy as np
 import pytest
 
-from reachgraph.llm import minhash
-from reachgraph.llm.linking import link_components
+from reachgraph.llm import linking, minhash
 from reachgraph.llm.near_dedup import bayesian_screen, near_duplicates, posterior_above
 from reachgraph.llm.paragraph_dedup import remove_repeated_paragraphs
 from tests.llm.brute_force import WORD, first_of_component, shingle_set
@@ -54,10 +53,29 @@ def test_followers_are_linked_though_none_resembles_their_leader(spark, tiny_bat
     rows = [(node, b"\0\0", data) for node, data in enumerate(texts)]
     nodes = spark.createDataFrame(rows, "node bigint, signature binary, data binary")
     members = nodes.selectExpr("0 AS bucket", "node", "node AS reach")
-    found = link_components(members, nodes, lambda ours, _: np.ones(len(ours), bool), 5, 0.75)
+    found = linking.link_components(members, nodes, lambda a, _: np.ones(len(a), bool), 5, 0.75)
     assert sorted(found.collect()) == [(node, node // 2 * 2) for node in range(12)]
 
 
+def test_pages_that_are_mostly_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    # Any two pages have a similarity of 0.62, but for the twins, which differ in one word.
+    own = "concat_ws(' ', transform(sequence(1, 17), n -> least(id, 4998) || '-' || n))"
+    docs = spark.range(5000).selectExpr(
+        "id AS doc_id", f"concat_ws(' ', '{numbered_words(0, 64)}', {own}, id) AS text"
+    )
+    tiles, tiled_nodes = linking._tiles, []
+
+    def counting(placed, *others):
+        tiled_nodes.append(tiles(placed, *others).selectExpr("nvl(sum(size(tile)), 0)").first()[0])
+        return tiles(placed, *others)
+
+    monkeypatch.setattr(linking, "_tiles", counting)
+    monkeypatch.setattr(linking, "CROWD_BLOCKS", 1)
+    dropped = near_duplicates(docs).where("NOT kept").select("doc_id", "component_id")
+    assert dropped.collect() == [(4999, 4998)]
+    assert tiled_nodes[0] < 5000
+
+
 def test_a_short_repeat_goes_only_beside_a_long_one(spark):
     long, other = numbered_words("a", 30), numbered_words("b", 30)
     texts = [f"Hello\n{long}\nBye", f"Hello\n{other}\n{long} more\n\nBye"]
