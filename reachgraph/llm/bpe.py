@@ -3,6 +3,8 @@
 Byte-level BPE keeps merging the neighbors whose union has the lowest rank. Sentencepiece keeps
 merging the characters whose union has the highest score. So with a character for each byte, the
 negative rank as the score, and no normalization, the two give the same ids.
+
+What counts as a letter or digit in the split pattern follows the Unicode version of ``regex``.
 """
 
 from __future__ import annotations
