@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.functions.parsing import is_finite
-from reachgraph.operators.lines import click_rating
+from reachgraph.operators.lines import Parsed, classify_impression_lines, click_rating
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.ranking import top_ranked
 from reachgraph.operators.skew import lookup_join
@@ -51,6 +51,25 @@ def to_cells(interactions: DataFrame, earlier: DataFrame | None = None) -> DataF
     return materialize(parts.groupBy("user_id", "item_id").agg(*sums))
 
 
+def cells_of_lines(lines: DataFrame, header: str | None) -> Parsed:
+    """The cells and the rejected lines of raw impression lines, which are parsed only once."""
+    is_bad = "status IN ('short', 'bad_id')"
+    bad_line = F.expr(f"if({is_bad}, (file_name, line, status AS reason), NULL) AS bad_line")
+    groups = materialize(
+        classify_impression_lines(lines, header)
+        .groupBy("user_id", "item_id", bad_line)
+        .agg(F.count("*").alias("n_rows"), F.sum("rating").alias("total"))
+    )
+    cells = groups.where("user_id IS NOT NULL").withColumn("squares", F.col("total"))
+    # Repeats of one bad line come back a thousand at a time, so that no row holds them all.
+    rejected = (
+        groups.where("bad_line IS NOT NULL")
+        .selectExpr("bad_line", "explode(sequence(n_rows, 1, -1000)) AS left_over")
+        .selectExpr("inline(array_repeat(bad_line, int(least(left_over, 1000))))")
+    )
+    return Parsed(cells.drop("bad_line"), rejected)
+
+
 def mean_ratings(cells: DataFrame) -> DataFrame:
     """``user_id, item_id, rating`` with each cell's mean."""
     return cells.selectExpr("user_id", "item_id", "total / n_rows AS rating")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachgraph.operators.interactions import (
     CELL_SUMS,
     MIN_INTERACTIONS,
-    active_cells,
+    cells_of_lines,
     to_cells,
     with_activity,
 )
@@ -28,7 +28,7 @@ from reachgraph.sources.graph_store import (
     read_neighbors,
     write_neighbors,
 )
-from reachgraph.sources.logs import REJECTED_LINES, read_impression_log
+from reachgraph.sources.logs import REJECTED_LINES, first_line, read_lines
 from reachgraph.sources.store import Change, Marks, Store, Table
 from reachgraph.workspace import concurrently, materialize
 
@@ -58,8 +58,9 @@ def build_similarity_model(
     Bad lines go to the quarantine. Returns the stored edges. Until the build has finished, readers
     keep seeing the previous graph.
     """
-    interactions, rejected = read_impression_log(spark, source, header)
-    edges = neighbor_edges(active_cells(interactions, min_interactions), threshold)
+    header = first_line(spark, source) if header is None else header
+    cells, rejected = cells_of_lines(read_lines(spark, source), header)
+    edges = neighbor_edges(with_activity(cells, "user_id", min_interactions), threshold)
     store = Store(spark, model_path)
     write_neighbors(store, edges, REJECTED_LINES.replace(rejected), layout=layout, marks=marks)
     return read_neighbors(store).drop("position")

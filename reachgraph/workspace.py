@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
+# For folders that nobody learns of before they are complete, which need no marker of success.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
@@ -78,7 +80,7 @@ class ScratchScope(AbstractContextManager):
 def _write_table(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
     spark = rows.sparkSession
     path = scope.new_path("table") if scope else scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
