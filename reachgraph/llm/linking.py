@@ -36,28 +36,35 @@ from reachgraph.llm.minhash import (
     signature_matrix,
 )
 from reachgraph.llm.runs import rank_repeats
-from reachgraph.llm.tasks import batch_udf, map_batches
+from reachgraph.llm.tasks import batch_udf, job_step, map_batches
 from reachgraph.operators.graph import connected_components
 from reachgraph.workspace import materialize
 
 # A tile compares two blocks, each of about this many nodes and bytes of text at most.
 BLOCK_NODES = 128
 BLOCK_BYTES = 1 << 20
-# Unconnected followers that fill more blocks than this are worth thinning out.
-CROWD_BLOCKS = 8
+# Tiles copy a text once for each block of unconnected followers. Beyond this many blocks, it is
+# cheaper to thin those out first.
+CROWD_BLOCKS = 2
 
 # Takes two matrices of signatures, a pair in each row, and marks the pairs worth verifying.
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def distinct_sets(sketches: DataFrame, place: Column) -> DataFrame:
-    """A ``node`` for each ``digest``, with its ``signature`` and the ``first`` place it occurs."""
-    sets = sketches.groupBy("digest").agg(
-        F.min(place).alias("first"), F.first("signature").alias("signature")
-    )
-    # Sorting makes a repeated task number its nodes as it did the first time.
-    numbered = sets.sortWithinPartitions("digest")
-    return materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
+def distinct_sets(sketches: DataFrame, place: Column) -> tuple[DataFrame, DataFrame]:
+    """The sketches without their signatures, and a row for each distinct set.
+
+    That row has the ``digest``, a number ``node``, the ``signature`` and the ``first`` place.
+    """
+    with job_step(sketches.sparkSession) as step:
+        sketches = materialize(sketches)
+        sets = sketches.groupBy("digest").agg(
+            F.min(place).alias("first"), F.first("signature").alias("signature")
+        )
+        # Sorting makes a repeated task number its nodes as it did the first time.
+        nodes = sets.sortWithinPartitions("digest")
+        nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+        return step.keep(sketches.drop("signature")), step.keep(nodes)
 
 
 def bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:

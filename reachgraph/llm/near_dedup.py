@@ -95,8 +95,8 @@ def near_duplicates(
     corpus = identify(docs)
     with job_step(docs.sparkSession) as step:
         returns = f"doc bigint, variant bigint, doc_id bigint, {SKETCH}"
-        sketches = materialize(map_batches(corpus.texts, sketch_documents, returns))
-        nodes = distinct_sets(sketches, F.struct(*KEY, "doc_id"))
+        sketches = map_batches(corpus.texts, sketch_documents, returns)
+        sketches, nodes = distinct_sets(sketches, F.struct(*KEY, "doc_id"))
         members = bucket_members(nodes, banding)
         candidates = materialize(
             nodes.join(members.select("node").distinct(), "node", "left_semi")

@@ -75,12 +75,12 @@ def remove_repeated_paragraphs(
     corpus = identify(docs)
     with job_step(docs.sparkSession) as step:
         returns = f"doc bigint, variant bigint, doc_id bigint, line int, {SKETCH}"
-        sketches = materialize(map_batches(corpus.texts, sketch_paragraphs, returns))
+        sketches = map_batches(corpus.texts, sketch_paragraphs, returns)
         place = F.struct(*KEY, "line", "doc_id")
-        nodes = distinct_sets(sketches, place)
+        sketches, nodes = distinct_sets(sketches, place)
         members = bucket_members(nodes, banding)
         colliding = nodes.join(members.select("node").distinct(), "node", "left_semi")
-        candidates = materialize(_with_paragraphs(colliding, corpus.texts))
+        candidates = materialize(_with_paragraphs(materialize(colliding), corpus.texts))
         clusters = link_components(members, candidates, screen, width, threshold)
         repeat = "(line, first.doc_id AS source_doc_id, first.line AS source_line)"
         repeats = step.keep(

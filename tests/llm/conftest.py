@@ -20,7 +20,6 @@ def no_docs(odd_docs):
 def tiny_batches(spark, large_plans, monkeypatch):
     """Make a few rows span many batches and tiles, as a large input does."""
     monkeypatch.setattr(linking, "BLOCK_NODES", 2)
-    monkeypatch.setattr(linking, "CROWD_BLOCKS", 2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
