@@ -36,7 +36,10 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def unpack(rows: DataFrame, *names: str, **values: Column) -> DataFrame:
-    """The columns packed in ``row``, then the results: working columns by name, and values."""
+    """The columns packed in ``row``, then the results: working columns by name, and values.
+
+    Call it right on a join. Spark then keeps the columns that nobody reads out of the shuffle.
+    """
     results = {name: F.col(name) for name in names} | values
     inputs = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     return rows.select(

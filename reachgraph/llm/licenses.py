@@ -169,12 +169,13 @@ def scan_licenses(
         .when(F.col("own").isNotNull(), "header")
         .when(F.col("above").isNotNull(), "inherited")
     )
+    counting = F.coalesce("own", "above")
     return unpack(
-        rows.withColumn("finding", F.coalesce("own", "above")),
-        license=F.col("finding.license"),
-        license_score=F.col("finding.score"),
+        rows,
+        license=counting["license"],
+        license_score=counting["score"],
         license_basis=basis,
-        license_path=F.col("finding.path"),
+        license_path=counting["path"],
     )
 
 

@@ -145,13 +145,13 @@ def filter_urls(
         hosts = step.keep(hosts.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"]))
     distrusted = F.col("distrust") > distrust_ratio * F.col("trust")
     return unpack(
-        lookup_join(rows, hosts, ["host"], sizes="count").withColumn("winner", winner),
+        lookup_join(rows, hosts, ["host"], sizes="count"),
         "host",
         "path",
         "trust",
         "distrust",
-        rule=F.col("winner.name"),
-        verdict=F.coalesce("winner.action", F.when(distrusted, "block").otherwise("allow")),
+        rule=winner["name"],
+        verdict=F.coalesce(winner["action"], F.when(distrusted, "block").otherwise("allow")),
     )
 
 

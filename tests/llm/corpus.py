@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -90,3 +91,18 @@ def checked_rows(result: DataFrame, docs: DataFrame, *added: str) -> list[Row]:
     rows = result.collect()
     assert bag(rows) == bag(docs.collect())
     return rows
+
+
+def shuffles_texts(result: DataFrame, column: str) -> bool:
+    """Whether asking for one result column would send whole rows or texts through a shuffle."""
+    setting, conf = "spark.sql.autoBroadcastJoinThreshold", result.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, "-1")
+    try:
+        plan = result.select(result[0], column)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set(setting, before)
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n.*?Project (.*)", plan)
+    assert shuffled
+    outputs = (re.sub(r"\(.*?\) AS", " AS", projection) for projection in shuffled)
+    return any(re.search(r"\b(row|text|html)#\d+[,\]]", names) for names in outputs)

@@ -10,7 +10,7 @@ import pytest
 
 from reachgraph.llm.license_templates import NOTICES, RESERVED
 from reachgraph.llm.licenses import UNKNOWN, scan_licenses, template_cosines
-from tests.llm.corpus import checked_rows, prose, with_clashing_columns
+from tests.llm.corpus import checked_rows, prose, shuffles_texts, with_clashing_columns
 
 ADDED = "license", "license_score", "license_basis", "license_path"
 
@@ -51,7 +51,9 @@ def test_files_state_or_inherit_their_license(spark, large_plans):
     rows += [(path, text) for path in inheriting for text in (None, "", "I lost my license.")]
     rows += [(None, None), ("ab/file", "x"), ("top", "x"), ("", "")]
     files = files_of(spark, rows)
-    for row in checked_rows(scan_licenses(files), files, *ADDED):
+    scanned = scan_licenses(files)
+    assert not shuffles_texts(scanned, "license")
+    for row in checked_rows(scanned, files, *ADDED):
         found = row.license, row.license_basis, row.license_path
         if row.path in stating:
             assert found == (*stating[row.path][1:], row.path)

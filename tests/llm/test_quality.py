@@ -4,7 +4,7 @@ import pytest
 from reachgraph.llm.mcd import fit_mcd, with_distance
 from reachgraph.llm.quality import STATISTICS, judge_quality
 from tests.llm import brute_force
-from tests.llm.corpus import checked_rows, documents, from_texts, prose
+from tests.llm.corpus import checked_rows, documents, from_texts, prose, shuffles_texts
 
 ADDED = *STATISTICS, "base_failed", "distance", "kept"
 
@@ -51,6 +51,7 @@ def test_the_estimate_ignores_a_fifth_of_outliers(spark):
 
 def test_a_tiny_table_gets_only_the_base_rules(spark):
     judged = judge_quality(from_texts(spark, [prose(0, 20).upper(), prose(0, 19)]))
+    assert not shuffles_texts(judged, "kept")
     assert sorted(judged.select("doc_id", "distance", "kept").collect()) == [
         (0, None, True),
         (1, None, False),

@@ -7,7 +7,7 @@ import pytest
 
 from reachgraph.llm.queries import SCHEMAS
 from reachgraph.llm.url_filter import RULE_SCHEMA, filter_urls, host_links, propagate_trust
-from tests.llm.corpus import checked_rows, with_clashing_columns
+from tests.llm.corpus import checked_rows, shuffles_texts, with_clashing_columns
 
 ADDED = "host", "path", "trust", "distrust", "rule", "verdict"
 RULES = [
@@ -53,6 +53,7 @@ def test_rules_decide_first_and_links_decide_the_rest(spark):
     }
     pages = pages_of(spark, [(None, url, html.get(url)) for url in expected] * 2)
     judged = filter_urls(pages, spark.createDataFrame(RULES, RULE_SCHEMA))
+    assert not shuffles_texts(judged, "verdict")
     for row in checked_rows(judged, pages, *ADDED):
         assert (row.host, row.path, row.rule, row.verdict) == expected[row.url]
 
