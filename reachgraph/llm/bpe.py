@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from array import array
 from collections.abc import Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,16 +24,14 @@ from sentencepiece import SentencePieceProcessor
 
 from reachgraph.llm.characters import decoded
 from reachgraph.llm.documents import bytes_of, pack, unpack
-from reachgraph.llm.tasks import batch_udf, chunked
+from reachgraph.llm.tasks import batch_udf
 
 # The pattern that GPT-2 style vocabularies cut text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task remembers the ids of about this many pre-tokens.
-REMEMBERED_WORDS = 500_000
 
 # Visible ASCII stands for itself. Other bytes move to a block that sentencepiece leaves alone.
-_TO_PIECE = {byte: byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)}
-_FROM_PIECE = {character: byte for byte, character in _TO_PIECE.items()}
+_TO_PIECE = np.array([byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)], "<u2")
+_FROM_PIECE = {character: byte for byte, character in enumerate(_TO_PIECE.tolist())}
 # Sentencepiece demands an unknown piece. No byte maps to this one, so it never occurs.
 _UNKNOWN_PIECE = "⁇"
 
@@ -62,8 +58,11 @@ def _field(number: int, value: bytes | float | int) -> bytes:
     return _varint(number << 3) + _varint(value)
 
 
-def _piece(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_PIECE)
+def _pieces(tokens: Sequence[bytes]) -> list[str]:
+    """The tokens with a character for each byte. None is a space, so spaces can part them."""
+    characters = _TO_PIECE.take(np.frombuffer(b"".join(tokens), np.uint8))
+    ends = np.fromiter(map(len, tokens), np.intp).cumsum()
+    return np.insert(characters, ends, ord(" ")).tobytes().decode("utf-16-le").split(" ")[:-1]
 
 
 def serialize_model(vocabulary: Sequence[bytes]) -> bytes:
@@ -72,8 +71,8 @@ def serialize_model(vocabulary: Sequence[bytes]) -> bytes:
         raise ValueError("A byte-level vocabulary needs a token for each byte.")
     # The numbers are those of the fields in sentencepiece_model.proto.
     pieces = [
-        _field(1, _piece(token).encode()) + _field(2, -float(rank))  # piece, score
-        for rank, token in enumerate(vocabulary)
+        _field(1, piece.encode()) + _field(2, -float(rank))  # piece, score
+        for rank, piece in enumerate(_pieces(vocabulary))
     ]
     pieces.append(_field(1, _UNKNOWN_PIECE.encode()) + _field(3, 2))  # piece, its kind is UNKNOWN
     trainer = _field(3, 2) + _field(4, len(pieces))  # model_type is BPE, vocab_size
@@ -83,6 +82,18 @@ def serialize_model(vocabulary: Sequence[bytes]) -> bytes:
     return b"".join(_field(1, piece) for piece in pieces) + specs
 
 
+def encode_batch(texts: list[bytes], model: SentencePieceProcessor, pattern: str) -> pa.ListArray:
+    """The token ids of each UTF-8 text. Equal pre-tokens are merged only once."""
+    find = regex.compile(pattern).findall
+    # One array for each text keeps few Python strings alive at a time.
+    split = [pa.array(find(text, concurrent=False), pa.binary()) for text in decoded(texts)]
+    pre_tokens = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+    distinct = _pieces(pre_tokens.dictionary.to_numpy(zero_copy_only=False))
+    merged = pa.array(model.encode(distinct, num_threads=1), pa.list_(pa.int32()))
+    ids = merged.take(pre_tokens.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
+
+
 def encode_texts(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and ``n_tokens``.
 
@@ -91,21 +102,9 @@ def encode_texts(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN) ->
     pass through unless a result has their name. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_proto=model))
-    known: dict[str, bytes] = {}
 
     def encode(texts: pa.Array) -> pa.Array:
-        split, packed = regex.compile(pattern).findall, []
-        for chunk in chunked(texts.to_pylist()):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            words = [split(text) for text in decoded(chunk)]
-            new = list(set(chain.from_iterable(words)).difference(known))
-            ids = shared.value.encode([_piece(word.encode()) for word in new], num_threads=1)
-            known.update(zip(new, (array("i", word_ids).tobytes() for word_ids in ids)))
-            packed += [b"".join(map(known.__getitem__, text)) for text in words]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        ends = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+        return encode_batch(texts.to_pylist(), shared.value, pattern)
 
     rows = pack(docs).withColumn("token_ids", batch_udf(encode, "array<int>")(bytes_of()))
     return unpack(rows, "token_ids", n_tokens=F.size("token_ids").cast("bigint"))

@@ -1,8 +1,16 @@
 import random
+from itertools import product
 
 import pytest
-
-from reachgraph.llm.bpe import decode_tokens, encode_texts, serialize_model
+from sentencepiece import SentencePieceProcessor
+
+from reachgraph.llm.bpe import (
+    SPLIT_PATTERN,
+    decode_tokens,
+    encode_batch,
+    encode_texts,
+    serialize_model,
+)
 from tests.llm.brute_force import encoder, vocabulary
 from tests.llm.corpus import checked_rows, from_texts
 
@@ -23,6 +31,16 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, odd_docs, nam
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
 
 
+def test_every_short_mix_of_spaces_and_letters():
+    name = "byte_bpe_50k.tiktoken"
+    model = SentencePieceProcessor(model_proto=serialize_model(vocabulary(name)))
+    texts = ["".join(text) for size in range(6) for text in product(" \n\xa0sé'1", repeat=size)]
+    found = encode_batch([text.encode() for text in texts], model, SPLIT_PATTERN).to_pylist()
+    assert found == [*map(encoder(name).encode_ordinary, texts)]
+    for batch in ([], [b""], [b" "], [b"", b"a "]):
+        assert len(encode_batch(batch, model, SPLIT_PATTERN).to_pylist()) == len(batch)
+
+
 def test_broken_id_lists_decode_to_null(spark):
     lists = [[104, 105], None, [], [0xC3], [104, None], [256], [-1], [10**6]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
