@@ -14,16 +14,20 @@ from reachgraph.sources.tables import batch_bytes
 REJECTED_LINES = Table("quarantine", "file_name string, line string, reason string")
 REJECTED_RATINGS = Table("quarantine", "upload_id bigint, user_id bigint, line_no int, line string")
 
-# A file that was written again in parts is a folder ``origin=@<its name>``. The mark keeps Spark
-# from reading a name such as ``007`` as a number.
-ORIGIN, ORIGIN_MARK = "origin", "@"
+# In a subfolder of this name, lines of many files are bundled. Each line then starts with the
+# percent-encoded name of its own file and a tab.
+BUNDLE = "bundled=true"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line`` for every line of the text files under ``path``."""
     lines = spark.read.schema("line string").text(path)
-    name = f"substring({ORIGIN}, 2)" if ORIGIN in lines.columns else "_metadata.file_name"
-    return lines.selectExpr(f"{name} AS file_name", "line")
+    if "bundled" not in lines.columns:
+        return lines.select("_metadata.file_name", "line")
+    return lines.selectExpr(
+        r"url_decode(substring_index(line, '\t', 1)) AS file_name",
+        r"substring(line, instr(line, '\t') + 1) AS line",
+    )
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from reachgraph.sources.graph_store import lists_to_records
 from reachgraph.sources.json_records import JSON_OPTIONS, write_json_records
-from reachgraph.sources.logs import ORIGIN, ORIGIN_MARK
+from reachgraph.sources.logs import BUNDLE
 from reachgraph.workspace import scratch_path
 
 ENTRIES_PER_FILE = 1_000
 
 
 def as_text_files(lines: DataFrame) -> str:
-    """Write each ``line`` into text files, filed under its ``file_name``; return their folder."""
+    """Write each ``line`` into text files, along with its ``file_name``; return their folder."""
     path = scratch_path(lines.sparkSession, "lines")
-    origin = F.concat(F.lit(ORIGIN_MARK), "file_name").alias(ORIGIN)
-    lines.select("line", origin).write.partitionBy(ORIGIN).text(path)
+    named = F.concat_ws("\t", F.url_encode("file_name"), "line")
+    lines.select(named).write.text(f"{path}/{BUNDLE}")
     return path
 
 
