@@ -102,7 +102,7 @@ def visitor_clusters(visits: DataFrame, n_clusters: int = 8, tolerance: float =
                 members = by_visitor.join(assigned.select("visitor_id", "cluster"))
                 hosts = materialize(members.groupBy("host").agg(*per_host))
                 hosts, centers, lower = _means(hosts, clusters)
-                if cost - lower <= tolerance * max(lower, 1):
+                if not centers or cost - lower <= tolerance * max(lower, 1):
                     return scope.keep(assigned if lower < cost else best)
                 best, cost = assigned, lower
 

@@ -17,6 +17,11 @@ def test_clusters_differ_in_hosts_outside_the_thousand_most_visited(spark):
     assert sorted(halves) == [0, 1] and len(set(clusters)) == 2
 
 
+def test_no_visitors_give_no_clusters(spark):
+    visits = spark.range(0).selectExpr("string(id) AS visitor_id", "string(id) AS host")
+    assert browsing.visitor_clusters(visits).isEmpty()
+
+
 def test_each_of_many_hosts_is_a_feature_of_its_own(spark):
     # The two visitors of each even host are members. No two hosts may share a weight.
     visitors = spark.range(140_000).selectExpr("string(id) AS visitor_id", "id div 2 AS number")
