@@ -36,7 +36,7 @@ from reachgraph.llm.minhash import (
     signature_matrix,
 )
 from reachgraph.llm.runs import rank_repeats
-from reachgraph.llm.tasks import batch_udf, job_step, map_batches
+from reachgraph.llm.tasks import batch_udf, job_step, map_batches, run_starts
 from reachgraph.operators.graph import connected_components
 from reachgraph.workspace import materialize
 
@@ -184,10 +184,21 @@ def _hopeless(followers: DataFrame, nodes: DataFrame, width: int, threshold: Fra
                 "shingle": np.concatenate(sets).view(np.int64),
             }
 
+    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            # The batch's first and last shingle may be in another too, so they count as shared.
+            changes = run_starts(batch, ["shingle"])[1:]
+            is_own = np.append(False, changes) & np.append(changes, False)
+            by_node = pa.table(batch.filter(~is_own)).group_by(holder, use_threads=False)
+            yield by_node.aggregate([([], "count_all")]).to_pydict()
+
+    holder = ["node", "n_shingles"]
     texts = nodes.join(followers.select("node").distinct(), "node").select("node", "data")
     listed = map_batches(texts, list_shingles, "node bigint, n_shingles bigint, shingle bigint")
-    counts = rank_repeats(listed, ["shingle"]).groupBy("node", "n_shingles").count()
-    shared, size = F.col("count"), F.col("n_shingles")
+    ordered = listed.orderBy("shingle", "node")
+    counts = map_batches(ordered, count_shared, "node bigint, n_shingles bigint, count_all bigint")
+    counts = counts.groupBy(*holder).agg(F.sum("count_all").alias("shared"))
+    shared, size = F.col("shared"), F.col("n_shingles")
     # The best partner would be just the shared shingles, but none is smaller than the smallest.
     counts = counts.where(reaches(threshold, shared, size + shared))
     viable = materialize(followers.join(counts, "node"))
