@@ -4,12 +4,13 @@ Byte-level BPE keeps merging the neighbors whose union has the lowest rank. Sent
 merging the characters whose union has the highest score. So with a character for each byte, the
 negative rank as the score, and no normalization, the two give the same ids.
 
-What counts as a letter or digit in the split pattern follows the Unicode version of ``regex``.
+The letters and digits of the split pattern are those of Unicode 16, as in tiktoken.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Sequence
 from pathlib import Path
@@ -29,6 +30,20 @@ from reachgraph.llm.tasks import batch_udf
 # The pattern that GPT-2 style vocabularies cut text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that have become letters or digits since Unicode 16.
+NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), NEWER_CHARACTERS)
+# The one wide range comes first, so that most characters are passed over with a single test.
+_NEWER = re.compile(f"[{_NEWER_CLASS[0]}-{_NEWER_CLASS[-1]}](?<=[{_NEWER_CLASS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # Visible ASCII stands for itself. Other bytes move to a block that sentencepiece leaves alone.
 _TO_PIECE = np.array([byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)], "<u2")
 _FROM_PIECE = {character: byte for byte, character in enumerate(_TO_PIECE.tolist())}
@@ -82,11 +97,19 @@ def serialize_model(vocabulary: Sequence[bytes]) -> bytes:
     return b"".join(_field(1, piece) for piece in pieces) + specs
 
 
+def _pre_tokens(text: str, splitter: regex.Pattern) -> list[str]:
+    """The splitter's matches, with the ``NEWER_CHARACTERS`` taken as unassigned."""
+    masked, n_masked = _NEWER.subn(_NEVER_ASSIGNED, text)
+    if not n_masked:
+        return splitter.findall(text, concurrent=False)
+    return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+
 def encode_batch(texts: list[bytes], model: SentencePieceProcessor, pattern: str) -> pa.ListArray:
     """The token ids of each UTF-8 text. Equal pre-tokens are merged only once."""
-    find = regex.compile(pattern).findall
+    splitter = regex.compile(pattern)
     # One array for each text keeps few Python strings alive at a time.
-    split = [pa.array(find(text, concurrent=False), pa.binary()) for text in decoded(texts)]
+    split = [pa.array(_pre_tokens(text, splitter), pa.binary()) for text in decoded(texts)]
     pre_tokens = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
     distinct = _pieces(pre_tokens.dictionary.to_numpy(zero_copy_only=False))
     merged = pa.array(model.encode(distinct, num_threads=1), pa.list_(pa.int32()))

@@ -1,7 +1,9 @@
 import random
+import sys
 from itertools import product
 
 import pytest
+import regex
 from sentencepiece import SentencePieceProcessor
 
 from reachgraph.llm.bpe import (
@@ -41,6 +43,17 @@ def test_every_short_mix_of_spaces_and_letters():
         assert len(encode_batch(batch, model, SPLIT_PATTERN).to_pylist()) == len(batch)
 
 
+def test_every_letter_and_digit_splits_as_in_tiktoken():
+    name = "byte_bpe_50k.tiktoken"
+    model = SentencePieceProcessor(model_proto=serialize_model(vocabulary(name)))
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins the character before it only if that is no letter or digit.
+    texts = [f"{character}'s" for character in characters]
+    found = encode_batch([text.encode() for text in texts], model, SPLIT_PATTERN).to_pylist()
+    encode = encoder(name).encode_ordinary
+    assert sum(ids != encode(text) for text, ids in zip(texts, found, strict=True)) == 0
+
+
 def test_broken_id_lists_decode_to_null(spark):
     lists = [[104, 105], None, [], [0xC3], [104, None], [256], [-1], [10**6]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
