@@ -107,18 +107,29 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
     JSON Lines, with the ``INDEX_SCHEMA`` of every record. A task streams an archive through once,
     holding neither it nor a whole record in memory. Input may be one gzip stream or several, cut
     anywhere. A damaged archive fails the job with its name.
+
+    ``source`` may be a pattern for several folders. An archive keeps its file name, with a hash of
+    its path in front if another archive has that name too.
     """
     target = Folder(spark, target).make().uri
-    archives = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    files = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    archives = files.selectExpr("_metadata.file_path AS path", "_metadata.file_name AS name")
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             try:
-                yield {"records": [_normalize(row["file_path"], target, level)]}
+                yield {"records": [_normalize(row["path"], target, row["prefix"], level)]}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{row['file_path']} is damaged: {error}") from error
+                raise ValueError(f"{row['path']} is damaged: {error}") from error
 
-    return _total(map_batches(archives.select("_metadata.file_path"), normalize, "records bigint"))
+    with job_step(spark):
+        shared_names = materialize(archives.groupBy("name").count().where("count > 1"))
+        named = archives.join(shared_names, "name", "left").selectExpr(
+            "path", "if(count IS NULL, '', left(sha2(path, 256), 32) || '-') AS prefix"
+        )
+        # Each of these small rows is much work, so Spark must not merge them into few tasks.
+        dealt = named.repartitionByRange(task_count(files), "path")
+        return _total(map_batches(dealt, normalize, "records bigint"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,9 +162,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return map_batches(dealt.sortWithinPartitions("archive", "offset"), read_members, RECORD_SCHEMA)
 
 
-def _normalize(source: str, folder: str, level: int) -> int:
+def _normalize(source: str, folder: str, prefix: str, level: int) -> int:
     files, path = FileSystem.from_uri(quote(source, safe="%/:@"))
-    name, count = path.rpartition("/")[2], 0
+    name, count = prefix + path.rpartition("/")[2], 0
     with (
         files.open_input_stream(path, compression=None, buffer_size=COPY_BYTES) as compressed,
         gzip.GzipFile(fileobj=compressed, mode="rb") as stream,

@@ -66,6 +66,18 @@ def test_each_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     assert found == [("http://a.test/", b"\n\n", None)] * 2
 
 
+def test_archives_of_one_name_in_several_folders_all_stay(spark, tmp_path):
+    paths = ["monday/part.warc.gz", "tuesday/other.warc.gz", "tuesday/part.warc.gz"]
+    source, target = tmp_path / "in", tmp_path / "out"
+    for path in paths:
+        (source / path).parent.mkdir(parents=True, exist_ok=True)
+        (source / path).write_bytes(gzip.compress(record("resource", path.encode())))
+    assert warc.normalize_archives(spark, f"{source}/*", str(target)) == len(paths)
+    records = warc.read_records(warc.read_index(spark, str(target)), str(target)).collect()
+    assert sorted(row.payload.decode() for row in records) == paths
+    assert (target / "other.warc.gz").exists()
+
+
 @pytest.mark.parametrize(
     "content",
     [
