@@ -114,7 +114,8 @@ def filter_urls(
     ``links`` are distinct rows of ``source, target``, by default those in the pages' ``html``.
     A rule's action is ``allow`` or ``block``. It fits its host and all subdomains if the url's path
     starts with the rule's. The longest rule wins, and of equally long ones a block. A host seeds
-    trust and distrust with the shares of its pages that rules allow and block. Adds:
+    trust and distrust with the shares of its pages that rules allow and block. One that is known
+    only from links, as most blocked hosts are, seeds by the rule for its front page. Adds:
 
     ``host``, ``path``       the parts of the url;
     ``rule``                 the winning rule's host and path, or null;
@@ -129,19 +130,23 @@ def filter_urls(
     """
     url = text_of("row.url")
     rows = pack(pages).withColumns({"host": host_of(url), "path": path_of(url)})
-    winner = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    winner = _winning_rule()
     with job_step(pages.sparkSession) as step:
+        links = materialize(
+            host_links(pages) if links is None else links.select("source", "target")
+        )
         hosts = materialize(_with_rules(rows.groupBy("host").count(), rules))
         ruled = lookup_join(rows.select("host", "path"), hosts, ["host"], sizes="count")
         seeds = (
             ruled.select("host", winner["action"].alias("action"))
+            .union(_uncrawled_seeds(links, hosts, rules))
             .groupBy("host")
             .agg(
                 F.expr("count_if(action = 'allow') / count(*) AS trust"),
                 F.expr("count_if(action = 'block') / count(*) AS distrust"),
             )
         )
-        scores = propagate_trust(host_links(pages) if links is None else links, seeds)
+        scores = propagate_trust(links, seeds)
         hosts = step.keep(hosts.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"]))
     distrusted = F.col("distrust") > distrust_ratio * F.col("trust")
     return unpack(
@@ -155,6 +160,21 @@ def filter_urls(
     )
 
 
+def _winning_rule() -> Column:
+    return F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+
+
+def _uncrawled_seeds(links: DataFrame, crawled: DataFrame, rules: DataFrame) -> DataFrame:
+    """``host, action`` for the allowed sources and the blocked targets of links that have no page.
+
+    An allowed target or a blocked source could pass nothing on, and would only thin out the seeds.
+    """
+    ends = links.selectExpr("stack(2, source, 'allow', target, 'block') AS (host, action)")
+    front_pages = ends.distinct().join(crawled, "host", "left_anti").withColumn("path", F.lit("/"))
+    ruled = _with_rules(front_pages, rules)
+    return ruled.where(_winning_rule()["action"] == F.col("action")).select("host", "action")
+
+
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rules``, the list of those for each host or a domain above it, by a join on domains."""
     name = F.concat(_lower(F.col("host")), text_of("path"))

@@ -58,6 +58,24 @@ def test_rules_decide_first_and_links_decide_the_rest(spark):
         assert (row.host, row.path, row.rule, row.verdict) == expected[row.url]
 
 
+def test_hosts_known_only_from_links_are_seeds_too(spark):
+    verdicts = {"farm.test": "block", "forum.test": "allow", "reader.test": "allow"}
+    links = [
+        ("farm.test", "cdn.spam.test"),
+        ("forum.test", "cdn.spam.test"),
+        ("library.com", "forum.test"),
+        ("reader.test", "example.com"),
+        (None, None),
+        *(("reader.test", f"shop{n}.com") for n in range(30)),
+    ]
+    judged = filter_urls(
+        pages_of(spark, [(1, f"http://{host}/", None) for host in verdicts]),
+        spark.createDataFrame(RULES, RULE_SCHEMA),
+        spark.createDataFrame(links, "source string, target string"),
+    )
+    assert dict(judged.select("host", "verdict").collect()) == verdicts
+
+
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = '<a href="/x"><a href="//a.test"><img src="//c.test"><a data-href="//d.test">'
     pages = pages_of(spark, [(1, "http://a.test/", html + '<a href="//b.test/1">' * 2)])
