@@ -34,14 +34,31 @@ CUES = (
 _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]*(?:\.\d+)*)?(?:\.(?:txt|md|rst))?\z"
 )
-_COMMENT_OR_LINE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;).*+\R?)++|^.++"
+_COMMENT_OR_LINE = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++|^.++"
+# What opens and closes a comment whose inner lines need no mark of their own.
+_COMMENT_DELIMITERS = {
+    "/*": "*/",
+    "<!--": "-->",
+    "(*": "*)",
+    "{-": "-}",
+    "=begin": "=end",
+    '"""': '"""',
+    "'''": "'''",
+}
+# A comment that is never closed runs to the end, so the text is scanned only once.
+_DELIMITED_COMMENT = r"(?ms)^[ \t]*+(?:{})".format(
+    "|".join(rf"\Q{start}\E.*?(?:\Q{end}\E|\z)" for start, end in _COMMENT_DELIMITERS.items())
+)
 _EMPTY_LINE = r"\n[ \t\r]*\n"
 _TOKEN = r"[\p{L}\p{N}]+"
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
     """A license file as a whole and its paragraphs, and any file's comment blocks and lines."""
-    headers = F.regexp_extract_all(text, F.lit(_COMMENT_OR_LINE), 0)
+    headers = F.concat(
+        F.regexp_extract_all(text, F.lit(_COMMENT_OR_LINE), 0),
+        F.regexp_extract_all(text, F.lit(_DELIMITED_COMMENT), 0),
+    )
     paragraphs = F.when(is_license_file, F.split(text, _EMPTY_LINE)).otherwise(F.array())
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
     cue = "(?i)" + "|".join(CUES)

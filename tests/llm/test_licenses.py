@@ -64,6 +64,20 @@ def test_files_state_or_inherit_their_license(spark, large_plans):
         assert (row.license_score is None) == (row.license in (None, UNKNOWN))
 
 
+def test_notices_in_comments_without_a_mark_on_each_line(spark):
+    mit, isc = (textwrap.fill(NOTICES[name], 40) for name in ("MIT", "ISC"))
+    stating = {
+        "a.css": (f"/*\nCopyright 2020 Nobody\n\n{mit}\n*/\n{prose(1, 900)}", "MIT"),
+        "b.xml": (f"<?xml?>\n  <!--\n{isc}\n  -->\n{prose(2, 900)}\n<!-- end -->", "ISC"),
+        "c.py": (f'"""\n{mit}\n"""\n{prose(3, 900)}', "MIT"),
+        "d.tex": (commented(NOTICES["MIT"], "%"), "MIT"),
+        "unclosed": ("<!--\n" * 200_000 + "Released under the ISC License", "ISC"),
+    }
+    scanned = scan_licenses(files_of(spark, [(path, text) for path, (text, _) in stating.items()]))
+    found = dict(scanned.select("path", "license").collect())
+    assert found == {path: name for path, (_, name) in stating.items()}
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     notices = {b"1": "Use it, use it freely", b"2": "do not use", b"3": "unrelated"}
     templates = {"open": "use it freely", "closed": "Do not copy it."}
