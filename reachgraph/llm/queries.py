@@ -115,5 +115,5 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         # These archives are read once and deleted, so they get the fastest compression.
         warc.write_archives(pages, whole, datetime.now(timezone.utc), level=1)
         warc.normalize_archives(spark, whole, normalized)
-    records = warc.read_records(warc.read_index(spark, normalized), normalized)
+    records = warc.read_archives(spark, normalized)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -142,14 +143,15 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     The payload is an HTTP message's body as it was sent, or else the record's whole block. Its
     size and SHA-256 digest are computed from the bytes read. A revisit has no payload and states
-    both for the one it stands for. Page ids are null in archives from other writers.
+    both for the one it stands for, or null where its fields do not tell. Page ids are null in
+    archives from other writers.
     """
     folder = Folder(index.sparkSession, folder).uri
 
     def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         entries = chain.from_iterable(batch.to_pylist() for batch in batches)
         for archive, members in groupby(entries, lambda entry: entry["archive"]):
-            files, path = FileSystem.from_uri(f"{folder}/{quote(archive)}")
+            files, path = _locate(f"{folder}/{quote(archive)}")
             with files.open_input_file(path) as file:
                 for chunk in chunked(members, lambda entry: entry["record_bytes"], BATCH_BYTES):
                     yield [
@@ -162,8 +164,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return map_batches(dealt.sortWithinPartitions("archive", "offset"), read_members, RECORD_SCHEMA)
 
 
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record in a folder of normalized archives, as ``read_records`` gives it."""
+    return read_records(read_index(spark, folder), folder)
+
+
 def _normalize(source: str, folder: str, prefix: str, level: int) -> int:
-    files, path = FileSystem.from_uri(quote(source, safe="%/:@"))
+    files, path = _locate(quote(source, safe="%/:@"))
     name, count = prefix + path.rpartition("/")[2], 0
     with (
         files.open_input_stream(path, compression=None, buffer_size=COPY_BYTES) as compressed,
@@ -212,13 +219,20 @@ def _parse(member: bytes) -> dict:
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+    """A field's value if it is a 64-bit integer. Servers send all kinds of things."""
+    is_integer = text and re.fullmatch(r"-?[0-9]{1,19}", text)
+    return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address. Spark's names for S3 are not those of Arrow."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", uri))
 
 
 @contextmanager
 def _created(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that gets its name once the block has written all of it."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=COPY_BYTES) as file:
         yield file

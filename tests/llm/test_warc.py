@@ -5,6 +5,7 @@ import json
 from collections import Counter
 from datetime import datetime, timezone
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,8 +16,8 @@ from tests.llm.corpus import with_clashing_columns
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
 
-def record(kind, block):
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI:\r\n http://a.test/\r\n"
+def record(kind, block, fields=""):
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI:\r\n http://a.test/\r\n{fields}"
     return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -94,6 +95,22 @@ def test_a_damaged_archive_fails_and_leaves_nothing_in_use(spark, tmp_path, cont
     assert not list((tmp_path / "out").glob("bad*"))
 
 
+def test_a_revisit_with_an_absurd_length_has_no_size(spark, tmp_path):
+    sizes = {"12": 12, str(2**63): None, "9" * 5000: None, "many": None}
+    heads = (f"HTTP/1.1 200 OK\r\nContent-Length: {size}\r\n\r\n".encode() for size in sizes)
+    records = (record("revisit", head, "Content-Type: application/http\r\n") for head in heads)
+    (tmp_path / "odd.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    warc.normalize_archives(spark, str(tmp_path / "odd.warc.gz"), str(tmp_path / "out"))
+    found = warc.read_archives(spark, str(tmp_path / "out")).orderBy("offset").collect()
+    assert [row.payload_bytes for row in found] == list(sizes.values())
+
+
+@pytest.mark.parametrize("scheme, known_as", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_arrow_is_given_addresses_that_it_knows(monkeypatch, scheme, known_as):
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=lambda uri: (None, uri)))
+    assert warc._locate(f"{scheme}://crawl/s3a://x")[1] == f"{known_as}://crawl/s3a://x"
+
+
 def test_a_folder_in_use_is_not_written_to(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):
