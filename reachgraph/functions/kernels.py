@@ -7,11 +7,13 @@ best items on the spot, which Spark's operators could do only after a row per us
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors do not need the package installed.
@@ -26,6 +28,57 @@ _BATCH_SLOTS = 8_000_000
 Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def tiles_in_parts(
+    batches: Iterable[pa.RecordBatch], held: list[str], passing: list[str]
+) -> Iterator[tuple[pd.DataFrame, Iterator[pd.DataFrame]]]:
+    """Each tile's ``held`` columns, and its parts' ``passing`` columns, read as they are asked for.
+
+    Rows are sorted by ``_place``: the tile, then 32 bits for the part. Part 0 is the held rows.
+    """
+
+    def pieces() -> Iterator[tuple[int, int, pa.RecordBatch]]:
+        for batch in batches:
+            places, starts = np.unique(batch["_place"].to_numpy(), return_index=True)
+            for place, (start, end) in zip(places, pairwise([*starts, len(batch)])):
+                yield *divmod(place, 2**32), batch.slice(start, end - start)
+
+    def frame(part: Iterable[tuple], columns: list[str]) -> pd.DataFrame:
+        return pa.Table.from_batches(rows.select(columns) for *_, rows in part).to_pandas()
+
+    for _, tile in groupby(pieces(), lambda piece: piece[0]):
+        parts = groupby(tile, lambda piece: piece[1])
+        number, first = next(parts)
+        if number == 0:
+            yield frame(first, held), (frame(part, passing) for _, part in parts)
+
+
+def running_best(
+    held: pd.DataFrame,
+    parts: Iterable[pd.DataFrame],
+    search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    rounded: bool = False,
+) -> pd.DataFrame | None:
+    """Each user's ``top_count`` best of all that ``search`` finds, one part after another.
+
+    The last score of a full list becomes its user's ``to_beat`` for the parts that follow.
+    """
+    best = None
+    for part in parts:
+        if (found := search(held, part)).empty:
+            continue
+        found = pd.concat([best, found], ignore_index=True)
+        scores = _millionths(found["score"]) if rounded else found["score"]
+        found = found.iloc[np.lexsort((found["item_id"], -scores, found["user_id"]))]
+        free = found["top_count"] - found.groupby("user_id").cumcount() - 1
+        best, bars = found[free >= 0], found[free == 0].set_index("user_id")["score"]
+        held = held.assign(to_beat=held["user_id"].map(bars).fillna(held.get("to_beat", -np.inf)))
+    return best
+
+
+def _millionths(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * 1e6 + 0.5)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """Positions of the ``count`` highest scores, in linear time. Ties go to the lowest ids."""
     if len(scores) <= count:
@@ -78,11 +131,12 @@ def best_by_similarity(rated: pd.DataFrame, edges: pd.DataFrame, above: float) -
     """Each user's best unrated ``other_id`` items, by similarity-weighted mean at six decimals."""
     rated = rated.sort_values("user_id")
     counts = rated["top_count"].to_numpy()
+    to_beat = _millionths(np.broadcast_to(rated.get("to_beat", -np.inf), len(rated)))
     found = []
     for batch in _weighted_means(rated, edges):
-        eligible = batch[2] > above
+        eligible = (batch[2] > above) & (_millionths(batch[2]) >= to_beat[batch[0]])
         rows, items, means = (values[eligible] for values in batch)
-        millionths = np.floor(means * 1e6 + 0.5)
+        millionths = _millionths(means)
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         lengths = np.diff(starts, append=len(rows))
         too_long = lengths > counts[rows[starts]]

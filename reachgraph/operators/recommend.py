@@ -12,17 +12,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.functions.kernels import best_by_similarity
+from reachgraph.functions.kernels import best_by_similarity, running_best
 from reachgraph.functions.measures import in_test_fold
 from reachgraph.operators.interactions import mean_ratings
 from reachgraph.operators.ranking import best_first, largest, top_ranked
 from reachgraph.operators.similarity import item_edges
-from reachgraph.operators.skew import apply_to_tiles, fanout_join, lookup_join
+from reachgraph.operators.skew import fanout_join, lookup_join, stream_tiles
 from reachgraph.workspace import concurrently, materialize
 
-# The ratings, and the most edges, that one task of ``recommend_top_n`` is meant to hold.
+# The ratings, and the most edges, that one tile of ``recommend_top_n`` is meant to have.
 GROUP_RATINGS = 250_000
 TILE_EDGES = 4_000_000
+# A tile's edges pass through Python in parts of about this many.
+PART_EDGES = 250_000
 
 
 def _predictions(cases: DataFrame, ratings: DataFrame, edges: DataFrame) -> DataFrame:
@@ -85,7 +87,8 @@ def recommend_top_n(
     One popular item makes nearly the whole catalog a candidate for all who rated it, so ratings
     and edges are not joined row by row. Users are dealt into groups and candidates into blocks.
     Each tile gets its group's ratings and, once, the edges from those items into its block, and
-    returns only each user's best items. Every candidate is scored.
+    returns only each user's best items. It reads those edges in parts, each with all the edges
+    into some of the candidates. Every candidate is scored.
     """
     spark = ratings.sparkSession
     rated, edges = concurrently(
@@ -105,13 +108,16 @@ def recommend_top_n(
         loads = needs.join(edges.groupBy("item_id").count(), "item_id").groupBy("group")
         n_edges = largest(loads.agg(F.sum("count").alias("edges")), "edges")
     n_blocks = max(n_edges // TILE_EDGES + 1, cores // n_groups)
+    n_parts = n_edges // n_blocks // PART_EDGES + 1
 
     edges = edges.withColumn("block", F.pmod(F.hash("other_id"), F.lit(n_blocks)))
-    found = apply_to_tiles(
+    found = stream_tiles(
         rated.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))),
         fanout_join(edges, needs, ["item_id"]),
-        F.col("block").cast("bigint") * n_groups + F.col("group"),
-        partial(best_by_similarity, above=above),
+        n_groups,
+        n_blocks,
+        F.pmod(F.xxhash64("other_id"), F.lit(n_parts)),
+        partial(running_best, search=partial(best_by_similarity, above=above), rounded=True),
         "user_id bigint, top_count int, item_id bigint, score double",
     )
     top = top_ranked(found, ["user_id"], best_first("score", "item_id"), longest)

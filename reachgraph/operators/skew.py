@@ -14,13 +14,17 @@ every combination meets in exactly one tile. No row is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from reachgraph.functions.kernels import tiles_in_parts
 from reachgraph.workspace import materialize
 
 # A key that would put out more than HOT_ROWS is cut into tiles of about TILE_ROWS.
@@ -147,6 +151,39 @@ def apply_to_tiles(
     return grouped(left).cogroup(grouped(right)).applyInPandas(apply, schema)
 
 
+def stream_tiles(
+    held: DataFrame,
+    passing: DataFrame,
+    n_groups: int,
+    n_blocks: int,
+    part: Column,
+    function: Callable[[pd.DataFrame, Iterator[pd.DataFrame]], pd.DataFrame | None],
+    schema: str,
+) -> DataFrame:
+    """Run ``function`` on each tile's ``held`` rows and on its ``passing`` rows, part by part.
+
+    The columns ``group`` and ``block`` name a row's tile, and each tile has a task of its own.
+    Python has only the held rows and one part in memory. Parts come in order. All count from 0.
+    """
+    columns = [rows.drop("group", "block").columns for rows in (held, passing)]
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, parts in tiles_in_parts(batches, *columns):
+            if (found := function(rows, parts)) is not None:
+                yield pa.RecordBatch.from_pandas(found, result, preserve_index=False)
+
+    start = F.shiftleft(F.col("block").cast("bigint") * n_groups + F.col("group"), 32)
+    return (
+        held.withColumn("_place", start)
+        .unionByName(passing.withColumn("_place", start + part + 1), allowMissingColumns=True)
+        .drop("group", "block")
+        .repartitionById(n_groups * n_blocks, F.shiftright("_place", 32).cast("int"))
+        .sortWithinPartitions("_place")
+        .mapInArrow(apply, schema)
+    )
+
+
 class RepeatedLookup(AbstractContextManager):
     """Joins the same materialized ``rows`` to one lookup table after another, as iterations do.
 

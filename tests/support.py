@@ -47,6 +47,7 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
         patch.setattr(replay, "ENTRIES_PER_FILE", 2)
         patch.setattr(recommend, "GROUP_RATINGS", 20)
         patch.setattr(recommend, "TILE_EDGES", 30)
+        patch.setattr(recommend, "PART_EDGES", 10)
         patch.setattr(least_squares, "PART_CELLS", 5)
         patch.setattr(factor_search, "BLOCK_ITEMS", 2)
         patch.setattr(factor_search, "MAX_LENGTH_STEPS", 3)
