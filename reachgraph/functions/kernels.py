@@ -148,19 +148,32 @@ def best_by_similarity(rated: pd.DataFrame, edges: pd.DataFrame, above: float) -
     return _lists(rated[["user_id", "top_count"]], found)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each row, rounded up so far that no rounding error can hide a tie."""
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-300) * (1 + 1e-9)
+
+
 def best_by_factors(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-    """Each user's best items that reach ``to_beat`` and whose ``slot`` is not ``excluded``."""
+    """Each user's best items that reach ``to_beat`` and whose ``slot`` is not ``excluded``.
+
+    The slots must be consecutive. Users for whom all these items are too short are not scored.
+    """
     items = items.sort_values("slot")
-    item_ids, biases = items["item_id"].to_numpy(), items["bias"].to_numpy()
-    item_features, user_features = np.stack(items["features"]).T, np.stack(users["features"])
+    item_ids, biases, slots = (items[n].to_numpy() for n in ("item_id", "bias", "slot"))
+    item_features, user_features = np.stack(items["features"]), np.stack(users["features"])
     counts, to_beat, excluded = (users[n].to_numpy() for n in ("top_count", "to_beat", "excluded"))
-
-    found = []
-    for start in range(0, len(users), _BATCH_USERS):
-        products = user_features[start : start + _BATCH_USERS] @ item_features + biases
-        for row, scores in enumerate(products, start):
-            if excluded[row] is not None:
-                scores[excluded[row]] = np.nan
+    at_most = _lengths(user_features) * _lengths(item_features).max() + biases.max()
+    hopeful = np.flatnonzero(~(at_most < to_beat))
+
+    found = [(hopeful[:0], item_ids[:0], biases[:0])]
+    for start in range(0, len(hopeful), _BATCH_USERS):
+        rows = hopeful[start : start + _BATCH_USERS]
+        products = user_features[rows] @ item_features.T
+        products += biases
+        for at in np.flatnonzero(~(products.max(axis=1) < to_beat[rows])):
+            row, scores = rows[at], products[at]
+            if (seen := excluded[row]) is not None:
+                scores[seen[(seen >= slots[0]) & (seen <= slots[-1])] - slots[0]] = np.nan
             eligible = np.flatnonzero(scores >= to_beat[row])
             best = eligible[_best(scores[eligible], item_ids[eligible], counts[row])]
             found.append((np.full(len(best), row), item_ids[best], scores[best]))

@@ -4,23 +4,29 @@ A score cannot exceed the product of the two vectors' lengths. Items are therefo
 blocks by falling length (as in LEMP: Teflioudi, Gemulla and Mykytiuk, 2015). The first block
 gives each user a score to beat, and the user then visits only the blocks long enough to beat it.
 A task scores a bounded group of users against one block and returns only their best items.
+Groups copy items and blocks copy users, so both are large. The task reads its block in parts,
+longest first, and leaves out each user from the part on that cannot improve their list.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.functions.kernels import best_by_factors
+from reachgraph.functions.kernels import best_by_factors, running_best
 from reachgraph.operators.factors import FactorModel
 from reachgraph.operators.ranking import top_ranked, with_rank
-from reachgraph.operators.skew import apply_to_tiles, fanout_join, lookup_join
+from reachgraph.operators.skew import lookup_join, stream_tiles
 from reachgraph.workspace import concurrently, materialize
 
-BLOCK_ITEMS = 8_192
-GROUP_USERS = 4_096
+PART_ITEMS = 8_192
+BLOCK_ITEMS = 32 * PART_ITEMS
+GROUP_USERS = 65_536
+# The places on the lists of a group, which are in memory along with its users.
+GROUP_PLACES = 1_000_000
 # Users are compared with the lengths of at most this many evenly spaced blocks.
 MAX_LENGTH_STEPS = 256
 
@@ -37,33 +43,43 @@ def best_items(model: FactorModel, users: DataFrame, seen: DataFrame) -> DataFra
     items, askers = concurrently(
         spark, lambda: materialize(_in_blocks(model.items)), lambda: materialize(askers)
     )
-    n_items, (n_users, longest) = concurrently(
-        spark, items.count, askers.selectExpr("count(*)", "nvl(max(top_count), 0)").first
-    )
+    n_items, top_bias = items.selectExpr("count(*)", "greatest(max(bias), 0D)").first()
+    n_users, longest, n_places = askers.selectExpr(
+        "count(*)", "nvl(max(top_count), 0)", f"nvl(sum(least(top_count, {n_items})), 0)"
+    ).first()
     seen = lookup_join(seen.select("user_id", "item_id"), askers.select("user_id"), ["user_id"])
     excluded = (
         lookup_join(seen, items.select("item_id", "block", "slot"), ["item_id"])
         .groupBy("user_id", "block")
         .agg(F.collect_list("slot").alias("excluded"))
     )
-    n_groups = max(math.ceil(n_users / GROUP_USERS), spark.sparkContext.defaultParallelism)
-    askers = askers.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups)))
+    fewest = math.ceil(max(n_users / GROUP_USERS, n_places / GROUP_PLACES))
+    n_groups = max(fewest, spark.sparkContext.defaultParallelism)
 
-    def search(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+    def search(visits: DataFrame, blocks: DataFrame, groups: Column, n_blocks: int) -> DataFrame:
         """The best items of each visited block, scored without the user's own bias."""
         visits = visits.join(excluded, ["user_id", "block"], "left")
-        schema = "user_id bigint, bias double, top_count int, item_id bigint, score double"
-        tile = F.col("block").cast("bigint") * n_groups + F.col("group")
-        return apply_to_tiles(visits, blocks, tile, best_by_factors, schema)
-
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
-    first_block = items.where("block = 0").withColumn("group", every_group)
-    found = search(askers.withColumn("block", F.lit(0)), first_block)
-    if n_items > BLOCK_ITEMS:
+        return stream_tiles(
+            visits.withColumn("group", F.pmod(F.hash("user_id"), groups)),
+            blocks.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1))).drop("length"),
+            n_groups,
+            n_blocks,
+            F.expr(f"slot div {PART_ITEMS}"),
+            partial(running_best, search=best_by_factors),
+            "user_id bigint, bias double, top_count int, item_id bigint, score double",
+        )
+
+    first_block = items.where("block = 0")
+    found = search(askers.withColumn("block", F.lit(0)), first_block, F.lit(n_groups), 1)
+    if n_items > BLOCK_ITEMS and n_users:
         found = materialize(found)
-        visits = materialize(_further_visits(askers, found, items, n_items))
-        visited = fanout_join(items, visits.select("group", "block").distinct(), ["block"])
-        found = found.unionByName(search(visits, visited))
+        visits = materialize(_further_visits(askers, found, items, n_items, top_bias))
+        # A block that few users visit is copied to as few groups.
+        groups = F.ceil(F.count("*") * n_groups / n_users).cast("int").alias("groups")
+        shares = F.broadcast(visits.groupBy("block").agg(groups))
+        visits, visited = visits.join(shares, "block"), items.join(shares, "block")
+        later = search(visits, visited, F.col("groups"), math.ceil(n_items / BLOCK_ITEMS))
+        found = found.unionByName(later)
     top = top_ranked(found, ["user_id"], [F.desc("score"), "item_id"], longest)
     score = F.col("score") + (F.col("bias") + (model.mean or 0.0))
     return top.where("rank <= top_count").select("user_id", "rank", "item_id", score.alias("score"))
@@ -82,7 +98,7 @@ def _in_blocks(items: DataFrame) -> DataFrame:
 
 
 def _further_visits(
-    askers: DataFrame, found: DataFrame, items: DataFrame, n_items: int
+    askers: DataFrame, found: DataFrame, items: DataFrame, n_items: int, top_bias: float
 ) -> DataFrame:
     """Each user once for every later block that may hold an item better than those found."""
     last_block = (n_items - 1) // BLOCK_ITEMS
@@ -93,8 +109,14 @@ def _further_visits(
         F.expr("if(count(*) < max(top_count), NULL, min(score)) AS bar")
     )
     # The small excess keeps a rounding error in the bound from hiding a tie.
-    user_length = F.expr(f"sqrt({_SQUARED_FEATURES} + 1) * (1 + 1e-9)")
-    in_reach = F.filter(lengths, lambda length: length * F.col("length") >= F.col("to_beat"))
+    user_length = F.expr(f"sqrt({_SQUARED_FEATURES} + 1e-300) * (1 + 1e-9)")
+
+    def may_beat(length: Column) -> Column:
+        """The second bound is the tighter one where biases are small or absent."""
+        at_most = F.least(length * F.hypot("length", 1 + 1e-9), length * F.col("length") + top_bias)
+        return at_most >= F.col("to_beat")
+
+    in_reach = F.filter(lengths, may_beat)
     return (
         askers.join(bars, "user_id", "left")
         .withColumns({"to_beat": F.coalesce("bar", "to_beat"), "length": user_length})

@@ -1,7 +1,7 @@
 """Matrix factorization: ``mean + user bias + item bias + user features · item features``.
 
 Features are learned by alternating least squares. Spark's own ALS solves each item in one task,
-which a publisher with a third of all cells would overwhelm, so the steps are joins here.
+which a publisher with a third of all cells would overwhelm, so the steps are aggregations here.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reachgraph.functions.kernels import Ridge, outer_products
 from reachgraph.functions.parsing import is_finite
-from reachgraph.operators.least_squares import Regressions
+from reachgraph.operators.least_squares import Alternation, regressions
 from reachgraph.operators.skew import lookup_join
-from reachgraph.workspace import ScratchScope, concurrently, materialize
+from reachgraph.workspace import ScratchScope, materialize
 
 # A bias is shrunk as if this many more ratings had been exactly average.
 BIAS_DAMPING = 2.0
@@ -109,26 +109,27 @@ def _alternate(
     iterations: int,
     ridge: Callable[[DataFrame], Ridge],
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``features`` of the users and of the items. Users start from a hash of their id."""
-    start = f"transform(sequence(1, {rank}), n -> hash(user_id, n) / pow(2, 31) * sqrt(3 / {rank}))"
+    """The ``features`` of the users and of the items. Users start from a hash of their id.
 
-    def refit(side: Regressions, partners: DataFrame) -> DataFrame:
-        fitted = side.fit(partners, F.col("features"), target, ridge(partners))
-        return materialize(fitted.withColumnRenamed("solution", "features"))
+    Only the items are written in each iteration. The users are cached, and follow from the last
+    items if they are lost.
+    """
+    start = f"transform(sequence(1, {rank}), n -> hash(id, n) / pow(2, 31) * sqrt(3 / {rank}))"
+
+    def features(side: DataFrame, entity: str) -> DataFrame:
+        return side.where("is_first").selectExpr(f"id AS {entity}", "solution AS features")
 
     with ScratchScope(cells.sparkSession) as scope:
-        starts = cells.select("user_id").distinct().withColumn("features", F.expr(start))
-        users, by_item, by_user = concurrently(
-            cells.sparkSession,
-            lambda: materialize(starts),
-            lambda: Regressions(cells, "item_id", "user_id"),
-            lambda: Regressions(cells, "user_id", "item_id"),
-        )
-        with by_item, by_user:
-            for _ in range(iterations):
-                items = refit(by_item, users)
-                users = refit(by_user, items)
-        return scope.keep(users), scope.keep(items)
+        steps = Alternation(cells, target)
+        users = steps.first_users(F.expr(start))
+        for _ in range(iterations):
+            users.persist()
+            try:
+                items = materialize(steps.fit("item_id", users, ridge(features(users, "user_id"))))
+            finally:
+                users.unpersist()
+            users = steps.fit("user_id", items, ridge(features(items, "item_id")))
+        return scope.keep(features(users, "user_id")), scope.keep(features(items, "item_id"))
 
 
 def predict(model: FactorModel, cases: DataFrame) -> DataFrame:
@@ -159,14 +160,13 @@ def fold_in(
     ``ratings`` must hold all cells of those entities, and may have any finite value. An entity
     gets no row if the model knows none of its partners, or if its factors would overflow.
     """
-    other, fixed = ("item_id", model.items) if entity == "user_id" else ("user_id", model.users)
+    fixed = model.items if entity == "user_id" else model.users
     unit, zeros = _unit(model.lowest, model.highest), [0.0] * model.rank
     # The bias has a fixed penalty, and the features have one for each rating.
     ridge = Ridge(np.diag([BIAS_DAMPING, *zeros]), np.diag([0.0] + [regularization] * model.rank))
     inputs = F.array_prepend(_scaled("features", 1 / math.sqrt(unit)), 1.0)
     target = (F.col("rating") - (model.mean or 0.0) - F.col("bias")) / unit
-    with Regressions(materialize(ratings), entity, other) as regressions:
-        fitted = materialize(regressions.fit(fixed, inputs, target, ridge))
+    fitted = materialize(regressions(materialize(ratings), entity, fixed, inputs, target, ridge))
     return fitted.where(F.forall("solution", is_finite)).select(
         entity,
         (F.col("solution")[0] * unit).alias("bias"),

@@ -2,54 +2,114 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.functions.kernels import Ridge
-from reachgraph.operators.skew import RepeatedLookup, lookup_join
-from reachgraph.workspace import materialize
+from reachgraph.operators.skew import lookup_join
+from reachgraph.workspace import concurrently, materialize
 
 # An entity with more cells has its normal equations summed in parts of about this many, by
 # different tasks. The sum is the same whatever the parts are.
 PART_CELLS = 20_000
+# The cells, each with its partner's features, that one task of an alternation receives.
+TASK_CELLS = 250_000
+
+
+def regressions(
+    cells: DataFrame, entity: str, partners: DataFrame, inputs: Column, target: Column, ridge: Ridge
+) -> DataFrame:
+    """Each entity's ``solution``. ``inputs`` and ``target`` read a cell and its partner.
+
+    ``cells`` must be materialized, and ``partners`` has one row for each id of the other side.
+    """
+    partner = "item_id" if entity == "user_id" else "user_id"
+    large = _large(cells, entity)
+    joined = lookup_join(_with_part(cells, large, partner, "part"), partners, [partner])
+    evidence = joined.groupBy(F.col(entity).alias("id"), "part").agg(_rows(inputs, target))
+    solved = _solved(evidence, ridge, has_parts=large is not None)
+    return solved.where("is_first").select(F.col("id").alias(entity), "solution")
+
 
+class Alternation:
+    """Fits items to users and users to items in turn, with one shuffle for each fit.
 
-class Regressions(AbstractContextManager):
-    """Fits each ``entity`` of materialized cells to one table of its partners after another."""
-
-    def __init__(self, cells: DataFrame, entity: str, partner: str) -> None:
-        self._entity = entity
-        parts = cells.groupBy(entity).agg(F.ceil(F.count("*") / PART_CELLS).alias("parts"))
-        large = materialize(parts.where("parts > 1"))
-        self._has_parts = not large.isEmpty()
-        if self._has_parts:
-            part = F.pmod(F.xxhash64(partner), "parts").alias("part")
-            cells = materialize(lookup_join(cells, large, [entity], "left").select("*", part))
-        else:
-            cells = cells.withColumn("part", F.lit(None).cast("bigint"))
-        self._cells = RepeatedLookup(cells, [partner])
-
-    def fit(self, partners: DataFrame, inputs: Column, target: Column, ridge: Ridge) -> DataFrame:
-        """Each entity's ``solution``. ``inputs`` and ``target`` read a cell and its partner."""
-        rows = F.flatten(F.collect_list(F.array_append(inputs, target))).alias("rows")
-        evidence = self._cells.join(partners).groupBy(self._entity, "part").agg(rows)
-        fit, equations, solve = (
-            F.pandas_udf(function, "array<double>") for function in ridge.functions()
+    A *side* has rows ``id, solution, is_first, links``: one for each part of each entity. The
+    links are the part's cells, which say where its solution goes next, so no fit needs a join.
+    """
+
+    def __init__(self, cells: DataFrame, target: Column) -> None:
+        spark = cells.sparkSession
+        users, items, n_cells = concurrently(
+            spark, lambda: _large(cells, "user_id"), lambda: _large(cells, "item_id"), cells.count
         )
-        whole = evidence.where("part IS NULL").select(self._entity, fit("rows").alias("solution"))
-        if not self._has_parts:
-            return whole
-        summed = (
-            evidence.where("part IS NOT NULL")
-            .select(self._entity, F.posexplode(equations("rows")).alias("term", "value"))
-            .groupBy(self._entity, "term")
-            .agg(F.sum("value").alias("value"))
-            .groupBy(self._entity)
-            .agg(F.expr("sort_array(collect_list((term, value))).value AS equations"))
+        self._has_parts = {"user_id": users is not None, "item_id": items is not None}
+        self._tasks = max(n_cells // TASK_CELLS + 1, spark.sparkContext.defaultParallelism)
+        cells = _with_part(_with_part(cells, users, "item_id", "part"), items, "user_id", "back")
+        self._cells = cells.withColumn("target", target).selectExpr(
+            "user_id AS id", "part", "item_id AS sender", "back", "target"
         )
-        return whole.union(summed.select(self._entity, solve("equations")))
 
-    def __exit__(self, *error: object) -> None:
-        self._cells.__exit__(*error)
+    def first_users(self, start: Column) -> DataFrame:
+        """The side of the users, each with the solution ``start``, which may read its ``id``."""
+        users = self._gathered(self._cells).withColumn("solution", start)
+        if not self._has_parts["user_id"]:
+            return users.withColumn("is_first", F.lit(True))
+        firsts = self._cells.where("part IS NOT NULL").groupBy("id").agg(_first_part())
+        return users.join(firsts, "id", "left").withColumn("is_first", F.expr("part <=> first"))
+
+    def fit(self, entity: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
+        """The side of ``entity``, fitted to the other side."""
+        received = partners.selectExpr("id AS sender", "solution", "inline(links)")
+        evidence = self._gathered(received, _rows(F.col("solution"), F.col("target")))
+        return _solved(evidence, ridge, self._has_parts[entity])
+
+    def _gathered(self, cells: DataFrame, *also: Column) -> DataFrame:
+        links = F.expr("collect_list((sender AS id, back AS part, part AS back, target)) AS links")
+        return cells.repartition(self._tasks, "id", "part").groupBy("id", "part").agg(links, *also)
+
+
+def _large(cells: DataFrame, entity: str) -> DataFrame | None:
+    """The entities that need several ``parts``; None if there are none."""
+    parts = cells.groupBy(entity).agg(F.ceil(F.count("*") / PART_CELLS).alias("parts"))
+    large = materialize(parts.where("parts > 1"))
+    return None if large.isEmpty() else large
+
+
+def _with_part(cells: DataFrame, large: DataFrame | None, partner: str, name: str) -> DataFrame:
+    """Add each cell's part, which is null unless its entity is large."""
+    if large is None:
+        return cells.withColumn(name, F.lit(None).cast("bigint"))
+    sized = lookup_join(cells, large, large.columns[:1], "left")
+    return materialize(sized.withColumn(name, F.pmod(F.xxhash64(partner), "parts")).drop("parts"))
+
+
+def _rows(inputs: Column, target: Column) -> Column:
+    return F.flatten(F.collect_list(F.array_append(inputs, target))).alias("rows")
+
+
+def _first_part() -> Column:
+    return F.min("part").alias("first")
+
+
+def _solved(evidence: DataFrame, ridge: Ridge, has_parts: bool) -> DataFrame:
+    """Each part with its entity's ``solution`` instead of ``rows``. One of them ``is_first``."""
+    fit, equations, solve = (
+        F.pandas_udf(function, "array<double>") for function in ridge.functions()
+    )
+    kept = evidence.drop("rows").columns
+    whole = evidence.where("part IS NULL").select(
+        *kept, fit("rows").alias("solution"), F.lit(True).alias("is_first")
+    )
+    if not has_parts:
+        return whole
+    parts = evidence.where("part IS NOT NULL")
+    summed = (
+        parts.select("id", "part", F.posexplode(equations("rows")).alias("term", "value"))
+        .groupBy("id", "term")
+        .agg(F.sum("value").alias("value"), F.min("part").alias("part"))
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list((term, value))).value AS equations"), _first_part())
+        .select("id", "first", solve("equations").alias("solution"))
+    )
+    return whole.union(parts.join(summed, "id").selectExpr(*kept, "solution", "part = first"))

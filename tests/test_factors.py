@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reachgraph.functions.kernels import Ridge
 from reachgraph.operators import factor_search, factors, least_squares
 from reachgraph.operators.factors import FactorModel
+from reachgraph.workspace import materialize
 from tests.support import assert_rows
 
 RANK = 3
@@ -117,3 +120,27 @@ def test_an_absurd_rating_does_not_stop_training(spark):
     model = factors.train_on_ratings(ratings)
     for row in model.users.collect() + model.items.collect():
         assert np.isfinite([row.bias, *row.features]).all()
+
+
+@pytest.mark.parametrize("block_items", [1000, 25])
+def test_blocks_read_in_parts_give_the_same_items(spark, model, monkeypatch, block_items):
+    monkeypatch.setattr(factor_search, "PART_ITEMS", 4)
+    test_best_items_equal_a_full_comparison(spark, model, monkeypatch, block_items, 256)
+
+
+def test_short_users_skip_blocks_of_short_items_without_biases(spark, monkeypatch):
+    monkeypatch.setattr(factor_search, "BLOCK_ITEMS", 1)
+    askers = spark.createDataFrame([(1, [0.01], 0.0)], ["user_id", "features", "to_beat"])
+    found = spark.createDataFrame([(1, 1, 0.01)], ["user_id", "top_count", "score"])
+    items = spark.range(3).selectExpr("id AS block", "0 AS slot", "if(id < 2, 1D, 0.5D) AS length")
+    visits = factor_search._further_visits(askers, found, items, 3, top_bias=0.0)
+    assert_rows(visits.select("block"), [(1,)])
+
+
+def test_features_are_shuffled_once_for_each_fit(tastes, capsys):
+    steps = least_squares.Alternation(tastes, F.col("rating"))
+    users = materialize(steps.first_users(F.array(F.lit(1.0))))
+    items = steps.fit("item_id", users, Ridge(np.zeros((1, 1)), np.zeros((1, 1))))
+    items.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_rows(items.selectExpr("id", "solution[0]"), [(item, 3.0) for item in range(12)])
