@@ -180,6 +180,44 @@ def best_by_factors(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     return _lists(users[["user_id", "bias", "top_count"]], found)
 
 
+def _cosines_ahead(hosts: pa.ListArray, reach: int) -> np.ndarray:
+    """The cosine of each row's set with those of the next ``reach`` rows; 0 beyond the last."""
+    sizes, values = hosts.value_lengths().to_numpy(), hosts.flatten().to_numpy()
+    order = values.argsort(kind="stable")
+    values, rows = values[order], np.repeat(np.arange(len(hosts)), sizes)[order]
+    shared = np.zeros((len(hosts), reach))
+    for step in range(1, reach + 1):
+        gaps = rows[step:] - rows[:-step]
+        met = (values[step:] == values[:-step]) & (gaps > 0) & (gaps <= reach)
+        np.add.at(shared, (rows[:-step][met], gaps[met] - 1), 1)
+    ahead = np.arange(len(hosts))[:, None] + np.arange(1, reach + 1)
+    return shared / np.sqrt(sizes[:, None].astype(float) * sizes.take(ahead, mode="clip"))
+
+
+def nearby_visitors(
+    batches: Iterator[pa.RecordBatch], reach: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Compare sorted visitors with those of the same batch and ordering up to ``reach`` rows away.
+
+    Adds the rows of the batch ``before`` and ``after`` each, and ``near``: the negated similarity
+    and the id of those who are above ``threshold`` and reach its ``to_beat``.
+    """
+    steps = np.arange(1, reach + 1)
+    for batch in batches:
+        rows, orderings = np.arange(len(batch)), batch["ordering"].to_numpy()
+        wanted = rows[:, None] + np.concatenate([steps, -steps])
+        others, ahead = wanted.clip(0, len(batch) - 1), _cosines_ahead(batch["hosts"], reach)
+        cosines = np.hstack([ahead, ahead[others[:, reach:], steps - 1]])
+        close = (others == wanted) & (orderings[others] == orderings[:, None])
+        close &= (cosines > threshold) & (cosines >= batch["to_beat"].to_numpy()[:, None])
+        entries = pa.StructArray.from_arrays(
+            [-cosines[close], batch["visitor_id"].take(others[close])], ["negated", "neighbor_id"]
+        )
+        near = pa.ListArray.from_arrays(np.append(0, close.sum(axis=1).cumsum()), entries)
+        names = [*batch.schema.names, "before", "after", "near"]
+        yield pa.record_batch([*batch.columns, rows, rows[::-1], near], names)
+
+
 def outer_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each batch's sum of the outer products of its ``features``, as ``term, value`` rows."""
     for batch in batches:

@@ -6,6 +6,7 @@ All functions take ``visits``: distinct ``host, visitor_id`` rows. Every host co
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,14 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachgraph.functions.kernels import nearby_visitors
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.pairs import symmetrize_pairs
-from reachgraph.operators.ranking import top_ranked, with_rank
+from reachgraph.operators.ranking import with_rank
 from reachgraph.operators.skew import RepeatedLookup, lookup_join, task_count
 from reachgraph.workspace import ScratchScope, materialize
 
-# Sorted visitors are dealt to tasks in runs this long. Runs overlap, so no comparison is lost.
+# The ends of sorted batches go to tasks in runs this long. Runs overlap, so no comparison is lost.
 RUN_LENGTH = 4_096
+# The visitors that one task sorts, each counted once for every ordering.
+TASK_VISITORS = 500_000
+
+_ORDER = ("hosts", "shuffled", "visitor_id")
 
 
 def learned_lookalike(
@@ -163,47 +169,89 @@ def browsing_neighbors(
     with ScratchScope(visits.sparkSession) as scope:
         hosts = F.collect_list(F.xxhash64("host")).alias("hosts")
         grouped = visits.groupBy("visitor_id").agg(hosts)
-        visitors = scope.keep(grouped.where(F.size("hosts") >= min_hosts))
-        best, total = None, 0.0
+        # A list holds negated similarities, so that it sorts best first and then by id.
+        nobody = F.expr("slice(array((0D AS negated, visitor_id AS neighbor_id)), 1, 0)")
+        kept = grouped.where(F.size("hosts") >= min_hosts)
+        visitors, total = materialize(kept.withColumn("near", nobody)), 0.0
+        best = f"slice(sort_array(array_distinct(flatten(collect_list(near)))), 1, {limit}) AS near"
         for first in count(0, orderings):
-            pairs = _sorted_neighbors(visitors, range(first, first + orderings), reach)
-            similar = pairs.where(F.col("similarity") > threshold)
-            edges = symmetrize_pairs(similar, "visitor_id", "neighbor_id")
-            edges = edges if best is None else edges.unionByName(best.drop("rank"))
-            order = [F.desc("similarity"), "neighbor_id"]
-            best = materialize(top_ranked(edges.distinct(), ["visitor_id"], order, limit))
-            before, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
+            fresh = range(first, first + orderings)
+            found = _sorted_neighbors(visitors, fresh, reach, threshold, limit)
+            visitors = materialize(
+                visitors.unionByName(found, allowMissingColumns=True)
+                .repartition(_tasks(visitors, orderings), "visitor_id")
+                .groupBy("visitor_id")
+                .agg(F.first("hosts", ignorenulls=True).alias("hosts"), F.expr(best))
+            )
+            negated = visitors.selectExpr("inline(near)").agg(F.sum("negated")).first()[0]
+            before, total = total, -(negated or 0.0)
             if total - before <= tolerance * total:
                 break
-        best = scope.keep(best)
-    ranks = visitors.selectExpr(
-        "visitor_id", "bigint(size(hosts)) AS n_hosts", f"explode(sequence(1, {limit})) AS rank"
+        visitors = scope.keep(visitors.selectExpr("visitor_id", "size(hosts) AS n_hosts", "near"))
+    return visitors.selectExpr("*", f"explode(sequence(1, {limit})) AS rank").selectExpr(
+        "visitor_id",
+        "rank",
+        "bigint(n_hosts) AS n_hosts",
+        "get(near, rank - 1).neighbor_id AS neighbor_id",
+        "-get(near, rank - 1).negated AS similarity",
     )
-    return ranks.join(best, ["visitor_id", "rank"], "left")
 
 
-def _sorted_neighbors(visitors: DataFrame, orderings: range, reach: int) -> DataFrame:
-    tasks = task_count(visitors)
+def _tasks(visitors: DataFrame, orderings: int) -> int:
+    return max(visitors.count() * orderings // TASK_VISITORS + 1, task_count(visitors))
+
+
+def _sorted_neighbors(
+    visitors: DataFrame, orderings: range, reach: int, threshold: float, limit: int
+) -> DataFrame:
+    """``visitor_id, near``: candidates for each visitor's list, from every ordering.
+
+    Visitors are compared batch by batch as they leave the sort, so their hosts travel once. Only
+    those at the ends of a batch are kept, to be compared with the batches next to it.
+    """
+    tasks = _tasks(visitors, len(orderings))
+    to_beat = f"nvl(-get(near.negated, {limit - 1}), 0D) AS to_beat"
     keyed = (
-        visitors.repartition(tasks, "visitor_id")
+        visitors.selectExpr("visitor_id", "hosts", to_beat)
+        .repartition(tasks, "visitor_id")
         .withColumn("ordering", F.explode(F.lit(list(orderings))))
         .withColumn("hosts", F.expr("sort_array(transform(hosts, x -> xxhash64(ordering, x)))"))
         .withColumn("shuffled", F.hash("ordering", "visitor_id"))
     )
     # A range sort also splits a crowd of identical visitors, which hash buckets would not.
-    placed = with_rank(keyed, ["ordering"], ["hosts", "shuffled", "visitor_id"], "place")
+    order = "ordering", *_ORDER
+    ordered = keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    added = *StructType.fromDDL("before bigint, after bigint"), visitors.schema["near"]
+    compare = partial(nearby_visitors, reach=reach, threshold=threshold)
+    at_end = f"if(least(before, after) < {reach}, (ordering, hosts, shuffled, after), NULL) AS seam"
+    compared = materialize(
+        ordered.mapInArrow(compare, StructType([*keyed.schema, *added]))
+        .selectExpr("visitor_id", "near", at_end)
+        .where("size(near) > 0 OR seam IS NOT NULL")
+    )
+    ends = materialize(compared.where("seam IS NOT NULL").select("visitor_id", "seam.*"))
+    similar = _across_batches(ends, reach).where(F.col("similarity") > threshold)
+    across = symmetrize_pairs(similar, "visitor_id", "neighbor_id").selectExpr(
+        "visitor_id", "array((-similarity AS negated, neighbor_id)) AS near"
+    )
+    return compared.drop("seam").unionByName(across)
+
+
+def _across_batches(ends: DataFrame, reach: int) -> DataFrame:
+    """The scored pairs of visitors who are within ``reach`` but in different batches."""
+    placed = with_rank(ends, ["ordering"], _ORDER, "place")
     runs = f"sequence(greatest(place - {reach}, 0) div {RUN_LENGTH}, place div {RUN_LENGTH})"
     window = Window.partitionBy("ordering", "run").orderBy("place")
     following = (F.lead(F.struct("visitor_id", "hosts"), n + 1).over(window) for n in range(reach))
     return (
         placed.withColumn("run", F.explode(F.expr(runs)))
-        .repartition(tasks, "ordering", "run")
+        .repartition(task_count(ends), "ordering", "run")
         .withColumn("following", F.array(*following))
-        .select("visitor_id", "hosts", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
+        .select("visitor_id", "hosts", "after", F.posexplode("following").alias("gap", "other"))
+        .where("other IS NOT NULL AND gap >= after")
         .selectExpr(
-            "least(visitor_id, other.visitor_id) AS id_a",
-            "greatest(visitor_id, other.visitor_id) AS id_b",
+            "visitor_id AS id_a",
+            "other.visitor_id AS id_b",
             "size(array_intersect(hosts, other.hosts))"
             " / sqrt(double(size(hosts)) * size(other.hosts)) AS similarity",
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reachgraph.operators import browsing
+from reachgraph.operators.ranking import with_rank
 from tests.support import bag
 
 
@@ -44,3 +45,23 @@ def test_neighbors_are_the_same_for_any_partitioning(spark, large_plans, monkeyp
         spark.conf.set("spark.sql.shuffle.partitions", 8)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_only_the_ends_of_batches_are_sorted_twice_and_no_neighbor_is_lost(spark, monkeypatch):
+    def counted_rank(rows, *arguments):
+        ranked.append(rows.count())
+        return with_rank(rows, *arguments)
+
+    visits = spark.range(2500).selectExpr("string(id div 5) AS visitor_id", "hash(id) % 9 AS host")
+    ranked, results = [], []
+    monkeypatch.setattr(browsing, "with_rank", counted_rank)
+    monkeypatch.setattr(browsing, "task_count", lambda rows: 4)
+    try:
+        for batch_rows in (10_000, 11, 1):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+            found = browsing.browsing_neighbors(visits.distinct(), orderings=2, tolerance=1.0)
+            results.append(bag(found))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert ranked[0] <= 32 and ranked[2] > 900
+    assert results[0] == results[1] == results[2]
