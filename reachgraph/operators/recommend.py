@@ -23,6 +23,8 @@ from reachgraph.workspace import concurrently, materialize
 # The ratings, and the most edges, that one tile of ``recommend_top_n`` is meant to have.
 GROUP_RATINGS = 250_000
 TILE_EDGES = 4_000_000
+# The places on the lists of a tile's users, which are in memory along with their ratings.
+GROUP_PLACES = 250_000
 # A tile's edges pass through Python in parts of about this many.
 PART_EDGES = 250_000
 
@@ -96,12 +98,17 @@ def recommend_top_n(
         lambda: materialize(lookup_join(ratings, users, ["user_id"])),
         lambda: materialize(edges),
     )
-    n_edges, (n_ratings, longest) = concurrently(
-        spark, edges.count, rated.selectExpr("count(*)", "nvl(max(top_count), 0)").first
+    (n_edges, n_candidates), (n_ratings, longest) = concurrently(
+        spark,
+        edges.selectExpr("count(*)", "approx_count_distinct(other_id)").first,
+        rated.selectExpr("count(*)", "nvl(max(top_count), 0)").first,
     )
+    lists = rated.select("user_id", "top_count").distinct()
+    (n_places,) = lists.selectExpr(f"nvl(sum(least(top_count, {n_candidates})), 0)").first()
     # Groups copy edges and blocks copy ratings, so a small job is cut along its larger side.
     cores = spark.sparkContext.defaultParallelism
-    n_groups = max(n_ratings // GROUP_RATINGS + 1, cores if n_ratings > n_edges else 1)
+    fewest = max(n_ratings // GROUP_RATINGS, n_places // GROUP_PLACES) + 1
+    n_groups = max(fewest, cores if n_ratings > n_edges else 1)
     rated = rated.withColumn("group", F.pmod(F.hash("user_id"), F.lit(n_groups)))
     needs = rated.select("group", "item_id").distinct()
     if n_edges > TILE_EDGES:

@@ -28,3 +28,15 @@ def test_the_edges_of_a_tile_are_read_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(recommend, "PART_EDGES", 30)
     monkeypatch.setattr(recommend, "best_by_similarity", search)
     assert len(whole) == 100 and lists(spark, 20, 5) == whole
+
+
+def test_users_with_few_ratings_are_grouped_by_the_length_of_their_lists(spark, monkeypatch):
+    def search(rated, edges, above):
+        if rated["user_id"].nunique() > 50:
+            raise MemoryError("too many lists at once")
+        return best_by_similarity(rated, edges, above)
+
+    whole = lists(spark, 200, 10)
+    monkeypatch.setattr(recommend, "GROUP_PLACES", 200)
+    monkeypatch.setattr(recommend, "best_by_similarity", search)
+    assert len(whole) == 2000 and lists(spark, 200, 10) == whole
