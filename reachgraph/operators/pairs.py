@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.operators.skew import fanout_join, is_small, lookup_join
+from reachgraph.operators.skew import fanout_join, is_small, lookup_join, task_count
 from reachgraph.workspace import concurrently, materialize
 
 
@@ -40,6 +40,11 @@ PAIR_SUMS = {
 
 # ``count_pairs`` counts the pairs of this many of the most popular shared keys by formula.
 FORMULA_KEYS = 16
+# The cells that travel as one list, and the combinations of cells that one task goes through.
+LIST_CELLS = 128
+TASK_COMBINATIONS = 1_500_000
+# Lists pay where the average cell shares its key with more than this many.
+MIN_PARTNERS = 16
 
 
 def side(cells: DataFrame, axis: Axis, suffix: str) -> DataFrame:
@@ -70,6 +75,8 @@ def copairs(cells: DataFrame, axis: Axis, others: DataFrame | None = None) -> Da
     """
     left = side(cells, axis, "a")
     if others is None:
+        if not is_small(cells) and (paired := _by_entity(cells, axis)) is not None:
+            return paired
         joined = fanout_join(left, side(cells, axis, "b"), [axis.shared], ["id_a"])
         return joined.where("id_a < id_b")
     both = cells.withColumn("other", F.lit(False)).unionByName(
@@ -79,6 +86,37 @@ def copairs(cells: DataFrame, axis: Axis, others: DataFrame | None = None) -> Da
     return oriented(joined.where("if(other_b, id_a != id_b, id_a < id_b)").drop("other_b"))
 
 
+def _by_entity(cells: DataFrame, axis: Axis) -> DataFrame | None:
+    """``copairs`` in tasks of bounded size, each with all the pairs of its ``id_a``.
+
+    A cell travels with lists of its partners, and pairs are formed after that shuffle, so summing
+    them needs no other. None if the lists are too short to pay, or if one entity has too many
+    pairs for a task: a tiled join spreads those.
+    """
+    sizes = materialize(cells.groupBy(axis.shared).agg(F.count("*").alias("_size")))
+    n_cells, combinations = sizes.selectExpr("sum(_size)", "sum(double(_size) * _size)").first()
+    if not n_cells or combinations <= max(TASK_COMBINATIONS, MIN_PARTNERS * n_cells):
+        return None
+    sized = lookup_join(cells, sizes.where("_size > 1"), [axis.shared], sizes="_size")
+    loads = sized.groupBy(axis.entity).agg(F.sum("_size").alias("load"))
+    if not loads.where(F.col("load") > TASK_COMBINATIONS).isEmpty():
+        return None
+
+    left, right = (side(cells, axis, suffix).drop(axis.shared).columns for suffix in "ab")
+    piece = F.pmod(F.xxhash64("id_b"), F.ceil(F.col("_size_b") / LIST_CELLS)).alias("piece")
+    lists = side(sized, axis, "b").groupBy(axis.shared, piece)
+    lists = materialize(lists.agg(F.sort_array(F.collect_list(F.struct(*right))).alias("partners")))
+    return (
+        fanout_join(side(cells, axis, "a"), lists, [axis.shared])
+        .selectExpr(axis.shared, *left, "filter(partners, b -> id_a < b.id_b) AS partners")
+        # An array for each field packs tighter than an array of structs.
+        .select(axis.shared, *left, *(F.col("partners")[name].alias(name) for name in right))
+        .repartition(max(int(combinations // TASK_COMBINATIONS) + 1, task_count(cells)), "id_a")
+        .select(axis.shared, *left, F.inline_outer(F.arrays_zip(*right)))
+        .where("id_b IS NOT NULL")
+    )
+
+
 def summed(paired_cells: DataFrame, *keep: str) -> DataFrame:
     """The sums of each pair. ``keep`` names columns that are constant within a pair."""
     sums = (F.expr(f"sum({product}) AS {name}") for name, product in PAIR_SUMS.items())

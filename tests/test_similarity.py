@@ -6,7 +6,7 @@ from reachgraph.operators.interactions import active_cells, to_cells
 from reachgraph.operators.lookalike import lookalike
 from reachgraph.operators.pairs import ITEMS, USERS, pair_sums
 from reachgraph.workspace import materialize
-from tests.support import assert_rows
+from tests.support import assert_rows, bag, large_input_plans
 
 # Users 1 and 3 have a cosine of exactly 0.5, user 2 has no variance, user 4 no clicks, user 5 too
 # few rows, and user 6 enough rows only because one item repeats.
@@ -101,3 +101,19 @@ def test_lookalikes_average_over_the_seeds_that_reach_them(spark, edges):
 def test_without_seeds_the_result_is_empty_and_typed(spark, edges):
     result = lookalike(edges, spark.createDataFrame([], "user_id bigint"))
     assert result.isEmpty() and result.columns == ["user_id", "score", "n_seeds", "rank"]
+
+
+def test_many_pairs_are_summed_in_bounded_tasks_without_being_shuffled(spark, monkeypatch, capsys):
+    rows = spark.range(400).selectExpr(
+        "id div 4 AS user_id", "pmod(hash(id), 7) AS item_id", "pmod(hash(-id), 2) AS rating"
+    )
+    cells = active_cells(rows)
+    expected = bag(similarity.pair_stats(cells, USERS))
+    monkeypatch.setattr(pairs, "LIST_CELLS", 10)
+    monkeypatch.setattr(pairs, "TASK_COMBINATIONS", 1000)
+    with large_input_plans(spark):
+        stats = similarity.pair_stats(cells, USERS)
+        stats.explain()
+        plan = capsys.readouterr().out
+        assert plan.index("Generate inline") < plan.index("Exchange")
+        assert bag(stats) == expected and stats.rdd.getNumPartitions() > 12
