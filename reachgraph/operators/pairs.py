@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.skew import fanout_join, is_small, lookup_join, task_count
@@ -128,6 +128,11 @@ def pair_sums(cells: DataFrame, axis: Axis, others: DataFrame | None = None) ->
     return summed(copairs(cells, axis, others))
 
 
+def key_bit(axis: Axis) -> Column:
+    """One of 64 bits for a cell's shared key. Entities whose bits do not overlap share no key."""
+    return F.expr(f"shiftleft(1L, pmod(hash({axis.shared}), 64))")
+
+
 def sums_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
     """The sums of the given distinct ``id_a, id_b`` pairs alone, in either orientation.
 

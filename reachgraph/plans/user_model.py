@@ -13,14 +13,13 @@ from reachgraph.operators.interactions import (
     with_activity,
 )
 from reachgraph.operators.neighbors import unpack_lists
-from reachgraph.operators.pairs import USERS, copairs, oriented, side, symmetrize_pairs
+from reachgraph.operators.pairs import USERS, copairs, key_bit
 from reachgraph.operators.similarity import (
     NEIGHBOR_THRESHOLD,
     neighbor_edges,
     rescored,
     similar_pairs,
 )
-from reachgraph.operators.skew import fanout_join
 from reachgraph.sources.graph_store import (
     EDGES,
     Layout,
@@ -84,7 +83,7 @@ def merge_similarity_model(
     """Fold one load into ``NEIGHBOR_PAIRS``, so that it equals a build over all loads so far.
 
     Only a click can raise a cosine. So new neighbors are sought only where the load brings a click,
-    or makes a user active, and besides those only stored pairs that share a changed cell are
+    or makes a user active, and besides those only stored pairs that may share a changed cell are
     scored again. Pairs that are not neighbors are never stored, so the state grows with the log
     and the graph, not with all matched pairs.
     """
@@ -134,12 +133,23 @@ def _touched_cells(store: Store, interactions: DataFrame, min_interactions: int)
 
 
 def _affected_pairs(store: Store, cells: DataFrame) -> DataFrame:
-    """The stored pairs in which one user's changed cell is on an item that the other has too."""
-    edges = symmetrize_pairs(store.read(NEIGHBOR_PAIRS), "id_a", "id_b")
-    changed = side(cells.where("changed"), USERS, "a")
-    of_changed = materialize(edges.join(changed.select("id_a").distinct(), "id_a", "left_semi"))
-    shared = fanout_join(of_changed, changed, ["id_a"]).join(
-        side(cells, USERS, "b"), ["id_b", "item_id"]
+    """The stored pairs in which one user's changed cell may be on an item that the other has too.
+
+    Users are compared by a bit for each item, so no pair is expanded into cells. That misses no
+    pair, and one that is taken needlessly gets the same score again.
+    """
+    bit = key_bit(USERS)
+    users = materialize(
+        cells.groupBy("user_id").agg(
+            F.max("activity").alias("activity"),
+            F.bit_or(bit).alias("items"),
+            F.bit_or(F.when(F.col("changed"), bit).otherwise(0)).alias("changes"),
+        )
     )
+    stored = store.read(NEIGHBOR_PAIRS)
+    for end in "ab":
+        names = (f"{name}_{end}" for name in ("id", "activity", "items", "changes"))
+        stored = stored.join(users.toDF(*names), f"id_{end}")
+    meeting = stored.where("(changes_a & items_b) != 0 OR (items_a & changes_b) != 0")
     columns = "id_a", "id_b", "activity_a", "activity_b", "n", "similarity"
-    return materialize(oriented(shared.select(*columns)).distinct())
+    return materialize(meeting.select(*columns))

@@ -30,6 +30,7 @@ from reachgraph.sources.graph_store import RECORDS, read_neighbor_files, read_ne
 from reachgraph.sources.segment_store import SegmentExistsError, SegmentStore
 from reachgraph.sources.store import Store
 from reachgraph.sources.tables import SCHEMAS, read_table
+from reachgraph.workspace import materialize
 from tests.odd_tables import HEADER, impression_line, navigation_line
 from tests.support import assert_rows, assert_same_table, bag, json_lines, run_sql, write_lines
 
@@ -301,3 +302,22 @@ def test_the_refresh_goes_on_from_the_last_finished_stage(spark, tmp_path):
         assert versions() == [1, 1, 1, 1]
     write_lines(tmp_path / "ads", b=[HEADER, *clicks(3)])
     assert_rows(run("tuesday"), [(7, 2, 1.0, 1), (7, 3, 1.0, 1)])
+
+
+def test_pairs_that_a_load_affects_are_found_without_expanding_them(spark, tmp_path, monkeypatch):
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    store, plans = Store(spark, str(tmp_path)), []
+    stored = [(1, 2, 1, 1.0), (2, 3, 1, 1.0), (2, 4, 1, 1.0), (3, 4, 1, 1.0)]
+    neighbors = user_model.NEIGHBOR_PAIRS
+    store.commit(neighbors.upsert(spark.createDataFrame(stored, neighbors.schema)))
+    cells = [(1, 10), (2, 10), (2, 20), (3, 10), (3, 30), (4, 20), (4, 30)]
+    around = spark.createDataFrame(
+        [(*cell, 3, cell == (2, 10)) for cell in cells],
+        ["user_id", "item_id", "activity", "changed"],
+    )
+    monkeypatch.setattr(user_model, "materialize", recorded)
+    assert_rows(user_model._affected_pairs(store, around).select("id_a", "id_b"), [(1, 2), (2, 3)])
+    assert not any("Join" in plan and "item_id" in plan for plan in plans)
