@@ -1,8 +1,8 @@
 """Who visits each host, how often and since when.
 
 Every shuffle of raw page views is keyed by visitor as well as host, so a dominant host spreads
-over all tasks, and a dominant visitor collapses before the shuffle. Windows run only over
-aggregates that the calendar bounds.
+over all tasks. A dominant visitor collapses before the shuffle, or as it is read where sections are
+counted. Windows run only over aggregates that the calendar bounds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from reachgraph.operators.pageviews import identified
 from reachgraph.operators.pairs import set_overlap
+from reachgraph.operators.skew import task_count
+
+# The page views among which one task of ``section_audiences`` finds the distinct visitors.
+TASK_PAGEVIEWS = 200_000
 
 
 def distinct_hosts(pageviews: DataFrame) -> DataFrame:
@@ -76,18 +80,22 @@ def visit_frequency(pageviews: DataFrame) -> DataFrame:
 
 
 def section_audiences(pageviews: DataFrame) -> DataFrame:
-    """Page views and visitors of each host (depth 0), section (1) and subsection (2)."""
-    levels = ["host", "path1", "path2"]
-    depth = 2 - F.grouping("path1") - F.grouping("path2")
+    """Page views and visitors of each host (depth 0), section (1) and subsection (2).
+
+    A visitor's views of a host meet in one task, which tells visitors apart at all three depths.
+    The number of tasks grows with the page views, so what each has in memory does not.
+    """
+    views = identified(pageviews).select("host", "visitor_id", "path1", "path2")
+    tasks = max(views.count() // TASK_PAGEVIEWS + 1, task_count(views))
+    section = ["depth", "host", "path1", "path2"]
     return (
-        identified(pageviews)
-        .groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(
-            depth.cast("int").alias("depth"),
-            F.count("*").alias("page_views"),
-            F.count_distinct("visitor_id").alias("visitors"),
-        )
-        .select("depth", *levels, "page_views", "visitors")
+        views.repartition(tasks, "host", "visitor_id")
+        .withColumn("depth", F.explode(F.lit([0, 1, 2])))
+        .withColumns({f"path{n}": F.when(F.col("depth") >= n, F.col(f"path{n}")) for n in (1, 2)})
+        .groupBy(*section, "visitor_id")
+        .count()
+        .groupBy(*section)
+        .agg(F.sum("count").alias("page_views"), F.count("*").alias("visitors"))
     )
 
 

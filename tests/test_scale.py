@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachgraph.operators import skew
+from reachgraph.operators.audiences import section_audiences
 from reachgraph.operators.lists import with_group_size
 from reachgraph.operators.lookalike import edges_from
 from reachgraph.operators.neighbors import neighbor_lists
@@ -146,3 +147,15 @@ def test_scans_read_only_what_a_query_needs(spark, capsys):
 def test_pairs_are_scored_in_the_jvm(spark, capsys):
     plan = plan_of(similarity.user_pearson(spark, data_folder("sf0.001")), capsys)
     assert not any(slow in plan for slow in ("Python", "Pandas", "NestedLoop", "Cartesian"))
+
+
+def test_visitors_of_sections_are_told_apart_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr("reachgraph.operators.audiences.TASK_PAGEVIEWS", 2)
+    rows = [("a", str(n % 10), str(n % 2), "x") for n in range(400)]
+    views = spark.createDataFrame(rows, ["host", "visitor_id", "path1", "path2"])
+    sections = section_audiences(views)
+    plan = plan_of(sections, capsys)
+    assert "201), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 2
+    halves = [(1, "a", half, None) for half in "01"] + [(2, "a", half, "x") for half in "01"]
+    expected = [(0, "a", None, None, 400, 10), *((*half, 200, 5) for half in halves)]
+    assert bag(sections) == dict.fromkeys(expected, 1)
