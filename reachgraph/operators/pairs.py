@@ -137,11 +137,18 @@ def sums_of(pairs: DataFrame, cells: DataFrame, axis: Axis) -> DataFrame:
     """The sums of the given distinct ``id_a, id_b`` pairs alone, in either orientation.
 
     Walks the cells of ``id_a`` and looks each up for ``id_b``, so put the less active entity
-    first. Nothing here is keyed by the shared column alone, however popular its values are.
+    first. Nothing here is keyed by the shared column alone, however popular its values are. Where
+    that lookup is a shuffle, a cell takes it only if its key's bit is among those of ``id_b``.
     """
     pair = ["id_a", "id_b"]
-    pairs = pairs.select(*pair) if is_small(cells) else materialize(pairs.select(*pair))
-    walked = fanout_join(pairs, side(cells, axis, "a"), ["id_a"], spread_by=pair)
+    pairs, own = pairs.select(*pair), side(cells, axis, "a")
+    if is_small(cells):
+        walked = fanout_join(pairs, own, ["id_a"], spread_by=pair)
+    else:
+        bits = side(cells, axis, "b").groupBy("id_b").agg(F.bit_or(key_bit(axis)).alias("bits"))
+        pairs = materialize(pairs.join(materialize(bits), "id_b"))
+        walked = fanout_join(pairs, own, ["id_a"], spread_by=pair)
+        walked = walked.where(key_bit(axis).bitwiseAND(F.col("bits")) != 0).drop("bits")
     return oriented(summed(walked.join(side(cells, axis, "b"), ["id_b", axis.shared])))
 
 
@@ -176,7 +183,7 @@ def count_pairs(cells: DataFrame, axis: Axis) -> int:
     place = F.array_position(F.lit(popular), F.col(axis.shared)).cast("int")
     marked = cells.select(*axis, place.alias("place"))
     mask = F.expr("bit_or(shiftleft(1, place) div 2) AS mask")
-    masks = materialize(marked.groupBy(axis.entity).agg(mask))
+    masks = materialize(marked.where("place > 0").groupBy(axis.entity).agg(mask))
 
     def on_popular_keys() -> int:
         with_mask = dict(masks.groupBy("mask").count().collect())
@@ -189,8 +196,8 @@ def count_pairs(cells: DataFrame, axis: Axis) -> int:
         return sum(n * (everyone - apart[own] - 1) for own, n in with_mask.items() if own) // 2
 
     def elsewhere() -> int:
-        rest = lookup_join(marked.where("place = 0").drop("place"), masks, [axis.entity])
-        paired = copairs(materialize(rest), axis).where("mask_a & mask_b = 0")
+        rest = lookup_join(marked.where("place = 0").drop("place"), masks, [axis.entity], "left")
+        paired = copairs(materialize(rest.fillna({"mask": 0})), axis).where("mask_a & mask_b = 0")
         return paired.select("id_a", "id_b").distinct().count()
 
     return sum(concurrently(cells.sparkSession, on_popular_keys, elsewhere))

@@ -117,3 +117,16 @@ def test_many_pairs_are_summed_in_bounded_tasks_without_being_shuffled(spark, mo
         plan = capsys.readouterr().out
         assert plan.index("Generate inline") < plan.index("Exchange")
         assert bag(stats) == expected and stats.rdd.getNumPartitions() > 12
+
+
+def test_cells_that_a_partner_cannot_have_are_dropped_before_the_lookup(spark, large_plans, capsys):
+    rows = spark.range(600).selectExpr(
+        "id div 20 AS user_id", "pmod(hash(id), 200) AS item_id", "pmod(hash(-id), 2) AS rating"
+    )
+    cells = to_cells(rows)
+    everything = materialize(pair_sums(cells, USERS))
+    looked_up = pairs.sums_of(everything, cells, USERS)
+    looked_up.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "shiftleft" in joins[1]
+    assert bag(looked_up) == bag(everything)
