@@ -56,7 +56,7 @@ def tune_banding(threshold: float, miss: float, hashes: int, spare: int = 0) ->
     raise ValueError(f"{hashes} hashes are too few for a miss probability of {miss}.")
 
 
-def _odd_constants(count: int) -> np.ndarray:
+def odd_constants(count: int) -> np.ndarray:
     return np.array([xxh3_64_intdigest(b"", seed) | 1 for seed in range(count)], np.uint64)
 
 
@@ -71,13 +71,13 @@ def _hashed_set(data: bytes, weights: np.ndarray) -> np.ndarray:
 
 
 def hashed_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
-    weights = _odd_constants(width)
+    weights = odd_constants(width)
     return [_hashed_set(data, weights) for data in texts]
 
 
 def sketch(texts: Sequence[bytes], width: int, hashes: int) -> dict:
     """The ``SKETCH`` columns of texts that have words. Equal sets have equal digests."""
-    sets, multipliers = hashed_sets(texts, width), _odd_constants(hashes).astype(np.uint32)
+    sets, multipliers = hashed_sets(texts, width), odd_constants(hashes).astype(np.uint32)
     signatures = []
     for chunk in chunked(sets):
         sizes = np.array([len(hashed) for hashed in chunk])

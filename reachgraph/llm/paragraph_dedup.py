@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from reachgraph.llm.linking import (
     link_components,
 )
 from reachgraph.llm.minhash import SKETCH, binomial_cdf, sketch, tune_banding
+from reachgraph.llm.passages import repeated_windows
 from reachgraph.llm.tasks import batch_udf, chunked, job_step, map_batches, take_columns
 from reachgraph.workspace import materialize
 
@@ -33,6 +35,7 @@ def remove_repeated_paragraphs(
     min_words: int = 20,
     miss: float = 1e-3,
     hashes: int = 84,
+    passage_words: int = 0,
 ) -> DataFrame:
     """Keep the first paragraph of each cluster of similar ones, and remove its repeats.
 
@@ -48,6 +51,11 @@ def remove_repeated_paragraphs(
                                      ``source_line`` of its cluster's first paragraph;
     ``kept_text``                    the other lines.
 
+    A copied passage often starts and ends inside paragraphs that are otherwise new. With a positive
+    ``passage_words``, every run of that many words that also occurs earlier in the input is cut out
+    too, across line breaks. ``n_removed`` then includes the paragraphs that lose words that way,
+    and ``passages`` has the ``first_word``, from 0, and the ``n_words`` of each repeated stretch.
+
     A null or blank text has no paragraphs and stays as it is. Texts of any size are read whole.
     Null ids come last. Rows with one id and text are one document and do not repeat each other.
     Other columns pass through unless a result has their name. No rows give no rows.
@@ -68,11 +76,15 @@ def remove_repeated_paragraphs(
                 owners = take_columns(batch, [*KEY, "doc_id"], np.array(rows))
                 yield owners | {"line": lines} | sketch(texts, width, hashes)
 
-    def cut_repeats(texts: pa.Array, repeats: pa.Array) -> list[dict]:
-        both = zip(texts.to_pylist(), repeats.to_pylist())
-        return [_cut(data, found or [], min_words) for data, found in both]
+    def cut_repeats(texts: pa.Array, repeats: pa.Array, windows: pa.Array) -> list[dict]:
+        rows = zip(texts.to_pylist(), repeats.to_pylist(), windows)
+        return [
+            _cut(data, found or [], min_words, _stretches(starts.values, passage_words))
+            for data, found, starts in rows
+        ]
 
     corpus = identify(docs)
+    windows = repeated_windows(corpus.texts, passage_words) if passage_words > 0 else None
     with job_step(docs.sparkSession) as step:
         returns = f"doc bigint, variant bigint, doc_id bigint, line int, {SKETCH}"
         sketches = map_batches(corpus.texts, sketch_paragraphs, returns)
@@ -90,14 +102,21 @@ def remove_repeated_paragraphs(
             .agg(F.expr(f"collect_list({repeat}) AS repeats"))
         )
     removed = repeats.schema["repeats"].dataType.simpleString()
-    cut = batch_udf(cut_repeats, f"n_paragraphs bigint, removed {removed}, text string")
+    passages = "passages array<struct<first_word: int, n_words: int>>"
+    counts = "n_paragraphs bigint, n_removed bigint"
+    cut = batch_udf(cut_repeats, f"{counts}, removed {removed}, {passages}, text string")
     rows = corpus.rows.join(repeats, KEY, "left")
+    if windows is None:
+        rows, extra = rows.withColumn("starts", F.lit(None).cast("array<int>")), {}
+    else:
+        rows, extra = rows.join(windows, KEY, "left"), {"passages": F.col("cut.passages")}
     return unpack(
-        rows.select("row", cut(bytes_of(), "repeats").alias("cut")),
+        rows.select("row", cut(bytes_of(), "repeats", "starts").alias("cut")),
         n_paragraphs=F.col("cut.n_paragraphs"),
-        n_removed=F.size("cut.removed").cast("bigint"),
+        n_removed=F.col("cut.n_removed"),
         removed=F.col("cut.removed"),
         kept_text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
+        **extra,
     )
 
 
@@ -118,7 +137,31 @@ def _with_paragraphs(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _cut(data: bytes, repeats: list[dict], min_words: int) -> dict:
+def _stretches(starts: pa.Array | None, size: int) -> list[dict]:
+    """The longest runs of words that windows of ``size`` words at ``starts`` cover."""
+    if starts is None:
+        return []
+    starts = np.sort(starts.to_numpy())
+    runs = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
+    return [{"first_word": run[0], "n_words": run[-1] - run[0] + size} for run in runs]
+
+
+def _trimmed(lines: list[bytes], passages: list[dict]) -> dict[int, bytes]:
+    """What is left of each line that a passage touches."""
+    if not passages:
+        return {}
+    ends = np.cumsum([len(text.split()) for text in lines])
+    stays = np.ones(ends[-1], bool)
+    for passage in passages:
+        stays[passage["first_word"] :][: passage["n_words"]] = False
+    return {
+        line: b"".join(compress(re.findall(rb"\S+\s*", text), own.tolist())).rstrip()
+        for line, (text, own) in enumerate(zip(lines, np.split(stays, ends[:-1])))
+        if not own.all()
+    }
+
+
+def _cut(data: bytes, repeats: list[dict], min_words: int, passages: list[dict]) -> dict:
     lines = data.split(b"\n")
     paragraphs = [line for line, text in enumerate(lines) if text.strip()]
     repeat_at = {repeat["line"]: repeat for repeat in repeats}
@@ -129,9 +172,12 @@ def _cut(data: bytes, repeats: list[dict], min_words: int) -> dict:
         if sum(len(lines[line].split()) for line in run) >= min_words
         for line in run
     }
-    kept = b"\n".join(text for line, text in enumerate(lines) if line not in removed)
+    left = _trimmed(lines, passages) | dict.fromkeys(removed, b"")
+    kept = b"\n".join(left.get(at, text) for at, text in enumerate(lines) if left.get(at) != b"")
     return {
         "n_paragraphs": len(paragraphs),
+        "n_removed": len(left),
+        "passages": passages,
         "removed": list(removed.values()),
         "text": kept.decode(errors="replace"),
     }

@@ -46,9 +46,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the paragraphs that nearly repeat an earlier one."""
-    cut = remove_repeated_paragraphs(read_documents(spark, folder))
-    return cut.select("doc_id", "n_paragraphs", "n_removed", "removed", "kept_text")
+    """Each document without the paragraphs, and passages of 50 words, that repeat earlier ones."""
+    cut = remove_repeated_paragraphs(read_documents(spark, folder), passage_words=50)
+    return cut.select("doc_id", "n_paragraphs", "n_removed", "removed", "kept_text", "passages")
 
 
 def substring_repeats(spark: SparkSession, folder: str) -> DataFrame:

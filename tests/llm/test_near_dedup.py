@@ -119,3 +119,21 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 def test_too_few_hashes_are_refused():
     with pytest.raises(ValueError, match="too few"):
         minhash.tune_banding(0.75, 1e-9, 8)
+
+
+def test_passages_are_cut_out_of_paragraphs_that_are_otherwise_new(spark, tiny_batches):
+    # Made-up texts: the passage has 50 words, so the third text has one too few of them.
+    passage, own = numbered_words("p", 50), [numbered_words(n, 40) for n in range(5)]
+    broken = passage.replace(" ", "\n", 2)
+    texts = [
+        f"{own[0]} {passage} {own[1]}",
+        f"{own[2]} {broken} {own[3]}\n\nend",
+        f"{own[4]} {numbered_words('p', 49)}",
+        "",
+        None,
+    ]
+    docs = documents(spark, [(n, text, "aa", "web", 0) for n, text in enumerate(texts)])
+    rows = sorted(remove_repeated_paragraphs(docs, passage_words=50).collect())
+    assert [row.kept_text for row in rows] == [texts[0], f"{own[2]}\n{own[3]}\n\nend", *texts[2:]]
+    assert [row.passages for row in rows] == [[], [(40, 50)], [], [], []]
+    assert [row.n_removed for row in rows] == [0, 3, 0, 0, 0]

@@ -71,6 +71,18 @@ def test_paragraph_repeats(answers):
         assert (row.kept_text == doc["text"]) == (row.n_removed == 0)
 
 
+def test_paragraph_repeats_find_every_repeated_passage(answers):
+    seen = set()
+    for row, doc in answers(queries.paragraph_repeats):
+        words, repeated = doc["text"].encode().lower().split(), set()
+        for start in range(len(words) - 49):
+            if (window := b" ".join(words[start : start + 50])) in seen:
+                repeated.update(range(start, start + 50))
+            seen.add(window)
+        assert {first + n for first, size in row.passages for n in range(size)} == repeated
+        assert len(row.kept_text.encode().split()) <= len(words) - len(repeated)
+
+
 def test_substring_repeats(answers):
     rows = answers(queries.substring_repeats)
     expected = brute_force.repeated_bytes([doc["text"] for _, doc in rows])
