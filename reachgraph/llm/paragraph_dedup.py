@@ -20,7 +20,7 @@ from reachgraph.llm.linking import (
     link_components,
 )
 from reachgraph.llm.minhash import SKETCH, binomial_cdf, sketch, tune_banding
-from reachgraph.llm.passages import repeated_windows
+from reachgraph.llm.passages import SPANS, repeated_windows
 from reachgraph.llm.tasks import batch_udf, chunked, job_step, map_batches, take_columns
 from reachgraph.workspace import materialize
 
@@ -79,8 +79,8 @@ def remove_repeated_paragraphs(
     def cut_repeats(texts: pa.Array, repeats: pa.Array, windows: pa.Array) -> list[dict]:
         rows = zip(texts.to_pylist(), repeats.to_pylist(), windows)
         return [
-            _cut(data, found or [], min_words, _stretches(starts.values, passage_words))
-            for data, found, starts in rows
+            _cut(data, found or [], min_words, _stretches(spans.values, passage_words))
+            for data, found, spans in rows
         ]
 
     corpus = identify(docs)
@@ -107,11 +107,11 @@ def remove_repeated_paragraphs(
     cut = batch_udf(cut_repeats, f"{counts}, removed {removed}, {passages}, text string")
     rows = corpus.rows.join(repeats, KEY, "left")
     if windows is None:
-        rows, extra = rows.withColumn("starts", F.lit(None).cast("array<int>")), {}
+        rows, extra = rows.withColumn("spans", F.lit(None).cast(SPANS)), {}
     else:
         rows, extra = rows.join(windows, KEY, "left"), {"passages": F.col("cut.passages")}
     return unpack(
-        rows.select("row", cut(bytes_of(), "repeats", "starts").alias("cut")),
+        rows.select("row", cut(bytes_of(), "repeats", "spans").alias("cut")),
         n_paragraphs=F.col("cut.n_paragraphs"),
         n_removed=F.col("cut.n_removed"),
         removed=F.col("cut.removed"),
@@ -137,13 +137,15 @@ def _with_paragraphs(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(starts: pa.Array | None, size: int) -> list[dict]:
-    """The longest runs of words that windows of ``size`` words at ``starts`` cover."""
-    if starts is None:
+def _stretches(spans: pa.Array | None, size: int) -> list[dict]:
+    """The longest runs of words that the ``spans`` of windows of ``size`` words cover."""
+    if spans is None:
         return []
-    starts = np.sort(starts.to_numpy())
-    runs = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
-    return [{"first_word": run[0], "n_words": run[-1] - run[0] + size} for run in runs]
+    starts, counts = (column.to_numpy() for column in spans.flatten())
+    starts, ends = np.sort(starts), np.sort(starts + counts) + size - 1
+    gaps = starts[1:] > ends[:-1]
+    runs = zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist())
+    return [{"first_word": start, "n_words": end - start} for start, end in runs]
 
 
 def _trimmed(lines: list[bytes], passages: list[dict]) -> dict[int, bytes]:
@@ -155,12 +157,16 @@ def _trimmed(lines: list[bytes], passages: list[dict]) -> dict[int, bytes]:
     for passage in passages:
         stays[passage["first_word"] :][: passage["n_words"]] = False
     return {
-        line: b"".join(compress(re.findall(rb"\S+\s*", text), own.tolist())).rstrip()
+        line: _kept_words(text, own) if own.any() else b""
         for line, (text, own) in enumerate(zip(lines, np.split(stays, ends[:-1])))
         if not own.all()
     }
 
 
+def _kept_words(text: bytes, stays: np.ndarray) -> bytes:
+    return b"".join(compress(re.findall(rb"\S+\s*", text), stays.tolist())).rstrip()
+
+
 def _cut(data: bytes, repeats: list[dict], min_words: int, passages: list[dict]) -> dict:
     lines = data.split(b"\n")
     paragraphs = [line for line, text in enumerate(lines) if text.strip()]

@@ -1,89 +1,163 @@
 """Finds runs of words that repeat earlier ones, wherever in a paragraph they start and end.
 
 A *window* is a fixed number of consecutive words, across line breaks. Equal windows have the same
-smallest shingle hash, and neighboring windows mostly share theirs. So only these few minima are
-shuffled at first, and then the windows of those that occur more than once. No repeat is missed.
+smallest shingle, their *minimum*. A *piece* is the neighboring windows that share one.
+
+1. The pieces are sorted. In one that equals an earlier piece, every window is a repeat.
+2. The first occurrence of a window lies in one of the other pieces. Where several of those have the
+   same minimum, their windows are sorted one by one.
+
+So no repeat is missed, and a copied text costs a row for each piece rather than for each word.
+Both sorts are by range, which spreads a frequent passage over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reachgraph.llm.documents import KEY
-from reachgraph.llm.minhash import odd_constants
-from reachgraph.llm.runs import rank_repeats
-from reachgraph.llm.tasks import chunked, job_step, map_batches, ranges, take_columns
+from reachgraph.llm.tasks import chunked, job_step, map_batches, ranges, run_starts, take_columns
 from reachgraph.workspace import materialize
 
-_HASHES = "doc bigint, variant bigint, start int, hash bigint"
+SPANS = "array<struct<start: int, n_windows: int>>"
+
+_PLACE = [*KEY, "start"]
+_PLACE_TYPES = "doc bigint, variant bigint, start int"
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_HALF = np.uint64(2**32 - 1)
 
 
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``KEY`` and the ``starts``, in words, of each text's windows that also occur earlier.
+    """``KEY`` and the ``spans`` of each text's windows that also occur earlier.
 
+    A span is ``n_windows`` consecutive windows from the word ``start`` on; no window is in two.
     Windows have ``size`` words, with A-Z in lower case, and are compared by 64-bit hashes.
     """
-    weights = odd_constants(size)
 
-    def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for words in _Words.in_chunks(batch, weights):
-                yield words.hashes_at(np.unique(words.minima), words.shingles)
+            for words in _Words.in_chunks(batch, size):
+                yield words.pieces()
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for words in _Words.in_chunks(batch, weights):
-                shared = words.batch["starts"]
-                offsets = np.repeat(words.offsets, shared.value_lengths().to_numpy())
-                wanted = np.isin(words.minima, offsets + shared.flatten().to_numpy())
-                yield words.hashes_at(words.windows[wanted], np.correlate(words.hashes, weights))
+            for words in _Words.in_chunks(batch, size):
+                yield words.windows(words.batch["spans"])
 
     with job_step(texts.sparkSession) as step:
-        shared = rank_repeats(materialize(map_batches(texts, minima, _HASHES)), ["hash"])
-        suspects = texts.join(materialize(_by_text(shared)), KEY)
-        repeated = rank_repeats(materialize(map_batches(suspects, windows, _HASHES)), ["hash"])
-        return step.keep(_by_text(repeated.where("NOT leads")))
-
-
-def _by_text(places: DataFrame) -> DataFrame:
-    return places.groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
+        piece = f"{_PLACE_TYPES}, n_windows int"
+        pieces = map_batches(texts, list_pieces, f"{piece}, minimum bigint, hash bigint")
+        pieces = materialize(pieces).orderBy("minimum", "hash", *_PLACE)
+        pieces = materialize(map_batches(pieces, _sift_pieces, f"{piece}, is_copy boolean"))
+
+        suspects = texts.join(materialize(_by_text(pieces.where("NOT is_copy"))), KEY)
+        window = f"{_PLACE_TYPES}, hash bigint"
+        windows = materialize(map_batches(suspects, list_windows, window)).orderBy("hash", *_PLACE)
+        windows = materialize(map_batches(windows, _sift_windows, f"{window}, is_copy boolean"))
+        # This sees one row of a hash for each batch, however often the window occurs.
+        turn = F.row_number().over(Window.partitionBy("hash").orderBy(*_PLACE))
+        continued = windows.where("NOT is_copy").withColumn("is_copy", turn > 1)
+        singles = windows.union(continued).select(*_PLACE, F.lit(1), "is_copy")
+        return step.keep(_by_text(pieces.union(singles).where("is_copy")))
+
+
+def _sift_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Of sorted pieces, the copies, and those that may share windows with a different piece."""
+    for batch in batches:
+        leads = run_starts(batch, ["minimum", "hash"])
+        run = np.cumsum(run_starts(batch, ["minimum"])) - 1
+        is_shared = np.bincount(run[leads]) > 1
+        # The first and last minimum may be in another batch too.
+        is_shared[[0, -1]] = True
+        kept = np.flatnonzero(~leads | is_shared[run])
+        yield take_columns(batch, [*_PLACE, "n_windows"], kept) | {"is_copy": ~leads[kept]}
+
+
+def _sift_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Of sorted windows, the copies, and the first of each hash that another batch may have."""
+    for batch in batches:
+        leads = run_starts(batch, ["hash"])
+        is_kept = ~leads
+        is_kept[np.flatnonzero(leads)[[0, -1]]] = True
+        kept = np.flatnonzero(is_kept)
+        yield take_columns(batch, [*_PLACE, "hash"], kept) | {"is_copy": ~leads[kept]}
+
+
+def _by_text(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*KEY).agg(F.expr("collect_list((start, n_windows)) AS spans"))
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each two hashes, in their order."""
+    mixed = first * _MULTIPLIER
+    mixed += second
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """A value for every ``width`` consecutive ones, by combining halves, which may overlap."""
+    if width == 1:
+        return values
+    shift = width // 2
+    halves = _sliding(values, width - shift, combine)
+    return combine(halves[:-shift], halves[shift:])
 
 
 class _Words:
-    """The words of a few texts in a row: where ``windows`` start, and where their ``minima`` do."""
+    """The words of a few texts in a row, as the hashes of ``shingles`` of half a window."""
 
-    def __init__(self, batch: pa.RecordBatch, texts: list[list], weights: np.ndarray) -> None:
-        size, width = len(weights), (len(weights) + 1) // 2
-        counts = np.array([len(words) for words in texts])
-        self.batch, self.offsets = batch, np.cumsum(counts) - counts
-        self.hashes = np.concatenate(
+    def __init__(self, batch: pa.RecordBatch, texts: list[list], size: int) -> None:
+        self.batch, self.size = batch, size
+        self.counts = np.array([len(words) for words in texts])
+        self.offsets = np.cumsum(self.counts) - self.counts
+        hashes = np.concatenate(
             [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
         )
-        self.shingles = np.correlate(self.hashes, weights[:width])
-        self.windows = ranges(self.offsets, np.maximum(counts - size + 1, 0))
-        within = sliding_window_view(self.shingles, size - width + 1)
-        # ``argmin`` copies what it reads, so a long text is taken in pieces.
-        pieces = np.array_split(within, within.size // 2**20 + 1)
-        self.minima = self.windows + np.concatenate([p.argmin(1) for p in pieces])[self.windows]
+        self.shingles = _sliding(hashes, size - size // 2, _paired)
 
     @classmethod
-    def in_chunks(cls, batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[_Words]:
+    def in_chunks(cls, batch: pa.RecordBatch, size: int) -> Iterator[_Words]:
         """The chunks of the batch that have a window."""
         row = 0
         for chunk in chunked(batch["data"].to_pylist()):
             texts = [data.lower().split() for data in chunk]
-            if max(map(len, texts)) >= len(weights):
-                yield cls(batch.slice(row, len(chunk)), texts, weights)
+            if max(map(len, texts)) >= size:
+                yield cls(batch.slice(row, len(chunk)), texts, size)
             row += len(chunk)
 
-    def hashes_at(self, places: np.ndarray, hashes: np.ndarray) -> dict:
-        rows = self.offsets.searchsorted(places, "right") - 1
-        found = {"start": places - self.offsets[rows], "hash": hashes[places].view(np.int64)}
-        return take_columns(self.batch, KEY, rows) | found
+    def pieces(self) -> dict:
+        """The place, ``n_windows``, ``minimum`` and ``hash`` of every piece."""
+        windows = ranges(self.offsets, np.maximum(self.counts - self.size + 1, 0))
+        # With places in their low halves, the smallest value also tells where it is.
+        placed = self.shingles & ~_LOW_HALF | np.arange(len(self.shingles), dtype=np.uint64)
+        minima = _sliding(placed, self.size // 2 + 1, np.minimum)[windows] & _LOW_HALF
+        firsts = np.flatnonzero(np.append(True, minima[1:] != minima[:-1]))
+        starts, counts = windows[firsts], np.diff(firsts, append=len(windows))
+        # The first and last window of a piece hold all its words.
+        ends = _paired(self._hashes(starts), self._hashes(starts + counts - 1))
+        return self._places(starts) | {
+            "n_windows": counts,
+            "minimum": self.shingles[minima[firsts]].view(np.int64),
+            "hash": _paired(ends, counts.astype(np.uint64)).view(np.int64),
+        }
+
+    def windows(self, spans: pa.ListArray) -> dict:
+        """The place and ``hash`` of every window in each text's ``spans``."""
+        starts, counts = (column.to_numpy() for column in spans.flatten().flatten())
+        offsets = np.repeat(self.offsets, spans.value_lengths().to_numpy())
+        windows = ranges(offsets + starts, counts)
+        return self._places(windows) | {"hash": self._hashes(windows).view(np.int64)}
+
+    def _hashes(self, windows: np.ndarray) -> np.ndarray:
+        return _paired(self.shingles[windows], self.shingles[windows + self.size // 2])
+
+    def _places(self, windows: np.ndarray) -> dict:
+        rows = self.offsets.searchsorted(windows, "right") - 1
+        return take_columns(self.batch, KEY, rows) | {"start": windows - self.offsets[rows]}
