@@ -51,7 +51,7 @@ def formed_pairs(monkeypatch):
         counts.append((joined := join(*args, **options)).count())
         return joined
 
-    for module in (pairs, crowds, user_model):
+    for module in (pairs, crowds):
         monkeypatch.setattr(module, "fanout_join", counting)
     return counts
 
